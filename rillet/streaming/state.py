@@ -1,0 +1,135 @@
+"""Keyed streaming state for tables: ``applyInPandasWithState`` functions.
+
+Spark's streaming aggregates only grow. A table needs retractions: when a key's value
+changes, the old value's group loses a member. These functions keep, per key, the
+current value and the ``seq`` of the record that set it, and emit the changes that
+follow from each new record. Records are applied in ``seq`` order within a
+micro-batch; a record older than the stored one is ignored, so the final table does
+not depend on arrival order. State is one small row per key, kept in the configured
+state store (RocksDB when the table outgrows memory).
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+# The state functions below run on executors. Pickling this module's functions by value
+# ships them with each job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+TABLE_STATE = T.StructType([
+    T.StructField("value", T.StringType()),
+    T.StructField("seq", T.LongType()),
+])
+
+GROUP_DELTA_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("step", T.IntegerType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("group", T.StringType()),
+    T.StructField("delta", T.IntegerType()),
+])
+
+
+def _group_deltas(key: tuple, batches: Iterator[pd.DataFrame],
+                  state: GroupState) -> Iterator[pd.DataFrame]:
+    held, held_seq = (state.get if state.exists else (None, None))
+    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+    out_seq, out_step, out_group, out_delta = [], [], [], []
+    for seq, value in zip(rows["seq"].tolist(), rows["value"].tolist()):
+        if held_seq is not None and seq <= held_seq:
+            continue
+        if value is not None and not isinstance(value, str):
+            value = None
+        if held is not None:
+            out_seq.append(seq); out_step.append(0); out_group.append(held); out_delta.append(-1)
+        if value is not None:
+            out_seq.append(seq); out_step.append(1); out_group.append(value); out_delta.append(1)
+        held, held_seq = value, seq
+    state.update((held, held_seq))
+    yield pd.DataFrame({"seq": pd.Series(out_seq, dtype="int64"),
+                        "step": pd.Series(out_step, dtype="int32"),
+                        "key": [key[0]] * len(out_seq),
+                        "group": pd.Series(out_group, dtype="object"),
+                        "delta": pd.Series(out_delta, dtype="int32")})
+
+
+def table_group_deltas(changelog: DataFrame, key: str = "key", value: str = "value",
+                       seq: str = "seq") -> DataFrame:
+    """±1 membership changes of value groups as a keyed table is updated.
+
+    For every applied record: (step 0, old value, -1) when the key held a value, and
+    (step 1, new value, +1) unless the record is a tombstone. Summing ``delta`` per
+    group gives the live member count, including groups that emptied (count 0).
+    Works on streaming input (append mode); null keys are dropped.
+    """
+    src = changelog.filter(changelog[key].isNotNull()).selectExpr(
+        f"`{seq}` as seq", f"`{key}` as key", f"`{value}` as value")
+    return src.groupBy("key").applyInPandasWithState(
+        _group_deltas, GROUP_DELTA_SCHEMA, TABLE_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+JOIN_STATE = T.StructType([
+    T.StructField("left", T.StringType()),
+    T.StructField("left_seq", T.LongType()),
+    T.StructField("right", T.StringType()),
+    T.StructField("right_seq", T.LongType()),
+])
+
+JOIN_STEP_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("left_before", T.StringType()),
+    T.StructField("right_before", T.StringType()),
+    T.StructField("left_after", T.StringType()),
+    T.StructField("right_after", T.StringType()),
+])
+
+
+def _join_steps(key: tuple, batches: Iterator[pd.DataFrame],
+                state: GroupState) -> Iterator[pd.DataFrame]:
+    lv, ls, rv, rs = state.get if state.exists else (None, None, None, None)
+    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+    out = {c: [] for c in ("seq", "left_before", "right_before", "left_after", "right_after")}
+    for seq, side, value in zip(rows["seq"].tolist(), rows["side"].tolist(),
+                                rows["value"].tolist()):
+        value = value if isinstance(value, str) else None
+        lb, rb = lv, rv
+        if side == "L":
+            if ls is not None and seq <= ls:
+                continue
+            lv, ls = value, seq
+        else:
+            if rs is not None and seq <= rs:
+                continue
+            rv, rs = value, seq
+        out["seq"].append(seq)
+        out["left_before"].append(lb); out["right_before"].append(rb)
+        out["left_after"].append(lv); out["right_after"].append(rv)
+    state.update((lv, ls, rv, rs))
+    frame = pd.DataFrame({k: pd.Series(v, dtype="int64" if k == "seq" else "object")
+                          for k, v in out.items()})
+    frame.insert(1, "key", key[0])
+    yield frame
+
+
+def join_sides(left: DataFrame, right: DataFrame, key: str = "key", value: str = "value",
+               seq: str = "seq") -> DataFrame:
+    """Both tables' values for a key before and after every record of either side.
+
+    Inputs are changelog streams sharing one ``seq`` order. The joiner is applied
+    afterwards as a Column expression, so the Python step only moves state.
+    """
+    def side(df: DataFrame, tag: str) -> DataFrame:
+        return df.filter(df[key].isNotNull()).selectExpr(
+            f"`{seq}` as seq", f"`{key}` as key", f"`{value}` as value", f"'{tag}' as side")
+    both = side(left, "L").unionByName(side(right, "R"))
+    return both.groupBy("key").applyInPandasWithState(
+        _join_steps, JOIN_STEP_SCHEMA, JOIN_STATE, "append", GroupStateTimeout.NoTimeout)
