@@ -84,6 +84,21 @@ INNER_JOIN_UPDATES_SQL = _join_updates_sql("({lv} || '-' || {rv})")
 LEFT_JOIN_UPDATES_SQL = _join_updates_sql(
     "(case when {lv} is not null then {lv} || '-' || coalesce({rv}, 'empty') end)")
 
+COPARTITION_CHECK_SQL = """
+with b as (select key, "partition", 'L' as s from join_left where key is not null
+           union all select key, "partition", 'R' from join_right where key is not null),
+a as (select key,
+             list_sort(list_distinct(coalesce(list("partition") filter (where s = 'L'), [])))
+               as left_partitions,
+             list_sort(list_distinct(coalesce(list("partition") filter (where s = 'R'), [])))
+               as right_partitions
+      from b group by key)
+select key, left_partitions, right_partitions from a
+where len(left_partitions) > 1 or len(right_partitions) > 1
+   or (len(left_partitions) = 1 and len(right_partitions) = 1
+       and left_partitions[1] <> right_partitions[1])
+"""
+
 
 def table_source(spark: SparkSession, data_dir: str, topic: str = LEFT) -> DataFrame:
     """The topic read as a table: key, latest value, its seq; tombstones delete."""

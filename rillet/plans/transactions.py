@@ -26,11 +26,12 @@ TOPIC = "txn_log"
 # lenient amount: integers as they are, other numbers and numeric strings truncated
 # toward zero, true 1, false 0, anything else 0; t is null when the payload is
 # malformed (invalid JSON, not an object, or no amount field).
-RECORDS_SQL = """
+def _records_sql(source: str) -> str:
+    """Lenient amount and strict payload time of the records of ``source`` (seq, key, value)."""
+    return """
 with r as (
-  select distinct seq, key, value,
-         case when json_valid(value) then value end as j
-  from txn_log),
+  select seq, key, value, case when json_valid(value) then value end as j
+  from """ + source + """),
 o as (select *, case when json_type(j) = 'OBJECT' then j end as obj from r),
 p as (
   select seq, key, value,
@@ -52,6 +53,40 @@ select seq, key, value, ts_text, t is null as malformed,
   from p
 """
 
+
+RECORDS_SQL = _records_sql("(select distinct seq, key, value from txn_log)")
+
+# Records with equal message_id are one message, taken at its smallest seq.
+FIRST_MESSAGES_SQL = """(
+  select seq, key, value from (
+    select seq, key, value, row_number() over (partition by message_id order by seq) as rn
+    from txn_log) where rn = 1)"""
+
+EXACTLY_ONCE_BALANCE_SQL = f"""
+select key as account, count(*)::bigint as count, sum(amount)::bigint as balance
+from ({_records_sql(FIRST_MESSAGES_SQL)}) where key is not null and not malformed group by key
+"""
+
+# ISO local text of a timestamp ``t``: seconds unless zero, then a 3- or 6-digit fraction.
+_MICROS = "(epoch_us({t}) % 1000000)"
+_FRACTION = ("(case when " + _MICROS + " = 0 then '' when " + _MICROS + " % 1000 = 0 "
+             "then '.' || lpad((" + _MICROS + " // 1000)::varchar, 3, '0') "
+             "else '.' || lpad(" + _MICROS + "::varchar, 6, '0') end)")
+_ISO_LOCAL = ("(strftime({t}, '%Y-%m-%dT%H:%M') || case when second({t}) = 0 and "
+              + _MICROS + " = 0 then '' else strftime({t}, ':%S') end || " + _FRACTION + ")")
+_ISO_INSTANT = "(strftime({t}, '%Y-%m-%dT%H:%M:%S') || " + _FRACTION + " || 'Z')"
+
+JSON_ENCODE_SQL = f"""
+select seq, '{{"name":' || to_json(key) || ',"amount":' || amount || ',"timestamp":"'
+            || {_ISO_LOCAL.format(t="txn_time")} || '"}}' as value
+from ({RECORDS_SQL}) where key is not null and not malformed and txn_time is not null
+"""
+
+FORMAT_DATETIME_SQL = f"""
+select seq, {_ISO_INSTANT.format(t="u")} as instant_text, {_ISO_LOCAL.format(t="u")} as local_text
+from (select distinct seq, timezone('UTC', ts) as u from txn_log)
+"""
+
 BANK_BALANCE_SQL = f"""
 select key as account, count(*)::bigint as count, sum(amount)::bigint as balance,
        '{{"count":' || count(*) || ',"balance":' || sum(amount)::bigint

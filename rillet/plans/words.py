@@ -49,6 +49,34 @@ from word_lines where value is not null
 WIRE_DECODE_SQL = WORD_COUNT_SQL.replace("select word, count(*)::bigint as count",
                                          "select word as key, count(*)::bigint as value")
 
+WIRE_ENCODE_SQL = f"""
+select word, encode(word) as key_bytes, from_hex(lpad(to_hex(count), 16, '0')) as value_bytes
+from ({WORD_COUNT_SQL})
+"""
+
+MAP_VALUES_SQL = """
+select seq, key, lower(replace(value, chr(304), 'i' || chr(775))) as value from word_lines
+"""
+
+FLAT_MAP_VALUES_SQL = """
+with t as (
+  select seq, key, case when value = '' then [''] when rtrim(value, ' ') = '' then []::varchar[]
+                        else string_split(rtrim(value, ' '), ' ') end as toks
+  from word_lines where value is not null)
+select seq, unnest(range(0, len(toks)))::int as pos, key, unnest(toks) as token from t
+"""
+
+HOIST_FIELD_SQL = "select seq, key, {'line': value} as value from word_lines"
+
+INSERT_FIELD_SQL = """
+select seq, key, {'line': value, 'data_source': 'word_lines'} as value from word_lines
+"""
+
+MERGE_STREAMS_SQL = """
+select 'word_lines' as source, seq, ts, key, value from word_lines
+union all select 'colour_lines', seq, ts, key, value from colour_lines
+"""
+
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_topic(spark, data_dir, TOPIC)

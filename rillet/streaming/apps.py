@@ -250,8 +250,11 @@ def forward_filtered_app(spark: SparkSession, source: str, destination: str, app
               .option("path", destination)
               .option("checkpointLocation", _checkpoint(spark, app_id, "forward")))
     query = run(writer, trigger)
-    forwarded = sum(int(p.get("observedMetrics", {}).get("forwarded", {}).get("forwarded", 0))
-                    for p in query.recentProgress)
+    forwarded = 0
+    for progress in query.recentProgress:
+        metrics = (progress.observedMetrics or {}).get("forwarded")
+        if metrics is not None:
+            forwarded += int(metrics["forwarded"])
     return query, forwarded
 
 
