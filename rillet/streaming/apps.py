@@ -153,26 +153,62 @@ def _balances(txn: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("count"), F.sum("amount").cast("long").alias("balance"))
 
 
+MESSAGE_SCHEMA = T.StructType([T.StructField("message_id", T.LongType()),
+                               T.StructField("seq", T.LongType()),
+                               T.StructField("key", T.StringType()),
+                               T.StructField("amount", T.LongType()),
+                               T.StructField("malformed", T.BooleanType())])
+
+
 def exactly_once_balance_app(spark: SparkSession, source: str, destination: str, app_id: str,
                              trigger: dict | None = None,
-                             max_files_per_trigger: int | None = None) -> StreamingQuery:
+                             max_files_per_trigger: int | None = None,
+                             copies_identical: bool = False) -> StreamingQuery:
     """Account balances where every producer message counts exactly once.
 
-    Retried sends and redelivered copies share a message id; ``dropDuplicates`` keeps
-    the ids seen so far in checkpointed state, so duplicates are dropped across
-    micro-batches and restarts. The aggregate is upserted per batch id, so a failure
-    between the output write and the progress commit replays into the same folder.
+    Retried sends and redelivered copies share a message id, and a message is its
+    record with the smallest seq. A streaming aggregate per message id keeps that
+    record (``min_by`` over seq) in checkpointed state, so repeated ids are dropped
+    across micro-batches and restarts whatever order the copies arrive in. Changed
+    messages are upserted per batch id into ``destination``, so a failure between
+    the output write and the progress commit replays into the same folder.
+    ``read_balances`` aggregates the message table per account.
+
+    With ``copies_identical`` (retries repeat key and value, as producers guarantee),
+    ``dropDuplicates`` on the message id feeds an incremental per-account aggregate
+    instead, upserted into ``destination``; read it with ``read_balances(...,
+    copies_identical=True)``. Payloads are parsed on the JVM in both forms.
     """
     txn = stream_topic(spark, source, TXN_SCHEMA, max_files_per_trigger)
-    totals = _balances(txn.dropDuplicates(["message_id"]))
-    writer = (totals.writeStream.outputMode("update")
-              .option("checkpointLocation", _checkpoint(spark, app_id, "balances"))
+    amount, malformed = amount_and_malformed("value")
+    recs = txn.select("message_id", "seq", "key", amount.alias("amount"),
+                      malformed.alias("malformed"))
+    if copies_identical:
+        out = _account_totals(recs.dropDuplicates(["message_id"]))
+        name = "balances"
+    else:
+        first = F.min_by(F.struct("seq", "key", "amount", "malformed"), F.col("seq"))
+        out = recs.groupBy("message_id").agg(first.alias("m")).select("message_id", "m.*")
+        name = "messages"
+    writer = (out.writeStream.outputMode("update")
+              .option("checkpointLocation", _checkpoint(spark, app_id, name))
               .foreachBatch(upsert_writer(destination)))
     return run(writer, trigger)
 
 
-def read_balances(spark: SparkSession, destination: str) -> DataFrame:
-    return read_upserts(spark, destination, ["account"], BALANCE_SCHEMA)
+def _account_totals(messages: DataFrame) -> DataFrame:
+    """Count and balance per account over messages with a key and a well-formed amount."""
+    kept = messages.filter(F.col("key").isNotNull() & ~F.col("malformed"))
+    return kept.groupBy(F.col("key").alias("account")).agg(
+        F.count(F.lit(1)).alias("count"), F.sum("amount").cast("long").alias("balance"))
+
+
+def read_balances(spark: SparkSession, destination: str,
+                  copies_identical: bool = False) -> DataFrame:
+    """Current balances published by ``exactly_once_balance_app``."""
+    if copies_identical:
+        return read_upserts(spark, destination, ["account"], BALANCE_SCHEMA)
+    return _account_totals(read_upserts(spark, destination, ["message_id"], MESSAGE_SCHEMA))
 
 
 def store_location(spark: SparkSession, app_id: str, store_name: str) -> str:

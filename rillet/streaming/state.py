@@ -133,3 +133,4 @@ def join_sides(left: DataFrame, right: DataFrame, key: str = "key", value: str =
     both = side(left, "L").unionByName(side(right, "R"))
     return both.groupBy("key").applyInPandasWithState(
         _join_steps, JOIN_STEP_SCHEMA, JOIN_STATE, "append", GroupStateTimeout.NoTimeout)
+
