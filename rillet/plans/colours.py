@@ -47,6 +47,19 @@ select seq, substr(value, 1, strpos(value, ',') - 1) as key,
 from colour_lines where value is not null and strpos(value, ',') > 0
 """
 
+# Lines with fewer than two fields after the split.
+VOTE_QUARANTINE_SQL = """
+with p as (
+  select seq, value, case when value = '' then [''] when rtrim(value, ',') = '' then []::varchar[]
+                          else string_split(rtrim(value, ','), ',') end as f
+  from colour_lines where value is not null)
+select seq, value from p where len(f) < 2
+"""
+
+KEYED_LINE_REJECTS_SQL = """
+select seq, value from colour_lines where value is not null and strpos(value, ',') = 0
+"""
+
 
 def votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_topic(spark, data_dir, TOPIC)
@@ -79,3 +92,15 @@ def favorite_colors_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vote withdraws the user's previous colour (step 0) and adds the new one (step 1)."""
     good, _ = parse_votes(votes(spark, data_dir))
     return group_count_changelog(good, "key", "value", "seq", group_out="colour")
+
+
+def vote_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed vote lines (fewer than two fields) with their seq, as quarantined."""
+    _, bad = parse_votes(votes(spark, data_dir))
+    return bad.select("seq", "value")
+
+
+def keyed_line_rejects(spark: SparkSession, data_dir: str, sep: str = ",") -> DataFrame:
+    """Lines rejected by the keyed-line source because they hold no separator."""
+    _, rejected = split_key_value(votes(spark, data_dir).select("seq", "value"), sep)
+    return rejected.select("seq", "value")

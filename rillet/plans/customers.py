@@ -28,6 +28,17 @@ select seq, key, first_name, last_name, middle_name, age, height::float as heigh
 from customer_records where {_VALID}
 """
 
+CUSTOMER_REJECTS_SQL = """
+select seq, key, list_filter(
+         [case when first_name is null then 'first_name' end,
+          case when last_name is null then 'last_name' end,
+          case when age is null then 'age' end,
+          case when height is null then 'height' end,
+          case when weight is null then 'weight' end], lambda x: x is not null) as missing
+from customer_records
+where first_name is null or last_name is null or age is null or height is null or weight is null
+"""
+
 CUSTOMER_AVRO_CONSUME_SQL = CUSTOMER_AVRO_PUBLISH_SQL
 CUSTOMER_AVRO_FILE_ROUNDTRIP_SQL = CONFORM_TO_SCHEMA_SQL
 EVOLVE_SCHEMA_SQL = CONFORM_TO_SCHEMA_SQL

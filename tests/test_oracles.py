@@ -58,6 +58,9 @@ CASES = [
     (positions.compact_by_key, positions.COMPACT_BY_KEY_SQL),
     (positions.apply_retention, positions.APPLY_RETENTION_SQL),
     (customers.conform_to_schema, customers.CONFORM_TO_SCHEMA_SQL),
+    (customers.customer_rejects, customers.CUSTOMER_REJECTS_SQL),
+    (colours.vote_quarantine, colours.VOTE_QUARANTINE_SQL),
+    (colours.keyed_line_rejects, colours.KEYED_LINE_REJECTS_SQL),
     (customers.customer_table, customers.CUSTOMER_TABLE_SQL),
     (customers.customer_avro_publish, customers.CUSTOMER_AVRO_PUBLISH_SQL),
     (customers.customer_avro_file_roundtrip, customers.CUSTOMER_AVRO_FILE_ROUNDTRIP_SQL),
