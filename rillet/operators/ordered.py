@@ -5,10 +5,11 @@ key ordered by ``seq``. A plain ``Window.partitionBy(key)`` puts a whole key on
 task, so a key holding a third of a 100 TB topic would stall the job. Instead the
 rows of a key are cut into buckets of consecutive ``seq`` (``seq div width``):
 
-1. the window runs per (key, bucket), so no task holds more than ``width`` rows
-   of one key;
-2. a small aggregate per (key, bucket), combined map-side before its shuffle,
-   gives each bucket's total or last value;
+1. rows are hash-partitioned once on (key, bucket) and the window runs per
+   (key, bucket), so no task holds more than ``width`` rows of one key;
+2. a small aggregate per (key, bucket), over that same partitioning (no second
+   shuffle of the rows, and the input is read once), gives each bucket's total or
+   last value;
 3. a window over those bucket rows per key carries earlier buckets' state into
    each bucket (a key has at most ``seq range / width`` buckets);
 4. an equi-join on (key, bucket) adds that carried state to every row. The row side
@@ -38,6 +39,25 @@ def seq_bucket(seq_col: str = "seq", width: int = DEFAULT_BUCKET_WIDTH) -> Colum
     return F.expr(f"`{seq_col}` div {int(width)}")
 
 
+def _partitioned(df: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
+    """Rows with their bucket, hash-partitioned on (keys, bucket), exact copies dropped.
+
+    Both the row window and the bucket aggregate consume this one exchange, so the
+    input is read and shuffled once. Rows are unique by (keys, order) for these
+    helpers, so the ``distinct`` only removes exact copies (a record delivered twice
+    is one record); it runs inside the partitioning without a shuffle of its own, and
+    because it needs every column it also keeps both consumers of the exchange
+    identical, which lets adaptive execution reuse the shuffle instead of recomputing it.
+    """
+    src = df.withColumn(_B, bucket)
+    # The join back infers these predicates for the row side only; stating them here
+    # keeps both consumers of the exchange identical.
+    present = F.col(_B).isNotNull()
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    return src.filter(present).repartition(*keys, _B).distinct()
+
+
 def _join_back(rows: DataFrame, per_bucket: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Equi-join on keys and bucket. Keys must be non-null: plain equality keeps the
     join keys equal to the window's partitioning, so the row side is not shuffled again."""
@@ -51,8 +71,9 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
 
     ``order`` must sort rows within a key the same way ``bucket`` does (ascending,
     or descending when ``descending``), with no ties. Sums overflow with an error.
+    Exact duplicate rows count once.
     """
-    src = df.withColumn(_B, bucket)
+    src = _partitioned(df, keys, bucket)
     part = [*keys, _B]
     w_in = (Window.partitionBy(*part).orderBy(*order)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -80,11 +101,12 @@ def carry_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     ``name_before`` (latest strictly before it). Wrap a nullable payload in a struct to
     carry an explicit "deleted" state, e.g. ``when(side == 'L', struct(value))``:
     the struct is non-null even when its field is null. ``order`` names ascending,
-    tie-free ordering columns whose first entry defines ``bucket``.
+    tie-free ordering columns whose first entry defines ``bucket``. Exact duplicate
+    rows count once.
     """
-    src = df.withColumn(_B, bucket)
     for n, c in values.items():
-        src = src.withColumn(f"_rillet_v_{n}", c)
+        df = df.withColumn(f"_rillet_v_{n}", c)
+    src = _partitioned(df, keys, bucket)
     part = [*keys, _B]
     w = Window.partitionBy(*part).orderBy(*order)
     w_incl = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -16,7 +16,7 @@ from rillet.functions import (EPOCH_INSTANT_TEXT, amount_and_malformed, encode_o
                               parse_payload, reject_reason, string_field,
                               utc_wall_clock)
 from rillet.operators.aggregates import fold_count_and_sum
-from rillet.operators.changelogs import running_count_and_sum
+from rillet.operators.ordered import running_totals, seq_bucket
 from rillet.operators.records import filter_key_prefix, first_per_id
 from rillet.sources.topics import read_topic
 
@@ -170,8 +170,8 @@ def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_topic(spark, data_dir, TOPIC)
 
 
-def parsed_records(txn: DataFrame, with_time: bool = False) -> DataFrame:
-    """One row per record: seq, key, lenient ``amount`` and ``malformed``.
+def parsed_fields(txn: DataFrame, with_time: bool = False) -> DataFrame:
+    """Every row (copies included): seq, key, lenient ``amount`` and ``malformed``.
 
     With ``with_time``, also ``txn_time``: the payload ``timestamp`` parsed strictly.
     """
@@ -180,7 +180,19 @@ def parsed_records(txn: DataFrame, with_time: bool = False) -> DataFrame:
     if with_time:
         cols.append(parse_iso_local(string_field(parse_payload("value"), "timestamp"))
                     .alias("txn_time"))
-    return txn.select(*cols).distinct()
+    return txn.select(*cols)
+
+
+def parsed_records(txn: DataFrame, with_time: bool = False) -> DataFrame:
+    """One row per record (per ``seq``) of ``parsed_fields``.
+
+    Copies of a record are identical, so any copy's parsed fields will do. The parsed
+    fields are aggregate outputs here, which keeps later filters on them above the
+    aggregate: the payload is parsed once, before the shuffle.
+    """
+    fields = ["amount", "malformed"] + (["txn_time"] if with_time else [])
+    return (parsed_fields(txn, with_time).groupBy("seq", "key")
+            .agg(*[F.first(c).alias(c) for c in fields]))
 
 
 def well_formed(txn: DataFrame, with_time: bool = False) -> DataFrame:
@@ -211,9 +223,18 @@ def bank_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bank_balance_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running count and balance of the account after every well-formed record."""
-    recs = well_formed(transactions(spark, data_dir))
-    run = running_count_and_sum(recs, "key", "amount")
+    """The running count and balance of the account after every well-formed record.
+
+    Copies are dropped inside the (account, seq bucket) partitioning of the running
+    totals, so the records are shuffled once.
+    """
+    txn = transactions(spark, data_dir).filter(F.col("key").isNotNull())
+    recs = parsed_fields(txn)
+    ok = ~F.col("malformed")
+    run = running_totals(recs, ["key"], [F.col("seq")],
+                         {"count": F.when(ok, F.lit(1)).otherwise(F.lit(0)).cast("long"),
+                          "balance": F.coalesce(F.col("amount"), F.lit(0)).cast("long")},
+                         seq_bucket("seq")).filter(ok)
     return run.select("seq", F.col("key").alias("account"), "count", "balance",
                       balance_document(F.col("count"), F.col("balance")).alias("value"))
 
