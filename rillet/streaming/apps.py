@@ -347,3 +347,63 @@ def topic_to_lines_app(spark: SparkSession, source: str, schema: T.StructType, t
 def read_lines(spark: SparkSession, text_dir: str) -> DataFrame:
     """Text files read back one row per ``\\n``-separated line."""
     return spark.read.option("lineSep", "\n").text(text_dir)
+
+
+def console_reader_app(spark: SparkSession, source: str, schema: T.StructType, reader: str,
+                       reader_root: str, num_rows: int = 20,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """A named reader printing ``read message: <key> - <value>`` lines to the console.
+
+    The reader's position is its checkpoint under ``reader_root``; a restart prints only
+    records added since. Nulls print as ``null``; values are printed as stored.
+    """
+    from rillet.operators.records import as_line
+    stream = stream_topic(spark, source, schema)
+    lines = stream.select(as_line(F.col("key"), F.col("value")).alias("line"))
+    writer = (lines.writeStream.format("console").option("truncate", "false")
+              .option("numRows", str(num_rows))
+              .option("checkpointLocation", f"{reader_root}/{reader}"))
+    return run(writer, trigger)
+
+
+def avro_publish_app(spark: SparkSession, source: str, topic_dir: str, app_id: str,
+                     quarantine: str | None = None, record: str = "Customer",
+                     trigger: dict | None = None) -> list[StreamingQuery]:
+    """Publish a stream of customer records as keyed Avro messages under ``record``.
+
+    Rows missing required fields go to ``quarantine`` (with the missing field names)
+    instead; both outputs are exactly-once file sinks.
+    """
+    from rillet.plans.customers import as_messages, conform
+    from rillet.sources import avro
+    from rillet.sources.topics import CUSTOMER_RECORD_SCHEMA
+    accepted, rejected = conform(stream_topic(spark, source, CUSTOMER_RECORD_SCHEMA), record)
+    quarantine = quarantine or f"{app_dir(spark, app_id)}/data/rejects"
+    return [
+        run(as_messages(accepted, record).writeStream.format(avro.AVRO_FORMAT)
+            .option("avroSchema", avro.message_schema(record))
+            .option("path", topic_dir)
+            .option("checkpointLocation", _checkpoint(spark, app_id, "avro-publish")), trigger),
+        run(rejected.writeStream.format("parquet").option("path", quarantine)
+            .option("checkpointLocation", _checkpoint(spark, app_id, "avro-rejects")), trigger),
+    ]
+
+
+def keyed_lines_to_topic_app(spark: SparkSession, text_dir: str, topic_dir: str, app_id: str,
+                             sep: str = ",", quarantine: str | None = None,
+                             trigger: dict | None = None) -> list[StreamingQuery]:
+    """Ingest ``key<sep>value`` text lines as keyed records, split at the first separator.
+
+    Lines without the separator go to ``quarantine``. New files are picked up as they
+    appear; both outputs are exactly-once file sinks.
+    """
+    from rillet.operators.records import split_key_value
+    text = spark.readStream.option("lineSep", "\n").text(text_dir)
+    records, rejected = split_key_value(text, sep)
+    quarantine = quarantine or f"{app_dir(spark, app_id)}/data/rejects"
+    return [
+        run(records.writeStream.format("parquet").option("path", topic_dir)
+            .option("checkpointLocation", _checkpoint(spark, app_id, "keyed-lines")), trigger),
+        run(rejected.writeStream.format("parquet").option("path", quarantine)
+            .option("checkpointLocation", _checkpoint(spark, app_id, "keyed-rejects")), trigger),
+    ]

@@ -134,3 +134,40 @@ def test_copy_stream_twice_writes_each_row_once(spark, sf001, scratch):
     apps.copy_stream_app(spark, f"{scratch}/topic", RECORD_SCHEMA, f"{scratch}/out", app)
     out = spark.read.schema(RECORD_SCHEMA).parquet(f"{scratch}/out")
     assert out.count() == out.select("seq").distinct().count() == read_topic(spark, sf001, "word_lines").count()
+
+
+def test_avro_publish_stream_round_trip(spark, sf001, scratch):
+    from rillet.plans.customers import conform, customers
+    from rillet.sources import avro
+    app = fresh_app_id("avro-stream")
+    from rillet.sources.topics import topic_path
+    apps.avro_publish_app(spark, topic_path(sf001, "customer_records"), f"{scratch}/topic", app,
+                          quarantine=f"{scratch}/rejects")
+    got = avro.flatten_messages(avro.read_messages(spark, f"{scratch}/topic"))
+    accepted, rejected = conform(customers(spark, sf001), "Customer")
+    assert rows(got) == rows(accepted)
+    assert spark.read.parquet(f"{scratch}/rejects").count() == rejected.count()
+
+
+def test_keyed_lines_stream(spark, scratch):
+    # Lines made up for the test, including ones without a separator.
+    spark.createDataFrame([("a,1",), ("b,2,3",), ("noseparator",), (",x",), ("y,",)], "value string") \
+        .coalesce(1).write.text(f"{scratch}/text")
+    app = fresh_app_id("keyed-lines")
+    apps.keyed_lines_to_topic_app(spark, f"{scratch}/text", f"{scratch}/topic", app,
+                                  quarantine=f"{scratch}/rejects")
+    got = spark.read.parquet(f"{scratch}/topic")
+    assert rows(got.select("key", "value")) == [("", "x"), ("a", "1"), ("b", "2,3"), ("y", "")]
+    assert [r[0] for r in spark.read.parquet(f"{scratch}/rejects").collect()] == ["noseparator"]
+
+
+def test_console_reader_resumes(spark, sf001, scratch):
+    arrive = split_topic(spark, sf001, "word_lines", f"{scratch}/topic", 2, RECORD_SCHEMA)
+    arrive(0)
+    q1 = apps.console_reader_app(spark, f"{scratch}/topic", RECORD_SCHEMA, "printer", f"{scratch}/readers", 5)
+    first = sum(p.numInputRows for p in q1.recentProgress)
+    arrive(1)
+    q2 = apps.console_reader_app(spark, f"{scratch}/topic", RECORD_SCHEMA, "printer", f"{scratch}/readers", 5)
+    second = sum(p.numInputRows for p in q2.recentProgress)
+    assert first > 0 and second > 0
+    assert first + second == read_topic(spark, sf001, "word_lines").count()
