@@ -83,8 +83,12 @@ where run <= 65536 and ts >= (select max(ts) from txn_log) - interval 168 hours
 
 
 def _records(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    """One row per (partition, offset) with key and value."""
-    return read_topic(spark, data_dir, topic).select("partition", "offset", "key", "value").distinct()
+    """partition, offset, key, value of every row, copies included.
+
+    Copies do not change per-partition offset bounds, so they are only dropped from the
+    records actually delivered (after the start-offset filter), not from the topic.
+    """
+    return read_topic(spark, data_dir, topic).select("partition", "offset", "key", "value")
 
 
 def consume_from(spark: SparkSession, data_dir: str, group: str = "balance-audit",
@@ -92,7 +96,7 @@ def consume_from(spark: SparkSession, data_dir: str, group: str = "balance-audit
     """Records a named reader receives: from its stored position, else by reset policy."""
     recs = _records(spark, data_dir, topic)
     starts = pos.start_offsets(recs, read_topic(spark, data_dir, "reader_positions"), group, topic)
-    return pos.read_from(recs, starts)
+    return pos.read_from(recs, starts).distinct()
 
 
 def replay_records(spark: SparkSession, data_dir: str, group: str = "balance-app",
@@ -109,7 +113,7 @@ def replay_records(spark: SparkSession, data_dir: str, group: str = "balance-app
     if positions_out:
         pos.next_positions(starts, group, topic, F.current_timestamp()) \
             .write.mode("append").parquet(positions_out)
-    return pos.read_from(recs, starts)
+    return pos.read_from(recs, starts).distinct()
 
 
 def console_consume(spark: SparkSession, data_dir: str, group: str = "console-reader",
@@ -122,7 +126,7 @@ def console_consume(spark: SparkSession, data_dir: str, group: str = "console-re
     """
     recs = _records(spark, data_dir, topic)
     starts = pos.start_offsets(recs, read_topic(spark, data_dir, "reader_positions"), group, topic)
-    lines = pos.read_from(recs, starts).select(
+    lines = pos.read_from(recs, starts).distinct().select(
         "partition", "offset", as_line(F.col("key"), F.col("value")).alias("line"))
     if print_rows:
         (lines.orderBy("partition", "offset").select("line").write.format("console")
