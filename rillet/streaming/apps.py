@@ -407,3 +407,31 @@ def keyed_lines_to_topic_app(spark: SparkSession, text_dir: str, topic_dir: str,
         run(rejected.writeStream.format("parquet").option("path", quarantine)
             .option("checkpointLocation", _checkpoint(spark, app_id, "keyed-rejects")), trigger),
     ]
+
+
+FIRST_MESSAGE_SCHEMA = T.StructType([T.StructField("message_id", T.LongType()),
+                                     T.StructField("seq", T.LongType()),
+                                     T.StructField("key", T.StringType()),
+                                     T.StructField("value", T.StringType())])
+
+
+def dedupe_retries_app(spark: SparkSession, source: str, destination: str, app_id: str,
+                       trigger: dict | None = None,
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Each producer message once: its record with the smallest seq, kept across restarts.
+
+    A streaming aggregate per message id keeps ``min_by`` over seq in checkpointed state,
+    so the result does not depend on the order copies arrive in; changed messages are
+    upserted per batch id into ``destination``. Payloads are never compared.
+    """
+    txn = stream_topic(spark, source, TXN_SCHEMA, max_files_per_trigger)
+    first = F.min_by(F.struct("seq", "key", "value"), F.col("seq"))
+    out = txn.groupBy("message_id").agg(first.alias("m")).select("message_id", "m.*")
+    writer = (out.writeStream.outputMode("update")
+              .option("checkpointLocation", _checkpoint(spark, app_id, "first-messages"))
+              .foreachBatch(upsert_writer(destination)))
+    return run(writer, trigger)
+
+
+def read_first_messages(spark: SparkSession, destination: str) -> DataFrame:
+    return read_upserts(spark, destination, ["message_id"], FIRST_MESSAGE_SCHEMA)

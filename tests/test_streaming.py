@@ -171,3 +171,26 @@ def test_console_reader_resumes(spark, sf001, scratch):
     second = sum(p.numInputRows for p in q2.recentProgress)
     assert first > 0 and second > 0
     assert first + second == read_topic(spark, sf001, "word_lines").count()
+
+
+def test_dedupe_retries_stream_equals_batch_across_restart(spark, sf001, scratch):
+    arrive = split_topic(spark, sf001, "txn_log", f"{scratch}/topic", 2, TXN_SCHEMA)
+    app = fresh_app_id("dedupe-stream")
+    for i in range(2):
+        arrive(i)
+        apps.dedupe_retries_app(spark, f"{scratch}/topic", f"{scratch}/out", app)
+    got = apps.read_first_messages(spark, f"{scratch}/out")
+    assert rows(got) == rows(transactions.dedupe_retries(spark, sf001))
+
+
+def test_stream_rejects_files_not_matching_declared_schema(spark, scratch):
+    import pytest
+    from rillet.sources.topics import stream_topic
+    # A topic file made up for the test, with seq written as text.
+    spark.createDataFrame([("1", "t", 0, 0, None, "k", "v")],
+                          "seq string, topic string, partition int, offset long, ts timestamp, "
+                          "key string, value string").write.parquet(f"{scratch}/topic")
+    stream = stream_topic(spark, f"{scratch}/topic", RECORD_SCHEMA)
+    with pytest.raises(Exception):
+        apps.run(stream.writeStream.format("parquet").option("path", f"{scratch}/out")
+                 .option("checkpointLocation", f"{scratch}/cp"))
