@@ -7,8 +7,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings every rillet job expects: UTC wall clock (timestamps are UTC instants),
-#: adaptive execution for runtime re-planning of joins and skewed partitions, and
-#: RocksDB for streaming state that can grow past executor memory.
+#: adaptive execution for runtime re-planning of joins, partition counts and skewed
+#: partitions, and RocksDB for streaming state that can grow past executor memory.
+#: Set ``spark.sql.shuffle.partitions`` for the largest stage before the first run of a
+#: stateful streaming application: its state is split into that many partitions for
+#: the life of the checkpoint.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
