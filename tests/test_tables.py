@@ -79,7 +79,7 @@ LEFT = [(1, "k1", "a"), (3, "k1", "b"), (6, "k2", "c"), (7, "k2", None)]
 RIGHT = [(2, "k1", "x"), (4, "k2", "y"), (5, "k1", None)]
 
 
-def test_join_changelogs_match_stated_example(spark):
+def test_join_changelogs_example(spark):
     left = spark.createDataFrame(LEFT, SCHEMA)
     right = spark.createDataFrame(RIGHT, SCHEMA)
     inner = [tuple(r) for r in join_changelog(left, right).orderBy("seq").collect()]
