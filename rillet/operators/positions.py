@@ -143,3 +143,28 @@ def apply_retention(records: DataFrame, retention: str = "168 hours",
     keep = (F.col("_rillet_run") <= retention_bytes) & (
         F.col("ts") >= as_of - F.expr(f"INTERVAL {retention}"))
     return run.filter(keep).select("partition", "offset", "ts")
+
+
+def hot_keys(topics: Sequence[DataFrame], k: int = 5) -> DataFrame:
+    """Per topic, the ``k`` keys holding the most records (ties broken by key), with
+    their record count, payload bytes and share of the topic's records.
+
+    Counts are aggregates combined map-side; the per-topic ranking sees one row per
+    distinct key, and the top-k limit is applied inside each partition before the
+    final ranking (Spark's window group limit).
+    """
+    facts = None
+    for t in topics:
+        f = t.select("topic", "partition", "offset", "key",
+                     (utf8_length("key") + utf8_length("value")).alias("bytes"))
+        facts = f if facts is None else facts.unionByName(f)
+    recs = facts.distinct()
+    per_key = recs.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"),
+                                               F.sum("bytes").cast("long").alias("bytes"))
+    totals = recs.groupBy("topic").agg(F.count(F.lit(1)).alias("_rillet_total"))
+    rank = F.row_number().over(Window.partitionBy("topic").orderBy(
+        F.col("records").desc(), F.col("key").asc_nulls_first()))
+    top = per_key.withColumn("rank", rank).filter(F.col("rank") <= k)
+    return top.join(F.broadcast(totals), "topic").select(
+        "topic", "rank", "key", "records", "bytes",
+        (F.col("records") / F.col("_rillet_total")).alias("share"))
\ No newline at end of file

@@ -71,6 +71,18 @@ where rn = 1 and (value is not null
                   or ts >= (select max(ts) from join_left) - interval 100 milliseconds)
 """
 
+HOT_KEYS_SQL = f"""
+with d as (select distinct topic, "partition", "offset", key,
+                  coalesce(strlen(key), 0) + coalesce(strlen(value), 0) as bytes
+           from ({_ALL_RECORDS_SQL})),
+k as (select topic, key, count(*) as records, sum(bytes)::bigint as bytes from d group by topic, key),
+t as (select topic, count(*) as total from d group by topic),
+r as (select *, row_number() over (partition by topic order by records desc, key asc nulls first) as rank
+      from k)
+select r.topic, r.rank::int as rank, r.key, r.records, r.bytes, r.records / t.total as share
+from r join t on r.topic = t.topic where r.rank <= 5
+"""
+
 APPLY_RETENTION_SQL = """
 with r as (select distinct "partition", "offset", ts,
                   coalesce(strlen(key), 0) + coalesce(strlen(value), 0) as size from txn_log),
@@ -158,3 +170,8 @@ def apply_retention(spark: SparkSession, data_dir: str, topic: str = "txn_log",
                     retention: str = "168 hours", retention_bytes: int = 65536) -> DataFrame:
     """Records kept by time and per-partition size retention."""
     return pos.apply_retention(read_topic(spark, data_dir, topic), retention, retention_bytes)
+
+
+def hot_keys(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The k keys with most records in each record topic, with bytes and share."""
+    return pos.hot_keys([read_topic(spark, data_dir, t) for t in RECORD_TOPICS], k)

@@ -62,6 +62,14 @@ FIRST_MESSAGES_SQL = """(
     select seq, key, value, row_number() over (partition by message_id order by seq) as rn
     from txn_log) where rn = 1)"""
 
+BALANCE_AS_OF_SQL = f"""
+select key as account, count(*)::bigint as count, sum(amount)::bigint as balance
+from ({RECORDS_SQL})
+where key is not null and not malformed
+  and seq <= (select quantile_disc(seq, 0.5) from (select distinct seq from txn_log))
+group by key
+"""
+
 EXACTLY_ONCE_BALANCE_SQL = f"""
 select key as account, count(*)::bigint as count, sum(amount)::bigint as balance
 from ({_records_sql(FIRST_MESSAGES_SQL)}) where key is not null and not malformed group by key
@@ -222,6 +230,20 @@ def bank_balance(spark: SparkSession, data_dir: str) -> DataFrame:
                     balance_document(F.col("count"), F.col("balance")).alias("value"))
 
 
+def balance_as_of(spark: SparkSession, data_dir: str, cut=None) -> DataFrame:
+    """Per-account count and balance over the records with ``seq <= cut``.
+
+    Audits a balance at a past position of the log. The default cut is the lower median
+    of the distinct record positions.
+    """
+    from rillet.operators.tables import lower_median
+    txn = transactions(spark, data_dir)
+    if cut is None:
+        cut = lower_median(txn.select("seq").distinct(), "seq")
+    c = cut if isinstance(cut, F.Column) else F.lit(cut)
+    return balances(txn.filter(F.col("seq") <= c))
+
+
 def bank_balance_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running count and balance of the account after every well-formed record.
 

@@ -57,6 +57,8 @@ CASES = [
     (positions.partition_stats, positions.PARTITION_STATS_SQL),
     (positions.compact_by_key, positions.COMPACT_BY_KEY_SQL),
     (positions.apply_retention, positions.APPLY_RETENTION_SQL),
+    (positions.hot_keys, positions.HOT_KEYS_SQL),
+    (transactions.balance_as_of, transactions.BALANCE_AS_OF_SQL),
     (customers.conform_to_schema, customers.CONFORM_TO_SCHEMA_SQL),
     (customers.customer_rejects, customers.CUSTOMER_REJECTS_SQL),
     (colours.vote_quarantine, colours.VOTE_QUARANTINE_SQL),
