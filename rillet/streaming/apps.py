@@ -145,14 +145,6 @@ def read_changelog(spark: SparkSession, destination: str) -> DataFrame:
     return read_parquet_or_empty(spark, destination, CHANGELOG_SCHEMA)
 
 
-def _balances(txn: DataFrame) -> DataFrame:
-    amount, malformed = amount_and_malformed("value")
-    recs = txn.filter(F.col("key").isNotNull()).select(
-        "key", amount.alias("amount"), malformed.alias("malformed")).filter(~F.col("malformed"))
-    return recs.groupBy(F.col("key").alias("account")).agg(
-        F.count(F.lit(1)).alias("count"), F.sum("amount").cast("long").alias("balance"))
-
-
 MESSAGE_SCHEMA = T.StructType([T.StructField("message_id", T.LongType()),
                                T.StructField("seq", T.LongType()),
                                T.StructField("key", T.StringType()),
@@ -227,7 +219,10 @@ def balance_store_app(spark: SparkSession, source: str, store_name: str, destina
     ``destination``.
     """
     txn = stream_topic(spark, source, TXN_SCHEMA, max_files_per_trigger)
-    totals = _balances(txn.dropDuplicates(["seq"]))
+    amount, malformed = amount_and_malformed("value")
+    recs = txn.dropDuplicates(["seq"]).select("key", amount.alias("amount"),
+                                              malformed.alias("malformed"))
+    totals = _account_totals(recs)
     docs = totals.select("account", "count", "balance",
                          balance_document(F.col("count"), F.col("balance")).alias("value"))
     writer = (docs.writeStream.outputMode("update")
