@@ -61,7 +61,7 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     app, base = _base(spark, "word-count")
     for _ in range(2):
-        apps.word_count_app(spark, topic_path(data_dir, "word_lines"), f"{base}/result", app)
+        apps.word_count_app(spark, topic_path(data_dir, "word_lines", spark), f"{base}/result", app)
     return apps.read_word_counts(spark, f"{base}/result")
 
 
@@ -72,7 +72,7 @@ def table_to_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     each batch publishes the words whose count changed in it.
     """
     app, base = _base(spark, "word-updates")
-    apps.word_count_app(spark, topic_path(data_dir, "word_lines"), f"{base}/updates", app,
+    apps.word_count_app(spark, topic_path(data_dir, "word_lines", spark), f"{base}/updates", app,
                         max_files_per_trigger=1)
     return read_update_stream(spark, f"{base}/updates", apps.WORD_COUNT_SCHEMA) \
         .select("batch_id", "word", "count")
@@ -82,7 +82,7 @@ def favorite_colors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users per current colour, run as the streaming application (source, intermediate,
     destination, application id); colours that dropped to zero stay."""
     app, base = _base(spark, "favorite-colors")
-    apps.favorite_colors_app(spark, topic_path(data_dir, "colour_lines"), f"{base}/by-user",
+    apps.favorite_colors_app(spark, topic_path(data_dir, "colour_lines", spark), f"{base}/by-user",
                              f"{base}/result", app)
     return apps.read_colour_counts(spark, f"{base}/result")
 
@@ -91,14 +91,14 @@ def exactly_once_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balances with each producer message counted once, run as a stream and restarted."""
     app, base = _base(spark, "exactly-once")
     for _ in range(2):
-        apps.exactly_once_balance_app(spark, topic_path(data_dir, "txn_log"), f"{base}/result", app)
+        apps.exactly_once_balance_app(spark, topic_path(data_dir, "txn_log", spark), f"{base}/result", app)
     return apps.read_balances(spark, f"{base}/result")
 
 
 def materialized_state(spark: SparkSession, data_dir: str, store_name: str = "balances") -> DataFrame:
     """Content of the named balance store after the stream processed all input."""
     app, base = _base(spark, "balance-store")
-    apps.balance_store_app(spark, topic_path(data_dir, "txn_log"), store_name,
+    apps.balance_store_app(spark, topic_path(data_dir, "txn_log", spark), store_name,
                            f"{base}/result", app)
     return apps.read_balance_store(spark, app, store_name)
 
@@ -106,7 +106,7 @@ def materialized_state(spark: SparkSession, data_dir: str, store_name: str = "ba
 def stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """``txn_log`` read as a stream under its declared schema, as delivered to a sink."""
     app, base = _base(spark, "stream-source")
-    apps.copy_stream_app(spark, topic_path(data_dir, "txn_log"), TXN_SCHEMA, f"{base}/out", app)
+    apps.copy_stream_app(spark, topic_path(data_dir, "txn_log", spark), TXN_SCHEMA, f"{base}/out", app)
     return spark.read.schema(TXN_SCHEMA).parquet(f"{base}/out")
 
 
@@ -114,7 +114,7 @@ def stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """``word_lines`` streamed into a topic folder in two runs under one checkpoint."""
     app, base = _base(spark, "stream-sink")
     for _ in range(2):
-        apps.copy_stream_app(spark, topic_path(data_dir, "word_lines"), RECORD_SCHEMA,
+        apps.copy_stream_app(spark, topic_path(data_dir, "word_lines", spark), RECORD_SCHEMA,
                              f"{base}/out", app)
     return spark.read.schema(RECORD_SCHEMA).parquet(f"{base}/out")
 
@@ -123,7 +123,7 @@ def file_sink_connector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ``word_lines`` value written as text lines, read back one row per line."""
     app, base = _base(spark, "file-sink")
     for _ in range(2):
-        apps.topic_to_lines_app(spark, topic_path(data_dir, "word_lines"), RECORD_SCHEMA,
+        apps.topic_to_lines_app(spark, topic_path(data_dir, "word_lines", spark), RECORD_SCHEMA,
                                 f"{base}/text", app)
     return apps.read_lines(spark, f"{base}/text")
 
@@ -131,16 +131,16 @@ def file_sink_connector(spark: SparkSession, data_dir: str) -> DataFrame:
 def inner_join_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inner-join changelog of the two join topics, run as the streaming application."""
     app, base = _base(spark, "inner-join")
-    apps.join_changelog_app(spark, topic_path(data_dir, "join_left"),
-                            topic_path(data_dir, "join_right"), f"{base}/out", app, "inner")
+    apps.join_changelog_app(spark, topic_path(data_dir, "join_left", spark),
+                            topic_path(data_dir, "join_right", spark), f"{base}/out", app, "inner")
     return apps.read_changelog(spark, f"{base}/out")
 
 
 def left_join_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Left-join changelog of the two join topics, run as the streaming application."""
     app, base = _base(spark, "left-join")
-    apps.join_changelog_app(spark, topic_path(data_dir, "join_left"),
-                            topic_path(data_dir, "join_right"), f"{base}/out", app, "left")
+    apps.join_changelog_app(spark, topic_path(data_dir, "join_left", spark),
+                            topic_path(data_dir, "join_right", spark), f"{base}/out", app, "left")
     return apps.read_changelog(spark, f"{base}/out")
 
 

@@ -70,15 +70,15 @@ def schema_for(name: str) -> T.StructType:
     return SCHEMAS.get(name, RECORD_SCHEMA)
 
 
-def topic_path(data_dir: str, name: str) -> str:
+def topic_path(data_dir: str, name: str, spark: SparkSession | None = None) -> str:
     """Location of topic ``name`` in ``data_dir``: a ``<name>.parquet`` file or folder.
 
     A single file is addressed with a one-entry glob, which both batch and streaming
-    file sources accept.
+    file sources accept. ``spark`` defaults to the active (else the default) session.
     """
     base = f"{data_dir.rstrip('/')}/{name}.parquet"
-    spark = SparkSession.getActiveSession()
-    if spark is not None and is_file(spark, base):
+    session = spark or SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+    if is_file(session, base):
         return base[:-1] + "[t]"
     return base
 
@@ -94,7 +94,7 @@ def is_file(spark: SparkSession, path: str) -> bool:
 def read_topic(spark: SparkSession, data_dir: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
     """Read a topic or side table as a batch DataFrame under its declared schema."""
-    return spark.read.schema(schema or schema_for(name)).parquet(topic_path(data_dir, name))
+    return spark.read.schema(schema or schema_for(name)).parquet(topic_path(data_dir, name, spark))
 
 
 def stream_topic(spark: SparkSession, path: str, schema: T.StructType,
@@ -112,5 +112,5 @@ def stream_topic(spark: SparkSession, path: str, schema: T.StructType,
 def stream_named_topic(spark: SparkSession, data_dir: str, name: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream topic ``name`` of ``data_dir`` under its declared schema."""
-    return stream_topic(spark, topic_path(data_dir, name), schema_for(name),
+    return stream_topic(spark, topic_path(data_dir, name, spark), schema_for(name),
                         max_files_per_trigger)

@@ -73,7 +73,7 @@ def expected_balances(spark, sf001):
 def test_identical_copies_variant_matches_on_clean_topic(spark, sf001, scratch):
     app = fresh_app_id("eo-fast")
     from rillet.sources.topics import topic_path
-    apps.exactly_once_balance_app(spark, topic_path(sf001, "txn_log"), f"{scratch}/out", app,
+    apps.exactly_once_balance_app(spark, topic_path(sf001, "txn_log", spark), f"{scratch}/out", app,
                                   copies_identical=True)
     exact = expected_balances(spark, sf001)
     assert rows(apps.read_balances(spark, f"{scratch}/out", copies_identical=True)) == rows(exact)
@@ -141,7 +141,7 @@ def test_avro_publish_stream_round_trip(spark, sf001, scratch):
     from rillet.sources import avro
     app = fresh_app_id("avro-stream")
     from rillet.sources.topics import topic_path
-    apps.avro_publish_app(spark, topic_path(sf001, "customer_records"), f"{scratch}/topic", app,
+    apps.avro_publish_app(spark, topic_path(sf001, "customer_records", spark), f"{scratch}/topic", app,
                           quarantine=f"{scratch}/rejects")
     got = avro.flatten_messages(avro.read_messages(spark, f"{scratch}/topic"))
     accepted, rejected = conform(customers(spark, sf001), "Customer")
