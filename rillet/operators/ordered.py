@@ -93,6 +93,27 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                     *[f"_rillet_pb_{n}" for n in totals])
 
 
+def running_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                       values: dict[str, Column], bucket: Column) -> DataFrame:
+    """Add, per key, the maximum of each ``values`` column over the rows strictly before
+    each row (null for a key's first row). Same ordering rules as ``running_totals``.
+    """
+    src = _partitioned(df, keys, bucket)
+    part = [*keys, _B]
+    w_in = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    inner = src.select("*", *[F.max(c).over(w_in).alias(f"_rillet_in_{n}")
+                              for n, c in values.items()])
+    per_bucket = src.groupBy(*part).agg(*[F.max(c).alias(f"_rillet_bm_{n}")
+                                          for n, c in values.items()])
+    w_b = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    before = per_bucket.select(*part, *[F.max(f"_rillet_bm_{n}").over(w_b).alias(f"_rillet_pb_{n}")
+                                        for n in values])
+    out = _join_back(inner, before, keys)
+    for n in values:
+        out = out.withColumn(n, F.greatest(F.col(f"_rillet_in_{n}"), F.col(f"_rillet_pb_{n}")))
+    return out.drop(_B, *[f"_rillet_in_{n}" for n in values], *[f"_rillet_pb_{n}" for n in values])
+
+
 def carry_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                   values: dict[str, Column], bucket: Column) -> DataFrame:
     """Add, per key, the latest non-null value of each ``values`` column.

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.functions import utf8_length
-from rillet.operators.ordered import latest_by_key, running_totals
+from rillet.operators.ordered import latest_by_key, running_max_before, running_totals
 
 
 def partition_bounds(records: DataFrame) -> DataFrame:
@@ -167,4 +167,25 @@ def hot_keys(topics: Sequence[DataFrame], k: int = 5) -> DataFrame:
     top = per_key.withColumn("rank", rank).filter(F.col("rank") <= k)
     return top.join(F.broadcast(totals), "topic").select(
         "topic", "rank", "key", "records", "bytes",
-        (F.col("records") / F.col("_rillet_total")).alias("share"))
\ No newline at end of file
+        (F.col("records") / F.col("_rillet_total")).alias("share"))
+
+
+def late_records(topics: Sequence[DataFrame], width: int = 1 << 16) -> DataFrame:
+    """Records older than a record already appended before them in their topic partition.
+
+    Per topic partition in offset order, ``newest_before`` is the largest ``ts`` of the
+    records at smaller offsets; a record is late when its ``ts`` is older than that, by
+    ``lateness_seconds``. The running maximum is bucketed by offset, so a large partition
+    is spread over many tasks. One row per late record (copies counted once).
+    """
+    facts = None
+    for t in topics:
+        f = t.select("topic", "partition", "offset", "ts")
+        facts = f if facts is None else facts.unionByName(f)
+    newest = running_max_before(facts, ["topic", "partition"], [F.col("offset")],
+                                {"newest_before": F.col("ts")},
+                                F.expr(f"offset div {int(width)}"))
+    late = newest.filter(F.col("ts") < F.col("newest_before"))
+    seconds = (F.unix_micros("newest_before") - F.unix_micros("ts")) / F.lit(1_000_000.0)
+    return late.select("topic", "partition", "offset", "ts", "newest_before",
+                       seconds.alias("lateness_seconds"))
\ No newline at end of file

@@ -40,8 +40,13 @@ CONSOLE_CONSUME_SQL = _from_position_sql(
     """r."partition", r."offset",
        'read message: ' || coalesce(r.key, 'null') || ' - ' || coalesce(r.value, 'null') as line""")
 
-_ALL_RECORDS_SQL = " union all ".join(
-    f'select topic, "partition", "offset", key, value from {t}' for t in RECORD_TOPICS)
+def _all_records_sql(columns: str = "key, value") -> str:
+    """The rows of every record topic: topic, partition, offset and ``columns``."""
+    return " union all ".join(
+        f'select topic, "partition", "offset", {columns} from {t}' for t in RECORD_TOPICS)
+
+
+_ALL_RECORDS_SQL = _all_records_sql()
 
 CONSUMER_LAG_SQL = f"""
 with e as (select topic, "partition", max("offset") + 1 as end_offset
@@ -83,6 +88,16 @@ select r.topic, r.rank::int as rank, r.key, r.records, r.bytes, r.records / t.to
 from r join t on r.topic = t.topic where r.rank <= 5
 """
 
+LATE_RECORDS_SQL = f"""
+with d as (select distinct topic, "partition", "offset", ts from ({_all_records_sql("ts")})),
+w as (select *, max(ts) over (partition by topic, "partition" order by "offset"
+                              rows between unbounded preceding and 1 preceding) as newest_before
+      from d)
+select topic, "partition", "offset", ts, newest_before,
+       (epoch_us(newest_before) - epoch_us(ts)) / 1000000.0 as lateness_seconds
+from w where ts < newest_before
+"""
+
 APPLY_RETENTION_SQL = """
 with r as (select distinct "partition", "offset", ts,
                   coalesce(strlen(key), 0) + coalesce(strlen(value), 0) as size from txn_log),
@@ -175,3 +190,8 @@ def apply_retention(spark: SparkSession, data_dir: str, topic: str = "txn_log",
 def hot_keys(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The k keys with most records in each record topic, with bytes and share."""
     return pos.hot_keys([read_topic(spark, data_dir, t) for t in RECORD_TOPICS], k)
+
+
+def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of every record topic that arrived after a newer one in their partition."""
+    return pos.late_records([read_topic(spark, data_dir, t) for t in RECORD_TOPICS])

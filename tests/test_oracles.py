@@ -58,6 +58,7 @@ CASES = [
     (positions.compact_by_key, positions.COMPACT_BY_KEY_SQL),
     (positions.apply_retention, positions.APPLY_RETENTION_SQL),
     (positions.hot_keys, positions.HOT_KEYS_SQL),
+    (positions.late_records, positions.LATE_RECORDS_SQL),
     (transactions.balance_as_of, transactions.BALANCE_AS_OF_SQL),
     (customers.conform_to_schema, customers.CONFORM_TO_SCHEMA_SQL),
     (customers.customer_rejects, customers.CUSTOMER_REJECTS_SQL),

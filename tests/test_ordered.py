@@ -9,7 +9,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import rows
-from rillet.operators.ordered import carry_forward, latest_by_key, running_totals, seq_bucket
+from rillet.operators.ordered import (carry_forward, latest_by_key, running_max_before,
+                                     running_totals, seq_bucket)
 
 
 def make_rows(n, seed):
@@ -58,3 +59,12 @@ def test_carry_forward_equals_plain_window(spark, width):
 def test_latest_by_key(spark):
     df = spark.createDataFrame([(1, "a", "x"), (5, "a", None), (3, "b", "y")], "seq long, key string, value string")
     assert rows(latest_by_key(df, ["key"], "seq", ["value", "seq"])) == [("a", None, 5), ("b", "y", 3)]
+
+
+@pytest.mark.parametrize("width", [1, 6, 1 << 20])
+def test_running_max_before_equals_plain_window(spark, width):
+    df = spark.createDataFrame(make_rows(250, 300 + width), "seq long, key string, value string, amount long")
+    got = running_max_before(df, ["key"], [F.col("seq")], {"m": F.col("amount")}, seq_bucket("seq", width))
+    w = Window.partitionBy("key").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.select("*", F.max("amount").over(w).alias("m"))
+    assert rows(got.select("seq", "m")) == rows(want.select("seq", "m"))
