@@ -430,3 +430,82 @@ def dedupe_retries_app(spark: SparkSession, source: str, destination: str, app_i
 
 def read_first_messages(spark: SparkSession, destination: str) -> DataFrame:
     return read_upserts(spark, destination, ["message_id"], FIRST_MESSAGE_SCHEMA)
+
+
+def _append_to(df: DataFrame, destination: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    writer = (df.writeStream.format("parquet").outputMode("append")
+              .option("path", destination).option("checkpointLocation", checkpoint))
+    return run(writer, trigger)
+
+
+def word_count_updates_app(spark: SparkSession, source: str, destination: str, app_id: str,
+                           trigger: dict | None = None,
+                           max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Per-token changelog of the running word count, appended to ``destination``.
+
+    Each token emits (seq, pos, word, count) with the word's count after it. Keyed
+    state per word holds the count and the last position applied, so a restart neither
+    repeats nor loses updates (the output is an exactly-once file sink).
+    """
+    from rillet.plans.words import word_tokens
+    from rillet.streaming.state import running_per_key
+    toks = word_tokens(stream_topic(spark, source, RECORD_SCHEMA, max_files_per_trigger))
+    out = running_per_key(toks, "word", "seq", "pos").select(
+        "seq", F.col("pos").cast("int").alias("pos"), F.col("key").alias("word"), "count")
+    return _append_to(out, destination, _checkpoint(spark, app_id, "word-count-updates"), trigger)
+
+
+def bank_balance_updates_app(spark: SparkSession, source: str, destination: str, app_id: str,
+                             trigger: dict | None = None,
+                             max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Running count and balance of the account after every well-formed transaction.
+
+    One record per seq (a redelivered copy is skipped by the per-account position);
+    payloads are parsed on the JVM, keyed state per account holds the totals.
+    """
+    from rillet.plans.transactions import balance_document
+    from rillet.streaming.state import running_per_key
+    txn = stream_topic(spark, source, TXN_SCHEMA, max_files_per_trigger)
+    amount, malformed = amount_and_malformed("value")
+    recs = (txn.filter(F.col("key").isNotNull())
+            .select("seq", "key", amount.alias("amount"), malformed.alias("malformed"))
+            .filter(~F.col("malformed")))
+    run_ = running_per_key(recs, "key", "seq", None, "amount")
+    out = run_.select("seq", F.col("key").alias("account"), "count", F.col("total").alias("balance"),
+                      balance_document(F.col("count"), F.col("total")).alias("value"))
+    return _append_to(out, destination, _checkpoint(spark, app_id, "balance-updates"), trigger)
+
+
+def group_count_updates_app(spark: SparkSession, source: str, destination: str, app_id: str,
+                            votes: bool = False, intermediate: str | None = None,
+                            trigger: dict | None = None,
+                            max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+    """Changelog of a regrouped table count (seq, step, group, count), appended.
+
+    The source is a changelog topic (key, value; null deletes) or, with ``votes``,
+    ``user,colour`` lines parsed into (user, colour). Two stateful stages joined by an
+    intermediate topic of membership changes (Spark allows one keyed state per query):
+    keyed state per key withdraws the old group (step 0, -1) and adds the new one
+    (step 1, +1); keyed state per group then emits its count after each change.
+    """
+    from rillet.streaming.state import running_per_key, table_group_deltas
+    intermediate = intermediate or f"{app_dir(spark, app_id)}/data/group-changes"
+    records = stream_topic(spark, source, RECORD_SCHEMA, max_files_per_trigger)
+    if votes:
+        records, _ = parse_votes(records)
+    deltas = table_group_deltas(records.select("seq", "key", "value"))
+    first = _append_to(deltas, intermediate, _checkpoint(spark, app_id, "group-changes"), trigger)
+    changes = stream_topic(spark, intermediate, GROUP_CHANGE_SCHEMA)
+    counts = running_per_key(changes, "group", "seq", "step", "delta").select(
+        "seq", F.col("pos").cast("int").alias("step"), F.col("key").alias("group"),
+        F.col("total").alias("count"))
+    second = _append_to(counts, destination, _checkpoint(spark, app_id, "group-count-updates"),
+                        trigger)
+    return [first, second]
+
+
+GROUP_CHANGE_SCHEMA = T.StructType([T.StructField("seq", T.LongType()),
+                                    T.StructField("step", T.IntegerType()),
+                                    T.StructField("key", T.StringType()),
+                                    T.StructField("group", T.StringType()),
+                                    T.StructField("delta", T.IntegerType())])

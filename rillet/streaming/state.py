@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark import cloudpickle
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -134,3 +135,66 @@ def join_sides(left: DataFrame, right: DataFrame, key: str = "key", value: str =
     return both.groupBy("key").applyInPandasWithState(
         _join_steps, JOIN_STEP_SCHEMA, JOIN_STATE, "append", GroupStateTimeout.NoTimeout)
 
+
+
+RUNNING_STATE = T.StructType([
+    T.StructField("count", T.LongType()),
+    T.StructField("total", T.LongType()),
+    T.StructField("last_seq", T.LongType()),
+    T.StructField("last_pos", T.LongType()),
+])
+
+
+def _after_position(rows: pd.DataFrame, last_seq, last_pos) -> pd.DataFrame:
+    """Rows ordered by (seq, pos) that come after the stored position; copies dropped."""
+    rows = rows.drop_duplicates(subset=["seq", "pos"]).sort_values(["seq", "pos"], kind="stable")
+    if last_seq is None:
+        return rows
+    later = (rows["seq"] > last_seq) | ((rows["seq"] == last_seq) & (rows["pos"] > last_pos))
+    return rows[later]
+
+
+def _running(key: tuple, batches: Iterator[pd.DataFrame],
+             state: GroupState) -> Iterator[pd.DataFrame]:
+    count, total, last_seq, last_pos = state.get if state.exists else (0, 0, None, None)
+    rows = _after_position(pd.concat(list(batches), ignore_index=True), last_seq, last_pos)
+    n = len(rows)
+    if n:
+        counts = count + pd.Series(range(1, n + 1), dtype="int64").to_numpy()
+        totals = total + rows["amount"].astype("int64").cumsum().to_numpy()
+        state.update((int(counts[-1]), int(totals[-1]), int(rows["seq"].iloc[-1]),
+                      int(rows["pos"].iloc[-1])))
+        yield pd.DataFrame({"seq": rows["seq"].astype("int64").to_numpy(),
+                            "pos": rows["pos"].astype("int64").to_numpy(),
+                            "key": [key[0]] * n, "count": counts, "total": totals})
+    else:
+        yield pd.DataFrame({"seq": pd.Series([], dtype="int64"), "pos": pd.Series([], dtype="int64"),
+                            "key": pd.Series([], dtype="object"), "count": pd.Series([], dtype="int64"),
+                            "total": pd.Series([], dtype="int64")})
+
+
+RUNNING_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("pos", T.LongType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("count", T.LongType()),
+    T.StructField("total", T.LongType()),
+])
+
+
+def running_per_key(records: DataFrame, key: str, seq: str = "seq", pos: str | None = None,
+                    amount: str | None = None) -> DataFrame:
+    """Per-record running count and sum per key, as a stream (append mode).
+
+    Rows are applied in (seq, pos) order; each emits the key's count and total of
+    ``amount`` (0 without one) after it. The state keeps the totals and the last
+    position applied, so a row at or before it (a replayed or redelivered copy) is
+    skipped. Inside a group the work is vectorised.
+    """
+    src = records.select(
+        F.col(seq).cast("long").alias("seq"),
+        (F.col(pos) if pos else F.lit(0)).cast("long").alias("pos"),
+        F.col(key).alias("key"),
+        (F.col(amount) if amount else F.lit(0)).cast("long").alias("amount"))
+    return src.filter(F.col("key").isNotNull()).groupBy("key").applyInPandasWithState(
+        _running, RUNNING_SCHEMA, RUNNING_STATE, "append", GroupStateTimeout.NoTimeout)

@@ -194,3 +194,33 @@ def test_stream_rejects_files_not_matching_declared_schema(spark, scratch):
     with pytest.raises(Exception):
         apps.run(stream.writeStream.format("parquet").option("path", f"{scratch}/out")
                  .option("checkpointLocation", f"{scratch}/cp"))
+
+
+def _stream_equals_batch(spark, sf001, scratch, table, schema, app_fn, batch_rows, parts=3, **kw):
+    arrive = split_topic(spark, sf001, table, f"{scratch}/topic", parts, schema)
+    app = fresh_app_id("changelog")
+    for i in range(parts):
+        arrive(i)
+        app_fn(spark, f"{scratch}/topic", f"{scratch}/out", app, **kw)
+    app_fn(spark, f"{scratch}/topic", f"{scratch}/out", app, **kw)   # restart without new input
+    assert rows(spark.read.parquet(f"{scratch}/out")) == batch_rows
+
+
+def test_word_count_updates_stream(spark, sf001, scratch):
+    _stream_equals_batch(spark, sf001, scratch, "word_lines", RECORD_SCHEMA, apps.word_count_updates_app,
+                         rows(words.word_count_updates(spark, sf001)))
+
+
+def test_bank_balance_updates_stream(spark, sf001, scratch):
+    _stream_equals_batch(spark, sf001, scratch, "txn_log", TXN_SCHEMA, apps.bank_balance_updates_app,
+                         rows(transactions.bank_balance_updates(spark, sf001)))
+
+
+def test_favourite_colour_updates_stream(spark, sf001, scratch):
+    _stream_equals_batch(spark, sf001, scratch, "colour_lines", RECORD_SCHEMA, apps.group_count_updates_app,
+                         rows(colours.favorite_colors_updates(spark, sf001)), votes=True)
+
+
+def test_table_group_count_updates_stream(spark, sf001, scratch):
+    _stream_equals_batch(spark, sf001, scratch, "join_left", RECORD_SCHEMA, apps.group_count_updates_app,
+                         rows(tables.table_group_count_updates(spark, sf001)))
