@@ -12,16 +12,14 @@ from pyspark.sql import functions as F
 
 from rillet.operators.records import observe_records
 from rillet.operators.tables import table_snapshot
+from rillet.plans.colours import VOTES_SQL, parse_votes, votes
+from rillet.plans.customers import CUSTOMER_AVRO_PUBLISH_SQL, customers, publish_customers
+from rillet.plans.transactions import BANK_BALANCE_SQL
 from rillet.session import app_dir, fresh_app_id
 from rillet.sources import avro
 from rillet.sources.topics import RECORD_SCHEMA, TXN_SCHEMA, read_topic, topic_path
 from rillet.streaming import apps
 from rillet.streaming.sinks import read_update_stream
-from rillet.plans.colours import parse_votes, votes
-from rillet.plans.customers import customers, publish_customers
-from rillet.plans.colours import VOTES_SQL
-from rillet.plans.customers import CUSTOMER_AVRO_PUBLISH_SQL
-from rillet.plans.transactions import BANK_BALANCE_SQL
 
 # Reference SQL (DuckDB), used by the tests: what each application publishes.
 STREAM_SOURCE_SQL = """

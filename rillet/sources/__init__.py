@@ -1 +1 @@
-"""rillet.sources"""
+"""Declared record schemas, topic folders, text lines and Avro container files."""

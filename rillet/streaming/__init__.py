@@ -1 +1 @@
-"""rillet.streaming"""
+"""Streaming applications, keyed table state and idempotent sinks."""

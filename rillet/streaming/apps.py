@@ -17,13 +17,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rillet.functions import amount_and_malformed
 from rillet.operators.changelogs import inner_result, left_result
+from rillet.operators.records import as_line, split_key_value
 from rillet.plans.colours import parse_votes
+from rillet.plans.customers import as_messages, conform
 from rillet.plans.transactions import balance_document
-from rillet.plans.words import count_words
+from rillet.plans.words import count_words, word_tokens
 from rillet.session import app_dir
-from rillet.sources.topics import RECORD_SCHEMA, TXN_SCHEMA, stream_topic
+from rillet.sources import avro
+from rillet.sources.topics import CUSTOMER_RECORD_SCHEMA, RECORD_SCHEMA, TXN_SCHEMA, stream_topic
 from rillet.streaming.sinks import read_parquet_or_empty, read_upserts, run, upsert_writer
-from rillet.streaming.state import join_sides, table_group_deltas
+from rillet.streaming.state import join_sides, running_per_key, table_group_deltas
 
 WORD_COUNT_SCHEMA = T.StructType([T.StructField("word", T.StringType()),
                                   T.StructField("count", T.LongType())])
@@ -352,7 +355,6 @@ def console_reader_app(spark: SparkSession, source: str, schema: T.StructType, r
     The reader's position is its checkpoint under ``reader_root``; a restart prints only
     records added since. Nulls print as ``null``; values are printed as stored.
     """
-    from rillet.operators.records import as_line
     stream = stream_topic(spark, source, schema)
     lines = stream.select(as_line(F.col("key"), F.col("value")).alias("line"))
     writer = (lines.writeStream.format("console").option("truncate", "false")
@@ -369,9 +371,6 @@ def avro_publish_app(spark: SparkSession, source: str, topic_dir: str, app_id: s
     Rows missing required fields go to ``quarantine`` (with the missing field names)
     instead; both outputs are exactly-once file sinks.
     """
-    from rillet.plans.customers import as_messages, conform
-    from rillet.sources import avro
-    from rillet.sources.topics import CUSTOMER_RECORD_SCHEMA
     accepted, rejected = conform(stream_topic(spark, source, CUSTOMER_RECORD_SCHEMA), record)
     quarantine = quarantine or f"{app_dir(spark, app_id)}/data/rejects"
     return [
@@ -392,7 +391,6 @@ def keyed_lines_to_topic_app(spark: SparkSession, text_dir: str, topic_dir: str,
     Lines without the separator go to ``quarantine``. New files are picked up as they
     appear; both outputs are exactly-once file sinks.
     """
-    from rillet.operators.records import split_key_value
     text = spark.readStream.option("lineSep", "\n").text(text_dir)
     records, rejected = split_key_value(text, sep)
     quarantine = quarantine or f"{app_dir(spark, app_id)}/data/rejects"
@@ -447,8 +445,6 @@ def word_count_updates_app(spark: SparkSession, source: str, destination: str, a
     state per word holds the count and the last position applied, so a restart neither
     repeats nor loses updates (the output is an exactly-once file sink).
     """
-    from rillet.plans.words import word_tokens
-    from rillet.streaming.state import running_per_key
     toks = word_tokens(stream_topic(spark, source, RECORD_SCHEMA, max_files_per_trigger))
     out = running_per_key(toks, "word", "seq", "pos").select(
         "seq", F.col("pos").cast("int").alias("pos"), F.col("key").alias("word"), "count")
@@ -463,8 +459,6 @@ def bank_balance_updates_app(spark: SparkSession, source: str, destination: str,
     One record per seq (a redelivered copy is skipped by the per-account position);
     payloads are parsed on the JVM, keyed state per account holds the totals.
     """
-    from rillet.plans.transactions import balance_document
-    from rillet.streaming.state import running_per_key
     txn = stream_topic(spark, source, TXN_SCHEMA, max_files_per_trigger)
     amount, malformed = amount_and_malformed("value")
     recs = (txn.filter(F.col("key").isNotNull())
@@ -488,7 +482,6 @@ def group_count_updates_app(spark: SparkSession, source: str, destination: str,
     keyed state per key withdraws the old group (step 0, -1) and adds the new one
     (step 1, +1); keyed state per group then emits its count after each change.
     """
-    from rillet.streaming.state import running_per_key, table_group_deltas
     intermediate = intermediate or f"{app_dir(spark, app_id)}/data/group-changes"
     records = stream_topic(spark, source, RECORD_SCHEMA, max_files_per_trigger)
     if votes:
