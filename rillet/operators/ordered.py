@@ -34,9 +34,12 @@ DEFAULT_BUCKET_WIDTH = 1 << 20
 _B = "_rillet_bucket"
 
 
-def seq_bucket(seq_col: str = "seq", width: int = DEFAULT_BUCKET_WIDTH) -> Column:
-    """Bucket of consecutive sequence numbers; non-decreasing in ``seq``."""
-    return F.expr(f"`{seq_col}` div {int(width)}")
+def seq_bucket(seq_col: str = "seq", width: int | None = None) -> Column:
+    """Bucket of consecutive sequence numbers; non-decreasing in ``seq``.
+
+    ``width`` defaults to ``DEFAULT_BUCKET_WIDTH`` as set when the job is built.
+    """
+    return F.expr(f"`{seq_col}` div {int(width or DEFAULT_BUCKET_WIDTH)}")
 
 
 def _partitioned(df: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:

@@ -126,3 +126,28 @@ def test_job_matches_reference_sql(spark, dataset, job, sql):
     want = ordered(con.execute(sql).fetchall())
     assert len(got) == len(want)
     assert got == want
+
+
+CHANGELOG_CASES = [
+    (words.word_count_updates, words.WORD_COUNT_UPDATES_SQL),
+    (colours.favorite_colors_updates, colours.FAVORITE_COLORS_UPDATES_SQL),
+    (tables.table_group_count_updates, tables.TABLE_GROUP_COUNT_UPDATES_SQL),
+    (tables.inner_join_updates, tables.INNER_JOIN_UPDATES_SQL),
+    (tables.left_join_updates, tables.LEFT_JOIN_UPDATES_SQL),
+    (transactions.bank_balance_updates, transactions.BANK_BALANCE_UPDATES_SQL),
+    (positions.late_records, positions.LATE_RECORDS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CHANGELOG_CASES, ids=[j.__name__ for j, _ in CHANGELOG_CASES])
+def test_changelogs_across_many_buckets(spark, data_root, monkeypatch, job, sql):
+    """With narrow seq buckets every hot key spans many buckets; results must not change."""
+    import rillet.operators.ordered as ordered_helpers
+    monkeypatch.setattr(ordered_helpers, "DEFAULT_BUCKET_WIDTH", 97)
+    folder = f"{data_root}/sf0.01"
+    con = duckdb.connect()
+    con.execute("set timezone='UTC'")
+    for f in glob.glob(f"{folder}/*.parquet"):
+        con.execute(f"create view {os.path.basename(f)[:-len('.parquet')]} as select * from '{f}'")
+    got = ordered(job(spark, folder).collect())
+    assert got and got == ordered(con.execute(sql).fetchall())
