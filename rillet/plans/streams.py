@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.operators.records import observe_records
+from rillet.operators.records import observe_records, split_key_value
 from rillet.operators.tables import table_snapshot
 from rillet.plans.colours import VOTES_SQL, parse_votes, votes
 from rillet.plans.customers import CUSTOMER_AVRO_PUBLISH_SQL, customers, publish_customers
+from rillet.plans import customers as customer_jobs
+from rillet.plans import positions as position_jobs
+from rillet.plans import transactions as transaction_jobs
 from rillet.plans.transactions import BANK_BALANCE_SQL
 from rillet.session import app_dir, fresh_app_id
 from rillet.sources import avro
@@ -93,6 +96,49 @@ def exactly_once_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return apps.read_balances(spark, f"{base}/result")
 
 
+def bank_balance(spark: SparkSession, data_dir: str, store_name: str = "balances") -> DataFrame:
+    """Balance documents per account from the streaming balance application.
+
+    Started with source, store name, destination and application id; malformed records
+    are quarantined with their seq; the aggregate lives in the named store; the result
+    is upserted by account. Run twice: the restart adds nothing.
+    """
+    app, base = _base(spark, "bank-balance")
+    for _ in range(2):
+        apps.balance_store_app(spark, topic_path(data_dir, "txn_log", spark), store_name,
+                               f"{base}/result", app, quarantine=f"{base}/quarantine")
+    return apps.read_balance_documents(spark, f"{base}/result")
+
+
+def bank_balance_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-transaction balance changelog appended by the streaming application (run twice)."""
+    app, base = _base(spark, "balance-updates")
+    for _ in range(2):
+        apps.bank_balance_updates_app(spark, topic_path(data_dir, "txn_log", spark),
+                                      f"{base}/out", app)
+    return spark.read.parquet(f"{base}/out")
+
+
+def favorite_colors_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Colour-count changelog appended by the streaming application (run twice)."""
+    app, base = _base(spark, "colour-updates")
+    for _ in range(2):
+        apps.group_count_updates_app(spark, topic_path(data_dir, "colour_lines", spark),
+                                     f"{base}/out", app, votes=True)
+    return spark.read.parquet(f"{base}/out").select("seq", "step", F.col("group").alias("colour"),
+                                                    "count")
+
+
+def table_group_count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regrouped-count changelog of ``join_left`` appended by the streaming application."""
+    app, base = _base(spark, "group-updates")
+    for _ in range(2):
+        apps.group_count_updates_app(spark, topic_path(data_dir, "join_left", spark),
+                                     f"{base}/out", app)
+    return spark.read.parquet(f"{base}/out").select("seq", "step", F.col("group").alias("value"),
+                                                    "count")
+
+
 def materialized_state(spark: SparkSession, data_dir: str, store_name: str = "balances") -> DataFrame:
     """Content of the named balance store after the stream processed all input."""
     app, base = _base(spark, "balance-store")
@@ -195,3 +241,46 @@ def peek_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     row = [(int(m["records"]), int(m["null_keys"]), int(m["null_values"]), int(m["value_bytes"]))]
     return spark.createDataFrame(
         row, "records bigint, null_keys bigint, null_values bigint, value_bytes bigint")
+
+
+def transaction_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected transaction records written to a quarantine folder, read back."""
+    _, base = _base(spark, "txn-quarantine")
+    transaction_jobs.transaction_quarantine(spark, data_dir).write.mode("append").parquet(f"{base}/quarantine")
+    return spark.read.parquet(f"{base}/quarantine")
+
+
+def replay_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records replayed for ``balance-app`` from 100 offsets back, its new positions stored."""
+    _, base = _base(spark, "replay")
+    return position_jobs.replay_records(spark, data_dir, positions_out=f"{base}/positions")
+
+
+def console_consume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines printed for ``console-reader`` (the first 20 shown), its new positions stored."""
+    _, base = _base(spark, "console")
+    return position_jobs.console_consume(spark, data_dir, positions_out=f"{base}/positions",
+                                     print_rows=20)
+
+
+def customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer table written keyed by customer, invalid rows quarantined."""
+    _, base = _base(spark, "customer-table")
+    return customer_jobs.customer_table(spark, data_dir, table_out=f"{base}/table",
+                               quarantine_out=f"{base}/quarantine")
+
+
+def map_key_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vote lines parsed into (user, colour) records; malformed lines quarantined."""
+    _, base = _base(spark, "map-key-value")
+    good, bad = parse_votes(votes(spark, data_dir))
+    bad.select("seq", "value").write.mode("append").parquet(f"{base}/quarantine")
+    return good.select("seq", "key", "value")
+
+
+def keyed_line_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``key,value`` lines split at the first comma; lines without one quarantined."""
+    _, base = _base(spark, "keyed-lines")
+    good, rejected = split_key_value(votes(spark, data_dir).select("seq", "value"), ",")
+    rejected.write.mode("append").parquet(f"{base}/quarantine")
+    return good.select("seq", "key", "value")

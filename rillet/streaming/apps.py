@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from rillet.functions import amount_and_malformed
+from rillet.functions import amount_and_malformed, reject_reason
 from rillet.operators.changelogs import inner_result, left_result
 from rillet.operators.records import as_line, split_key_value
 from rillet.plans.colours import parse_votes
@@ -212,14 +212,15 @@ def store_location(spark: SparkSession, app_id: str, store_name: str) -> str:
 
 
 def balance_store_app(spark: SparkSession, source: str, store_name: str, destination: str,
-                      app_id: str, trigger: dict | None = None,
-                      max_files_per_trigger: int | None = None) -> StreamingQuery:
+                      app_id: str, quarantine: str | None = None, trigger: dict | None = None,
+                      max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Per-account count and balance kept in a named durable store.
 
     One record per ``seq`` (redelivered copies dropped in state). The store is the
     aggregate's checkpointed state, readable with ``read_balance_store`` between or
-    after runs and restored on restart; the balance documents are upserted into
-    ``destination``.
+    after runs and restored on restart; the balance documents (account, count, balance,
+    value) are upserted into ``destination``. Records that cannot be aggregated are
+    appended to ``quarantine`` with their seq and reason.
     """
     txn = stream_topic(spark, source, TXN_SCHEMA, max_files_per_trigger)
     amount, malformed = amount_and_malformed("value")
@@ -231,7 +232,22 @@ def balance_store_app(spark: SparkSession, source: str, store_name: str, destina
     writer = (docs.writeStream.outputMode("update")
               .option("checkpointLocation", store_location(spark, app_id, store_name))
               .foreachBatch(upsert_writer(destination)))
-    return run(writer, trigger)
+    queries = [run(writer, trigger)]
+    if quarantine:
+        rejected = stream_topic(spark, source, TXN_SCHEMA, max_files_per_trigger).select(
+            "seq", "key", reject_reason(F.col("key"), F.col("value")).alias("reason"), "value"
+        ).filter(F.col("reason").isNotNull()).dropDuplicates(["seq"])
+        queries.append(_append_to(rejected, quarantine,
+                                  _checkpoint(spark, app_id, "balance-quarantine"), trigger))
+    return queries
+
+
+BALANCE_DOCUMENT_SCHEMA = T.StructType(BALANCE_SCHEMA.fields + [T.StructField("value", T.StringType())])
+
+
+def read_balance_documents(spark: SparkSession, destination: str) -> DataFrame:
+    """Current balance documents published by ``balance_store_app``."""
+    return read_upserts(spark, destination, ["account"], BALANCE_DOCUMENT_SCHEMA)
 
 
 def read_balance_store(spark: SparkSession, app_id: str, store_name: str) -> DataFrame:

@@ -83,6 +83,16 @@ CASES = [
     (streams.customer_avro_consume, streams.CUSTOMER_AVRO_CONSUME_SQL),
     (streams.stream_to_table, streams.STREAM_TO_TABLE_SQL),
     (streams.peek_metrics, streams.PEEK_METRICS_SQL),
+    (streams.bank_balance, transactions.BANK_BALANCE_SQL),
+    (streams.bank_balance_updates, transactions.BANK_BALANCE_UPDATES_SQL),
+    (streams.favorite_colors_updates, colours.FAVORITE_COLORS_UPDATES_SQL),
+    (streams.table_group_count_updates, tables.TABLE_GROUP_COUNT_UPDATES_SQL),
+    (streams.transaction_quarantine, transactions.TRANSACTION_QUARANTINE_SQL),
+    (streams.replay_records, positions.REPLAY_RECORDS_SQL),
+    (streams.console_consume, positions.CONSOLE_CONSUME_SQL),
+    (streams.customer_table, customers.CUSTOMER_TABLE_SQL),
+    (streams.map_key_value, colours.VOTES_SQL),
+    (streams.keyed_line_source, colours.KEYED_LINE_SOURCE_SQL),
 ]
 
 
