@@ -176,7 +176,8 @@ def inner_join_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inner-join changelog of the two join topics, run as the streaming application."""
     app, base = _base(spark, "inner-join")
     apps.join_changelog_app(spark, topic_path(data_dir, "join_left", spark),
-                            topic_path(data_dir, "join_right", spark), f"{base}/out", app, "inner")
+                            topic_path(data_dir, "join_right", spark), f"{base}/out", app, "inner",
+                            verify_copartitioning=True)
     return apps.read_changelog(spark, f"{base}/out")
 
 
@@ -184,7 +185,8 @@ def left_join_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Left-join changelog of the two join topics, run as the streaming application."""
     app, base = _base(spark, "left-join")
     apps.join_changelog_app(spark, topic_path(data_dir, "join_left", spark),
-                            topic_path(data_dir, "join_right", spark), f"{base}/out", app, "left")
+                            topic_path(data_dir, "join_right", spark), f"{base}/out", app, "left",
+                            verify_copartitioning=True)
     return apps.read_changelog(spark, f"{base}/out")
 
 
@@ -192,9 +194,10 @@ def customer_avro_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published Avro customers read back as a stream of typed Customer rows."""
     app, base = _base(spark, "customer-consume")
     publish_customers(spark, customers(spark, data_dir), f"{base}/topic", f"{base}/rejects")
-    stream = avro.flatten_messages(avro.stream_messages(spark, f"{base}/topic", "Customer"))
-    apps.run(stream.writeStream.format("parquet").option("path", f"{base}/out")
-             .option("checkpointLocation", f"{base}/checkpoints/consume"))
+    for _ in range(2):
+        stream = avro.flatten_messages(avro.stream_messages(spark, f"{base}/topic", "Customer"))
+        apps.run(stream.writeStream.format("parquet").option("path", f"{base}/out")
+                 .option("checkpointLocation", f"{base}/checkpoints/consume"))
     return spark.read.parquet(f"{base}/out")
 
 

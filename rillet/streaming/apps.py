@@ -20,6 +20,7 @@ from rillet.operators.changelogs import inner_result, left_result
 from rillet.operators.records import as_line, split_key_value
 from rillet.plans.colours import parse_votes
 from rillet.plans.customers import as_messages, conform
+from rillet.plans.tables import require_copartitioned
 from rillet.plans.transactions import balance_document
 from rillet.plans.words import count_words, word_tokens
 from rillet.session import app_dir
@@ -124,13 +125,19 @@ def read_user_colours(spark: SparkSession, user_table: str) -> DataFrame:
 
 def join_changelog_app(spark: SparkSession, left_source: str, right_source: str,
                        destination: str, app_id: str, how: str = "inner",
-                       trigger: dict | None = None) -> StreamingQuery:
+                       trigger: dict | None = None,
+                       verify_copartitioning: bool = False) -> StreamingQuery:
     """Changelog of the inner or left join of two changelog topics, appended to ``destination``.
 
     Both topics are read as streams; keyed state holds each side's current value, and
     every record of either side emits the new result (or a tombstone when a match
-    ends). The output folder is an exactly-once file sink.
+    ends). The output folder is an exactly-once file sink. With
+    ``verify_copartitioning`` the job first checks (a batch pass over both topics) that
+    every key sits in one partition, the same on both sides, and fails otherwise.
     """
+    if verify_copartitioning:
+        require_copartitioned(spark.read.schema(RECORD_SCHEMA).parquet(left_source),
+                              spark.read.schema(RECORD_SCHEMA).parquet(right_source))
     joiner = {"inner": inner_result, "left": left_result}[how]
     steps = join_sides(stream_topic(spark, left_source, RECORD_SCHEMA),
                        stream_topic(spark, right_source, RECORD_SCHEMA))

@@ -224,3 +224,14 @@ def test_favourite_colour_updates_stream(spark, sf001, scratch):
 def test_table_group_count_updates_stream(spark, sf001, scratch):
     _stream_equals_batch(spark, sf001, scratch, "join_left", RECORD_SCHEMA, apps.group_count_updates_app,
                          rows(tables.table_group_count_updates(spark, sf001)))
+
+
+def test_join_app_fails_when_topics_are_not_copartitioned(spark, scratch):
+    import pytest
+    # Two tiny topics made up for the test: key "a" sits in partition 0 on the left and 1 on the right.
+    rec = "seq long, topic string, partition int, offset long, ts timestamp, key string, value string"
+    spark.createDataFrame([(2, "l", 0, 0, None, "a", "x")], rec).write.parquet(f"{scratch}/left")
+    spark.createDataFrame([(3, "r", 1, 0, None, "a", "y")], rec).write.parquet(f"{scratch}/right")
+    with pytest.raises(ValueError, match="co-partitioned"):
+        apps.join_changelog_app(spark, f"{scratch}/left", f"{scratch}/right", f"{scratch}/out",
+                                fresh_app_id("copart"), verify_copartitioning=True)
