@@ -61,10 +61,14 @@ def filter_and_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The messages are first published to a topic folder; a streaming application then
     forwards the matching ones to an output folder, observing how many it forwarded.
+    It runs twice under one checkpoint: the restart forwards nothing again.
     """
     base = app_dir(spark, fresh_app_id("filter-transform"))
     publish(expand_by_count(spark, data_dir), f"{base}/messages")
-    _, forwarded = forward_filtered_app(spark, f"{base}/messages", f"{base}/forwarded",
-                                        fresh_app_id("forward"))
+    app = fresh_app_id("forward")
+    forwarded = 0
+    for _ in range(2):
+        _, n = forward_filtered_app(spark, f"{base}/messages", f"{base}/forwarded", app)
+        forwarded += n
     out = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{base}/forwarded")
     return out.withMetadata("value", {"forwarded": forwarded})

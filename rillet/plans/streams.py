@@ -142,11 +142,21 @@ def table_group_count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def materialized_state(spark: SparkSession, data_dir: str, store_name: str = "balances") -> DataFrame:
     """Content of the named balance store after the stream processed all input."""
     app, base = _base(spark, "balance-store")
-    apps.balance_store_app(spark, topic_path(data_dir, "txn_log", spark), store_name,
-                           f"{base}/result", app)
+    for _ in range(2):
+        apps.balance_store_app(spark, topic_path(data_dir, "txn_log", spark), store_name,
+                               f"{base}/result", app)
     return apps.read_balance_store(spark, app, store_name)
 
 
+def dedupe_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message id once (its smallest seq), from the streaming de-duplicator run twice:
+    the seen ids are kept in checkpointed state across the restart."""
+    app, base = _base(spark, "dedupe-retries")
+    for _ in range(2):
+        apps.dedupe_retries_app(spark, topic_path(data_dir, "txn_log", spark), f"{base}/out", app)
+    return apps.read_first_messages(spark, f"{base}/out")
+
+
 def stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """``txn_log`` read as a stream under its declared schema, as delivered to a sink."""
     app, base = _base(spark, "stream-source")

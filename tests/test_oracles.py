@@ -93,6 +93,7 @@ CASES = [
     (streams.customer_table, customers.CUSTOMER_TABLE_SQL),
     (streams.map_key_value, colours.VOTES_SQL),
     (streams.keyed_line_source, colours.KEYED_LINE_SOURCE_SQL),
+    (streams.dedupe_retries, transactions.DEDUPE_RETRIES_SQL),
 ]
 
 

@@ -235,3 +235,11 @@ def test_join_app_fails_when_topics_are_not_copartitioned(spark, scratch):
     with pytest.raises(ValueError, match="co-partitioned"):
         apps.join_changelog_app(spark, f"{scratch}/left", f"{scratch}/right", f"{scratch}/out",
                                 fresh_app_id("copart"), verify_copartitioning=True)
+
+
+def test_forwarded_and_receipt_counts_equal_rows(spark, sf001):
+    from rillet.plans import messages
+    forwarded = messages.filter_and_transform(spark, sf001)
+    assert forwarded.schema["value"].metadata["forwarded"] == forwarded.count() > 0
+    published = messages.keyed_message_publish(spark, sf001)
+    assert published.schema["value"].metadata["receipt_total"] == published.count() > 0
