@@ -1,8 +1,10 @@
-"""Jobs that run the streaming applications over a data folder and return their results.
+"""Jobs that run the streaming applications, or write their side outputs, and return results.
 
-Each call uses a fresh application id (its own checkpoints under
-``spark.checkpoint.dir``), runs the application until the available input is
-processed, and returns what the application published.
+Each call uses a fresh application id (its own folder under ``spark.checkpoint.dir``).
+Streaming jobs run their application until the available input is processed (most of
+them twice, to show that a restart adds nothing) and return what it published. The
+other jobs here also write what their step requires (quarantine folders, stored reader
+positions, a keyed table) before returning their result.
 """
 
 from __future__ import annotations
