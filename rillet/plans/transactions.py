@@ -1,9 +1,10 @@
 """Jobs over a transaction topic (``txn_log``): balances, validation, payload fields.
 
 Records arrive at least once: a redelivered record repeats every column, including
-``seq``, so "one record per ``seq``" is a ``distinct`` over the columns a job needs.
-Payloads are parsed before that shuffle, so only a few fixed-width columns move
-instead of the JSON text.
+``seq``. Payloads are parsed map-side, before any shuffle, and one record per ``seq``
+is then an aggregate over (seq, key) of the parsed fixed-width fields, so only those
+move across the network instead of the JSON text, and filters on parsed fields stay
+above the aggregate (the payload is parsed once per row).
 """
 
 from __future__ import annotations

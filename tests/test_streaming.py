@@ -243,3 +243,15 @@ def test_forwarded_and_receipt_counts_equal_rows(spark, sf001):
     assert forwarded.schema["value"].metadata["forwarded"] == forwarded.count() > 0
     published = messages.keyed_message_publish(spark, sf001)
     assert published.schema["value"].metadata["receipt_total"] == published.count() > 0
+
+
+def test_compacted_upsert_log_equals_its_table(spark, scratch):
+    from rillet.streaming.sinks import compact_upserts, read_upserts, upsert_writer
+    write = upsert_writer(f"{scratch}/log")
+    write(spark.createDataFrame([("a", 1), ("b", 1)], "word string, count long"), 0)
+    write(spark.createDataFrame([("a", 2)], "word string, count long"), 1)
+    write(spark.createDataFrame([("a", 3), ("c", 1)], "word string, count long"), 1)  # batch 1 replayed
+    table = read_upserts(spark, f"{scratch}/log", ["word"], apps.WORD_COUNT_SCHEMA)
+    assert rows(table) == [("a", 3), ("b", 1), ("c", 1)]
+    compact_upserts(spark, f"{scratch}/log", ["word"], apps.WORD_COUNT_SCHEMA, f"{scratch}/snapshot")
+    assert rows(spark.read.parquet(f"{scratch}/snapshot")) == rows(table)
