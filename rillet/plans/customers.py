@@ -105,7 +105,8 @@ def customer_table(spark: SparkSession, data_dir: str, table_out: str | None = N
     """Each customer's latest valid record, conformed to CustomerV1.
 
     Invalid rows neither update nor delete; with ``quarantine_out`` they are written
-    there, and with ``table_out`` the table is written keyed (bucketed by file) by customer.
+    there, and with ``table_out`` (a new folder) the table is written hash-partitioned
+    by customer.
     """
     accepted, rejected = conform(customers(spark, data_dir), "CustomerV1")
     fields = [f["name"] for f in avro.CUSTOMER_V1_FIELDS]
@@ -114,7 +115,7 @@ def customer_table(spark: SparkSession, data_dir: str, table_out: str | None = N
     if quarantine_out:
         rejected.write.mode("append").parquet(quarantine_out)
     if table_out:
-        table.repartition("key").write.mode("overwrite").parquet(table_out)
+        table.repartition("key").write.mode("errorifexists").parquet(table_out)
         return spark.read.parquet(table_out)
     return table
 

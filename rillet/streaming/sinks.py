@@ -1,14 +1,17 @@
 """Streaming sinks that stay exact across restarts and failures.
 
 An updating result (an aggregate in ``update`` mode) is kept as an upsert log: every
-micro-batch writes the rows it changed into its own folder ``batch_id=N``, overwriting
-that folder if the batch is replayed after a failure. Writing is therefore idempotent,
-and the table is the latest row per key over all batch folders. ``compact_upserts``
-folds the log into one snapshot when it grows long.
+micro-batch writes the rows it changed into its own folder ``batch_id=N/attempt=A``.
+Nothing is ever deleted: a batch replayed after a failure (between the output write and
+the checkpoint commit) writes a second attempt, and since a replayed micro-batch
+produces the same rows, readers use one attempt per batch. The table is the latest row
+per key over all batches. ``compact_upserts`` folds the log into one snapshot when it
+grows long.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,28 +22,42 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from rillet.operators.ordered import latest_by_key
 
 BATCH_COL = "batch_id"
+ATTEMPT_COL = "attempt"
 
 
 def upsert_writer(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending each micro-batch's changed rows to an upsert log.
 
-    A replayed batch overwrites its own folder, so a failure between the write and the
-    checkpoint commit cannot duplicate rows.
+    Each call writes a new attempt folder of its batch; a write job that fails leaves no
+    visible files, and a replayed batch adds an identical attempt that readers ignore.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{BATCH_COL}={batch_id}")
+        attempt = uuid.uuid4().hex
+        batch.write.mode("errorifexists").parquet(
+            f"{path}/{BATCH_COL}={batch_id}/{ATTEMPT_COL}={attempt}")
     return write
 
 
+def _log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    full = T.StructType(schema.fields + [T.StructField(BATCH_COL, T.LongType()),
+                                         T.StructField(ATTEMPT_COL, T.StringType())])
+    return spark.read.schema(full).parquet(path)
+
+
+def _one_attempt_per_batch(log: DataFrame) -> DataFrame:
+    """Rows of the first attempt of every batch (attempts of a batch hold the same rows)."""
+    first = log.groupBy(BATCH_COL).agg(F.min(ATTEMPT_COL).alias(ATTEMPT_COL))
+    return log.join(first, [BATCH_COL, ATTEMPT_COL], "left_semi").select(*log.columns)
+
+
 def read_upserts(spark: SparkSession, path: str, keys: Sequence[str],
                  schema: T.StructType) -> DataFrame:
     """The current table of an upsert log: per key, the row from the latest batch.
 
     ``schema`` lists the written columns (keys included); an empty log gives no rows.
     """
-    full = T.StructType(schema.fields + [T.StructField(BATCH_COL, T.LongType())])
     try:
-        log = spark.read.schema(full).parquet(path)
+        log = _log(spark, path, schema)
     except Exception as e:
         if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
             return spark.createDataFrame([], schema)
@@ -51,14 +68,13 @@ def read_upserts(spark: SparkSession, path: str, keys: Sequence[str],
 
 def read_update_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Every update record of an upsert log, tagged with its ``batch_id``."""
-    full = T.StructType(schema.fields + [T.StructField(BATCH_COL, T.LongType())])
-    return spark.read.schema(full).parquet(path)
+    return _one_attempt_per_batch(_log(spark, path, schema)).drop(ATTEMPT_COL)
 
 
 def compact_upserts(spark: SparkSession, path: str, keys: Sequence[str],
                     schema: T.StructType, out: str) -> None:
-    """Write the current table of an upsert log as one snapshot to ``out``."""
-    read_upserts(spark, path, keys, schema).write.mode("overwrite").parquet(out)
+    """Write the current table of an upsert log as one snapshot to a new folder ``out``."""
+    read_upserts(spark, path, keys, schema).write.mode("errorifexists").parquet(out)
 
 
 def run(writer: DataStreamWriter, trigger: dict | None = None,
@@ -92,9 +108,3 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType)
             return spark.createDataFrame([], schema)
         raise
 
-
-def with_literal(df: DataFrame, **cols) -> DataFrame:
-    """Add constant columns."""
-    for name, v in cols.items():
-        df = df.withColumn(name, F.lit(v))
-    return df

@@ -250,8 +250,12 @@ def test_compacted_upsert_log_equals_its_table(spark, scratch):
     write = upsert_writer(f"{scratch}/log")
     write(spark.createDataFrame([("a", 1), ("b", 1)], "word string, count long"), 0)
     write(spark.createDataFrame([("a", 2)], "word string, count long"), 1)
-    write(spark.createDataFrame([("a", 3), ("c", 1)], "word string, count long"), 1)  # batch 1 replayed
+    write(spark.createDataFrame([("a", 2)], "word string, count long"), 1)  # batch 1 replayed
+    write(spark.createDataFrame([("a", 3), ("c", 1)], "word string, count long"), 2)
     table = read_upserts(spark, f"{scratch}/log", ["word"], apps.WORD_COUNT_SCHEMA)
     assert rows(table) == [("a", 3), ("b", 1), ("c", 1)]
+    from rillet.streaming.sinks import read_update_stream
+    updates = read_update_stream(spark, f"{scratch}/log", apps.WORD_COUNT_SCHEMA)
+    assert rows(updates) == [("a", 1, 0), ("a", 2, 1), ("a", 3, 2), ("b", 1, 0), ("c", 1, 2)]
     compact_upserts(spark, f"{scratch}/log", ["word"], apps.WORD_COUNT_SCHEMA, f"{scratch}/snapshot")
     assert rows(spark.read.parquet(f"{scratch}/snapshot")) == rows(table)
