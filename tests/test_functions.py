@@ -42,6 +42,7 @@ def test_lowercase_full_unicode(spark):
     assert one(spark, lowercase("v"), "İSTANBUL ǅ ﬁX Ž") == "i̇stanbul ǆ ﬁx ž"
 
 
+# Transaction payloads made up for the test, one per lenient-reading rule.
 @pytest.mark.parametrize("payload,amount,malformed", [
     ('{"amount": 7}', 7, False), ('{"amount": 7.9}', 7, False), ('{"amount": -3.5}', -3, False),
     ('{"amount": 5e2}', 500, False), ('{"amount": "7"}', 7, False), ('{"amount": "7.9"}', 7, False),
@@ -57,6 +58,7 @@ def test_lenient_amount(spark, payload, amount, malformed):
     assert (row["a"], row["m"]) == (amount, malformed)
 
 
+# Records made up for the test, one per rejection reason.
 @pytest.mark.parametrize("key,payload,reason", [
     (None, '{"amount": 1}', "null_key"), ("k", None, "bad_json"), ("k", "{broken", "bad_json"),
     ("k", "[1]", "bad_json"), ("k", '{"name": "k"}', "missing_amount"),

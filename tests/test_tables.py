@@ -75,6 +75,7 @@ def test_lower_median(spark):
     assert spark.range(1).select(lower_median(df2, "seq")).first()[0] == 5
 
 
+# Two changelogs made up for the test, sharing one seq order (None deletes a key).
 LEFT = [(1, "k1", "a"), (3, "k1", "b"), (6, "k2", "c"), (7, "k2", None)]
 RIGHT = [(2, "k1", "x"), (4, "k2", "y"), (5, "k1", None)]
 
