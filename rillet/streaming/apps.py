@@ -172,8 +172,9 @@ def exactly_once_balance_app(spark: SparkSession, source: str, destination: str,
     record with the smallest seq. A streaming aggregate per message id keeps that
     record (``min_by`` over seq) in checkpointed state, so repeated ids are dropped
     across micro-batches and restarts whatever order the copies arrive in. Changed
-    messages are upserted per batch id into ``destination``, so a failure between
-    the output write and the progress commit replays into the same folder.
+    messages are upserted per batch id into ``destination``; a batch replayed after a
+    failure between the output write and the progress commit adds an identical attempt
+    that readers ignore.
     ``read_balances`` aggregates the message table per account.
 
     With ``copies_identical`` (retries repeat key and value, as producers guarantee),
