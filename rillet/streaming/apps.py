@@ -45,6 +45,13 @@ VOTE_SCHEMA = T.StructType([T.StructField("seq", T.LongType()),
 CHANGELOG_SCHEMA = VOTE_SCHEMA
 
 
+#: Files per micro-batch for applications with Python keyed state. Within a micro-batch
+#: such a state function holds one key's new rows in memory, so a backlog is split into
+#: bounded micro-batches; size files times this bound so that a hot key's share of one
+#: micro-batch fits a Python worker.
+KEYED_STATE_FILES_PER_TRIGGER = 100
+
+
 def _checkpoint(spark: SparkSession, app_id: str, name: str) -> str:
     return f"{app_dir(spark, app_id)}/checkpoints/{name}"
 
@@ -76,7 +83,9 @@ def read_word_counts(spark: SparkSession, destination: str) -> DataFrame:
 
 def favorite_colors_app(spark: SparkSession, source: str, intermediate: str, destination: str,
                         app_id: str, quarantine: str | None = None, user_table: str | None = None,
-                        trigger: dict | None = None) -> list[StreamingQuery]:
+                        trigger: dict | None = None,
+                        max_files_per_trigger: int | None = KEYED_STATE_FILES_PER_TRIGGER
+                        ) -> list[StreamingQuery]:
     """Users per current favourite colour, from ``user,colour`` vote lines.
 
     1. Parse votes; malformed lines go to ``quarantine`` with their seq, well-formed votes
@@ -99,7 +108,7 @@ def favorite_colors_app(spark: SparkSession, source: str, intermediate: str, des
             .option("path", quarantine)
             .option("checkpointLocation", _checkpoint(spark, app_id, "quarantine")), trigger),
     ]
-    votes = stream_topic(spark, intermediate, VOTE_SCHEMA)
+    votes = stream_topic(spark, intermediate, VOTE_SCHEMA, max_files_per_trigger)
     deltas = table_group_deltas(votes)
     counts = deltas.groupBy(F.col("group").alias("colour")).agg(
         F.sum("delta").cast("long").alias("count"))
@@ -126,7 +135,9 @@ def read_user_colours(spark: SparkSession, user_table: str) -> DataFrame:
 def join_changelog_app(spark: SparkSession, left_source: str, right_source: str,
                        destination: str, app_id: str, how: str = "inner",
                        trigger: dict | None = None,
-                       verify_copartitioning: bool = False) -> StreamingQuery:
+                       verify_copartitioning: bool = False,
+                       max_files_per_trigger: int | None = KEYED_STATE_FILES_PER_TRIGGER
+                       ) -> StreamingQuery:
     """Changelog of the inner or left join of two changelog topics, appended to ``destination``.
 
     Both topics are read as streams; keyed state holds each side's current value, and
@@ -139,8 +150,8 @@ def join_changelog_app(spark: SparkSession, left_source: str, right_source: str,
         require_copartitioned(spark.read.schema(RECORD_SCHEMA).parquet(left_source),
                               spark.read.schema(RECORD_SCHEMA).parquet(right_source))
     joiner = {"inner": inner_result, "left": left_result}[how]
-    steps = join_sides(stream_topic(spark, left_source, RECORD_SCHEMA),
-                       stream_topic(spark, right_source, RECORD_SCHEMA))
+    steps = join_sides(stream_topic(spark, left_source, RECORD_SCHEMA, max_files_per_trigger),
+                       stream_topic(spark, right_source, RECORD_SCHEMA, max_files_per_trigger))
     after = joiner(F.col("left_after"), F.col("right_after"))
     before = joiner(F.col("left_before"), F.col("right_before"))
     out = steps.filter(after.isNotNull() | before.isNotNull()).select(
@@ -462,7 +473,7 @@ def _append_to(df: DataFrame, destination: str, checkpoint: str, trigger: dict |
 
 def word_count_updates_app(spark: SparkSession, source: str, destination: str, app_id: str,
                            trigger: dict | None = None,
-                           max_files_per_trigger: int | None = None) -> StreamingQuery:
+                           max_files_per_trigger: int | None = KEYED_STATE_FILES_PER_TRIGGER) -> StreamingQuery:
     """Per-token changelog of the running word count, appended to ``destination``.
 
     Each token emits (seq, pos, word, count) with the word's count after it. Keyed
@@ -477,7 +488,7 @@ def word_count_updates_app(spark: SparkSession, source: str, destination: str, a
 
 def bank_balance_updates_app(spark: SparkSession, source: str, destination: str, app_id: str,
                              trigger: dict | None = None,
-                             max_files_per_trigger: int | None = None) -> StreamingQuery:
+                             max_files_per_trigger: int | None = KEYED_STATE_FILES_PER_TRIGGER) -> StreamingQuery:
     """Running count and balance of the account after every well-formed transaction.
 
     One record per seq (a redelivered copy is skipped by the per-account position);
@@ -497,7 +508,7 @@ def bank_balance_updates_app(spark: SparkSession, source: str, destination: str,
 def group_count_updates_app(spark: SparkSession, source: str, destination: str, app_id: str,
                             votes: bool = False, intermediate: str | None = None,
                             trigger: dict | None = None,
-                            max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+                            max_files_per_trigger: int | None = KEYED_STATE_FILES_PER_TRIGGER) -> list[StreamingQuery]:
     """Changelog of a regrouped table count (seq, step, group, count), appended.
 
     The source is a changelog topic (key, value; null deletes) or, with ``votes``,
@@ -512,7 +523,7 @@ def group_count_updates_app(spark: SparkSession, source: str, destination: str,
         records, _ = parse_votes(records)
     deltas = table_group_deltas(records.select("seq", "key", "value"))
     first = _append_to(deltas, intermediate, _checkpoint(spark, app_id, "group-changes"), trigger)
-    changes = stream_topic(spark, intermediate, GROUP_CHANGE_SCHEMA)
+    changes = stream_topic(spark, intermediate, GROUP_CHANGE_SCHEMA, max_files_per_trigger)
     counts = running_per_key(changes, "group", "seq", "step", "delta").select(
         "seq", F.col("pos").cast("int").alias("step"), F.col("key").alias("group"),
         F.col("total").alias("count"))

@@ -259,3 +259,15 @@ def test_compacted_upsert_log_equals_its_table(spark, scratch):
     assert rows(updates) == [("a", 1, 0), ("a", 2, 1), ("a", 3, 2), ("b", 1, 0), ("c", 1, 2)]
     compact_upserts(spark, f"{scratch}/log", ["word"], apps.WORD_COUNT_SCHEMA, f"{scratch}/snapshot")
     assert rows(spark.read.parquet(f"{scratch}/snapshot")) == rows(table)
+
+
+def test_join_app_over_backlog_in_bounded_micro_batches(spark, sf001, scratch):
+    left = split_topic(spark, sf001, "join_left", f"{scratch}/left", 3, RECORD_SCHEMA)
+    right = split_topic(spark, sf001, "join_right", f"{scratch}/right", 3, RECORD_SCHEMA)
+    for i in range(3):
+        left(i)
+        right(i)
+    query = apps.join_changelog_app(spark, f"{scratch}/left", f"{scratch}/right", f"{scratch}/out",
+                                    fresh_app_id("backlog"), "inner", max_files_per_trigger=1)
+    assert sum(1 for p in query.recentProgress if p.numInputRows) == 3
+    assert rows(apps.read_changelog(spark, f"{scratch}/out")) == rows(tables.inner_join_updates(spark, sf001))
