@@ -40,12 +40,12 @@ def kth_smallest(df: DataFrame, col: str, k: Column, width: int = 1 << 16) -> Co
     hist = b.groupBy("b").agg(F.count(F.lit(1)).alias("c"))
     cum = hist.withColumn(
         "cum", F.sum("c").over(Window.orderBy("b").rowsBetween(Window.unboundedPreceding, 0)))
-    target = cum.filter((F.col("cum") - F.col("c") < k) & (F.col("cum") >= k))
-    target_bucket = target.select("b").scalar()
-    rank_in_bucket = target.select(k - (F.col("cum") - F.col("c"))).scalar()
-    ranked = b.filter(F.col("b") == target_bucket) \
+    target = cum.filter((F.col("cum") - F.col("c") < k) & (F.col("cum") >= k)).select(
+        F.struct(F.col("b").alias("bucket"), (k - (F.col("cum") - F.col("c"))).alias("rank")))
+    located = target.scalar()  # one subquery, reused for both fields
+    ranked = b.filter(F.col("b") == located["bucket"]) \
         .withColumn("r", F.row_number().over(Window.orderBy("v")))
-    return ranked.filter(F.col("r") == rank_in_bucket).select("v").scalar()
+    return ranked.filter(F.col("r") == located["rank"]).select("v").scalar()
 
 
 def lower_median(df: DataFrame, col: str) -> Column:
