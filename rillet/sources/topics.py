@@ -71,10 +71,9 @@ def schema_for(name: str) -> T.StructType:
 
 
 def topic_path(data_dir: str, name: str, spark: SparkSession | None = None) -> str:
-    """Location of topic ``name`` in ``data_dir``: a ``<name>.parquet`` file or folder.
-
-    A single file is addressed with a one-entry glob, which both batch and streaming
-    file sources accept. ``spark`` defaults to the active (else the default) session.
+    """Streaming location of topic ``name`` in ``data_dir``: a ``<name>.parquet`` folder,
+    or a single file addressed with a one-entry glob (the streaming file source needs a
+    folder or a glob). ``spark`` defaults to the active (else the default) session.
     """
     base = f"{data_dir.rstrip('/')}/{name}.parquet"
     session = spark or SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
@@ -94,7 +93,8 @@ def is_file(spark: SparkSession, path: str) -> bool:
 def read_topic(spark: SparkSession, data_dir: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
     """Read a topic or side table as a batch DataFrame under its declared schema."""
-    return spark.read.schema(schema or schema_for(name)).parquet(topic_path(data_dir, name, spark))
+    location = f"{data_dir.rstrip('/')}/{name}.parquet"
+    return spark.read.schema(schema or schema_for(name)).parquet(location)
 
 
 def stream_topic(spark: SparkSession, path: str, schema: T.StructType,
