@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+
 from pyspark.sql import functions as F
 
 from conftest import rows
@@ -89,3 +92,14 @@ def test_evolve_schema_reads_both_writers_with_defaults(spark, scratch):
     got = avro.flatten_messages(avro.read_messages(spark, f"{scratch}/files/*", "CustomerV1"))
     assert {r["seq"]: (r["middle_name"], r["email_enabled"]) for r in got.collect()} == \
         {1: ("Q", False), 2: (None, True)}
+
+
+def test_topic_path_for_files_and_folders(spark, scratch):
+    from rillet.sources.topics import topic_path
+    spark.range(3).write.parquet(f"{scratch}/folder.parquet")
+    spark.range(3).coalesce(1).write.parquet(f"{scratch}/tmp")
+    part = [f for f in os.listdir(f"{scratch}/tmp") if f.endswith(".parquet")][0]
+    shutil.copy(f"{scratch}/tmp/{part}", f"{scratch}/single.parquet")
+    assert topic_path(scratch, "folder", spark) == f"{scratch}/folder.parquet"
+    assert topic_path(scratch, "single", spark) == f"{scratch}/single.parque[t]"
+    assert spark.read.parquet(topic_path(scratch, "single", spark)).count() == 3
