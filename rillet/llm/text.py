@@ -61,7 +61,7 @@ def _power_tables(factor: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     if factor not in _powers or len(_powers[factor][0]) <= n:
         size = 1 << n.bit_length()
         _powers[factor] = tuple(
-            np.cumprod(np.concatenate([[1], np.full(size, f, np.uint64)]).astype(np.uint64), dtype=np.uint64)
+            np.cumprod(np.append(np.ones(1, np.uint64), np.full(size, f, np.uint64)), dtype=np.uint64)
             for f in (factor, pow(factor, -1, 1 << 64)))
     return _powers[factor]
 
