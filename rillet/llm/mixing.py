@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rillet.llm.numbering import running_total
 from rillet.llm.text import as_bytes, pieces, read_table
@@ -24,7 +25,7 @@ SHARD_SLOTS = 16_384
 MOST_EPOCHS = 3
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(T.LongType())
 def word_count(texts: pa.Array) -> pa.Array:
     """Number of white-space separated words; 0 for null."""
     return pa.array([sum(len(p.split()) for p in pieces(t or b"")) for t in as_bytes(texts)], pa.int64())
@@ -161,7 +162,7 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 _SPANS = "array<struct<epoch: bigint, first: bigint, last: bigint>>"
 
 
-@F.arrow_udf("array<string>")
+@F.arrow_udf(T.ArrayType(T.StringType()))
 def _passages(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """The text of each span of words, spans that touch within an epoch joined."""
     out = []
