@@ -11,7 +11,7 @@ no window can reach over it, and runs shorter than the shortest window are left
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -132,14 +132,14 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def find(texts: list[bytes | None], windows: Windows) -> Iterator[tuple[int, list, list]]:
+def find(texts: Iterable[bytes | None], windows: Windows) -> Iterator[tuple[int, list, list]]:
     """For each text: its number of words, the spans of words hit, and the items found."""
     number, rows = windows.ids.get, []
     for text in texts:
         rows.append(np.concatenate([np.array([number(w, 0) for w in piece.translate(ALPHANUMERIC).split()], np.int32)
                                     for piece in pieces(text or b"")]))
-    spans: list[list] = [[] for _ in texts]
-    items: list[set] = [set() for _ in texts]
+    spans: list[list] = [[] for _ in rows]
+    items: list[set] = [set() for _ in rows]
     if len(windows.lengths) and rows:
         gap = np.zeros(1, np.int32)
         flat = np.concatenate([gap, *(x for row in rows for x in (row, gap))])

@@ -57,14 +57,14 @@ class LanguageModel:
 
         @F.arrow_udf("struct<lang: string, score: double>")
         def identify(texts: pa.Array) -> pa.Array:
-            values = as_bytes(texts)
-            scores = np.zeros((len(values), max(1, len(languages))))
-            for at in range(0, len(values), 256):
-                present = np.array([grams(t) for t in values[at:at + 256]], np.float32)
+            scores, named = np.zeros((len(texts), max(1, len(languages)))), []
+            for at in range(0, len(texts), 256):
+                values = list(as_bytes(texts.slice(at, 256)))
+                present = np.array([grams(t) for t in values], np.float32)
                 norm = np.sqrt(present.sum(axis=1, keepdims=True))
                 scores[at:at + 256, :len(languages)] = present @ weights / norm
+                named += [bool(languages) and t is not None and _has_letter(t) for t in values]
             best = scores.argmax(axis=1)
-            named = [bool(languages) and t is not None and _has_letter(t) for t in values]
             return pa.StructArray.from_arrays([
                 pa.array([languages[b] if n else UNKNOWN for b, n in zip(best.tolist(), named)]),
                 pa.array(np.where(named, np.clip(scores.max(axis=1), 0, 1), 0.0))], ["lang", "score"])

@@ -102,8 +102,7 @@ def license_notices(text: Column, templates: dict[str, list[str]] | None = None)
 
     @F.arrow_udf("array<struct<license: string, share: double, first_word: bigint, last_word: bigint>>")
     def notices(texts: pa.Array) -> pa.Array:
-        values = [t.translate(ALPHANUMERIC) if t else t for t in as_bytes(texts)]
-        words, first = hash_words(values)
+        words, first = hash_words(t.translate(ALPHANUMERIC) if t else t for t in as_bytes(texts))
         shingles = hash_windows(words, SHINGLE_WORDS)
         out = []
         for a, b in zip(first[:-1].tolist(), first[1:].tolist()):

@@ -33,9 +33,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def as_bytes(texts: pa.Array) -> list[bytes | None]:
-    """The UTF-8 bytes of each text; null stays None."""
-    return texts.cast(pa.large_binary()).to_pylist()
+def as_bytes(texts: pa.Array, at_once: int = 64) -> Iterator[bytes | None]:
+    """The UTF-8 bytes of each text, copied a few at a time; null stays None."""
+    for at in range(0, len(texts), at_once):
+        yield from texts.slice(at, at_once).cast(pa.large_binary()).to_pylist()
 
 
 def pieces(text: bytes, size: int = PIECE_BYTES) -> Iterator[bytes]:

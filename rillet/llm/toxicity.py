@@ -102,12 +102,12 @@ class StemAutomaton:
         return best
 
 
-def _features(texts: list[str | None], automaton: StemAutomaton) -> np.ndarray:
+def _features(texts: pa.Array, automaton: StemAutomaton) -> np.ndarray:
     """Per text: exact hits, hits with an edit, quoted hits (logarithms of counts), the most
     hits in one context window, and hits per hundred words."""
     out = np.zeros((len(texts), 5))
     for row, text in enumerate(texts):
-        data = np.frombuffer(_letters(text), np.uint8)
+        data = np.frombuffer(_letters(text.as_py()), np.uint8)
         starts, ends = _word_edges(data)
         kind = automaton.match(data, starts, ends)
         hits = np.flatnonzero(kind)
@@ -188,7 +188,7 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def scores(texts: pa.Array) -> pa.Array:
-            return pa.array(_logistic(_features(texts.to_pylist(), automaton), weights))
+            return pa.array(_logistic(_features(texts, automaton), weights))
         return scores.asNondeterministic()(text)  # evaluated once, also below a filter
 
 
@@ -215,7 +215,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     @F.arrow_udf("array<double>")
     def features(texts: pa.Array) -> pa.Array:
-        return pa.array(_features(texts.to_pylist(), automaton).tolist(), pa.list_(pa.float64()))
+        return pa.array(_features(texts, automaton).tolist(), pa.list_(pa.float64()))
 
     rows = sample.select(features("text").alias("x"), "label").collect()
     if not rows:
