@@ -13,8 +13,17 @@ from rillet.functions._util import as_col
 
 
 def parse_payload(value) -> Column:
-    """Parse JSON text into a VARIANT; null when the text is null or not valid JSON."""
-    return F.try_parse_json(as_col(value))
+    """Parse JSON text into a VARIANT; null when the text is null or not valid JSON.
+
+    The parser ignores text after a complete value, so the text is read as the only element
+    of an array: anything after it makes the array invalid or longer. Text with a bracket of
+    its own could still close that array, and must also be valid as a field.
+    """
+    text = as_col(value)
+    array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    as_field = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    alone = F.try_variant_get(array, "$[1]", "variant").isNull() & (~F.contains(text, F.lit("]")) | as_field.isNotNull())
+    return F.when(alone, F.try_variant_get(array, "$[0]", "variant"))
 
 
 def field(payload: Column, name: str) -> Column:
@@ -45,7 +54,8 @@ def lenient_long(field_value: Column) -> Column:
     """
     direct = F.try_variant_get(field_value, "$", "bigint")
     as_text = F.try_variant_get(field_value, "$", "string")
-    via_decimal = as_text.try_cast("decimal(38,18)").try_cast("bigint")
+    whole = F.regexp_replace(as_text, r"^(\s*[+-]?[0-9]+)[.][0-9]*\s*$", "$1")  # a decimal would round
+    via_decimal = whole.try_cast("decimal(38,18)").try_cast("bigint")
     return F.when(field_value.isNotNull(),
                   F.coalesce(direct, via_decimal, F.lit(0).cast("bigint")))
 

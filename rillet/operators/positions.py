@@ -1,8 +1,8 @@
 """Read positions of named readers, and maintenance of record topics.
 
 Per-partition bounds and reader positions have one row per topic partition, a count
-fixed by the topic's configuration (thousands at most, never growing with the data),
-so they are broadcast to the record scan instead of shuffling the records.
+fixed by the topic's configuration (thousands at most, never growing with the data), so
+Spark can broadcast them to the record scan instead of shuffling the records.
 """
 
 from __future__ import annotations
@@ -29,35 +29,39 @@ def start_offsets(records: DataFrame, positions: DataFrame, group: str, topic: s
     The stored ``committed_offset`` is used when it lies within [first, end]; otherwise
     the reader's reset policy decides: ``earliest`` gives first, ``latest`` gives end. A
     partition without a stored row has no position; a reader without any row uses
-    ``latest``. With ``shift`` n, reading starts n offsets earlier, but not before first.
+    ``latest``. Of several stored rows the newest counts. With ``shift`` n, reading starts n
+    offsets earlier, but not before first.
     """
     mine = positions.filter(F.col("group_id") == group)
-    group_policy = mine.select(F.max("reset_policy")).scalar()
-    stored = (mine.filter(F.col("topic") == topic)
-              .groupBy("partition").agg(F.max("committed_offset").alias("committed"),
-                                        F.max("reset_policy").alias("policy")))
-    b = partition_bounds(records).join(F.broadcast(stored), "partition", "left")
+    group_policy = mine.select(F.min("reset_policy")).scalar()
+    newest = F.max_by(F.struct("committed_offset", "reset_policy"), F.struct("committed_at", "committed_offset"))
+    stored = (mine.filter(F.col("topic") == topic).groupBy("partition").agg(newest.alias("p"))
+              .select("partition", F.col("p.committed_offset").alias("committed"), F.col("p.reset_policy").alias("policy")))
+    b = partition_bounds(records).join(stored, "partition", "left")
     committed, first, end = F.col("committed"), F.col("first"), F.col("end")
     policy = F.coalesce(F.col("policy"), group_policy, F.lit("latest"))
     position = (F.when(committed.isNotNull() & (committed >= first) & (committed <= end), committed)
                 .when(policy == "earliest", first)
                 .otherwise(end))
     start = F.greatest(first, position - F.lit(shift)) if shift else position
-    return b.select("partition", "first", "end", start.alias("start"))
+    return b.select("partition", "first", "end", start.alias("start"), policy.alias("policy"))
 
 
 def read_from(records: DataFrame, starts: DataFrame) -> DataFrame:
-    """Records at or after each partition's start offset (starts are broadcast)."""
-    s = F.broadcast(starts.select("partition", "start"))
-    return records.join(s, "partition", "inner").filter(F.col("offset") >= F.col("start")) \
-        .drop("start")
+    """Records at or after each partition's start offset.
+
+    The smallest start also filters the scan, so files that hold only older records are skipped.
+    """
+    s = starts.select("partition", "start")
+    return (records.filter(F.col("offset") >= starts.select(F.min("start")).scalar())
+            .join(s, "partition", "inner").filter(F.col("offset") >= F.col("start")).drop("start"))
 
 
 def next_positions(starts: DataFrame, group: str, topic: str, committed_at: Column) -> DataFrame:
     """The positions a reader stores after consuming up to each partition's end."""
     return starts.select(F.lit(group).alias("group_id"), F.lit(topic).alias("topic"),
                          "partition", F.col("end").alias("committed_offset"),
-                         committed_at.alias("committed_at"))
+                         F.col("policy").alias("reset_policy"), committed_at.alias("committed_at"))
 
 
 def end_offsets(topics: Sequence[DataFrame]) -> DataFrame:
@@ -165,7 +169,7 @@ def hot_keys(topics: Sequence[DataFrame], k: int = 5) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("topic").orderBy(
         F.col("records").desc(), F.col("key").asc_nulls_first()))
     top = per_key.withColumn("rank", rank).filter(F.col("rank") <= k)
-    return top.join(F.broadcast(totals), "topic").select(
+    return top.join(totals, "topic").select(
         "topic", "rank", "key", "records", "bytes",
         (F.col("records") / F.col("_rillet_total")).alias("share"))
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rillet.operators import positions as pos
 from rillet.operators.records import as_line
 from rillet.sources.topics import RECORD_TOPICS, read_topic
+from rillet.streaming.sinks import read_parquet_or_empty
 
 # Reference SQL (DuckDB), used by the tests.
 
@@ -23,7 +27,7 @@ with r as (select distinct "partition", "offset", key, value from {topic}),
 b as (select "partition", min("offset") as first, max("offset") + 1 as last_end
       from r group by "partition"),
 g as (select * from reader_positions where group_id = '{group}'),
-gp as (select max(reset_policy) as p from g),
+gp as (select min(reset_policy) as p from g),
 s as (select "partition", max(committed_offset) as c, max(reset_policy) as pol
       from g where topic = '{topic}' group by "partition"),
 st as (select b."partition", {start} as start from b left join s on b."partition" = s."partition")
@@ -118,6 +122,23 @@ def _records(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     return read_topic(spark, data_dir, topic).select("partition", "offset", "key", "value")
 
 
+POSITION_SCHEMA = ("group_id string, topic string, partition int, committed_offset long, reset_policy string, "
+                   "committed_at timestamp")
+
+
+def _positions(spark: SparkSession, data_dir: str, store: str | None) -> DataFrame:
+    """The given positions and those that earlier runs added to ``store``."""
+    given = read_topic(spark, data_dir, "reader_positions").select(*T.StructType.fromDDL(POSITION_SCHEMA).names)
+    if not store:
+        return given
+    return given.unionByName(read_parquet_or_empty(spark, store, T.StructType.fromDDL(POSITION_SCHEMA)))
+
+
+def _print_lines(rows: Iterator[Row]) -> None:
+    for row in rows:
+        print(row.line)
+
+
 def consume_from(spark: SparkSession, data_dir: str, group: str = "balance-audit",
                  topic: str = "txn_log") -> DataFrame:
     """Records a named reader receives: from its stored position, else by reset policy."""
@@ -132,11 +153,11 @@ def replay_records(spark: SparkSession, data_dir: str, group: str = "balance-app
     """Records to reprocess for a reader: from ``shift`` offsets before its stored position.
 
     Run the consuming job under a new checkpoint so stored progress does not skip the
-    replay; with ``positions_out`` the reader's new positions are appended there.
+    replay. With ``positions_out`` the reader's new positions are appended there, and its
+    next run with the same folder starts from them.
     """
     recs = _records(spark, data_dir, topic)
-    starts = pos.start_offsets(recs, read_topic(spark, data_dir, "reader_positions"),
-                               group, topic, shift)
+    starts = pos.start_offsets(recs, _positions(spark, data_dir, positions_out), group, topic, shift)
     if positions_out:
         pos.next_positions(starts, group, topic, F.current_timestamp()) \
             .write.mode("append").parquet(positions_out)
@@ -145,19 +166,19 @@ def replay_records(spark: SparkSession, data_dir: str, group: str = "balance-app
 
 def console_consume(spark: SparkSession, data_dir: str, group: str = "console-reader",
                     topic: str = "word_lines", positions_out: str | None = None,
-                    print_rows: int = 0) -> DataFrame:
+                    print_lines: bool = False) -> DataFrame:
     """``read message: <key> - <value>`` lines a named reader prints from its position.
 
-    ``print_rows`` > 0 prints that many lines through Spark's console sink;
-    ``positions_out`` receives the reader's new position per partition.
+    With ``print_lines`` every task prints its lines to its own console. Then the reader's new
+    positions are appended to ``positions_out``; its next run with the same folder starts there.
     """
     recs = _records(spark, data_dir, topic)
-    starts = pos.start_offsets(recs, read_topic(spark, data_dir, "reader_positions"), group, topic)
+    starts = pos.start_offsets(recs, _positions(spark, data_dir, positions_out), group, topic)
     lines = pos.read_from(recs, starts).distinct().select(
         "partition", "offset", as_line(F.col("key"), F.col("value")).alias("line"))
-    if print_rows:
-        (lines.orderBy("partition", "offset").select("line").write.format("console")
-         .option("numRows", str(print_rows)).option("truncate", "false").mode("append").save())
+    if print_lines:
+        lines.repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset") \
+            .select("line").foreachPartition(_print_lines)
     if positions_out:
         pos.next_positions(starts, group, topic, F.current_timestamp()) \
             .write.mode("append").parquet(positions_out)

@@ -118,7 +118,15 @@ def bank_balance_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         apps.bank_balance_updates_app(spark, topic_path(data_dir, "txn_log", spark),
                                       f"{base}/out", app)
-    return spark.read.parquet(f"{base}/out")
+    return apps.read_balance_updates(spark, f"{base}/out")
+
+
+def word_count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word's count after every token, kept by the streaming application (run twice)."""
+    app, base = _base(spark, "word-updates")
+    for _ in range(2):
+        apps.word_count_updates_app(spark, topic_path(data_dir, "word_lines", spark), f"{base}/out", app)
+    return apps.read_changes(spark, f"{base}/out", apps.WORD_UPDATES)
 
 
 def favorite_colors_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,8 +135,7 @@ def favorite_colors_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         apps.group_count_updates_app(spark, topic_path(data_dir, "colour_lines", spark),
                                      f"{base}/out", app, votes=True)
-    return spark.read.parquet(f"{base}/out").select("seq", "step", F.col("group").alias("colour"),
-                                                    "count")
+    return apps.read_group_counts(spark, f"{base}/out").withColumnRenamed("group", "colour")
 
 
 def table_group_count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,8 +144,7 @@ def table_group_count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         apps.group_count_updates_app(spark, topic_path(data_dir, "join_left", spark),
                                      f"{base}/out", app)
-    return spark.read.parquet(f"{base}/out").select("seq", "step", F.col("group").alias("value"),
-                                                    "count")
+    return apps.read_group_counts(spark, f"{base}/out").withColumnRenamed("group", "value")
 
 
 def materialized_state(spark: SparkSession, data_dir: str, store_name: str = "balances") -> DataFrame:
@@ -272,10 +278,10 @@ def replay_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def console_consume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines printed for ``console-reader`` (the first 20 shown), its new positions stored."""
+    """Lines printed for ``console-reader`` , its new positions stored."""
     _, base = _base(spark, "console")
     return position_jobs.console_consume(spark, data_dir, positions_out=f"{base}/positions",
-                                     print_rows=20)
+                                         print_lines=True)
 
 
 def customer_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -169,11 +169,3 @@ def copartition_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of co-partitioning between the two join topics (empty when fine)."""
     return copartition_violations(read_topic(spark, data_dir, LEFT),
                                   read_topic(spark, data_dir, RIGHT))
-
-
-def require_copartitioned(left: DataFrame, right: DataFrame, key: str = "key") -> None:
-    """Fail a join job when the two topics are not partitioned alike."""
-    bad = copartition_violations(left, right, key)
-    if not bad.isEmpty():
-        sample = [r[key] for r in bad.limit(5).collect()]
-        raise ValueError(f"topics are not co-partitioned; e.g. keys {sample}")

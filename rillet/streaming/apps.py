@@ -16,23 +16,21 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rillet.functions import amount_and_malformed, reject_reason
-from rillet.operators.changelogs import inner_result, left_result
+from rillet.operators.changelogs import group_changes, inner_result, join_changelog, left_result
+from rillet.operators.ordered import running_totals, seq_bucket
 from rillet.operators.records import as_line, split_key_value
 from rillet.plans.colours import parse_votes
 from rillet.plans.customers import as_messages, conform
-from rillet.plans.tables import require_copartitioned
 from rillet.plans.transactions import balance_document
 from rillet.plans.words import count_words, word_tokens
 from rillet.session import app_dir
 from rillet.sources import avro
 from rillet.sources.topics import CUSTOMER_RECORD_SCHEMA, RECORD_SCHEMA, TXN_SCHEMA, stream_topic
+from rillet.streaming.changelog import Changelog, publish_changelog, read_changes, read_latest_changes
 from rillet.streaming.sinks import read_parquet_or_empty, read_upserts, run, upsert_writer
-from rillet.streaming.state import join_sides, running_per_key, table_group_deltas
 
 WORD_COUNT_SCHEMA = T.StructType([T.StructField("word", T.StringType()),
                                   T.StructField("count", T.LongType())])
-COLOUR_COUNT_SCHEMA = T.StructType([T.StructField("colour", T.StringType()),
-                                    T.StructField("count", T.LongType())])
 USER_COLOUR_SCHEMA = T.StructType([T.StructField("user", T.StringType()),
                                    T.StructField("colour", T.StringType()),
                                    T.StructField("seq", T.LongType())])
@@ -42,14 +40,6 @@ BALANCE_SCHEMA = T.StructType([T.StructField("account", T.StringType()),
 VOTE_SCHEMA = T.StructType([T.StructField("seq", T.LongType()),
                             T.StructField("key", T.StringType()),
                             T.StructField("value", T.StringType())])
-CHANGELOG_SCHEMA = VOTE_SCHEMA
-
-
-#: Files per micro-batch for applications with Python keyed state. Within a micro-batch
-#: such a state function holds one key's new rows in memory, so a backlog is split into
-#: bounded micro-batches; size files times this bound so that a hot key's share of one
-#: micro-batch fits a Python worker.
-KEYED_STATE_FILES_PER_TRIGGER = 100
 
 
 def _checkpoint(spark: SparkSession, app_id: str, name: str) -> str:
@@ -84,15 +74,15 @@ def read_word_counts(spark: SparkSession, destination: str) -> DataFrame:
 def favorite_colors_app(spark: SparkSession, source: str, intermediate: str, destination: str,
                         app_id: str, quarantine: str | None = None, user_table: str | None = None,
                         trigger: dict | None = None,
-                        max_files_per_trigger: int | None = KEYED_STATE_FILES_PER_TRIGGER
+                        max_files_per_trigger: int | None = None
                         ) -> list[StreamingQuery]:
     """Users per current favourite colour, from ``user,colour`` vote lines.
 
     1. Parse votes; malformed lines go to ``quarantine`` with their seq, well-formed votes
        are re-keyed by user into the ``intermediate`` topic (an exactly-once file sink).
-    2. From the intermediate topic, keyed state per user turns each vote into -1 for the
-       previous colour and +1 for the new one; a streaming sum per colour upserts the
-       counts into ``destination``. Colours that lose all users stay with 0.
+    2. The intermediate topic's votes become the changelog of users per colour in
+       ``destination``: each vote withdraws the user's previous colour and adds the new one.
+       Colours that lose all users stay with 0.
     3. The per-user table (latest colour by seq) is upserted into ``user_table``.
     """
     base = app_dir(spark, app_id)
@@ -109,12 +99,8 @@ def favorite_colors_app(spark: SparkSession, source: str, intermediate: str, des
             .option("checkpointLocation", _checkpoint(spark, app_id, "quarantine")), trigger),
     ]
     votes = stream_topic(spark, intermediate, VOTE_SCHEMA, max_files_per_trigger)
-    deltas = table_group_deltas(votes)
-    counts = deltas.groupBy(F.col("group").alias("colour")).agg(
-        F.sum("delta").cast("long").alias("count"))
-    queries.append(run(counts.writeStream.outputMode("update")
-                       .option("checkpointLocation", _checkpoint(spark, app_id, "colour-counts"))
-                       .foreachBatch(upsert_writer(destination)), trigger))
+    queries.append(publish_changelog(votes.filter("key IS NOT NULL"), GROUP_COUNTS, destination,
+                                     _checkpoint(spark, app_id, "colour-counts"), trigger))
     users = stream_topic(spark, intermediate, VOTE_SCHEMA).groupBy(F.col("key").alias("user")).agg(
         F.max_by(F.struct(F.col("value").alias("colour"), F.col("seq")), F.col("seq")).alias("l")
     ).select("user", "l.colour", "l.seq")
@@ -125,45 +111,53 @@ def favorite_colors_app(spark: SparkSession, source: str, intermediate: str, des
 
 
 def read_colour_counts(spark: SparkSession, destination: str) -> DataFrame:
-    return read_upserts(spark, destination, ["colour"], COLOUR_COUNT_SCHEMA)
+    """Current users per colour: the last count of each colour in the changelog."""
+    return read_latest_changes(spark, destination, GROUP_COUNTS).select(F.col("group").alias("colour"), "count")
 
 
 def read_user_colours(spark: SparkSession, user_table: str) -> DataFrame:
     return read_upserts(spark, user_table, ["user"], USER_COLOUR_SCHEMA)
 
 
+def _join_results(joiner, checked: bool):
+    def results(records: DataFrame, latest: DataFrame, cut: int) -> DataFrame:
+        if checked and records.groupBy("key").agg(F.countDistinct("partition").alias("n")).where("n > 1").take(1):
+            raise ValueError("the topics are not partitioned alike: a key lies in more than one partition")
+        return join_changelog(records.where("side = 'L'"), records.where("side = 'R'"), joiner)
+    return results
+
+
+def join_updates(how: str, checked: bool = False) -> Changelog:
+    """The changelog of an inner or left join of two tables."""
+    joiner = {"inner": inner_result, "left": left_result}[how]
+    return Changelog("seq long, key string, value string, side string, partition int", ["key", "side"],
+                     "seq long, key string, value string", ["key"], ["seq"], _join_results(joiner, checked))
+
+
 def join_changelog_app(spark: SparkSession, left_source: str, right_source: str,
                        destination: str, app_id: str, how: str = "inner",
                        trigger: dict | None = None,
                        verify_copartitioning: bool = False,
-                       max_files_per_trigger: int | None = KEYED_STATE_FILES_PER_TRIGGER
-                       ) -> StreamingQuery:
-    """Changelog of the inner or left join of two changelog topics, appended to ``destination``.
-
-    Both topics are read as streams; keyed state holds each side's current value, and
-    every record of either side emits the new result (or a tombstone when a match
-    ends). The output folder is an exactly-once file sink. With
-    ``verify_copartitioning`` the job first checks (a batch pass over both topics) that
-    every key sits in one partition, the same on both sides, and fails otherwise.
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Changelog of the inner or left join of two changelog topics, kept in ``destination``.
+
+    Both topics are read as streams. Every record of either side gives the new result, or a
+    tombstone when a match ends, as if both sides had arrived in ``seq`` order; a side that
+    lags corrects what was published before it. With ``verify_copartitioning`` every
+    micro-batch fails if a key lies in more than one partition of the two topics. Read the
+    result with ``read_changelog``.
     """
-    if verify_copartitioning:
-        require_copartitioned(spark.read.schema(RECORD_SCHEMA).parquet(left_source),
-                              spark.read.schema(RECORD_SCHEMA).parquet(right_source))
-    joiner = {"inner": inner_result, "left": left_result}[how]
-    steps = join_sides(stream_topic(spark, left_source, RECORD_SCHEMA, max_files_per_trigger),
-                       stream_topic(spark, right_source, RECORD_SCHEMA, max_files_per_trigger))
-    after = joiner(F.col("left_after"), F.col("right_after"))
-    before = joiner(F.col("left_before"), F.col("right_before"))
-    out = steps.filter(after.isNotNull() | before.isNotNull()).select(
-        "seq", "key", after.alias("value"))
-    writer = (out.writeStream.format("parquet").outputMode("append")
-              .option("path", destination)
-              .option("checkpointLocation", _checkpoint(spark, app_id, f"{how}-join")))
-    return run(writer, trigger)
+    def side(source: str, tag: str) -> DataFrame:
+        return (stream_topic(spark, source, RECORD_SCHEMA, max_files_per_trigger).filter("key IS NOT NULL")
+                .select("seq", "key", "value", F.lit(tag).alias("side"), "partition"))
+    return publish_changelog(side(left_source, "L").unionByName(side(right_source, "R")),
+                             join_updates(how, verify_copartitioning), destination,
+                             _checkpoint(spark, app_id, f"{how}-join"), trigger)
 
 
 def read_changelog(spark: SparkSession, destination: str) -> DataFrame:
-    return read_parquet_or_empty(spark, destination, CHANGELOG_SCHEMA)
+    """The join changelog published so far: seq, key and the new value."""
+    return read_changes(spark, destination, join_updates("inner"))
 
 
 MESSAGE_SCHEMA = T.StructType([T.StructField("message_id", T.LongType()),
@@ -304,8 +298,8 @@ def forward_filtered_app(spark: SparkSession, source: str, destination: str, app
                          trigger: dict | None = None) -> tuple[StreamingQuery, int]:
     """Forward messages whose key starts with ``prefix``, their values prefixed.
 
-    Returns the query and the number of messages forwarded in this run, observed on the
-    stream itself (no second pass).
+    Returns the query and the number of messages that it has added to ``destination`` so far,
+    counted from the file footers. A query that keeps running goes on adding.
     """
     schema = T.StructType([T.StructField("spec_id", T.LongType()),
                            T.StructField("n", T.IntegerType()),
@@ -314,16 +308,9 @@ def forward_filtered_app(spark: SparkSession, source: str, destination: str, app
     msgs = stream_topic(spark, source, schema)
     kept = msgs.filter(F.col("key").startswith(prefix)).withColumn(
         "value", F.concat(F.lit(value_prefix), F.col("value")))
-    observed = kept.observe("forwarded", F.count(F.lit(1)).alias("forwarded"))
-    writer = (observed.writeStream.format("parquet").outputMode("append")
-              .option("path", destination)
-              .option("checkpointLocation", _checkpoint(spark, app_id, "forward")))
-    query = run(writer, trigger)
-    forwarded = 0
-    for progress in query.recentProgress:
-        metrics = (progress.observedMetrics or {}).get("forwarded")
-        if metrics is not None:
-            forwarded += int(metrics["forwarded"])
+    before = read_parquet_or_empty(spark, destination, schema).count()
+    query = _append_to(kept, destination, _checkpoint(spark, app_id, "forward"), trigger)
+    forwarded = read_parquet_or_empty(spark, destination, schema).count() - before
     return query, forwarded
 
 
@@ -382,20 +369,22 @@ def read_lines(spark: SparkSession, text_dir: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(text_dir)
 
 
+def _print_batch(lines: DataFrame, batch_id: int) -> None:
+    lines.foreachPartition(lambda rows: [print(row.line) for row in rows] and None)
+
+
 def console_reader_app(spark: SparkSession, source: str, schema: T.StructType, reader: str,
-                       reader_root: str, num_rows: int = 20,
-                       trigger: dict | None = None) -> StreamingQuery:
-    """A named reader printing ``read message: <key> - <value>`` lines to the console.
+                       reader_root: str, trigger: dict | None = None) -> StreamingQuery:
+    """A named reader printing ``read message: <key> - <value>`` lines.
 
-    The reader's position is its checkpoint under ``reader_root``; a restart prints only
-    records added since. Nulls print as ``null``; values are printed as stored.
+    Every task prints all of its lines to its own console. The reader's position is its
+    checkpoint under ``reader_root``; a restart prints only records added since. Nulls print
+    as ``null``; values are printed as stored.
     """
     stream = stream_topic(spark, source, schema)
     lines = stream.select(as_line(F.col("key"), F.col("value")).alias("line"))
-    writer = (lines.writeStream.format("console").option("truncate", "false")
-              .option("numRows", str(num_rows))
-              .option("checkpointLocation", f"{reader_root}/{reader}"))
-    return run(writer, trigger)
+    return run(lines.writeStream.option("checkpointLocation", f"{reader_root}/{reader}").foreachBatch(_print_batch),
+               trigger)
 
 
 def avro_publish_app(spark: SparkSession, source: str, topic_dir: str, app_id: str,
@@ -471,69 +460,91 @@ def _append_to(df: DataFrame, destination: str, checkpoint: str, trigger: dict |
     return run(writer, trigger)
 
 
+def _running_words(records: DataFrame, latest: DataFrame, cut: int) -> DataFrame:
+    rows = (records.select("seq", "pos", "word", F.lit(1).cast("long").alias("n"))
+            .unionByName(latest.withColumnRenamed("count", "n")))
+    return running_totals(rows, ["word"], [F.col("seq"), F.col("pos")], {"count": F.col("n")}, seq_bucket("seq")) \
+        .select("seq", "pos", "word", "count")
+
+
+#: The word's count after every token.
+WORD_UPDATES = Changelog("seq long, pos int, word string", [], "seq long, pos int, word string, count long",
+                         ["word"], ["seq", "pos"], _running_words)
+
+
 def word_count_updates_app(spark: SparkSession, source: str, destination: str, app_id: str,
                            trigger: dict | None = None,
-                           max_files_per_trigger: int | None = KEYED_STATE_FILES_PER_TRIGGER) -> StreamingQuery:
-    """Per-token changelog of the running word count, appended to ``destination``.
+                           max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Per-token changelog of the running word count: (seq, pos, word, count)."""
+    tokens = word_tokens(stream_topic(spark, source, RECORD_SCHEMA, max_files_per_trigger))
+    return publish_changelog(tokens.select("seq", F.col("pos").cast("int").alias("pos"), "word"), WORD_UPDATES,
+                             destination, _checkpoint(spark, app_id, "word-count-updates"), trigger)
 
-    Each token emits (seq, pos, word, count) with the word's count after it. Keyed
-    state per word holds the count and the last position applied, so a restart neither
-    repeats nor loses updates (the output is an exactly-once file sink).
-    """
-    toks = word_tokens(stream_topic(spark, source, RECORD_SCHEMA, max_files_per_trigger))
-    out = running_per_key(toks, "word", "seq", "pos").select(
-        "seq", F.col("pos").cast("int").alias("pos"), F.col("key").alias("word"), "count")
-    return _append_to(out, destination, _checkpoint(spark, app_id, "word-count-updates"), trigger)
+
+def _running_balances(records: DataFrame, latest: DataFrame, cut: int) -> DataFrame:
+    rows = (records.select("seq", "account", F.lit(1).cast("long").alias("n"), "amount")
+            .unionByName(latest.select("seq", "account", F.col("count").alias("n"), F.col("balance").alias("amount"))))
+    return running_totals(rows, ["account"], [F.col("seq")], {"count": F.col("n"), "balance": F.col("amount")},
+                          seq_bucket("seq")).select("seq", "account", "count", "balance")
+
+
+#: The account's count and balance after every transaction.
+BALANCE_UPDATES = Changelog("seq long, account string, amount long", [],
+                            "seq long, account string, count long, balance long", ["account"], ["seq"],
+                            _running_balances)
 
 
 def bank_balance_updates_app(spark: SparkSession, source: str, destination: str, app_id: str,
                              trigger: dict | None = None,
-                             max_files_per_trigger: int | None = KEYED_STATE_FILES_PER_TRIGGER) -> StreamingQuery:
+                             max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running count and balance of the account after every well-formed transaction.
 
-    One record per seq (a redelivered copy is skipped by the per-account position);
-    payloads are parsed on the JVM, keyed state per account holds the totals.
+    A redelivered copy of a record counts once. Read the result with ``read_balance_updates``.
     """
     txn = stream_topic(spark, source, TXN_SCHEMA, max_files_per_trigger)
     amount, malformed = amount_and_malformed("value")
-    recs = (txn.filter(F.col("key").isNotNull())
-            .select("seq", "key", amount.alias("amount"), malformed.alias("malformed"))
-            .filter(~F.col("malformed")))
-    run_ = running_per_key(recs, "key", "seq", None, "amount")
-    out = run_.select("seq", F.col("key").alias("account"), "count", F.col("total").alias("balance"),
-                      balance_document(F.col("count"), F.col("total")).alias("value"))
-    return _append_to(out, destination, _checkpoint(spark, app_id, "balance-updates"), trigger)
+    records = (txn.filter(F.col("key").isNotNull())
+               .select("seq", F.col("key").alias("account"), amount.alias("amount"), malformed.alias("malformed"))
+               .filter(~F.col("malformed")))
+    return publish_changelog(records, BALANCE_UPDATES, destination, _checkpoint(spark, app_id, "balance-updates"),
+                             trigger)
+
+
+def read_balance_updates(spark: SparkSession, destination: str) -> DataFrame:
+    """The balance changelog published so far, with each balance document in ``value``."""
+    return read_changes(spark, destination, BALANCE_UPDATES).withColumn(
+        "value", balance_document(F.col("count"), F.col("balance")))
+
+
+def _group_counts(records: DataFrame, latest: DataFrame, cut: int) -> DataFrame:
+    changes = group_changes(records).select("seq", "step", F.col("g").alias("group"), F.col("d").cast("long").alias("d"))
+    # A key's record before the cut only tells which group it is in; its own change is counted already.
+    rows = changes.where(F.col("seq") >= cut).unionByName(latest.select("seq", "step", "group", F.col("count").alias("d")))
+    return running_totals(rows, ["group"], [F.col("seq"), F.col("step")], {"count": F.col("d")}, seq_bucket("seq")) \
+        .select("seq", "step", "group", "count")
+
+
+#: Members of each value group after every change of the table.
+GROUP_COUNTS = Changelog("seq long, key string, value string", ["key"],
+                         "seq long, step int, group string, count long", ["group"], ["seq", "step"], _group_counts)
 
 
 def group_count_updates_app(spark: SparkSession, source: str, destination: str, app_id: str,
-                            votes: bool = False, intermediate: str | None = None,
-                            trigger: dict | None = None,
-                            max_files_per_trigger: int | None = KEYED_STATE_FILES_PER_TRIGGER) -> list[StreamingQuery]:
-    """Changelog of a regrouped table count (seq, step, group, count), appended.
+                            votes: bool = False, trigger: dict | None = None,
+                            max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Changelog of a regrouped table count: (seq, step, group, count).
 
     The source is a changelog topic (key, value; null deletes) or, with ``votes``,
-    ``user,colour`` lines parsed into (user, colour). Two stateful stages joined by an
-    intermediate topic of membership changes (Spark allows one keyed state per query):
-    keyed state per key withdraws the old group (step 0, -1) and adds the new one
-    (step 1, +1); keyed state per group then emits its count after each change.
+    ``user,colour`` lines parsed into (user, colour). Each record takes its key out of its old
+    group (step 0) and puts it into the new one (step 1). Read with ``read_group_counts``.
     """
-    intermediate = intermediate or f"{app_dir(spark, app_id)}/data/group-changes"
     records = stream_topic(spark, source, RECORD_SCHEMA, max_files_per_trigger)
     if votes:
         records, _ = parse_votes(records)
-    deltas = table_group_deltas(records.select("seq", "key", "value"))
-    first = _append_to(deltas, intermediate, _checkpoint(spark, app_id, "group-changes"), trigger)
-    changes = stream_topic(spark, intermediate, GROUP_CHANGE_SCHEMA, max_files_per_trigger)
-    counts = running_per_key(changes, "group", "seq", "step", "delta").select(
-        "seq", F.col("pos").cast("int").alias("step"), F.col("key").alias("group"),
-        F.col("total").alias("count"))
-    second = _append_to(counts, destination, _checkpoint(spark, app_id, "group-count-updates"),
-                        trigger)
-    return [first, second]
-
-
-GROUP_CHANGE_SCHEMA = T.StructType([T.StructField("seq", T.LongType()),
-                                    T.StructField("step", T.IntegerType()),
-                                    T.StructField("key", T.StringType()),
-                                    T.StructField("group", T.StringType()),
-                                    T.StructField("delta", T.IntegerType())])
+    return publish_changelog(records.filter("key IS NOT NULL"), GROUP_COUNTS, destination,
+                             _checkpoint(spark, app_id, "group-count-updates"), trigger)
+
+
+def read_group_counts(spark: SparkSession, destination: str) -> DataFrame:
+    """The group-count changelog published so far."""
+    return read_changes(spark, destination, GROUP_COUNTS)

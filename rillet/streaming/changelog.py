@@ -1,0 +1,154 @@
+"""Changelogs that stay exact whatever order records arrive in.
+
+A changelog says what changed with every record, in ``seq`` order, but a stream delivers
+records in micro-batches that may be out of that order. Each micro-batch therefore
+publishes the changes from its smallest ``seq`` on, the *cut*, and replaces what earlier
+batches published from there. Records that arrive in order cost only themselves: the state
+before the cut is the latest record and the latest result per key. A late record also
+brings back the records after it, and corrects the results that follow from them.
+
+The changes are computed by the same bucketed operators as in batch, so hot keys are split
+and nothing runs in Python. Every batch writes its records and results to new folders and
+then a commit that names them; nothing is overwritten, and a batch replayed after a failure
+commits the same rows again. From time to time a snapshot of the latest rows is written, so
+that the state is read from it and from the batches since.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from rillet.streaming.sinks import read_parquet_or_empty, run
+
+#: Micro-batches between two snapshots of the latest rows.
+SNAPSHOT_BATCHES = 16
+
+_COMMIT = "batch_id long, attempt string, cut long, top long"
+
+
+@dataclass(frozen=True)
+class Changelog:
+    """How results follow from records.
+
+    ``results(records, latest, cut)`` gets the records from the cut on together with each
+    key's latest record before it (none if there are no ``record_keys``), and each result
+    key's latest result before it. Results before the cut that it returns are ignored.
+    Records and results both have a ``seq``; ``result_order`` orders a record's results.
+    """
+    record_schema: str
+    record_keys: Sequence[str]
+    result_schema: str
+    result_keys: Sequence[str]
+    result_order: Sequence[str]
+    results: Callable[[DataFrame, DataFrame, int], DataFrame]
+
+    def kept(self) -> list[tuple[str, str, Sequence[str], Sequence[str]]]:
+        """What the state consists of: kind, schema, keys and order."""
+        records = [("records", self.record_schema, self.record_keys, ["seq"])] if self.record_keys else []
+        return [*records, ("results", self.result_schema, self.result_keys, self.result_order)]
+
+
+def _schema(spark: SparkSession, ddl: str) -> T.StructType:
+    return T.StructType.fromDDL(ddl)
+
+
+def _commits(spark: SparkSession, path: str, before: int | None = None) -> list:
+    """One commit per batch, oldest first."""
+    rows = read_parquet_or_empty(spark, f"{path}/commits", _schema(spark, _COMMIT)).collect()
+    chosen = {}
+    for row in sorted(rows, key=lambda r: (r.batch_id, r.attempt)):
+        if before is None or row.batch_id < before:
+            chosen.setdefault(row.batch_id, row)
+    return list(chosen.values())
+
+
+def _read(spark: SparkSession, path: str, kind: str, schema: str, commits: list) -> DataFrame:
+    """Rows of the given commits that no later commit replaces; records are never replaced."""
+    full = _schema(spark, schema).add("batch_id", T.LongType()).add("attempt", T.StringType())
+    valid, upto = [], None
+    for c in reversed(commits):
+        valid.append((c.batch_id, c.attempt, upto))
+        upto = c.cut if upto is None else min(upto, c.cut)
+    columns = _schema(spark, schema).names
+    if not valid:
+        return spark.createDataFrame([], _schema(spark, schema))
+    wanted = spark.createDataFrame(valid, "batch_id long, attempt string, upto long")
+    rows = read_parquet_or_empty(spark, f"{path}/{kind}", full).join(wanted, ["batch_id", "attempt"])
+    if kind == "results":
+        rows = rows.where("upto IS NULL OR seq < upto")
+    return rows.select(*columns)
+
+
+def _latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The last row of each key."""
+    last = F.max_by(F.struct(*rows.columns), F.struct(*order))
+    return rows.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(last.alias("_row")).select("_row.*")
+
+
+def _state(spark: SparkSession, path: str, kind: str, schema: str, keys: Sequence[str], order: Sequence[str],
+           commits: list, cut: int) -> DataFrame:
+    """The last row of each key before the cut, from the newest usable snapshot on."""
+    rows, after, known = _read(spark, path, kind, schema, commits).where(F.col("seq") < cut), None, -1
+    for snapshot in read_parquet_or_empty(spark, f"{path}/snapshots", _schema(spark, _COMMIT)).collect():
+        lowest = min([c.cut for c in commits if c.batch_id > snapshot.batch_id], default=cut)
+        if known < snapshot.batch_id <= max([c.batch_id for c in commits], default=-1) and \
+                snapshot.top < min(lowest, cut):
+            after, known = snapshot, snapshot.batch_id
+    if after is not None:
+        held = spark.read.schema(_schema(spark, schema)).parquet(f"{path}/latest-{kind}/{after.attempt}")
+        rows = rows.where(F.col("seq") > after.top).unionByName(held)
+    return _latest(rows, keys, order)
+
+
+def changelog_writer(path: str, log: Changelog) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that publishes the changes of each micro-batch of records."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, attempt = batch.sparkSession, uuid.uuid4().hex
+        place = f"batch_id={batch_id}/attempt={attempt}"
+        batch.write.parquet(f"{path}/records/{place}")
+        new = spark.read.schema(_schema(spark, log.record_schema)).parquet(f"{path}/records/{place}")
+        cut, top = new.agg(F.min("seq"), F.max("seq")).first()
+        if cut is None:
+            return
+        commits = _commits(spark, path, batch_id)
+        late = _read(spark, path, "records", log.record_schema, commits).where(F.col("seq") >= cut)
+        tail = new.unionByName(late) if commits and max(c.top for c in commits) >= cut else new
+        *held, latest = [_state(spark, path, *kind, commits, cut) for kind in log.kept()]
+        results = log.results(tail.unionByName(held[0]) if held else tail, latest, cut).where(F.col("seq") >= cut)
+        results.write.parquet(f"{path}/results/{place}")
+        commit = spark.createDataFrame([(batch_id, attempt, cut, top)], _COMMIT).coalesce(1)
+        commit.write.mode("append").parquet(f"{path}/commits")
+        if batch_id % SNAPSHOT_BATCHES == SNAPSHOT_BATCHES - 1:
+            commits, end = _commits(spark, path, batch_id + 1), max([top, *(c.top for c in commits)])
+            for kind in log.kept():
+                _state(spark, path, *kind, commits, end + 1).write.parquet(f"{path}/latest-{kind[0]}/{attempt}")
+            (spark.createDataFrame([(batch_id, attempt, cut, end)], _COMMIT).coalesce(1)
+             .write.mode("append").parquet(f"{path}/snapshots"))
+    return write
+
+
+def publish_changelog(records: DataFrame, log: Changelog, destination: str, checkpoint: str,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Keep the changelog of a stream of records in the folder ``destination``."""
+    names = T.StructType.fromDDL(log.record_schema).names
+    return run(records.select(*names).writeStream.option("checkpointLocation", checkpoint)
+               .foreachBatch(changelog_writer(destination, log)), trigger)
+
+
+def read_changes(spark: SparkSession, destination: str, log: Changelog) -> DataFrame:
+    """All results published so far, each once and as last corrected."""
+    return _read(spark, destination, "results", log.result_schema, _commits(spark, destination))
+
+
+def read_latest_changes(spark: SparkSession, destination: str, log: Changelog) -> DataFrame:
+    """The last result of each result key: the table that the changelog leads to."""
+    commits = _commits(spark, destination)
+    end = max([c.top for c in commits], default=0) + 1
+    return _state(spark, destination, "results", log.result_schema, log.result_keys, log.result_order, commits, end)

@@ -77,8 +77,7 @@ def compact_upserts(spark: SparkSession, path: str, keys: Sequence[str],
     read_upserts(spark, path, keys, schema).write.mode("errorifexists").parquet(out)
 
 
-def run(writer: DataStreamWriter, trigger: dict | None = None,
-        timeout_s: float = 1800.0) -> StreamingQuery:
+def run(writer: DataStreamWriter, trigger: dict | None = None) -> StreamingQuery:
     """Start a streaming query and, for finite triggers, wait for it to finish.
 
     The default trigger processes everything available now in as many micro-batches as
@@ -89,10 +88,7 @@ def run(writer: DataStreamWriter, trigger: dict | None = None,
     trig = trigger or {"availableNow": True}
     query = writer.trigger(**trig).start()
     if "availableNow" in trig or "once" in trig:
-        finished = query.awaitTermination(timeout_s)
-        if not finished:
-            query.stop()
-            raise TimeoutError(f"streaming query did not finish within {timeout_s} s")
+        query.awaitTermination()
         err = query.exception()
         if err is not None:
             raise RuntimeError(f"streaming query failed: {err}")

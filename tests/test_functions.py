@@ -50,6 +50,9 @@ def test_lowercase_full_unicode(spark):
     ('{"amount": true}', 1, False), ('{"amount": false}', 0, False), ('{"amount": null}', 0, False),
     ('{"amount": "x"}', 0, False), ('{"amount": ""}', 0, False), ('{"amount": [1]}', 0, False),
     ('{"amount": {"a": 1}}', 0, False), ('{"name": "a"}', None, True), ('{"amount": 54, "', None, True),
+    ('{"amount":5} junk', None, True), ('{"amount":5}],[1', None, True), ('{"amount":5}, {}', None, True),
+    ('{"amount":1,"amount":2}', 2, False), ('{"amount":"7.99999999999999999999"}', 7, False),
+    ('{"amount":5,"tags":["]"]}', 5, False),
     ("[1, 2]", None, True), ("7", None, True), ("not json", None, True), (None, None, True),
 ])
 def test_lenient_amount(spark, payload, amount, malformed):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import rows
+from comparison import rows
 from rillet.operators.ordered import (carry_forward, latest_by_key, running_max_before,
                                      running_totals, seq_bucket)
 

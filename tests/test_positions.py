@@ -6,7 +6,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
-from conftest import rows
+from comparison import rows
 from rillet.operators import positions as pos
 from rillet.plans.tables import copartition_violations
 

@@ -7,7 +7,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from conftest import rows
+from comparison import rows
 from rillet.operators.records import (drop_redelivered, expand_by_count, filter_key_prefix,
                                       first_per_id, hoist_field, insert_field, merge_streams,
                                       observe_records)

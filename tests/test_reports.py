@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows
+from comparison import rows
 from rillet.operators import positions as pos
 from rillet.operators.tables import kth_smallest, lower_median
 from rillet.plans import transactions

@@ -5,13 +5,15 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows
+from comparison import rows
 from rillet.plans import colours, tables, transactions, words
 from rillet.session import fresh_app_id
 from rillet.sources.topics import RECORD_SCHEMA, TXN_SCHEMA, read_topic
 from rillet.streaming import apps
+from rillet.streaming.changelog import changelog_writer
 
 
 def split_topic(spark, sf001, name, folder, parts, schema):
@@ -164,10 +166,10 @@ def test_keyed_lines_stream(spark, scratch):
 def test_console_reader_resumes(spark, sf001, scratch):
     arrive = split_topic(spark, sf001, "word_lines", f"{scratch}/topic", 2, RECORD_SCHEMA)
     arrive(0)
-    q1 = apps.console_reader_app(spark, f"{scratch}/topic", RECORD_SCHEMA, "printer", f"{scratch}/readers", 5)
+    q1 = apps.console_reader_app(spark, f"{scratch}/topic", RECORD_SCHEMA, "printer", f"{scratch}/readers")
     first = sum(p.numInputRows for p in q1.recentProgress)
     arrive(1)
-    q2 = apps.console_reader_app(spark, f"{scratch}/topic", RECORD_SCHEMA, "printer", f"{scratch}/readers", 5)
+    q2 = apps.console_reader_app(spark, f"{scratch}/topic", RECORD_SCHEMA, "printer", f"{scratch}/readers")
     second = sum(p.numInputRows for p in q2.recentProgress)
     assert first > 0 and second > 0
     assert first + second == read_topic(spark, sf001, "word_lines").count()
@@ -184,7 +186,6 @@ def test_dedupe_retries_stream_equals_batch_across_restart(spark, sf001, scratch
 
 
 def test_stream_rejects_files_not_matching_declared_schema(spark, scratch):
-    import pytest
     from rillet.sources.topics import stream_topic
     # A topic file made up for the test, with seq written as text.
     spark.createDataFrame([("1", "t", 0, 0, None, "k", "v")],
@@ -196,43 +197,82 @@ def test_stream_rejects_files_not_matching_declared_schema(spark, scratch):
                  .option("checkpointLocation", f"{scratch}/cp"))
 
 
-def _stream_equals_batch(spark, sf001, scratch, table, schema, app_fn, batch_rows, parts=3, **kw):
+def _stream_equals_batch(spark, sf001, scratch, table, schema, app_fn, read, batch_rows, parts=3, **kw):
     arrive = split_topic(spark, sf001, table, f"{scratch}/topic", parts, schema)
     app = fresh_app_id("changelog")
     for i in range(parts):
         arrive(i)
         app_fn(spark, f"{scratch}/topic", f"{scratch}/out", app, **kw)
     app_fn(spark, f"{scratch}/topic", f"{scratch}/out", app, **kw)   # restart without new input
-    assert rows(spark.read.parquet(f"{scratch}/out")) == batch_rows
+    assert rows(read(spark, f"{scratch}/out")) == batch_rows
+
+
+@pytest.mark.parametrize("partitions", ["8", "200"])
+def test_changelogs_are_exact_when_files_arrive_out_of_order(spark, sf001, scratch, partitions):
+    """Four files in no seq order, one per micro-batch; the two sides of the join differ in files."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        for table, files in (("txn_log", 4), ("colour_lines", 4), ("join_left", 4), ("join_right", 1)):
+            (read_topic(spark, sf001, table).withColumn("file", F.pmod(F.xxhash64("seq"), F.lit(files)))
+             .repartition(files, "file").drop("file").write.parquet(f"{scratch}/{table}"))
+        app, each = fresh_app_id("unordered"), {"max_files_per_trigger": 1}
+        apps.bank_balance_updates_app(spark, f"{scratch}/txn_log", f"{scratch}/balances", app, **each)
+        assert rows(apps.read_balance_updates(spark, f"{scratch}/balances")) == \
+            rows(transactions.bank_balance_updates(spark, sf001))
+        for how, expected in (("inner", tables.inner_join_updates), ("left", tables.left_join_updates)):
+            apps.join_changelog_app(spark, f"{scratch}/join_left", f"{scratch}/join_right", f"{scratch}/{how}", app,
+                                    how, verify_copartitioning=True, **each)
+            assert rows(apps.read_changelog(spark, f"{scratch}/{how}")) == rows(expected(spark, sf001))
+        apps.group_count_updates_app(spark, f"{scratch}/colour_lines", f"{scratch}/colours", app, votes=True, **each)
+        assert rows(apps.read_group_counts(spark, f"{scratch}/colours")) == \
+            rows(colours.favorite_colors_updates(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_changelog_state_comes_from_snapshots(spark, scratch, monkeypatch):
+    """Twelve micro-batches with a snapshot after every third; the last record comes late."""
+    monkeypatch.setattr("rillet.streaming.changelog.SNAPSHOT_BATCHES", 3)
+    log, amounts = apps.BALANCE_UPDATES, [(seq, "ab"[seq % 2], seq) for seq in range(1, 13)]
+    write = changelog_writer(f"{scratch}/out", log)
+    for batch, record in enumerate([*amounts[:4], *amounts[5:], amounts[4]]):
+        write(spark.createDataFrame([record], log.record_schema), batch)
+    expected = [(s, k, sum(x[1] == k for x in amounts[:s]), sum(x[2] for x in amounts[:s] if x[1] == k))
+                for s, k, _ in amounts]
+    assert rows(apps.read_changes(spark, f"{scratch}/out", log)) == rows(spark.createDataFrame(expected, log.result_schema))
 
 
 def test_word_count_updates_stream(spark, sf001, scratch):
     _stream_equals_batch(spark, sf001, scratch, "word_lines", RECORD_SCHEMA, apps.word_count_updates_app,
+                         lambda s, path: apps.read_changes(s, path, apps.WORD_UPDATES),
                          rows(words.word_count_updates(spark, sf001)))
 
 
 def test_bank_balance_updates_stream(spark, sf001, scratch):
     _stream_equals_batch(spark, sf001, scratch, "txn_log", TXN_SCHEMA, apps.bank_balance_updates_app,
+                         apps.read_balance_updates,
                          rows(transactions.bank_balance_updates(spark, sf001)))
 
 
 def test_favourite_colour_updates_stream(spark, sf001, scratch):
     _stream_equals_batch(spark, sf001, scratch, "colour_lines", RECORD_SCHEMA, apps.group_count_updates_app,
+                         apps.read_group_counts,
                          rows(colours.favorite_colors_updates(spark, sf001)), votes=True)
 
 
 def test_table_group_count_updates_stream(spark, sf001, scratch):
     _stream_equals_batch(spark, sf001, scratch, "join_left", RECORD_SCHEMA, apps.group_count_updates_app,
+                         apps.read_group_counts,
                          rows(tables.table_group_count_updates(spark, sf001)))
 
 
 def test_join_app_fails_when_topics_are_not_copartitioned(spark, scratch):
-    import pytest
     # Two tiny topics made up for the test: key "a" sits in partition 0 on the left and 1 on the right.
     rec = "seq long, topic string, partition int, offset long, ts timestamp, key string, value string"
     spark.createDataFrame([(2, "l", 0, 0, None, "a", "x")], rec).write.parquet(f"{scratch}/left")
     spark.createDataFrame([(3, "r", 1, 0, None, "a", "y")], rec).write.parquet(f"{scratch}/right")
-    with pytest.raises(ValueError, match="co-partitioned"):
+    with pytest.raises(Exception, match="not partitioned alike"):
         apps.join_changelog_app(spark, f"{scratch}/left", f"{scratch}/right", f"{scratch}/out",
                                 fresh_app_id("copart"), verify_copartitioning=True)
 

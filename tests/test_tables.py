@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import rows
+from comparison import rows
 from rillet.operators.aggregates import count_by_key, table_group_count
 from rillet.operators.changelogs import group_count_changelog, join_changelog, left_result
 from rillet.operators.joins import table_join
