@@ -73,7 +73,7 @@ class TemplateIndex:
         A window without any shingle of a template contains none, so windows are laid only
         around known shingles, one beginning at each.
         """
-        found: dict[str, tuple[float, int, int]] = {}
+        found: dict[str, tuple[float, int, int]] = {}  # places are negative: the earliest is the largest
         if not len(self.known) or not len(shingles):
             return found
         at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
@@ -84,7 +84,8 @@ class TemplateIndex:
                     for template in {t for band in _bands(window) for t in self.bands.get(band, [])}:
                         own = self.shingles[template]
                         share = len(np.intersect1d(own, window, assume_unique=True)) / len(own)
-                        match = share, -first, -min(first + size, len(shingles)) - SHINGLE_WORDS + 1
+                        shared = first + np.flatnonzero(np.isin(shingles[first:first + size], own))
+                        match = share, -int(shared[0]), -int(shared[-1]) - SHINGLE_WORDS
                         if share >= LEAST_SHARE and match > found.get(self.names[template], (0.0, 0, 0)):
                             found[self.names[template]] = match
         return {name: (share, -first, -last) for name, (share, first, last) in found.items()}

@@ -31,6 +31,14 @@ def word_count(texts: pa.Array) -> pa.Array:
     return pa.array([sum(len(p.split()) for p in pieces(t or b"")) for t in as_bytes(texts)], pa.int64())
 
 
+_KEY = ("key_a", "key_b")
+
+
+def _row_key(id_col: str, text_col: str) -> list[Column]:
+    """128 bits that tell documents apart, also those without an id or with the same one."""
+    return [F.xxhash64(id_col, text_col).alias(_KEY[0]), F.xxhash64(text_col, id_col, F.lit(1)).alias(_KEY[1])]
+
+
 def share_targets(sizes: list[int], weights: list[float], most: float = MOST_EPOCHS) -> list[float]:
     """Split the sum of ``sizes`` by weight, with no source above ``most`` times its size.
 
@@ -118,14 +126,14 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Sources are weighted in order of their names, null last, by repeating ``weights``.
     ``documents`` has a row for each document: ``doc`` (its id), ``source``, ``size`` in
-    words, ``at`` (where it starts in its source; null if it has no words), ``source_size``
-    and ``target``. ``mix`` has a row for each part of a document in a slot: ``shard``,
+    words, ``at`` (where it starts in its source; null if it has no words), ``source_size``,
+    ``target`` and a hash of id and text in ``key_a`` and ``key_b``. ``mix`` has a row for each part of a document in a slot: ``shard``,
     ``source``, ``k``, ``at``, and the words from ``first`` up to ``last`` of the document.
     The same documents give the same mix. Empty input gives two empty results.
     """
     spark = docs.sparkSession
     sized = docs.select(F.col(id_col).alias("doc"), F.col(source_col).cast("string").alias("name"),
-                        word_count(F.col(text_col)).alias("size"), F.xxhash64(text_col).alias("text_hash")).checkpoint()
+                        word_count(F.col(text_col)).alias("size"), *_row_key(id_col, text_col)).checkpoint()
     # One row per source is collected: as many as there are weights to set.
     sizes = {r[0]: r[1] for r in sized.groupBy("name").agg(F.sum("size")).collect()}
     names = sorted(sizes, key=lambda n: (n is None, n or ""))
@@ -136,10 +144,10 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     sources = spark.createDataFrame(
         [(n, i, c, t) for i, (n, c, t) in enumerate(zip(names, counts, targets))],
         "source_name string, source int, source_size long, target double")
-    placed = (running_total(sized, "name", ["doc", "text_hash"], F.col("size"), "at")
+    placed = (running_total(sized, "name", ["doc", *_KEY], F.col("size"), "at")
               .join(sources, F.col("name").eqNullSafe(F.col("source_name")))
               .select("doc", "source", "size", F.when(F.col("size") > 0, F.col("at")).alias("at"),
-                      "source_size", "target"))
+                      "source_size", "target", *_KEY))
     parts = (placed.where("size > 0")
              .select("source", "at", "size", F.explode(F.expr(
                  f"sequence(at div {BLOCK_WORDS}, (at + size - 1) div {BLOCK_WORDS})")).alias("block"))
@@ -190,14 +198,18 @@ def mixed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     blocks are taken comes as the passages that they cover, with their own length.
     """
     placed, mix = mix_sources(docs, id_col, text_col, source_col, **options)
-    sizes = placed.where("size > 0").select("source", "at", "doc", "source_size")
+    sizes = placed.where("size > 0").select("source", "at", "source_size", *_KEY)
     epoch = F.expr(f"k div ((source_size + {BLOCK_WORDS} - 1) div {BLOCK_WORDS})")
     spans = (mix.join(sizes, ["source", "at"])
-             .groupBy("source", "at").agg(F.first("doc").alias("doc"), F.collect_list(F.struct(
+             .groupBy(*_KEY, "at").agg(F.collect_list(F.struct(
                  epoch.alias("epoch"), "first", "last")).cast(_SPANS).alias("spans")))
-    taken = spans.groupBy("doc").agg(F.flatten(F.collect_list("spans")).alias("_spans"))
+    taken = spans.groupBy(*[F.col(k).alias(f"_{k}") for k in _KEY]).agg(
+        F.collect_list("spans").alias("_placed"))
     columns = docs.columns
-    out = (docs.withColumn("_doc", F.col(id_col)).join(taken, F.col("_doc") == F.col("doc"))
+    one, other = [k.alias(f"_{name}") for k, name in zip(_row_key(id_col, text_col), _KEY)]
+    keys = [f"_{k}" for k in _KEY]
+    out = (docs.select("*", one, other).dropDuplicates(keys).join(taken, keys)
+           .withColumn("_spans", F.explode("_placed"))  # more than one if the same row came several times
            .withColumn(text_col, F.explode(_passages(F.col(text_col), F.col("_spans")))))
     if length_col in columns:
         out = out.withColumn(length_col, F.char_length(text_col).cast("long"))
