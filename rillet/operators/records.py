@@ -119,8 +119,11 @@ def expand_by_count(specs: DataFrame, key_root: str = "key_root", times: str = "
     Message ``n`` (1..times) has key ``<key_root>-<n>`` and value ``value-<n>``; a null
     root is written as ``null``. Requests with times null, zero or negative give nothing.
     """
-    n = F.explode(F.sequence(F.lit(1), F.col(times))).alias("n")
-    expanded = specs.filter(F.col(times) >= 1).select(id_col, key_root, n)
+    blocks = specs.filter(F.col(times) >= 1).select(  # so no row ever holds all numbers of a large request
+        id_col, key_root, times, F.explode(F.expr(f"sequence(0, (`{times}` - 1) div 1000)")).alias("_rillet_b"))
+    n = F.explode(F.expr(f"sequence(cast(_rillet_b * 1000 + 1 as int), "
+                         f"cast(least(`{times}`, (_rillet_b + 1) * 1000) as int))")).alias("n")
+    expanded = blocks.select(id_col, key_root, n)
     root = F.coalesce(F.col(key_root), F.lit("null"))
     return expanded.select(
         id_col, "n",

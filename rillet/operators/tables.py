@@ -28,24 +28,21 @@ def table_as_of(changelog: DataFrame, cut: Column | int, key: str = "key",
     return table_snapshot(changelog.filter(F.col(order) <= c), key, value, order)
 
 
-def kth_smallest(df: DataFrame, col: str, k: Column, width: int = 1 << 16) -> Column:
+def kth_smallest(df: DataFrame, col: str, k: Column) -> Column:
     """Scalar subquery: the ``k``-th smallest value (1-based) of a long column, exactly.
 
-    No task sees more than one bucket of ``width`` consecutive values plus the bucket
-    histogram: values are counted per bucket, the cumulative histogram locates the
-    bucket holding rank ``k``, and only that bucket's values are ranked.
+    Values are counted in ranges, the running total finds the range that holds rank ``k``,
+    and that range is searched again in ranges of its own: 2**32 values wide, then 2**16,
+    then single values. No step orders more than some 65,000 counts.
     """
-    b = df.select(F.col(col).alias("v")).filter(F.col("v").isNotNull()) \
-        .withColumn("b", F.expr(f"v div {int(width)}"))
-    hist = b.groupBy("b").agg(F.count(F.lit(1)).alias("c"))
-    cum = hist.withColumn(
-        "cum", F.sum("c").over(Window.orderBy("b").rowsBetween(Window.unboundedPreceding, 0)))
-    target = cum.filter((F.col("cum") - F.col("c") < k) & (F.col("cum") >= k)).select(
-        F.struct(F.col("b").alias("bucket"), (k - (F.col("cum") - F.col("c"))).alias("rank")))
-    located = target.scalar()  # one subquery, reused for both fields
-    ranked = b.filter(F.col("b") == located["bucket"]) \
-        .withColumn("r", F.row_number().over(Window.orderBy("v")))
-    return ranked.filter(F.col("r") == located["rank"]).select("v").scalar()
+    values = df.select(F.col(col).alias("v")).filter(F.col("v").isNotNull())
+    for width in (1 << 32, 1 << 16, 1):
+        counts = values.groupBy(F.expr(f"v div {width}").alias("b")).agg(F.count(F.lit(1)).alias("c"))
+        upto = counts.withColumn("upto", F.sum("c").over(Window.orderBy("b")))
+        found = upto.filter((F.col("upto") - F.col("c") < k) & (F.col("upto") >= k)).select(
+            F.struct("b", (k - F.col("upto") + F.col("c")).alias("k"))).scalar()
+        values, k = values.filter(F.expr(f"v div {width}") == found["b"]), found["k"]
+    return found["b"]
 
 
 def lower_median(df: DataFrame, col: str) -> Column:

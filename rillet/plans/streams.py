@@ -162,7 +162,7 @@ def dedupe_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     app, base = _base(spark, "dedupe-retries")
     for _ in range(2):
         apps.dedupe_retries_app(spark, topic_path(data_dir, "txn_log", spark), f"{base}/out", app)
-    return apps.read_first_messages(spark, f"{base}/out")
+    return apps.read_first_messages(spark, f"{base}/out", topic_path(data_dir, "txn_log", spark))
 
 
 def stream_source(spark: SparkSession, data_dir: str) -> DataFrame:

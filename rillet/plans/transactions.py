@@ -291,8 +291,8 @@ def aggregate_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lenient integer amount of every record and whether its payload is malformed."""
-    recs = parsed_records(transactions(spark, data_dir))
-    return recs.select("seq", "amount", "malformed").distinct()
+    return (parsed_fields(transactions(spark, data_dir)).groupBy("seq")
+            .agg(F.first("amount").alias("amount"), F.first("malformed").alias("malformed")))
 
 
 def transaction_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

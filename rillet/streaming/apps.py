@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rillet.functions import amount_and_malformed, reject_reason
 from rillet.operators.changelogs import group_changes, inner_result, join_changelog, left_result
 from rillet.operators.ordered import running_totals, seq_bucket
-from rillet.operators.records import as_line, split_key_value
+from rillet.operators.records import as_line, flat_map_tokens, split_key_value
 from rillet.plans.colours import parse_votes
 from rillet.plans.customers import as_messages, conform
 from rillet.plans.transactions import balance_document
@@ -71,6 +71,24 @@ def read_word_counts(spark: SparkSession, destination: str) -> DataFrame:
     return read_upserts(spark, destination, ["word"], WORD_COUNT_SCHEMA)
 
 
+DAILY_WORD_SCHEMA = T.StructType([T.StructField("day", T.DateType()), *WORD_COUNT_SCHEMA.fields])
+
+
+def daily_word_count_app(spark: SparkSession, source: str, destination: str, app_id: str,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Running count per UTC day and word, upserted into ``destination``."""
+    lines = stream_topic(spark, source, RECORD_SCHEMA)
+    tokens = flat_map_tokens(lines.select(F.to_date("ts").alias("day"), "value"), " ", token="word", lower=True)
+    counts = tokens.groupBy("day", "word").agg(F.count("*").alias("count"))
+    return run(counts.writeStream.outputMode("update")
+               .option("checkpointLocation", _checkpoint(spark, app_id, "daily-words"))
+               .foreachBatch(upsert_writer(destination)), trigger)
+
+
+def read_daily_word_counts(spark: SparkSession, destination: str) -> DataFrame:
+    return read_upserts(spark, destination, ["day", "word"], DAILY_WORD_SCHEMA)
+
+
 def favorite_colors_app(spark: SparkSession, source: str, intermediate: str, destination: str,
                         app_id: str, quarantine: str | None = None, user_table: str | None = None,
                         trigger: dict | None = None,
@@ -427,9 +445,7 @@ def keyed_lines_to_topic_app(spark: SparkSession, text_dir: str, topic_dir: str,
 
 
 FIRST_MESSAGE_SCHEMA = T.StructType([T.StructField("message_id", T.LongType()),
-                                     T.StructField("seq", T.LongType()),
-                                     T.StructField("key", T.StringType()),
-                                     T.StructField("value", T.StringType())])
+                                     T.StructField("seq", T.LongType())])
 
 
 def dedupe_retries_app(spark: SparkSession, source: str, destination: str, app_id: str,
@@ -437,21 +453,23 @@ def dedupe_retries_app(spark: SparkSession, source: str, destination: str, app_i
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Each producer message once: its record with the smallest seq, kept across restarts.
 
-    A streaming aggregate per message id keeps ``min_by`` over seq in checkpointed state,
-    so the result does not depend on the order copies arrive in; changed messages are
-    upserted per batch id into ``destination``. Payloads are never compared.
+    A streaming aggregate per message id keeps the smallest seq in checkpointed state, so the
+    result does not depend on the order copies arrive in. State and ``destination`` hold two
+    numbers per message; ``read_first_messages`` takes the payloads from the topic.
     """
     txn = stream_topic(spark, source, TXN_SCHEMA, max_files_per_trigger)
-    first = F.min_by(F.struct("seq", "key", "value"), F.col("seq"))
-    out = txn.groupBy("message_id").agg(first.alias("m")).select("message_id", "m.*")
+    out = txn.groupBy("message_id").agg(F.min("seq").alias("seq"))
     writer = (out.writeStream.outputMode("update")
               .option("checkpointLocation", _checkpoint(spark, app_id, "first-messages"))
               .foreachBatch(upsert_writer(destination)))
     return run(writer, trigger)
 
 
-def read_first_messages(spark: SparkSession, destination: str) -> DataFrame:
-    return read_upserts(spark, destination, ["message_id"], FIRST_MESSAGE_SCHEMA)
+def read_first_messages(spark: SparkSession, destination: str, source: str) -> DataFrame:
+    """message_id, seq, key and value of each message's first record in the topic ``source``."""
+    first = read_upserts(spark, destination, ["message_id"], FIRST_MESSAGE_SCHEMA)
+    records = spark.read.schema(TXN_SCHEMA).parquet(source).select("message_id", "seq", "key", "value")
+    return records.join(first, ["message_id", "seq"], "left_semi").dropDuplicates(["message_id", "seq"])
 
 
 def _append_to(df: DataFrame, destination: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:

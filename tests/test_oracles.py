@@ -10,7 +10,7 @@ import os
 import duckdb
 import pytest
 
-from rillet.plans import colours, customers, messages, positions, streams, tables, transactions, words
+from rillet.plans import colours, customers, messages, positions, reports, streams, tables, transactions, words
 
 CASES = [
     (words.word_count_batch, words.WORD_COUNT_SQL),
@@ -94,6 +94,11 @@ CASES = [
     (streams.map_key_value, colours.VOTES_SQL),
     (streams.keyed_line_source, colours.KEYED_LINE_SOURCE_SQL),
     (streams.dedupe_retries, transactions.DEDUPE_RETRIES_SQL),
+    (reports.account_statements, reports.ACCOUNT_STATEMENTS_SQL),
+    (reports.customer_history, reports.CUSTOMER_HISTORY_SQL),
+    (reports.sync_table_changes, reports.SYNC_TABLE_CHANGES_SQL),
+    (reports.daily_top_words, reports.DAILY_TOP_WORDS_SQL),
+    (reports.commit_positions, reports.COMMIT_POSITIONS_SQL),
 ]
 
 

@@ -14,14 +14,14 @@ from rillet.operators.tables import kth_smallest, lower_median
 from rillet.plans import transactions
 
 
-@pytest.mark.parametrize("width", [1, 7, 1 << 16])
-def test_kth_smallest_matches_sorting(spark, width):
-    rnd = random.Random(width)
-    values = rnd.sample(range(-500, 5000), 300)
+@pytest.mark.parametrize("spread", [1, 1 << 15, 1 << 33])
+def test_kth_smallest_matches_sorting(spark, spread):
+    rnd = random.Random(spread)
+    values = [v * spread for v in rnd.sample(range(-500, 5000), 300)]
     df = spark.createDataFrame([(v,) for v in values], "seq long")
     ordered = sorted(values)
     for k in (1, 2, 150, 299, 300):
-        got = spark.range(1).select(kth_smallest(df, "seq", F.lit(k), width)).first()[0]
+        got = spark.range(1).select(kth_smallest(df, "seq", F.lit(k))).first()[0]
         assert got == ordered[k - 1]
     assert spark.range(1).select(lower_median(df, "seq")).first()[0] == ordered[149]
 

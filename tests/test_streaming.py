@@ -181,7 +181,7 @@ def test_dedupe_retries_stream_equals_batch_across_restart(spark, sf001, scratch
     for i in range(2):
         arrive(i)
         apps.dedupe_retries_app(spark, f"{scratch}/topic", f"{scratch}/out", app)
-    got = apps.read_first_messages(spark, f"{scratch}/out")
+    got = apps.read_first_messages(spark, f"{scratch}/out", f"{scratch}/topic")
     assert rows(got) == rows(transactions.dedupe_retries(spark, sf001))
 
 
