@@ -20,7 +20,7 @@ LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 ALPHANUMERIC = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in LOWER)
 
 #: Bytes of text handled at once; longer texts are cut at white space.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
 _IS_WORD = np.array([not _SPACE.match(bytes([b])) for b in range(256)])
