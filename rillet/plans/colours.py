@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rillet.operators.aggregates import table_group_count
 from rillet.operators.changelogs import group_count_changelog

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import shutil
 
-from pyspark.sql import functions as F
 
 from comparison import rows
 from rillet.operators.records import (drop_redelivered, expand_by_count, filter_key_prefix,

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from comparison import rows
 from rillet.operators.aggregates import count_by_key, table_group_count
