@@ -17,6 +17,9 @@ from rillet.llm.text import read_table
 
 BUCKET_SLOTS, MOST_MOVES = 4, 200
 
+#: Digests that a task holds in its index before it hands them on and starts anew.
+HELD_DIGESTS = 200_000
+
 ENTRIES = "digest binary, keep_id long, keep_chars long, copies long"
 
 
@@ -88,28 +91,38 @@ class CuckooIndex:
         return (e for e in self.entries if e is not None)
 
 
+def _entries(index: CuckooIndex) -> Iterator[pa.RecordBatch]:
+    held = list(index.items())
+    for at in range(0, len(held), 10_000):
+        part = held[at:at + 10_000]
+        yield pa.RecordBatch.from_pydict({
+            "digest": pa.array([d for d, _ in part], pa.binary()),
+            "keep_id": pa.array([best[2] for _, (best, _) in part], pa.int64()),
+            "keep_chars": pa.array([-best[0] for _, (best, _) in part], pa.int64()),
+            "copies": pa.array([n for _, (_, n) in part], pa.int64())})
+
+
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One entry per digest: of its documents, the longest text, then the smallest id.
 
-    An entry with no copies deletes its digest if it comes after it.
+    An entry with no copies deletes its digest if it comes after it. The index is handed on
+    between two digests once it is full, so sorted rows give each digest once, and others
+    may give it again.
     """
-    index = CuckooIndex()
+    index, last = CuckooIndex(), None
     for batch in batches:
         for digest, doc, chars, copies in zip(*(c.to_pylist() for c in batch.columns)):
+            if index.size >= HELD_DIGESTS and digest != last:
+                yield from _entries(index)
+                index = CuckooIndex()
+            last = digest
             if not copies:
                 index.delete(digest)
                 continue
             held = index.get(digest)
             best = (-chars, doc is None, doc)
             index.put(digest, (min(held[0], best), held[1] + copies) if held else (best, copies))
-    held = list(index.items())
-    for at in range(0, len(held), 10_000):
-        part = held[at:at + 10_000]
-        yield pa.RecordBatch.from_pydict({
-            "digest": pa.array([d for d, _ in part], pa.binary()),
-            "keep_id": pa.array([best[2] for _, (best, _) in part], pa.int64()),
-            "keep_chars": pa.array([-best[0] for _, (best, _) in part], pa.int64()),
-            "copies": pa.array([n for _, (_, n) in part], pa.int64())})
+    yield from _entries(index)
 
 
 def text_digest(text: Column) -> Column:
@@ -126,7 +139,8 @@ def digest_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     entries = docs.select(text_digest(F.col(text_col)).alias("digest"), F.col(id_col).cast("long").alias("keep_id"),
                           F.coalesce(F.char_length(text_col), F.lit(0)).cast("long").alias("keep_chars"),
                           F.lit(1).cast("long").alias("copies"))
-    return entries.mapInArrow(_merge, ENTRIES).repartition("digest").mapInArrow(_merge, ENTRIES)
+    return (entries.mapInArrow(_merge, ENTRIES).repartition("digest").sortWithinPartitions("digest")
+            .mapInArrow(_merge, ENTRIES))
 
 
 def update_index(index: DataFrame, added: DataFrame | None = None, deleted: DataFrame | None = None) -> DataFrame:
@@ -140,7 +154,7 @@ def update_index(index: DataFrame, added: DataFrame | None = None, deleted: Data
         steps = steps.union(deleted.selectExpr("digest", "NULL", "0", "0", "1"))
     if added is not None:
         steps = steps.union(added.select("digest", "keep_id", "keep_chars", "copies", F.lit(2)))
-    return (steps.repartition("digest").sortWithinPartitions("step")
+    return (steps.repartition("digest").sortWithinPartitions("digest", "step")
             .select("digest", "keep_id", "keep_chars", "copies").mapInArrow(_merge, ENTRIES))
 
 

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -94,6 +95,18 @@ def test_repeats_match_a_plain_search(spark, monkeypatch):
     assert sorted(map(tuple, repeats.remove_repeats(docs).collect())) == expected
 
 
+def test_a_full_digest_index_is_handed_on_between_digests(monkeypatch):
+    monkeypatch.setattr(exact, "HELD_DIGESTS", 5)
+    data = sorted((hashlib.sha256(str(k % 40).encode()).digest(), k, k % 3, 1) for k in range(200))
+    batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*data[at:at + 7])],
+                                          ["digest", "keep_id", "keep_chars", "copies"]) for at in range(0, 200, 7)]
+    merged = list(exact._merge(iter(batches)))
+    assert len(merged) == 8
+    expected = {d: max((chars, -i) for e, i, chars, _ in data if e == d) for d, *_ in data}
+    assert sorted(tuple(r.values()) for b in merged for r in b.to_pylist()) == \
+        sorted((d, -i, chars, 5) for d, (chars, i) in expected.items())
+
+
 def test_exact_duplicates_match_a_dictionary(spark):
     data = made_up_texts(3, 120)
     groups: dict[bytes, list] = {}
