@@ -549,18 +549,20 @@ GROUP_COUNTS = Changelog("seq long, key string, value string", ["key"],
 
 def group_count_updates_app(spark: SparkSession, source: str, destination: str, app_id: str,
                             votes: bool = False, trigger: dict | None = None,
-                            max_files_per_trigger: int | None = None) -> StreamingQuery:
+                            max_files_per_trigger: int | None = None,
+                            compact_upto: int | None = None) -> StreamingQuery:
     """Changelog of a regrouped table count: (seq, step, group, count).
 
     The source is a changelog topic (key, value; null deletes) or, with ``votes``,
     ``user,colour`` lines parsed into (user, colour). Each record takes its key out of its old
     group (step 0) and puts it into the new one (step 1). Read with ``read_group_counts``.
+    Up to the seq ``compact_upto`` only each group's last count stays once later records come.
     """
     records = stream_topic(spark, source, RECORD_SCHEMA, max_files_per_trigger)
     if votes:
         records, _ = parse_votes(records)
     return publish_changelog(records.filter("key IS NOT NULL"), GROUP_COUNTS, destination,
-                             _checkpoint(spark, app_id, "group-count-updates"), trigger)
+                             _checkpoint(spark, app_id, "group-count-updates"), trigger, compact_upto)
 
 
 def read_group_counts(spark: SparkSession, destination: str) -> DataFrame:

@@ -12,6 +12,10 @@ and nothing runs in Python. Every batch writes its records and results to new fo
 then a commit that names them; nothing is overwritten, and a batch replayed after a failure
 commits the same rows again. From time to time a snapshot of the latest rows is written, so
 that the state is read from it and from the batches since.
+
+A running job can compact its results up to a given ``seq``: each result key's last row
+stays and the rows that it replaces are deleted. A record that arrives later for the
+compacted range restores it from the records, which are kept, and it is compacted again.
 """
 
 from __future__ import annotations
@@ -31,6 +35,10 @@ from rillet.streaming.sinks import read_parquet_or_empty, run
 SNAPSHOT_BATCHES = 16
 
 _COMMIT = "batch_id long, attempt string, cut long, top long"
+_COMPACTION = "batch_id long, attempt string, upto long"
+
+#: Lies before every ``seq``.
+_START = -(1 << 63)
 
 
 @dataclass(frozen=True)
@@ -69,6 +77,30 @@ def _commits(spark: SparkSession, path: str, before: int | None = None) -> list:
     return list(chosen.values())
 
 
+def _compaction(spark: SparkSession, path: str, commits: list):
+    """The newest compaction among the commits of which no later commit changes anything."""
+    last = max([c.batch_id for c in commits], default=-1)
+    found = read_parquet_or_empty(spark, f"{path}/compactions", _schema(spark, _COMPACTION)).collect()
+    return max([f for f in found if f.batch_id <= last
+                and all(c.cut > f.upto for c in commits if c.batch_id > f.batch_id)],
+               key=lambda f: (f.batch_id, f.upto, f.attempt), default=None)
+
+
+def _compact(spark: SparkSession, path: str, log: Changelog, commits: list, upto: int, own: dict[str, str]) -> None:
+    """Keep each key's last result up to ``upto``, then delete the replaced ones among ``own``,
+    the result folders (by attempt) that this run has written."""
+    attempt, kind = uuid.uuid4().hex, log.kept()[-1]
+    _state(spark, path, *kind, commits, upto + 1).write.parquet(f"{path}/compacted/{attempt}")
+    (spark.createDataFrame([(commits[-1].batch_id, attempt, upto)], _COMPACTION).coalesce(1)
+     .write.mode("append").parquet(f"{path}/compactions"))
+    top = _START
+    for c in commits:
+        top = max(top, c.top)  # a late batch also repeats the results after it
+        if top <= upto and c.attempt in own:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(own.pop(c.attempt))
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def _read(spark: SparkSession, path: str, kind: str, schema: str, commits: list) -> DataFrame:
     """Rows of the given commits that no later commit replaces; records are never replaced."""
     full = _schema(spark, schema).add("batch_id", T.LongType()).add("attempt", T.StringType())
@@ -83,6 +115,10 @@ def _read(spark: SparkSession, path: str, kind: str, schema: str, commits: list)
     rows = read_parquet_or_empty(spark, f"{path}/{kind}", full).join(wanted, ["batch_id", "attempt"])
     if kind == "results":
         rows = rows.where("upto IS NULL OR seq < upto")
+        done = _compaction(spark, path, commits)
+        if done:
+            last = spark.read.schema(_schema(spark, schema)).parquet(f"{path}/compacted/{done.attempt}")
+            return rows.where(F.col("seq") > done.upto).select(*columns).unionByName(last)
     return rows.select(*columns)
 
 
@@ -107,22 +143,36 @@ def _state(spark: SparkSession, path: str, kind: str, schema: str, keys: Sequenc
     return _latest(rows, keys, order)
 
 
-def changelog_writer(path: str, log: Changelog) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that publishes the changes of each micro-batch of records."""
+def changelog_writer(path: str, log: Changelog, compact_upto: int | None = None) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that publishes the changes of each micro-batch of records.
+
+    With ``compact_upto``, results up to that ``seq`` are compacted by the first micro-batch
+    that brings only later records. Folders that an earlier run wrote are no longer read
+    then, but stay.
+    """
+    own: dict[str, str] = {}
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark, attempt = batch.sparkSession, uuid.uuid4().hex
         place = f"batch_id={batch_id}/attempt={attempt}"
         batch.write.parquet(f"{path}/records/{place}")
         new = spark.read.schema(_schema(spark, log.record_schema)).parquet(f"{path}/records/{place}")
         cut, top = new.agg(F.min("seq"), F.max("seq")).first()
+        commits = _commits(spark, path, batch_id)  # of finished batches, which never run again
+        compacted = _compaction(spark, path, commits)
+        if compact_upto is not None and commits and (cut is None or cut > compact_upto) and \
+                (compacted is None or compacted.upto < compact_upto):
+            _compact(spark, path, log, commits, compact_upto, own)
         if cut is None:
             return
-        commits = _commits(spark, path, batch_id)
+        if compacted and cut <= compacted.upto:
+            cut = _START
         late = _read(spark, path, "records", log.record_schema, commits).where(F.col("seq") >= cut)
         tail = new.unionByName(late) if commits and max(c.top for c in commits) >= cut else new
         *held, latest = [_state(spark, path, *kind, commits, cut) for kind in log.kept()]
         results = log.results(tail.unionByName(held[0]) if held else tail, latest, cut).where(F.col("seq") >= cut)
-        results.write.parquet(f"{path}/results/{place}")
+        own[attempt] = f"{path}/results/{place}"
+        results.write.parquet(own[attempt])
         commit = spark.createDataFrame([(batch_id, attempt, cut, top)], _COMMIT).coalesce(1)
         commit.write.mode("append").parquet(f"{path}/commits")
         if batch_id % SNAPSHOT_BATCHES == SNAPSHOT_BATCHES - 1:
@@ -135,11 +185,11 @@ def changelog_writer(path: str, log: Changelog) -> Callable[[DataFrame, int], No
 
 
 def publish_changelog(records: DataFrame, log: Changelog, destination: str, checkpoint: str,
-                      trigger: dict | None = None) -> StreamingQuery:
+                      trigger: dict | None = None, compact_upto: int | None = None) -> StreamingQuery:
     """Keep the changelog of a stream of records in the folder ``destination``."""
     names = T.StructType.fromDDL(log.record_schema).names
     return run(records.select(*names).writeStream.option("checkpointLocation", checkpoint)
-               .foreachBatch(changelog_writer(destination, log)), trigger)
+               .foreachBatch(changelog_writer(destination, log, compact_upto)), trigger)
 
 
 def read_changes(spark: SparkSession, destination: str, log: Changelog) -> DataFrame:
