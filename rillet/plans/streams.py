@@ -102,7 +102,7 @@ def bank_balance(spark: SparkSession, data_dir: str, store_name: str = "balances
     """Balance documents per account from the streaming balance application.
 
     Started with source, store name, destination and application id; malformed records
-    are quarantined with their seq; the aggregate lives in the named store; the result
+    are quarantined with their seq; the totals live in the named store; the result
     is upserted by account. Run twice: the restart adds nothing.
     """
     app, base = _base(spark, "bank-balance")
@@ -158,7 +158,7 @@ def materialized_state(spark: SparkSession, data_dir: str, store_name: str = "ba
 
 def dedupe_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message id once (its smallest seq), from the streaming de-duplicator run twice:
-    the seen ids are kept in checkpointed state across the restart."""
+    the ids seen are kept across the restart."""
     app, base = _base(spark, "dedupe-retries")
     for _ in range(2):
         apps.dedupe_retries_app(spark, topic_path(data_dir, "txn_log", spark), f"{base}/out", app)

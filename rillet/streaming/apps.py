@@ -10,6 +10,8 @@ continuously.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,7 +29,8 @@ from rillet.session import app_dir
 from rillet.sources import avro
 from rillet.sources.topics import CUSTOMER_RECORD_SCHEMA, RECORD_SCHEMA, TXN_SCHEMA, stream_topic
 from rillet.streaming.changelog import Changelog, publish_changelog, read_changes, read_latest_changes
-from rillet.streaming.sinks import read_parquet_or_empty, read_upserts, run, upsert_writer
+from rillet.streaming.first_copies import newly_first
+from rillet.streaming.sinks import read_parquet_or_empty, read_update_stream, read_upserts, run, upsert_writer
 
 WORD_COUNT_SCHEMA = T.StructType([T.StructField("word", T.StringType()),
                                   T.StructField("count", T.LongType())])
@@ -63,7 +66,7 @@ def word_count_app(spark: SparkSession, source: str, destination: str, app_id: s
     counts = count_words(lines).select("word", F.col("count").cast("long").alias("count"))
     writer = (counts.writeStream.outputMode("update")
               .option("checkpointLocation", _checkpoint(spark, app_id, "word-count"))
-              .foreachBatch(upsert_writer(destination)))
+              .foreachBatch(upsert_writer(destination, ["word"])))
     return run(writer, trigger)
 
 
@@ -82,7 +85,7 @@ def daily_word_count_app(spark: SparkSession, source: str, destination: str, app
     counts = tokens.groupBy("day", "word").agg(F.count("*").alias("count"))
     return run(counts.writeStream.outputMode("update")
                .option("checkpointLocation", _checkpoint(spark, app_id, "daily-words"))
-               .foreachBatch(upsert_writer(destination)), trigger)
+               .foreachBatch(upsert_writer(destination, ["day", "word"])), trigger)
 
 
 def read_daily_word_counts(spark: SparkSession, destination: str) -> DataFrame:
@@ -124,7 +127,7 @@ def favorite_colors_app(spark: SparkSession, source: str, intermediate: str, des
     ).select("user", "l.colour", "l.seq")
     queries.append(run(users.writeStream.outputMode("update")
                        .option("checkpointLocation", _checkpoint(spark, app_id, "user-table"))
-                       .foreachBatch(upsert_writer(user_table)), trigger))
+                       .foreachBatch(upsert_writer(user_table, ["user"])), trigger))
     return queries
 
 
@@ -178,68 +181,69 @@ def read_changelog(spark: SparkSession, destination: str) -> DataFrame:
     return read_changes(spark, destination, join_updates("inner"))
 
 
-MESSAGE_SCHEMA = T.StructType([T.StructField("message_id", T.LongType()),
-                               T.StructField("seq", T.LongType()),
-                               T.StructField("key", T.StringType()),
-                               T.StructField("amount", T.LongType()),
-                               T.StructField("malformed", T.BooleanType())])
+def _transactions(spark: SparkSession, source: str, id_col: str, max_files_per_trigger: int | None) -> DataFrame:
+    """Each record's id, seq, account and amount; without a key or an amount the account is null."""
+    amount, malformed = amount_and_malformed("value")
+    txn = stream_topic(spark, source, TXN_SCHEMA, max_files_per_trigger)
+    return (txn.select(F.col(id_col).alias("id"), "seq", "key", amount.alias("amount"), malformed.alias("malformed"))
+            .select("id", "seq", F.when(~F.col("malformed"), F.col("key")).alias("account"), "amount"))
+
+
+def _balance_writer(log: str, totals: str, documents: str | None = None) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that keeps count and balance per account in ``totals``.
+
+    Only the accounts that a micro-batch changes are written. With ``documents``, their balance
+    documents are published there. Everything follows from the batch and the batches before
+    it, so one that is replayed writes the same rows again.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        changes = (newly_first(batch, batch_id, log).where("account IS NOT NULL").groupBy("account")
+                   .agg(F.sum("sign").alias("n"), F.sum(F.col("sign") * F.col("amount")).alias("sum")))
+        before = read_upserts(spark, totals, ["account"], BALANCE_SCHEMA, batch_id)
+        upsert_writer(totals, ["account"])(changes.join(before, "account", "left").select(
+            "account", (F.coalesce("count", F.lit(0)) + F.col("n")).alias("count"),
+            (F.coalesce("balance", F.lit(0)) + F.col("sum")).alias("balance")), batch_id)
+        if documents:
+            changed = read_update_stream(spark, totals, BALANCE_SCHEMA).where(F.col("batch_id") == batch_id)
+            upsert_writer(documents, ["account"])(changed.select(
+                "account", "count", "balance", balance_document(F.col("count"), F.col("balance")).alias("value")), batch_id)
+    return write
 
 
 def exactly_once_balance_app(spark: SparkSession, source: str, destination: str, app_id: str,
                              trigger: dict | None = None,
-                             max_files_per_trigger: int | None = None,
-                             copies_identical: bool = False) -> StreamingQuery:
+                             max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Account balances where every producer message counts exactly once.
 
-    Retried sends and redelivered copies share a message id, and a message is its
-    record with the smallest seq. A streaming aggregate per message id keeps that
-    record (``min_by`` over seq) in checkpointed state, so repeated ids are dropped
-    across micro-batches and restarts whatever order the copies arrive in. Changed
-    messages are upserted per batch id into ``destination``; a batch replayed after a
-    failure between the output write and the progress commit adds an identical attempt
-    that readers ignore.
-    ``read_balances`` aggregates the message table per account.
-
-    With ``copies_identical`` (retries repeat key and value, as producers guarantee),
-    ``dropDuplicates`` on the message id feeds an incremental per-account aggregate
-    instead, upserted into ``destination``; read it with ``read_balances(...,
-    copies_identical=True)``. Payloads are parsed on the JVM in both forms.
+    Retried sends and redelivered copies share a message id, and a message is its record with
+    the smallest seq. The application's folder keeps the first copies, so repeated ids are
+    found across micro-batches and restarts whatever order the copies arrive in, and a smaller
+    copy that comes late corrects the balances. Changed accounts are upserted per batch id into
+    ``destination``; a batch replayed after a failure between the output write and the progress
+    commit adds an identical attempt. Read the result with ``read_balances``.
     """
-    txn = stream_topic(spark, source, TXN_SCHEMA, max_files_per_trigger)
-    amount, malformed = amount_and_malformed("value")
-    recs = txn.select("message_id", "seq", "key", amount.alias("amount"),
-                      malformed.alias("malformed"))
-    if copies_identical:
-        out = _account_totals(recs.dropDuplicates(["message_id"]))
-        name = "balances"
-    else:
-        first = F.min_by(F.struct("seq", "key", "amount", "malformed"), F.col("seq"))
-        out = recs.groupBy("message_id").agg(first.alias("m")).select("message_id", "m.*")
-        name = "messages"
-    writer = (out.writeStream.outputMode("update")
-              .option("checkpointLocation", _checkpoint(spark, app_id, name))
-              .foreachBatch(upsert_writer(destination)))
+    writer = (_transactions(spark, source, "message_id", max_files_per_trigger).writeStream
+              .option("checkpointLocation", _checkpoint(spark, app_id, "messages"))
+              .foreachBatch(_balance_writer(f"{app_dir(spark, app_id)}/data/messages", destination)))
     return run(writer, trigger)
 
 
-def _account_totals(messages: DataFrame) -> DataFrame:
-    """Count and balance per account over messages with a key and a well-formed amount."""
-    kept = messages.filter(F.col("key").isNotNull() & ~F.col("malformed"))
-    return kept.groupBy(F.col("key").alias("account")).agg(
-        F.count(F.lit(1)).alias("count"), F.sum("amount").cast("long").alias("balance"))
-
+def read_balances(spark: SparkSession, destination: str) -> DataFrame:
+    """Current balances published by ``exactly_once_balance_app``.
 
-def read_balances(spark: SparkSession, destination: str,
-                  copies_identical: bool = False) -> DataFrame:
-    """Current balances published by ``exactly_once_balance_app``."""
-    if copies_identical:
-        return read_upserts(spark, destination, ["account"], BALANCE_SCHEMA)
-    return _account_totals(read_upserts(spark, destination, ["message_id"], MESSAGE_SCHEMA))
+    An account is left out if its only message turned out to have an earlier copy elsewhere.
+    """
+    return read_upserts(spark, destination, ["account"], BALANCE_SCHEMA).where("count > 0")
 
 
 def store_location(spark: SparkSession, app_id: str, store_name: str) -> str:
-    """Checkpoint folder of a named store."""
-    return _checkpoint(spark, app_id, f"stores/{store_name}")
+    """Folder of a named store: its balances, counted records and checkpoint."""
+    return f"{app_dir(spark, app_id)}/stores/{store_name}"
+
+
+REJECT_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("key", T.StringType()),
+                              T.StructField("reason", T.StringType()), T.StructField("value", T.StringType())])
 
 
 def balance_store_app(spark: SparkSession, source: str, store_name: str, destination: str,
@@ -247,32 +251,32 @@ def balance_store_app(spark: SparkSession, source: str, store_name: str, destina
                       max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Per-account count and balance kept in a named durable store.
 
-    One record per ``seq`` (redelivered copies dropped in state). The store is the
-    aggregate's checkpointed state, readable with ``read_balance_store`` between or
-    after runs and restored on restart; the balance documents (account, count, balance,
-    value) are upserted into ``destination``. Records that cannot be aggregated are
-    appended to ``quarantine`` with their seq and reason.
+    One record per ``seq``: redelivered copies are found among the records counted before. The
+    store is readable with ``read_balance_store`` between or after runs, and a restart goes on
+    from it; the balance documents (account, count, balance, value) are upserted into
+    ``destination``. Records that cannot be aggregated go to ``quarantine`` with their seq and
+    reason; read them with ``read_rejected``.
     """
-    txn = stream_topic(spark, source, TXN_SCHEMA, max_files_per_trigger)
-    amount, malformed = amount_and_malformed("value")
-    recs = txn.dropDuplicates(["seq"]).select("key", amount.alias("amount"),
-                                              malformed.alias("malformed"))
-    totals = _account_totals(recs)
-    docs = totals.select("account", "count", "balance",
-                         balance_document(F.col("count"), F.col("balance")).alias("value"))
-    writer = (docs.writeStream.outputMode("update")
-              .option("checkpointLocation", store_location(spark, app_id, store_name))
-              .foreachBatch(upsert_writer(destination)))
+    store = store_location(spark, app_id, store_name)
+    writer = (_transactions(spark, source, "seq", max_files_per_trigger).writeStream
+              .option("checkpointLocation", f"{store}/checkpoint")
+              .foreachBatch(_balance_writer(f"{store}/records", f"{store}/balances", destination)))
     queries = [run(writer, trigger)]
     if quarantine:
         rejected = stream_topic(spark, source, TXN_SCHEMA, max_files_per_trigger).select(
             "seq", "key", reject_reason(F.col("key"), F.col("value")).alias("reason"), "value"
-        ).filter(F.col("reason").isNotNull()).dropDuplicates(["seq"])
-        queries.append(_append_to(rejected, quarantine,
-                                  _checkpoint(spark, app_id, "balance-quarantine"), trigger))
+        ).filter(F.col("reason").isNotNull())
+        queries.append(run(rejected.writeStream
+                           .option("checkpointLocation", _checkpoint(spark, app_id, "balance-quarantine"))
+                           .foreachBatch(upsert_writer(quarantine)), trigger))
     return queries
 
 
+def read_rejected(spark: SparkSession, quarantine: str) -> DataFrame:
+    """Each record that ``balance_store_app`` rejected, once: seq, key, reason and value."""
+    return read_upserts(spark, quarantine, ["seq"], REJECT_SCHEMA)
+
+
 BALANCE_DOCUMENT_SCHEMA = T.StructType(BALANCE_SCHEMA.fields + [T.StructField("value", T.StringType())])
 
 
@@ -283,21 +287,8 @@ def read_balance_documents(spark: SparkSession, destination: str) -> DataFrame:
 
 def read_balance_store(spark: SparkSession, app_id: str, store_name: str) -> DataFrame:
     """Content of a named balance store: account, count, balance, time."""
-    location = store_location(spark, app_id, store_name)
-    spark.streams.active  # the store reader reports to the session's state-store coordinator
-    ops = spark.read.format("state-metadata").load(location)
-    agg_op = (ops.filter(F.col("operatorName") == "stateStoreSave")
-              .select("operatorId").first()[0])
-    state = (spark.read.format("statestore").option("operatorId", str(agg_op))
-             .load(location))
-    key_f = state.schema["key"].dataType.fields[0].name
-    value_fields = [f.name for f in state.schema["value"].dataType.fields]
-    count_f, sum_f = value_fields[0], value_fields[1]
-    return state.select(
-        F.col(f"key.{key_f}").alias("account"),
-        F.col(f"value.{count_f}").cast("long").alias("count"),
-        F.col(f"value.{sum_f}").cast("long").alias("balance"),
-        F.lit("1970-01-01T00:00:00Z").alias("time"))
+    balances = read_upserts(spark, f"{store_location(spark, app_id, store_name)}/balances", ["account"], BALANCE_SCHEMA)
+    return balances.withColumn("time", F.lit("1970-01-01T00:00:00Z"))
 
 
 def copy_stream_app(spark: SparkSession, source: str, schema: T.StructType, destination: str,
@@ -453,16 +444,19 @@ def dedupe_retries_app(spark: SparkSession, source: str, destination: str, app_i
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Each producer message once: its record with the smallest seq, kept across restarts.
 
-    A streaming aggregate per message id keeps the smallest seq in checkpointed state, so the
-    result does not depend on the order copies arrive in. State and ``destination`` hold two
-    numbers per message; ``read_first_messages`` takes the payloads from the topic.
+    A copy is upserted into ``destination`` when it is the first of its message so far, so the
+    result does not depend on the order copies arrive in. Only ids and seqs are kept;
+    ``read_first_messages`` takes the payloads from the topic.
     """
-    txn = stream_topic(spark, source, TXN_SCHEMA, max_files_per_trigger)
-    out = txn.groupBy("message_id").agg(F.min("seq").alias("seq"))
-    writer = (out.writeStream.outputMode("update")
-              .option("checkpointLocation", _checkpoint(spark, app_id, "first-messages"))
-              .foreachBatch(upsert_writer(destination)))
-    return run(writer, trigger)
+    log, upsert = f"{app_dir(spark, app_id)}/data/first-messages", upsert_writer(destination)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        first = newly_first(batch, batch_id, log).where("sign = 1")
+        upsert(first.select(F.col("id").alias("message_id"), "seq"), batch_id)
+
+    copies = stream_topic(spark, source, TXN_SCHEMA, max_files_per_trigger).select(F.col("message_id").alias("id"), "seq")
+    return run(copies.writeStream.option("checkpointLocation", _checkpoint(spark, app_id, "first-messages"))
+               .foreachBatch(write), trigger)
 
 
 def read_first_messages(spark: SparkSession, destination: str, source: str) -> DataFrame:

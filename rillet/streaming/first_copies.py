@@ -1,0 +1,52 @@
+"""Count every message once, without holding messages in streaming state.
+
+Of the copies of a message the one with the smallest ``seq`` counts, in whatever order they
+arrive. Every micro-batch writes the first copy that it has of each message to a log, and
+notes the range of their ids. A later batch looks for its own ids only in the batches whose
+ranges they fall into; since ids mostly grow with time, these are few however long the job
+has been running.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from rillet.streaming.sinks import read_upserts, upsert_writer
+
+_RANGE = T.StructType([T.StructField("batch", T.LongType()), T.StructField("folder", T.StringType()),
+                       T.StructField("low", T.LongType()), T.StructField("high", T.LongType())])
+
+
+def _firsts(copies: DataFrame) -> DataFrame:
+    """The copy with the smallest ``seq`` of each ``id``."""
+    return copies.groupBy("id").agg(F.min_by(F.struct(*[c for c in copies.columns if c != "id"]), "seq").alias("copy"))
+
+
+def newly_first(batch: DataFrame, batch_id: int, log: str) -> DataFrame:
+    """The copies in ``batch`` that count from now on, and those that no longer do.
+
+    ``batch`` has an ``id`` (a whole number, never null), a ``seq`` and any other columns;
+    ``sign`` is added: 1 for a copy that counts, -1 for one counted before that has a larger
+    ``seq``. Earlier batches are remembered in the folder ``log``. A batch that is replayed
+    gives the same rows again.
+    """
+    spark, folder = batch.sparkSession, f"{log}/copies/{uuid.uuid4().hex}"
+    _firsts(batch).select("id", "copy.*").sortWithinPartitions("id").write.parquet(folder)
+    new = spark.read.schema(batch.schema).parquet(folder)
+    low, high = new.agg(F.min("id"), F.max("id")).first()
+    ranges = read_upserts(spark, f"{log}/ranges", ["batch"], _RANGE, batch_id)
+    folders = [r.folder for r in ranges.where(F.lit(low) <= F.col("high")).where(F.lit(high) >= F.col("low")).collect()]
+    upsert_writer(f"{log}/ranges", ["batch"])(
+        spark.createDataFrame([(batch_id, folder, low, high)], _RANGE).coalesce(1), batch_id)
+    if not folders:
+        return new.withColumn("sign", F.lit(1))
+    known = (spark.read.schema(batch.schema).parquet(*folders).where(F.col("id").between(low, high))
+             .join(new.select("id"), "id", "left_semi"))
+    both = _firsts(new).join(_firsts(known).withColumnRenamed("copy", "counted"), "id", "left")
+    changes = both.where("counted IS NULL OR copy.seq < counted.seq").select("id", F.explode(F.array(
+        F.struct("copy", F.lit(1).alias("sign")), F.struct(F.col("counted").alias("copy"), F.lit(-1).alias("sign")))))
+    return changes.where("col.copy IS NOT NULL").select("id", "col.copy.*", "col.sign").select(*batch.columns, "sign")

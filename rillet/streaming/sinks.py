@@ -5,8 +5,8 @@ micro-batch writes the rows it changed into its own folder ``batch_id=N/attempt=
 Nothing is ever deleted: a batch replayed after a failure (between the output write and
 the checkpoint commit) writes a second attempt, and since a replayed micro-batch
 produces the same rows, readers use one attempt per batch. The table is the latest row
-per key over all batches. ``compact_upserts`` folds the log into one snapshot when it
-grows long.
+per key over all batches. A writer that knows the keys folds the log into a snapshot from
+time to time, and readers then take the newest snapshot and the batches after it.
 """
 
 from __future__ import annotations
@@ -24,24 +24,33 @@ from rillet.operators.ordered import latest_by_key
 BATCH_COL = "batch_id"
 ATTEMPT_COL = "attempt"
 
+#: Micro-batches between two snapshots of a table.
+SNAPSHOT_BATCHES = 16
 
-def upsert_writer(path: str) -> Callable[[DataFrame, int], None]:
+_SNAPSHOT = T.StructType([T.StructField(BATCH_COL, T.LongType()), T.StructField(ATTEMPT_COL, T.StringType())])
+
+
+def upsert_writer(path: str, keys: Sequence[str] = ()) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending each micro-batch's changed rows to an upsert log.
 
     Each call writes a new attempt folder of its batch; a write job that fails leaves no
-    visible files, and a replayed batch adds an identical attempt that readers ignore.
+    visible files, and a replayed batch adds an identical attempt that readers ignore. With
+    the table's ``keys``, every SNAPSHOT_BATCHES batches the table is also written as a
+    snapshot, in a folder that listings of the log skip.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        attempt = uuid.uuid4().hex
+        spark, attempt = batch.sparkSession, uuid.uuid4().hex
         batch.write.mode("errorifexists").parquet(
             f"{path}/{BATCH_COL}={batch_id}/{ATTEMPT_COL}={attempt}")
+        if keys and batch_id % SNAPSHOT_BATCHES == SNAPSHOT_BATCHES - 1:
+            compact_upserts(spark, path, keys, batch.schema, f"{path}/_snapshots/{attempt}", batch_id + 1)
+            (spark.createDataFrame([(batch_id, attempt)], _SNAPSHOT).coalesce(1)
+             .write.mode("append").parquet(f"{path}/_snapshots/finished"))
     return write
 
 
-def _log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    full = T.StructType(schema.fields + [T.StructField(BATCH_COL, T.LongType()),
-                                         T.StructField(ATTEMPT_COL, T.StringType())])
-    return spark.read.schema(full).parquet(path)
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType(schema.fields + _SNAPSHOT.fields)
 
 
 def _one_attempt_per_batch(log: DataFrame) -> DataFrame:
@@ -51,30 +60,35 @@ def _one_attempt_per_batch(log: DataFrame) -> DataFrame:
 
 
 def read_upserts(spark: SparkSession, path: str, keys: Sequence[str],
-                 schema: T.StructType) -> DataFrame:
+                 schema: T.StructType, before: int | None = None) -> DataFrame:
     """The current table of an upsert log: per key, the row from the latest batch.
 
-    ``schema`` lists the written columns (keys included); an empty log gives no rows.
+    ``schema`` lists the written columns (keys included); an empty log gives no rows. With
+    ``before``, the table as it was before that batch. Only the newest snapshot and the
+    batches after it are read.
     """
-    try:
-        log = _log(spark, path, schema)
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            return spark.createDataFrame([], schema)
-        raise
-    values = [f.name for f in schema.fields if f.name not in keys]
-    return latest_by_key(log, list(keys), BATCH_COL, values).select(*[f.name for f in schema.fields])
+    names = [f.name for f in schema.fields]
+    log = read_parquet_or_empty(spark, path, _with_batch(schema))
+    snapshots = read_parquet_or_empty(spark, f"{path}/_snapshots/finished", _SNAPSHOT)
+    if before is not None:
+        log, snapshots = log.where(F.col(BATCH_COL) < before), snapshots.where(F.col(BATCH_COL) < before)
+    newest = snapshots.orderBy(F.desc(BATCH_COL)).first()
+    if newest:
+        held = spark.read.schema(schema).parquet(f"{path}/_snapshots/{newest[ATTEMPT_COL]}")
+        log = (log.where(F.col(BATCH_COL) > newest[BATCH_COL]).select(*names, BATCH_COL)
+               .unionByName(held.withColumn(BATCH_COL, F.lit(newest[BATCH_COL]))))
+    return latest_by_key(log, list(keys), BATCH_COL, [n for n in names if n not in keys]).select(*names)
 
 
 def read_update_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Every update record of an upsert log, tagged with its ``batch_id``."""
-    return _one_attempt_per_batch(_log(spark, path, schema)).drop(ATTEMPT_COL)
+    return _one_attempt_per_batch(spark.read.schema(_with_batch(schema)).parquet(path)).drop(ATTEMPT_COL)
 
 
 def compact_upserts(spark: SparkSession, path: str, keys: Sequence[str],
-                    schema: T.StructType, out: str) -> None:
-    """Write the current table of an upsert log as one snapshot to a new folder ``out``."""
-    read_upserts(spark, path, keys, schema).write.mode("errorifexists").parquet(out)
+                    schema: T.StructType, out: str, before: int | None = None) -> None:
+    """Write the table of an upsert log (before a batch, if given) to a new folder ``out``."""
+    read_upserts(spark, path, keys, schema, before).write.mode("errorifexists").parquet(out)
 
 
 def run(writer: DataStreamWriter, trigger: dict | None = None) -> StreamingQuery:

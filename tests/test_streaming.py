@@ -7,6 +7,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from comparison import rows
 from rillet.plans import colours, tables, transactions, words
@@ -14,6 +15,8 @@ from rillet.session import fresh_app_id
 from rillet.sources.topics import RECORD_SCHEMA, TXN_SCHEMA, read_topic
 from rillet.streaming import apps
 from rillet.streaming.changelog import changelog_writer
+from rillet.streaming.first_copies import newly_first
+from rillet.streaming.sinks import compact_upserts, read_update_stream, read_upserts, upsert_writer
 
 
 def split_topic(spark, sf001, name, folder, parts, schema):
@@ -72,13 +75,38 @@ def expected_balances(spark, sf001):
     return transactions.balances(first_per_id(txn, "message_id", "seq", ["seq", "key", "value"]))
 
 
-def test_identical_copies_variant_matches_on_clean_topic(spark, sf001, scratch):
+def test_exactly_once_balance_over_one_run(spark, sf001, scratch):
     app = fresh_app_id("eo-fast")
     from rillet.sources.topics import topic_path
-    apps.exactly_once_balance_app(spark, topic_path(sf001, "txn_log", spark), f"{scratch}/out", app,
-                                  copies_identical=True)
-    exact = expected_balances(spark, sf001)
-    assert rows(apps.read_balances(spark, f"{scratch}/out", copies_identical=True)) == rows(exact)
+    apps.exactly_once_balance_app(spark, topic_path(sf001, "txn_log", spark), f"{scratch}/out", app)
+    assert rows(apps.read_balances(spark, f"{scratch}/out")) == rows(expected_balances(spark, sf001))
+
+
+def test_earlier_copies_that_arrive_late_correct_balances(spark, scratch):
+    """Copies of a message that differ in account and amount, one micro-batch each, made up for the test."""
+    write = apps._balance_writer(f"{scratch}/log", f"{scratch}/out")
+    arrivals = [[(1, 9, "a", 5), (2, 3, "b", 7)], [(1, 4, "c", 6), (1, 5, "b", 1)], [(1, 8, "a", 5), (3, 10, "b", 1)],
+                [(2, 2, None, None)]]
+    expected = [[("a", 1, 5), ("b", 1, 7)], [("b", 1, 7), ("c", 1, 6)], [("b", 2, 8), ("c", 1, 6)],
+                [("b", 1, 1), ("c", 1, 6)]]
+    for batch, (arrived, want) in enumerate(zip(arrivals, expected)):
+        for _ in range(1 + batch % 2):  # every other one is replayed
+            write(spark.createDataFrame(arrived, "id long, seq long, account string, amount long"), batch)
+        assert rows(apps.read_balances(spark, f"{scratch}/out")) == want
+
+
+def test_a_batch_looks_only_where_its_ids_may_lie(spark, scratch):
+    """Later batches don't need the copies of batches with other ids: those are made unreadable here."""
+    schema = "id long, seq long"
+    for batch in range(3):
+        newly_first(spark.createDataFrame([(100 * batch + i, i) for i in range(5)], schema), batch, f"{scratch}/log")
+    ranges = read_upserts(spark, f"{scratch}/log/ranges", ["batch"], T.StructType.fromDDL("batch long, folder string"))
+    for row in ranges.where("batch <> 1").collect():
+        for file in glob.glob(f"{row.folder}/*.parquet"):
+            with open(file, "w") as f:  # written by this test
+                f.write("damaged")
+    found = newly_first(spark.createDataFrame([(102, 1), (103, 7), (105, 1)], schema), 3, f"{scratch}/log")
+    assert rows(found) == [(102, 1, 1), (102, 2, -1), (105, 1, 1)]
 
 
 def test_favourite_colours_stream_equals_batch(spark, sf001, scratch):
@@ -116,14 +144,15 @@ def test_balance_store_is_readable_and_restored(spark, sf001, scratch):
     arrive = split_topic(spark, sf001, "txn_log", f"{scratch}/topic", 2, TXN_SCHEMA)
     app = fresh_app_id("store-test")
     arrive(0)
-    apps.balance_store_app(spark, f"{scratch}/topic", "balances", f"{scratch}/out", app)
+    apps.balance_store_app(spark, f"{scratch}/topic", "balances", f"{scratch}/out", app, f"{scratch}/rejected")
     between = apps.read_balance_store(spark, app, "balances").count()
     arrive(1)
-    apps.balance_store_app(spark, f"{scratch}/topic", "balances", f"{scratch}/out", app)
+    apps.balance_store_app(spark, f"{scratch}/topic", "balances", f"{scratch}/out", app, f"{scratch}/rejected")
     store = apps.read_balance_store(spark, app, "balances").select("account", "count", "balance")
     want = transactions.balances(transactions.transactions(spark, sf001))
     assert 0 < between <= store.count()
     assert rows(store) == rows(want)
+    assert rows(apps.read_rejected(spark, f"{scratch}/rejected")) == rows(transactions.transaction_quarantine(spark, sf001))
 
 
 def test_copy_stream_twice_writes_each_row_once(spark, sf001, scratch):
@@ -286,7 +315,6 @@ def test_forwarded_and_receipt_counts_equal_rows(spark, sf001):
 
 
 def test_compacted_upsert_log_equals_its_table(spark, scratch):
-    from rillet.streaming.sinks import compact_upserts, read_upserts, upsert_writer
     write = upsert_writer(f"{scratch}/log")
     write(spark.createDataFrame([("a", 1), ("b", 1)], "word string, count long"), 0)
     write(spark.createDataFrame([("a", 2)], "word string, count long"), 1)
@@ -294,13 +322,32 @@ def test_compacted_upsert_log_equals_its_table(spark, scratch):
     write(spark.createDataFrame([("a", 3), ("c", 1)], "word string, count long"), 2)
     table = read_upserts(spark, f"{scratch}/log", ["word"], apps.WORD_COUNT_SCHEMA)
     assert rows(table) == [("a", 3), ("b", 1), ("c", 1)]
-    from rillet.streaming.sinks import read_update_stream
     updates = read_update_stream(spark, f"{scratch}/log", apps.WORD_COUNT_SCHEMA)
     assert rows(updates) == [("a", 1, 0), ("a", 2, 1), ("a", 3, 2), ("b", 1, 0), ("c", 1, 2)]
     compact_upserts(spark, f"{scratch}/log", ["word"], apps.WORD_COUNT_SCHEMA, f"{scratch}/snapshot")
     assert rows(spark.read.parquet(f"{scratch}/snapshot")) == rows(table)
 
 
+def test_upsert_log_is_read_from_its_newest_snapshot(spark, scratch, monkeypatch):
+    monkeypatch.setattr("rillet.streaming.sinks.SNAPSHOT_BATCHES", 3)
+    schema = apps.WORD_COUNT_SCHEMA
+    plain, folded = upsert_writer(f"{scratch}/plain"), upsert_writer(f"{scratch}/folded", ["word"])
+    for batch in range(8):
+        changed = spark.createDataFrame([("every", batch), (f"only {batch % 5}", batch)], schema).coalesce(1)
+        for write in (plain, folded):
+            write(changed, batch)
+    for before in (None, 3, 5, 6):
+        assert rows(read_upserts(spark, f"{scratch}/folded", ["word"], schema, before)) == \
+            rows(read_upserts(spark, f"{scratch}/plain", ["word"], schema, before))
+    assert rows(read_update_stream(spark, f"{scratch}/folded", schema)) == \
+        rows(read_update_stream(spark, f"{scratch}/plain", schema))
+    for file in glob.glob(f"{scratch}/folded/batch_id=[0-5]/*/*.parquet"):
+        with open(file, "w") as f:  # written by this test; no longer needed for the table
+            f.write("damaged")
+    assert rows(read_upserts(spark, f"{scratch}/folded", ["word"], schema)) == \
+        rows(read_upserts(spark, f"{scratch}/plain", ["word"], schema))
+
+
 def test_join_app_over_backlog_in_bounded_micro_batches(spark, sf001, scratch):
     left = split_topic(spark, sf001, "join_left", f"{scratch}/left", 3, RECORD_SCHEMA)
     right = split_topic(spark, sf001, "join_right", f"{scratch}/right", 3, RECORD_SCHEMA)
