@@ -56,8 +56,8 @@ def lenient_long(field_value: Column) -> Column:
     as_text = F.try_variant_get(field_value, "$", "string")
     whole = F.regexp_replace(as_text, r"^(\s*[+-]?[0-9]+)[.][0-9]*\s*$", "$1")  # a decimal would round
     via_decimal = whole.try_cast("decimal(38,18)").try_cast("bigint")
-    return F.when(field_value.isNotNull(),
-                  F.coalesce(direct, via_decimal, F.lit(0).cast("bigint")))
+    # Most fields are numbers: the first form then suffices, and the payload is parsed only once.
+    return F.coalesce(direct, via_decimal, F.when(field_value.isNotNull(), F.lit(0).cast("bigint")))
 
 
 def amount_and_malformed(value, amount_field: str = "amount") -> tuple[Column, Column]:

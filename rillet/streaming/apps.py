@@ -182,32 +182,33 @@ def read_changelog(spark: SparkSession, destination: str) -> DataFrame:
 
 
 def _transactions(spark: SparkSession, source: str, id_col: str, max_files_per_trigger: int | None) -> DataFrame:
-    """Each record's id, seq, account and amount; without a key or an amount the account is null."""
-    amount, malformed = amount_and_malformed("value")
-    txn = stream_topic(spark, source, TXN_SCHEMA, max_files_per_trigger)
-    return (txn.select(F.col(id_col).alias("id"), "seq", "key", amount.alias("amount"), malformed.alias("malformed"))
-            .select("id", "seq", F.when(~F.col("malformed"), F.col("key")).alias("account"), "amount"))
+    """Each record's id, seq, account and amount, which is null for a malformed payload."""
+    amount, _ = amount_and_malformed("value")
+    return stream_topic(spark, source, TXN_SCHEMA, max_files_per_trigger).select(
+        F.col(id_col).alias("id"), "seq", F.col("key").alias("account"), amount.alias("amount"))
 
 
 def _balance_writer(log: str, totals: str, documents: str | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that keeps count and balance per account in ``totals``.
 
+    A record without an account or an amount counts for none, but it can be a message's first.
     Only the accounts that a micro-batch changes are written. With ``documents``, their balance
     documents are published there. Everything follows from the batch and the batches before
     it, so one that is replayed writes the same rows again.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changes = (newly_first(batch, batch_id, log).where("account IS NOT NULL").groupBy("account")
-                   .agg(F.sum("sign").alias("n"), F.sum(F.col("sign") * F.col("amount")).alias("sum")))
+        counted = newly_first(batch, batch_id, log).where("account IS NOT NULL AND amount IS NOT NULL")
+        changes = counted.groupBy("account").agg(
+            F.sum("sign").alias("n"), F.sum(F.col("sign") * F.col("amount")).alias("sum"))
         before = read_upserts(spark, totals, ["account"], BALANCE_SCHEMA, batch_id)
         upsert_writer(totals, ["account"])(changes.join(before, "account", "left").select(
             "account", (F.coalesce("count", F.lit(0)) + F.col("n")).alias("count"),
             (F.coalesce("balance", F.lit(0)) + F.col("sum")).alias("balance")), batch_id)
         if documents:
             changed = read_update_stream(spark, totals, BALANCE_SCHEMA).where(F.col("batch_id") == batch_id)
-            upsert_writer(documents, ["account"])(changed.select(
-                "account", "count", "balance", balance_document(F.col("count"), F.col("balance")).alias("value")), batch_id)
+            published = changed.drop("batch_id").withColumn("value", balance_document(F.col("count"), F.col("balance")))
+            upsert_writer(documents, ["account"])(published, batch_id)
     return write
 
 
@@ -454,8 +455,8 @@ def dedupe_retries_app(spark: SparkSession, source: str, destination: str, app_i
         first = newly_first(batch, batch_id, log).where("sign = 1")
         upsert(first.select(F.col("id").alias("message_id"), "seq"), batch_id)
 
-    copies = stream_topic(spark, source, TXN_SCHEMA, max_files_per_trigger).select(F.col("message_id").alias("id"), "seq")
-    return run(copies.writeStream.option("checkpointLocation", _checkpoint(spark, app_id, "first-messages"))
+    records = stream_topic(spark, source, TXN_SCHEMA, max_files_per_trigger)
+    return run(records.select(F.col("message_id").alias("id"), "seq").writeStream.option("checkpointLocation", _checkpoint(spark, app_id, "first-messages"))
                .foreachBatch(write), trigger)
 
 

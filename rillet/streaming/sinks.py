@@ -114,7 +114,8 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType)
     try:
         return spark.read.schema(schema).parquet(path)
     except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            return spark.createDataFrame([], schema)
+        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):  # known to be empty when plans are made
+            return spark.range(1).where(F.lit(False)).select(
+                *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
         raise
 
