@@ -3,12 +3,14 @@
 Markup is stripped to lines, one per block element. Text lengths are summed over a sliding
 window of lines; where the sum surges the main text begins, and where it dives it ends.
 Lines in menus, footers, adverts and the like count as empty, and so does everything
-outside an element that the page itself marks as its article.
+outside an element that the page itself marks as its article. An element that holds the
+article, or most of the text, never counts as one of these, whatever its class or tag.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from html import unescape
 
 import pyarrow as pa
@@ -40,6 +42,8 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 _LABEL = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|"
                     r"sidebar|menu|nav\w*|breadcrumbs?|footer|comments?|respond|share|social|related|newsletter|"
                     r"subscribe|complementary|contentinfo)(?:$|[\s_-])")
+#: Classes and ids of parts that can be longer than the main text without being it.
+_APART = re.compile(r"(?:^|\s)(?:comments?|respond|cookies?|consent)(?:$|[\s_-])")
 _TAG = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
 _MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
@@ -77,17 +81,56 @@ def _ends(tokens: list[tuple[str, str]]) -> dict[int, int]:
     return ends
 
 
+def _labelled(attributes: str, label: re.Pattern[str]) -> bool:
+    return bool(attributes) and any(label.search("".join(m.groups("")).lower()) for m in _MARKS.finditer(attributes))
+
+
 def _is_around(name: str, attributes: str, in_article: bool) -> bool:
     if name in AROUND or name == "header" and not in_article:
         return True
-    return bool(attributes) and name not in ARTICLE and name not in {"html", "body"} and any(
-        _LABEL.search("".join(m.groups("")).lower()) for m in _MARKS.finditer(attributes))
+    return name not in ARTICLE and name not in {"html", "body"} and _labelled(attributes, _LABEL)
+
+
+def _holds_text(tokens: list[tuple[str, str]], ends: dict[int, int]) -> Callable[[int], bool]:
+    """Tells whether the element at a token holds the marked article or most of the text.
+
+    The marked article is the one with the most text of its own. Text in links, menus,
+    asides, comments and cookie notices doesn't count, however long it is.
+    """
+    sizes, apart = [0], -1
+    articles: list[int] = []
+    for k, (kind, value) in enumerate(tokens):
+        name = kind[1:]
+        if name in ARTICLE:
+            articles.append(k)
+        elif kind and k > apart and k in ends and (name == "a" or name == "header" or name in AROUND - {"form"}
+                                                   or _labelled(value, _APART)):
+            apart = ends[k]
+        sizes.append(sizes[-1] + (0 if kind or k <= apart else sum(map(len, value.split()))))
+    own, open_ = {}, []
+    for k in articles:
+        end = ends.get(k, len(tokens))
+        own[k] = sizes[end] - sizes[k]
+        while open_ and ends.get(open_[-1], len(tokens)) < k:
+            open_.pop()
+        if open_:
+            own[open_[-1]] -= own[k]
+        open_.append(k)
+    first = max(articles, key=own.__getitem__, default=0)
+    last = ends.get(first, len(tokens)) if articles else len(tokens)
+
+    def holds(k: int) -> bool:
+        end = ends.get(k, k)
+        return bool(articles) and k < first < end or (
+            2 * (sizes[min(end, last)] - sizes[max(k, first)]) > sizes[last] - sizes[first])
+    return holds
 
 
 def lines(html: str) -> tuple[list[str], list[bool], bool]:
     """The page's lines, whether each may be main text, and whether an article is marked."""
     tokens = _tokens(html)
     ends = _ends(tokens)
+    holds_text = _holds_text(tokens, ends)
     texts, inside, held = [], [], []
     skip = article = -1  # up to which token
     marked = any(kind[1:] in ARTICLE for kind, _ in tokens if kind)
@@ -104,7 +147,8 @@ def lines(html: str) -> tuple[list[str], list[bool], bool]:
             held.append(value)
             continue
         name = kind.lstrip("</")
-        around = k > skip and not kind.startswith("</") and _is_around(name, value, k <= article)
+        around = (k > skip and not kind.startswith("</") and _is_around(name, value, k <= article)
+                  and not holds_text(k))
         if name in INLINE and not around and k != skip:
             held.append(" " if name == "br" else "")
             continue

@@ -110,6 +110,18 @@ def test_page_text(body, text):
     assert extraction.main_text(PAGE.format(body)) == text
 
 
+@pytest.mark.parametrize("body", [
+    "<div class='content has-sidebar'><article>{}</article><div class='sidebar'>Side</div></div>",
+    "<form id='page'><article>{}</article></form>",
+    "<form id='page'><input name='q'><div><p>{}</p></div></form>",
+    "<div class='content has-sidebar'><p>{}</p><aside>Side</aside></div>",
+    "<main><div class='with-menu'><p>{}</p></div></main>",
+    "<article>{}</article><div class='comments'><article>" + "A longer reply. " * 20 + "</article></div>",
+])
+def test_elements_around_the_article_keep_it(body):
+    assert extraction.main_text(PAGE.format(body.format("An article of some words."))) == "An article of some words."
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(None,), ("",), ("<",), ("<!-- open",), ("plain text",), ("<p>" * 50_000,)], "html string")
     assert [r[0] for r in pages.select(extraction.page_text(F.col("html"))).collect()] == ["", "", "<", "", "plain text", ""]
