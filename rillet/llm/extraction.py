@@ -1,8 +1,8 @@
 """Extract the main text of web pages by their line-block distribution.
 
 Markup is stripped to lines, one per block element. Text lengths are summed over a sliding
-window of lines; where the sum surges the main text begins, and where it dives it ends.
-Lines in menus, footers, adverts and the like count as empty, and so does everything
+window of lines; where the sum surges the main text begins, and where no text follows it ends.
+Lines in menus, footers, adverts and the like are taken out before, and so is everything
 outside an element that the page itself marks as its article. An element that holds the
 article, or most of the text, never counts as one of these, whatever its class or tag.
 """
@@ -162,24 +162,17 @@ def lines(html: str) -> tuple[list[str], list[bool], bool]:
 
 
 def main_text(html: str | None) -> str:
-    """Lines between surge and dive, joined by line feeds; empty for null or empty pages.
+    """Usable lines from the surge on, joined by line feeds; empty for null or empty pages.
 
-    On a page with a marked article every line of it counts as a surge. If no window of a
-    page without one reaches the surge, all its usable lines are the text.
+    On a page with a marked article, and if no window reaches the surge, all usable lines are
+    the text. Other lines are left out before the windows are summed, so an advert in
+    mid-article ends nothing.
     """
     texts, inside, marked = lines(html or "")
-    sizes = [len(t) if ok else 0 for t, ok in zip(texts, inside)]
-    surge = 1 if marked else SURGE_CHARS
-    kept, at = [False] * len(sizes), 0
-    while at < len(sizes):
-        if sizes[at] and sum(sizes[at:at + WINDOW_LINES]) >= surge:
-            while at < len(sizes) and sum(sizes[at:at + WINDOW_LINES]):  # until the dive
-                kept[at] = sizes[at] > 0
-                at += 1
-        at += 1
-    if not any(kept):
-        kept = inside
-    return "\n".join(t for t, keep in zip(texts, kept) if keep)
+    usable = [t for t, ok in zip(texts, inside) if ok]
+    sums = (sum(map(len, usable[at:at + WINDOW_LINES])) for at in range(len(usable)))
+    surge = 0 if marked else next((at for at, chars in enumerate(sums) if chars >= SURGE_CHARS), 0)
+    return "\n".join(usable[surge:])
 
 
 def page_text(html: Column) -> Column:

@@ -122,6 +122,11 @@ def test_elements_around_the_article_keep_it(body):
     assert extraction.main_text(PAGE.format(body.format("An article of some words."))) == "An article of some words."
 
 
+def test_adverts_in_mid_article_end_nothing():
+    body = f"<p>{'long ' * 30}</p><aside><p>Buy</p><p>this</p><p>now</p></aside><p>The end.</p>"
+    assert extraction.main_text(PAGE.format(body)) == f"{('long ' * 30).strip()}\nThe end."
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(None,), ("",), ("<",), ("<!-- open",), ("plain text",), ("<p>" * 50_000,)], "html string")
     assert [r[0] for r in pages.select(extraction.page_text(F.col("html"))).collect()] == ["", "", "<", "", "plain text", ""]
