@@ -2,7 +2,9 @@
 
 Texts are read in overlapping windows of about a template's length. Windows are compared
 with the license templates by MinHash bands, and every template retrieved is verified by
-the exact share of its five-word shingles that the window contains.
+the exact share of its five-word shingles that the window contains. Words with digits, such
+as versions, must match. Where notices of several licenses overlap, the one that shares most
+with the text counts.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.llm.notices import TEMPLATES
 from rillet.llm.text import ALPHANUMERIC, as_bytes, hash_windows, hash_words, read_table
 
 SHINGLE_WORDS, LEAST_SHARE = 5, 0.8
@@ -21,23 +24,6 @@ SHINGLE_WORDS, LEAST_SHARE = 5, 0.8
 #: one of a million cases.
 BANDS, BAND_ROWS = 24, 2
 
-#: Notices that documents carry, by SPDX identifier.
-TEMPLATES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0",
-                   "you may not use this file except in compliance with the License. You may obtain a copy of the"
-                   " License at"],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted"
-                     " provided that the following conditions are met"],
-    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3",
-                "either version 3 of the License, or (at your option) any later version"],
-    "MIT": ["Released under the MIT License",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
-            " associated documentation files"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-}
-
 _SEEDS = np.random.default_rng(5).integers(1, 2**63, BANDS * BAND_ROWS, dtype=np.uint64) | np.uint64(1)
 
 
@@ -52,19 +38,25 @@ class TemplateIndex:
     """Templates by the bands of their MinHash signatures."""
 
     def __init__(self, templates: dict[str, list[str]]):
-        self.names, self.shingles, self.sizes = [], [], []
+        self.names, self.shingles, self.versions = [], [], []
+        self.sizes: dict[int, set[int]] = {}  # of the templates with a shingle
         self.bands: dict[tuple[int, bytes], list[int]] = {}
         for name, notices in templates.items():
             for notice in notices:
-                words, _ = hash_words([notice.encode().translate(ALPHANUMERIC)])
-                shingles = np.unique(hash_windows(words, min(SHINGLE_WORDS, len(words))))
+                plain = notice.encode().translate(ALPHANUMERIC)
+                words, _ = hash_words([plain])
+                in_order = hash_windows(words, min(SHINGLE_WORDS, len(words)))
+                shingles = np.unique(in_order)
                 if len(words) < SHINGLE_WORDS:
                     raise ValueError(f"a template needs {SHINGLE_WORDS} words: {notice!r}")
                 for band in _bands(shingles):
                     self.bands.setdefault(band, []).append(len(self.names))
                 self.names.append(name)
                 self.shingles.append(shingles)
-                self.sizes.append(len(words) - SHINGLE_WORDS + 1)
+                self.versions.append([in_order[max(0, k - SHINGLE_WORDS + 1):k + 1]
+                                      for k, word in enumerate(plain.split()) if any(48 <= c < 58 for c in word)])
+                for shingle in shingles.tolist():
+                    self.sizes.setdefault(shingle, set()).add(len(in_order))
         self.known = np.unique(np.concatenate(self.shingles)) if self.shingles else np.zeros(0, np.uint64)
 
     def find(self, shingles: np.ndarray) -> dict[str, tuple[float, int, int]]:
@@ -77,17 +69,25 @@ class TemplateIndex:
         if not len(self.known) or not len(shingles):
             return found
         at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
+        matches = set()
         for start in np.flatnonzero(self.known[at] == shingles).tolist():
-            for size in sorted(set(self.sizes)):
+            for size in self.sizes[int(shingles[start])]:
                 for first in {start, max(0, start - size // 5)}:  # the notice's first words may differ
                     window = np.unique(shingles[first:first + size])
                     for template in {t for band in _bands(window) for t in self.bands.get(band, [])}:
                         own = self.shingles[template]
-                        share = len(np.intersect1d(own, window, assume_unique=True)) / len(own)
+                        n = len(np.intersect1d(own, window, assume_unique=True))
+                        if n < LEAST_SHARE * len(own) or not all(np.isin(v, window).any()
+                                                                 for v in self.versions[template]):
+                            continue
                         shared = first + np.flatnonzero(np.isin(shingles[first:first + size], own))
-                        match = share, -int(shared[0]), -int(shared[-1]) - SHINGLE_WORDS
-                        if share >= LEAST_SHARE and match > found.get(self.names[template], (0.0, 0, 0)):
-                            found[self.names[template]] = match
+                        matches.add((n, n / len(own), -int(shared[0]), -int(shared[-1]) - SHINGLE_WORDS,
+                                     self.names[template]))
+        owners = np.full(len(shingles) + SHINGLE_WORDS if matches else 0, None, object)  # license by word
+        for _, share, first, last, name in sorted(matches, reverse=True):
+            if all(owner in (None, name) for owner in owners[-first:-last]):
+                owners[-first:-last] = name
+                found[name] = max(found.get(name, (0.0, 0, 0)), (share, first, last))
         return {name: (share, -first, -last) for name, (share, first, last) in found.items()}
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from comparison import rows
 from rillet.llm import decontamination, extraction, language, licenses, mixing, sharding, toxicity
 from rillet.llm.labels import held_out
+from rillet.llm.text import ALPHANUMERIC, hash_windows, hash_words
 
 DOCS = "doc_id long, text string, source string, shard string, found int"  # the last two clash with result names
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -190,3 +191,22 @@ def test_license_notices(spark):
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
     found = [[(n.license, n.first_word) for n in r[0]] for r in docs.select(licenses.license_notices(F.col("text"))).collect()]
     assert found == [[("Apache-2.0", 2)], [("MIT", 0)], [], [], [], [], [("CC-BY-NC-4.0", 3000)], []]
+
+
+@pytest.mark.parametrize("text, names", [
+    ("This code is licensed under the MIT License.", ["MIT"]),
+    ("either version 2 of the License, or (at your option) any later version", ["GPL-2.0"]),
+    ("This work is licensed under the GNU General Public License, version 2.", ["GPL-2.0"]),
+    ("This work is licensed under the GNU General Public License, version 7.", []),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", ["CC-BY-SA-4.0"]),
+    ("modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation,"
+     " either version 3 of the License, or (at your option) any later version. Parts are under the terms of the GNU"
+     " Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License,"
+     " or (at your option) any later version.", ["AGPL-3.0", "LGPL-2.1"]),
+    ("Released under the ISC License, the BSD 2-Clause License and the Eclipse Public License, v. 2.0",
+     ["BSD-2-Clause", "EPL-2.0", "ISC"]),
+])
+def test_common_licenses_and_versions(text, names):
+    words, _ = hash_words([text.encode().translate(ALPHANUMERIC)])
+    found = licenses.TemplateIndex(licenses.TEMPLATES).find(hash_windows(words, licenses.SHINGLE_WORDS))
+    assert sorted(found) == names
