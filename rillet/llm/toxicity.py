@@ -3,7 +3,8 @@
 A lexicon of toxic word stems is learned from labelled documents. The stems form a trie;
 the Levenshtein automata of all stems, intersected with it, become one deterministic
 automaton that reads each word once and tells whether it starts with a stem, exactly or
-with one edit. Hits are then scored in a window of words around them: several hits close
+with one edit. Short words count only as a whole. Scripts without spaces between words, such as
+Chinese, are read from every letter on. Hits are then scored in a window of words around them: several hits close
 together count more, and hits between quotation marks are counted apart, since quoting an
 insult is not the same as using it.
 """
@@ -11,6 +12,7 @@ insult is not the same as using it.
 from __future__ import annotations
 
 import math
+import unicodedata
 from collections import Counter
 from dataclasses import dataclass
 
@@ -29,76 +31,147 @@ TRAINING_DOCS = 8_000
 #: Stems kept in the lexicon, their lengths, and from which length one edit is allowed.
 LEXICON_STEMS, STEM_LETTERS, FUZZY_LETTERS = 500, range(4, 10), 5
 
+#: Letters of stems in scripts without spaces between words, whose words are shorter.
+UNSPACED_LETTERS = range(2, 10)
+
+#: Up to this length words are learned and found as a whole; in the lexicon a space follows them.
+WHOLE_LETTERS = STEM_LETTERS.start - 1
+
 #: Words before and after a hit that form its context.
 CONTEXT_WORDS = 10
 
-_LETTER = np.array([chr(b).isalnum() for b in range(256)])
-_QUOTES = np.isin(np.arange(256), [ord(c) for c in '"«»'])
+_OTHER, _LETTER, _UNSPACED, _QUOTE = range(4)
+
+
+def _character_kinds() -> np.ndarray:
+    """Kind of every character; marks belong to the letters they stand on."""
+    kinds = np.zeros(0x110000, np.uint8)
+    kinds[:0x32400] = [_LETTER if chr(c).isalnum() or unicodedata.category(chr(c))[0] == "M" else _OTHER
+                       for c in range(0x32400)]  # no letters above
+    for first, last in ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3005, 0x3007), (0x3040, 0x312F),
+                        (0x31A0, 0x31FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x323FF)):
+        part = kinds[first:last + 1]  # Thai, Lao, Burmese, Khmer, Chinese and Japanese
+        part[part == _LETTER] = _UNSPACED
+    kinds[[ord(c) for c in '"«»“”„「」『』']] = _QUOTE
+    return kinds
+
+
+_KINDS = _character_kinds()
 
 
-def _letters(text: str | None) -> bytes:
-    """One lower-case byte per character; curly quotes become straight, others '?'."""
-    text = (text or "").lower()
-    return text.replace("“", '"').replace("”", '"').replace("„", '"').encode("latin-1", "replace")
+def _characters(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
-def _word_edges(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    edges = np.flatnonzero(np.diff(_LETTER[data], prepend=False, append=False))
-    return edges[::2], edges[1::2]
+def _word_edges(kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start and end; without spaces one starts at every letter, up to the last."""
+    edges = np.flatnonzero(np.diff(kinds, prepend=np.uint8(0), append=np.uint8(0)))
+    if not len(edges):
+        return edges, edges
+    starts, ends = edges[:-1], edges[1:]
+    kind = kinds[starts]
+    word = (kind == _LETTER) | (kind == _UNSPACED)
+    starts, ends, unspaced = starts[word], ends[word], kind[word] == _UNSPACED
+    if unspaced.any():
+        counts = np.where(unspaced, ends - starts, 1)
+        within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        starts, ends = np.repeat(starts, counts) + within, np.repeat(ends, counts)
+    return starts, ends
+
+
+def _entries(text: str) -> set[str]:
+    """Everything in a text that could enter the lexicon."""
+    kinds = _KINDS[_characters(text)]
+    starts, ends = _word_edges(kinds)
+    longest = STEM_LETTERS.stop - 1
+    spaced = kinds[starts] == _LETTER
+    words = {text[a:min(b, a + longest)] for a, b in zip(starts[spaced].tolist(), ends[spaced].tolist())}
+    unspaced = {text[a:min(b, a + longest)] for a, b in zip(starts[~spaced].tolist(), ends[~spaced].tolist())}
+    return ({w[:n] for w in words for n in STEM_LETTERS if len(w) >= n}
+            | {f"{w} " for w in words if len(w) <= WHOLE_LETTERS}
+            | {w[:n] for w in unspaced for n in UNSPACED_LETTERS if len(w) >= n})
+
+
+def _whole_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One number for each word of up to WHOLE_LETTERS letters."""
+    codes = np.zeros(len(starts), np.uint64)
+    for k in range(WHOLE_LETTERS):
+        has = starts + k < ends
+        codes[has] |= (data[starts[has] + k].astype(np.uint64) + np.uint64(1)) << np.uint64(21 * k)
+    return codes
 
 
 class StemAutomaton:
-    """Deterministic automaton for words that start with a stem, give or take one edit."""
+    """Deterministic automaton for words that start with a stem, give or take one edit.
+
+    Stems followed by a space are whole words of up to WHOLE_LETTERS letters.
+    """
 
     def __init__(self, stems: list[str]):
+        whole = [_characters(s[:-1]) for s in stems if s.endswith(" ")]
+        self.whole = np.array([_whole_codes(w, np.array([0]), np.array([len(w)]))[0] for w in whole], np.uint64)
         children: list[dict[int, int]] = [{}]
         end: dict[int, int] = {}
+        fuzzy = set()  # nodes on the way to a stem that allows an edit
         for stem in stems:
+            if stem.endswith(" "):
+                continue
             node = 0
-            for letter in stem.encode("latin-1", "replace"):
+            for letter in map(ord, stem):
+                if len(stem) >= FUZZY_LETTERS:
+                    fuzzy.add(node)
                 if letter not in children[node]:
                     children[node][letter] = len(children)
                     children.append({})
                 node = children[node][letter]
+            if len(stem) >= FUZZY_LETTERS:
+                fuzzy.add(node)
             end[node] = 1 if len(stem) >= FUZZY_LETTERS else 0
         letters = sorted({c for node in children for c in node})
-        self.classes = np.zeros(256, np.int64)  # 0: a letter of no stem
+        self.classes = np.zeros(max(letters, default=0) + 2, np.int32)  # 0: a letter of no stem, or any above
         self.classes[letters] = np.arange(1, len(letters) + 1)
 
         def closed(states: set) -> frozenset:
             """With the letters that the word may have left out."""
             states = states | {(child, 1) for node, edits in states if edits == 0
                                for child in children[node].values()}
-            return frozenset(states)
+            return frozenset((node, edits) for node, edits in states if not edits or node in fuzzy)
 
         start = closed({(0, 0)})
-        number, table, accepts, queue = {frozenset(): 0, start: 1}, [[0] * (len(letters) + 1)], [0], [start]
+        number, table, accepts, queue = {frozenset(): 0, start: 1}, [np.zeros(len(letters) + 1, np.int32)], [0], [start]
         for states in queue:
             best = min([edits for node, edits in states if node in end and edits <= end[node]], default=2)
             accepts.append(2 - best)  # 2: exact, 1: one edit
-            row = []
-            for letter in [-1, *letters]:
+            row = np.zeros(len(letters) + 1, np.int32)
+            for letter in [-1, *sorted({c for node, _ in states for c in children[node]})]:
                 after = {(children[node][letter], edits) for node, edits in states if letter in children[node]}
                 after |= {(to, 1) for node, edits in states if edits == 0 for to in [node, *children[node].values()]}
                 after = closed(after)
                 if after not in number:
                     number[after] = len(number)
                     queue.append(after)
-                row.append(number[after])
+                if letter < 0:
+                    row[:] = number[after]  # also for letters that follow none of these states
+                else:
+                    row[self.classes[letter]] = number[after]
             table.append(row)
-        self.table, self.accepts = np.array(table, np.int32), np.array(accepts, np.int8)
+        self.table, self.accepts = np.array(table), np.array(accepts, np.int8)
 
     def match(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """For each word: 2 if it starts with a stem, 1 if it does with one edit, else 0."""
+        """For each word: 2 if it starts with a stem or is a whole entry, 1 if it starts with a
+        stem but for one edit, else 0."""
         best, live = np.zeros(len(starts), np.int8), np.arange(len(starts))
         state, at = np.ones(len(starts), np.int32), starts.copy()
-        classes = self.classes[data]
+        classes = self.classes[np.minimum(data, len(self.classes) - 1)]
         while len(live):
             state = self.table[state, classes[at]]
             best[live] = np.maximum(best[live], self.accepts[state])
             at = at + 1
             going = (state > 0) & (at < ends[live]) & (best[live] < 2)
             live, state, at = live[going], state[going], at[going]
+        if len(self.whole):
+            short = np.flatnonzero(ends - starts <= WHOLE_LETTERS)
+            best[short[np.isin(_whole_codes(data, starts[short], ends[short]), self.whole)]] = 2
         return best
 
 
@@ -107,13 +180,14 @@ def _features(texts: pa.Array, automaton: StemAutomaton) -> np.ndarray:
     hits in one context window, and hits per hundred words."""
     out = np.zeros((len(texts), 5))
     for row, text in enumerate(texts):
-        data = np.frombuffer(_letters(text.as_py()), np.uint8)
-        starts, ends = _word_edges(data)
+        data = _characters((text.as_py() or "").lower())
+        kinds = _KINDS[data]
+        starts, ends = _word_edges(kinds)
         kind = automaton.match(data, starts, ends)
         hits = np.flatnonzero(kind)
         if not len(hits):
             continue
-        marks = np.searchsorted(starts, np.flatnonzero(_QUOTES[data]), "right")  # words before each quotation mark
+        marks = np.searchsorted(starts, np.flatnonzero(kinds == _QUOTE), "right")  # words before each quotation mark
         before = np.searchsorted(marks, hits, "right")
         last = np.append(marks, 0)[before - 1]
         following = np.append(marks, len(starts) + CONTEXT_WORDS + 1)[before]
@@ -136,7 +210,7 @@ def _sketch(texts: pa.Array) -> pa.Array:
 
 
 def learn_stems(labelled: DataFrame) -> list[str]:
-    """Stems that occur in far more toxic than clean documents (``text``, ``label``).
+    """Stems and short words in far more toxic than clean documents (``text``, ``label``).
 
     A stem counts once per document. Kept are stems whose log-likelihood ratio rules out
     chance among all stems; of nested stems with the same documents the longest stays.
@@ -146,14 +220,11 @@ def learn_stems(labelled: DataFrame) -> list[str]:
             seen: tuple[Counter, Counter] = (Counter(), Counter())
             docs = [0, 0]
             for text, label in zip(*(c.to_pylist() for c in batch.columns)):
-                data = _letters(text)
-                starts, ends = _word_edges(np.frombuffer(data, np.uint8))
-                words = {data[a:b] for a, b in zip(starts.tolist(), ends.tolist())}
-                seen[label].update({w[:n] for w in words for n in STEM_LETTERS if len(w) >= n})
+                seen[label].update(_entries((text or "").lower()))
                 docs[label] += 1
-            stems = [s for s in {*seen[0], *seen[1]} if not s.isdigit()]
+            stems = [s for s in {*seen[0], *seen[1]} if not s.strip().isdigit()]
             yield pa.RecordBatch.from_pydict({
-                "stem": pa.array([s.decode("latin-1") for s in stems] + [""]),
+                "stem": pa.array([*stems, ""]),
                 "clean": pa.array([seen[0][s] for s in stems] + docs[:1], pa.int64()),
                 "toxic": pa.array([seen[1][s] for s in stems] + docs[1:], pa.int64())})
 

@@ -159,6 +159,24 @@ def test_toxicity_on_held_out_documents(spark):
     assert all(r[0] < 0.5 for r in odd.select(untrained.score(F.col("text"))).collect())
 
 
+def test_toxicity_in_other_scripts_and_of_short_words(spark):
+    """Invented texts in three alphabets, one without spaces; the toxic ones hold a made-up insult."""
+    rng = random.Random(8)
+    scripts = [("бвгдежзиклмно", " ", "щурфыба"), ("aeioustrnm", " ", "zuk"), ("山川田中大小木水火土", "", "龘龖")]
+    data = []
+    for k in range(900):
+        letters, space, insult = scripts[k % 3]
+        words = ["".join(rng.choices(letters, k=rng.randrange(2, 9))) for _ in range(40)]
+        toxic = k % 4 == 0
+        if toxic:
+            words[rng.randrange(40)] = insult
+        data.append((k, space.join(words), int(toxic)))
+    labelled = spark.createDataFrame(data, "doc_id long, text string, toxic int")
+    model = toxicity.train(labelled.drop("toxic"), labelled.drop("text"))
+    scored = labelled.where(held_out()).select("toxic", model.score(F.col("text")).alias("score")).collect()
+    assert sum((r.score >= 0.5) == (r.toxic == 1) for r in scored) >= 0.98 * len(scored) > 100
+
+
 def test_automaton_finds_stems_with_one_edit():
     automaton = toxicity.StemAutomaton(["scum", "wrozzle"])
     import numpy as np
