@@ -22,13 +22,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id.
+    """Of each group of near duplicates, one row: that with the smallest id, then row hash.
 
-    Rows that share an id stay or go together; rows without an id stay.
+    Rows without an id come last. Repeated rows count as copies of each other.
     """
-    surplus = (simhash.near_duplicates(docs).where("doc_id <> component_id")
-               .select(F.col("doc_id").alias("_surplus")))
-    return docs.join(surplus, F.col("doc_id") == F.col("_surplus"), "left_anti")
+    # Hashes skip nulls, so where they stand is hashed too.
+    row_hash = F.xxhash64(*docs.columns, *[F.col(c).isNull() for c in docs.columns])
+    rows = docs.select("text", F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"),
+                                        row_hash.alias("hash")).alias("_row"))
+    copies = (simhash.near_duplicates(rows, id_col="_row")
+              .groupBy(F.col("_row.id").alias("_id"), F.col("_row.hash").alias("_hash"))
+              .agg(F.count("*").alias("_n"), F.min("component_id.hash").alias("_kept"))
+              .where("_n > 1 OR _hash <> _kept").checkpoint())
+    hashed = docs.withColumn("_row_hash", row_hash)
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_row_hash") == F.col("_hash"))
+    repeated = hashed.join(copies.where("_hash = _kept"), same, "left_semi").dropDuplicates(["doc_id", "_row_hash"])
+    return hashed.join(copies, same, "left_anti").union(repeated).select(*docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
