@@ -139,11 +139,15 @@ def _print_lines(rows: Iterator[Row]) -> None:
         print(row.line)
 
 
+# Start offsets are one row per partition. They are checkpointed, since several steps need them
+# and each would otherwise read the topic again for its bounds.
+
+
 def consume_from(spark: SparkSession, data_dir: str, group: str = "balance-audit",
                  topic: str = "txn_log") -> DataFrame:
     """Records a named reader receives: from its stored position, else by reset policy."""
     recs = _records(spark, data_dir, topic)
-    starts = pos.start_offsets(recs, read_topic(spark, data_dir, "reader_positions"), group, topic)
+    starts = pos.start_offsets(recs, read_topic(spark, data_dir, "reader_positions"), group, topic).checkpoint()
     return pos.read_from(recs, starts).distinct()
 
 
@@ -157,7 +161,7 @@ def replay_records(spark: SparkSession, data_dir: str, group: str = "balance-app
     next run with the same folder starts from them.
     """
     recs = _records(spark, data_dir, topic)
-    starts = pos.start_offsets(recs, _positions(spark, data_dir, positions_out), group, topic, shift)
+    starts = pos.start_offsets(recs, _positions(spark, data_dir, positions_out), group, topic, shift).checkpoint()
     if positions_out:
         pos.next_positions(starts, group, topic, F.current_timestamp()) \
             .write.mode("append").parquet(positions_out)
@@ -173,7 +177,7 @@ def console_consume(spark: SparkSession, data_dir: str, group: str = "console-re
     positions are appended to ``positions_out``; its next run with the same folder starts there.
     """
     recs = _records(spark, data_dir, topic)
-    starts = pos.start_offsets(recs, _positions(spark, data_dir, positions_out), group, topic)
+    starts = pos.start_offsets(recs, _positions(spark, data_dir, positions_out), group, topic).checkpoint()
     lines = pos.read_from(recs, starts).distinct().select(
         "partition", "offset", as_line(F.col("key"), F.col("value")).alias("line"))
     if print_lines:

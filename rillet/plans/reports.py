@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from rillet.functions import amount_and_malformed
 from rillet.operators.ordered import carry_forward, running_totals, seq_bucket
 from rillet.operators.records import first_per_id
+from rillet.operators.tables import table_snapshot
 from rillet.plans.customers import CONFORM_TO_SCHEMA_SQL, conform, customers
 from rillet.plans.positions import POSITION_SCHEMA
 from rillet.plans.transactions import _records_sql, transactions
@@ -17,6 +18,7 @@ from rillet.session import app_dir, fresh_app_id
 from rillet.sources import avro
 from rillet.sources.topics import RECORD_TOPICS, read_topic, topic_path
 from rillet.streaming import apps
+from rillet.streaming.sinks import read_parquet_or_empty, read_upserts, upsert_writer
 
 # Reference SQL (DuckDB), used by the tests.
 ACCOUNT_STATEMENTS_SQL = f"""
@@ -119,24 +121,45 @@ def table_changes(changelog: DataFrame, positions: DataFrame) -> DataFrame:
             .where("NOT old_value <=> value").select("key", change.alias("change"), "old_value", "value"))
 
 
-def sync_table_changes(spark: SparkSession, data_dir: str, group: str = "join-app", topic: str = "join_left") -> DataFrame:
+TABLE_SCHEMA = "key string, value string"
+
+
+def read_copy(spark: SparkSession, copy: str) -> DataFrame:
+    """The copy of a table that ``sync_table_changes`` keeps: key and value."""
+    return read_upserts(spark, copy, ["key"], T.StructType.fromDDL(TABLE_SCHEMA)).where("value IS NOT NULL")
+
+
+def sync_table_changes(spark: SparkSession, data_dir: str, group: str = "join-app", topic: str = "join_left",
+                       copy: str | None = None, store: str | None = None) -> DataFrame:
     """Inserts, updates and deletes that bring a reader's copy of a table up to date.
 
-    The changes are written first and the reader's new positions after them. A run that
-    fails in between is repeated from the old positions and gives the same changes, which
-    are applied by key.
+    The changes are applied to ``copy`` by key, and the reader's new positions are added to
+    ``store`` after that; the next run starts from them. A run that fails in between is
+    repeated from the old positions and applies the same changes again. A new copy starts with
+    what the reader had copied by its stored positions.
     """
     base = app_dir(spark, fresh_app_id("table-sync"))
-    records, stored = read_topic(spark, data_dir, topic), read_topic(spark, data_dir, "reader_positions")
-    mine = stored.where((F.col("group_id") == group) & (F.col("topic") == topic))
-    upto = mine.groupBy("partition").agg(F.max("committed_offset").alias("upto"))
-    table_changes(records, upto).write.parquet(f"{base}/changes")
-    policy = mine.groupBy("partition").agg(F.min("reset_policy").alias("reset_policy"))
-    (records.groupBy("partition").agg((F.max("offset") + 1).alias("committed_offset")).join(policy, "partition", "left")
-     .select(F.lit(group).alias("group_id"), F.lit(topic).alias("topic"), "partition", "committed_offset",
+    copy, store = copy or f"{base}/copy", store or f"{base}/positions"
+    schema = T.StructType.fromDDL(POSITION_SCHEMA)
+    stored = read_topic(spark, data_dir, "reader_positions").select(*schema.names).unionByName(
+        read_parquet_or_empty(spark, store, schema))
+    mine = (stored.where((F.col("group_id") == group) & (F.col("topic") == topic)).groupBy("partition")
+            .agg(F.max_by(F.struct("committed_offset", "reset_policy"), F.struct("committed_at", "committed_offset")).alias("p"))
+            .select("partition", F.col("p.committed_offset").alias("upto"), "p.reset_policy").checkpoint())
+    records = read_topic(spark, data_dir, topic)
+    bounds = records.groupBy("partition").agg((F.max("offset") + 1).alias("end"), F.max("seq").alias("seq")).checkpoint()
+    if read_copy(spark, copy).isEmpty():
+        copied = records.join(mine, "partition").where("offset < upto")
+        upsert_writer(copy)(table_snapshot(copied).select("key", "value"), -1)
+    table_changes(records, mine.select("partition", "upto")).write.parquet(f"{base}/changes")
+    changes = spark.read.parquet(f"{base}/changes")
+    # Numbered by the newest record, so that later changes of a key win.
+    upsert_writer(copy)(changes.select("key", "value"), bounds.agg(F.max("seq")).first()[0] or 0)
+    (bounds.join(mine, "partition", "left")
+     .select(F.lit(group).alias("group_id"), F.lit(topic).alias("topic"), "partition", F.col("end").alias("committed_offset"),
              F.coalesce("reset_policy", F.lit("latest")).alias("reset_policy"),
-             F.current_timestamp().alias("committed_at")).write.parquet(f"{base}/positions"))
-    return spark.read.parquet(f"{base}/changes")
+             F.current_timestamp().alias("committed_at")).write.mode("append").parquet(store))
+    return changes
 
 
 def daily_top_words(spark: SparkSession, data_dir: str, words: int = 10) -> DataFrame:
@@ -146,12 +169,10 @@ def daily_top_words(spark: SparkSession, data_dir: str, words: int = 10) -> Data
     nothing again.
     """
     app = fresh_app_id("daily-words")
-    out = f"{app_dir(spark, app)}/counts"
+    out = f"{app_dir(spark, app)}/top-words"
     for _ in range(2):
-        apps.daily_word_count_app(spark, topic_path(data_dir, "word_lines", spark), out, app)
-    order = Window.partitionBy("day").orderBy(F.desc("count"), "word")
-    return (apps.read_daily_word_counts(spark, out).withColumn("rank", F.row_number().over(order))
-            .where(F.col("rank") <= words).select("day", "rank", "word", "count"))
+        apps.daily_top_words_app(spark, topic_path(data_dir, "word_lines", spark), out, app, words)
+    return apps.read_daily_top_words(spark, out)
 
 
 def commit_positions(spark: SparkSession, data_dir: str, group: str = "console-reader",
@@ -166,7 +187,7 @@ def commit_positions(spark: SparkSession, data_dir: str, group: str = "console-r
     stored = read_topic(spark, data_dir, "reader_positions").select(*T.StructType.fromDDL(POSITION_SCHEMA).names)
     newest = F.max_by(F.struct("committed_offset", "reset_policy", "committed_at"),
                       F.struct("committed_at", "committed_offset"))
-    given = apps.read_parquet_or_empty(spark, store, T.StructType.fromDDL(POSITION_SCHEMA)).unionByName(stored) \
+    given = read_parquet_or_empty(spark, store, T.StructType.fromDDL(POSITION_SCHEMA)).unionByName(stored) \
         .groupBy("group_id", "topic", "partition").agg(newest.alias("p")).select("group_id", "topic", "partition", "p.*")
     given = given.checkpoint()  # the store grows below
     mine = given.where(F.col("group_id") == group)

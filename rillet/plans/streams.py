@@ -24,7 +24,6 @@ from rillet.session import app_dir, fresh_app_id
 from rillet.sources import avro
 from rillet.sources.topics import RECORD_SCHEMA, TXN_SCHEMA, read_topic, topic_path
 from rillet.streaming import apps
-from rillet.streaming.sinks import read_update_stream
 
 # Reference SQL (DuckDB), used by the tests: what each application publishes.
 STREAM_SOURCE_SQL = """
@@ -69,16 +68,15 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_to_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every update the running word count published: batch_id, word, count.
+    """Every update of the running word count: batch_id, word, count.
 
-    Split into several micro-batches (one file each when the topic has many files),
-    each batch publishes the words whose count changed in it.
+    Read from the change feed of the count's own state. Split into several micro-batches (one
+    file each when the topic has many files), each has the words whose count changed in it.
     """
     app, base = _base(spark, "word-updates")
     apps.word_count_app(spark, topic_path(data_dir, "word_lines", spark), f"{base}/updates", app,
                         max_files_per_trigger=1)
-    return read_update_stream(spark, f"{base}/updates", apps.WORD_COUNT_SCHEMA) \
-        .select("batch_id", "word", "count")
+    return apps.read_word_count_changes(spark, app)
 
 
 def favorite_colors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +93,7 @@ def exactly_once_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     app, base = _base(spark, "exactly-once")
     for _ in range(2):
         apps.exactly_once_balance_app(spark, topic_path(data_dir, "txn_log", spark), f"{base}/result", app)
-    return apps.read_balances(spark, f"{base}/result")
+    return apps.correct_balances(spark, topic_path(data_dir, "txn_log", spark), f"{base}/result")
 
 
 def bank_balance(spark: SparkSession, data_dir: str, store_name: str = "balances") -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 #: Settings every rillet job expects: UTC wall clock (timestamps are UTC instants),
 #: adaptive execution for runtime re-planning of joins, partition counts and skewed
-#: partitions, JSON objects that repeat a field (the last one counts), and RocksDB for streaming state that can grow past executor memory.
+#: partitions, JSON objects that repeat a field (the last one counts), and RocksDB for streaming
+#: state that can grow past executor memory, with its changes kept so that they can be read.
 #: Set ``spark.sql.shuffle.partitions`` for the largest stage before the first run of a
 #: stateful streaming application: its state is split into that many partitions for
 #: the life of the checkpoint.
@@ -20,6 +21,7 @@ RECOMMENDED_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

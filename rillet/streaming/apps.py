@@ -10,9 +10,7 @@ continuously.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -28,9 +26,9 @@ from rillet.plans.words import count_words, word_tokens
 from rillet.session import app_dir
 from rillet.sources import avro
 from rillet.sources.topics import CUSTOMER_RECORD_SCHEMA, RECORD_SCHEMA, TXN_SCHEMA, stream_topic
-from rillet.streaming.changelog import Changelog, publish_changelog, read_changes, read_latest_changes
-from rillet.streaming.first_copies import newly_first
-from rillet.streaming.sinks import read_parquet_or_empty, read_update_stream, read_upserts, run, upsert_writer
+from rillet.streaming.changelogs import Changelog, publish_changelog, read_changes
+from rillet.streaming.sinks import (read_parquet_or_empty, read_state, read_state_changes, read_upserts, run,
+                                    upsert_writer)
 
 WORD_COUNT_SCHEMA = T.StructType([T.StructField("word", T.StringType()),
                                   T.StructField("count", T.LongType())])
@@ -66,7 +64,7 @@ def word_count_app(spark: SparkSession, source: str, destination: str, app_id: s
     counts = count_words(lines).select("word", F.col("count").cast("long").alias("count"))
     writer = (counts.writeStream.outputMode("update")
               .option("checkpointLocation", _checkpoint(spark, app_id, "word-count"))
-              .foreachBatch(upsert_writer(destination, ["word"])))
+              .foreachBatch(upsert_writer(destination)))
     return run(writer, trigger)
 
 
@@ -74,22 +72,42 @@ def read_word_counts(spark: SparkSession, destination: str) -> DataFrame:
     return read_upserts(spark, destination, ["word"], WORD_COUNT_SCHEMA)
 
 
-DAILY_WORD_SCHEMA = T.StructType([T.StructField("day", T.DateType()), *WORD_COUNT_SCHEMA.fields])
+def read_word_count_changes(spark: SparkSession, app_id: str) -> DataFrame:
+    """batch_id, word and count of every change of the running word count, from its state."""
+    return read_state_changes(spark, _checkpoint(spark, app_id, "word-count")).select("batch_id", "word", "count")
 
 
-def daily_word_count_app(spark: SparkSession, source: str, destination: str, app_id: str,
-                         trigger: dict | None = None) -> StreamingQuery:
-    """Running count per UTC day and word, upserted into ``destination``."""
-    lines = stream_topic(spark, source, RECORD_SCHEMA)
+TOP_WORD_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField("rank", T.IntegerType()),
+                                *WORD_COUNT_SCHEMA.fields])
+
+
+def daily_top_words_app(spark: SparkSession, source: str, destination: str, app_id: str, words: int = 10,
+                        trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """The most frequent words of each UTC day, upserted into ``destination`` by day and rank.
+
+    The counts of all words are the query's state. A micro-batch ranks the days that it
+    changed: its own counts, and those of the days' other words after the micro-batch before.
+    """
+    checkpoint = _checkpoint(spark, app_id, "daily-words")
+    lines = stream_topic(spark, source, RECORD_SCHEMA, max_files_per_trigger)
     tokens = flat_map_tokens(lines.select(F.to_date("ts").alias("day"), "value"), " ", token="word", lower=True)
-    counts = tokens.groupBy("day", "word").agg(F.count("*").alias("count"))
-    return run(counts.writeStream.outputMode("update")
-               .option("checkpointLocation", _checkpoint(spark, app_id, "daily-words"))
-               .foreachBatch(upsert_writer(destination, ["day", "word"])), trigger)
+    upsert = upsert_writer(destination)
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        counts = changed
+        if batch_id:
+            counts = changed.unionByName(
+                read_state(changed.sparkSession, checkpoint, batch_id - 1)
+                .join(changed.select("day").distinct(), "day", "left_semi").join(changed, ["day", "word"], "left_anti"))
+        order = Window.partitionBy("day").orderBy(F.desc("count"), "word")
+        upsert(counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= words), batch_id)
+
+    return run(tokens.groupBy("day", "word").agg(F.count("*").alias("count")).writeStream.outputMode("update")
+               .option("checkpointLocation", checkpoint).foreachBatch(write), trigger)
 
 
-def read_daily_word_counts(spark: SparkSession, destination: str) -> DataFrame:
-    return read_upserts(spark, destination, ["day", "word"], DAILY_WORD_SCHEMA)
+def read_daily_top_words(spark: SparkSession, destination: str) -> DataFrame:
+    return read_upserts(spark, destination, ["day", "rank"], TOP_WORD_SCHEMA)
 
 
 def favorite_colors_app(spark: SparkSession, source: str, intermediate: str, destination: str,
@@ -101,9 +119,9 @@ def favorite_colors_app(spark: SparkSession, source: str, intermediate: str, des
 
     1. Parse votes; malformed lines go to ``quarantine`` with their seq, well-formed votes
        are re-keyed by user into the ``intermediate`` topic (an exactly-once file sink).
-    2. The intermediate topic's votes become the changelog of users per colour in
-       ``destination``: each vote withdraws the user's previous colour and adds the new one.
-       Colours that lose all users stay with 0.
+    2. Each vote of the intermediate topic withdraws the user's previous colour and adds the
+       new one. The changed counts are upserted into ``destination`` by colour; colours that
+       lose all users stay with 0.
     3. The per-user table (latest colour by seq) is upserted into ``user_table``.
     """
     base = app_dir(spark, app_id)
@@ -112,28 +130,27 @@ def favorite_colors_app(spark: SparkSession, source: str, intermediate: str, des
     lines = stream_topic(spark, source, RECORD_SCHEMA)
     good, bad = parse_votes(lines)
     queries = [
-        run(good.select("seq", "key", "value").writeStream.format("parquet")
-            .option("path", intermediate)
-            .option("checkpointLocation", _checkpoint(spark, app_id, "rekey")), trigger),
-        run(bad.select("seq", "value").writeStream.format("parquet")
-            .option("path", quarantine)
-            .option("checkpointLocation", _checkpoint(spark, app_id, "quarantine")), trigger),
+        _append_to(good.select("seq", "key", "value"), intermediate, _checkpoint(spark, app_id, "rekey"), trigger),
+        _append_to(bad.select("seq", "value"), quarantine, _checkpoint(spark, app_id, "quarantine"), trigger),
     ]
     votes = stream_topic(spark, intermediate, VOTE_SCHEMA, max_files_per_trigger)
-    queries.append(publish_changelog(votes.filter("key IS NOT NULL"), GROUP_COUNTS, destination,
-                                     _checkpoint(spark, app_id, "colour-counts"), trigger))
+    queries.append(publish_changelog(votes.filter("key IS NOT NULL"), GROUP_COUNTS, f"{base}/data/colour-changes",
+                                     _checkpoint(spark, app_id, "colour-counts"), trigger, table=destination))
     users = stream_topic(spark, intermediate, VOTE_SCHEMA).groupBy(F.col("key").alias("user")).agg(
         F.max_by(F.struct(F.col("value").alias("colour"), F.col("seq")), F.col("seq")).alias("l")
     ).select("user", "l.colour", "l.seq")
     queries.append(run(users.writeStream.outputMode("update")
                        .option("checkpointLocation", _checkpoint(spark, app_id, "user-table"))
-                       .foreachBatch(upsert_writer(user_table, ["user"])), trigger))
+                       .foreachBatch(upsert_writer(user_table)), trigger))
     return queries
 
 
+COLOUR_COUNT_SCHEMA = T.StructType([T.StructField("group", T.StringType()), T.StructField("count", T.LongType())])
+
+
 def read_colour_counts(spark: SparkSession, destination: str) -> DataFrame:
-    """Current users per colour: the last count of each colour in the changelog."""
-    return read_latest_changes(spark, destination, GROUP_COUNTS).select(F.col("group").alias("colour"), "count")
+    """The result table of ``favorite_colors_app``: current users per colour."""
+    return read_upserts(spark, destination, ["group"], COLOUR_COUNT_SCHEMA).withColumnRenamed("group", "colour")
 
 
 def read_user_colours(spark: SparkSession, user_table: str) -> DataFrame:
@@ -141,18 +158,19 @@ def read_user_colours(spark: SparkSession, user_table: str) -> DataFrame:
 
 
 def _join_results(joiner, checked: bool):
-    def results(records: DataFrame, latest: DataFrame, cut: int) -> DataFrame:
+    def results(records: DataFrame, earlier: DataFrame) -> DataFrame:
         if checked and records.groupBy("key").agg(F.countDistinct("partition").alias("n")).where("n > 1").take(1):
             raise ValueError("the topics are not partitioned alike: a key lies in more than one partition")
-        return join_changelog(records.where("side = 'L'"), records.where("side = 'R'"), joiner)
+        both = records.unionByName(earlier)
+        return join_changelog(both.where("side = 'L'"), both.where("side = 'R'"), joiner)
     return results
 
 
 def join_updates(how: str, checked: bool = False) -> Changelog:
     """The changelog of an inner or left join of two tables."""
     joiner = {"inner": inner_result, "left": left_result}[how]
-    return Changelog("seq long, key string, value string, side string, partition int", ["key", "side"],
-                     "seq long, key string, value string", ["key"], ["seq"], _join_results(joiner, checked))
+    return Changelog("seq long, key string, value string, side string, partition int", "seq long, key string, value string",
+                     ["key", "side"], ["key"], _join_results(joiner, checked))
 
 
 def join_changelog_app(spark: SparkSession, left_source: str, right_source: str,
@@ -181,35 +199,16 @@ def read_changelog(spark: SparkSession, destination: str) -> DataFrame:
     return read_changes(spark, destination, join_updates("inner"))
 
 
-def _transactions(spark: SparkSession, source: str, id_col: str, max_files_per_trigger: int | None) -> DataFrame:
+def _transactions(records: DataFrame, id_col: str) -> DataFrame:
     """Each record's id, seq, account and amount, which is null for a malformed payload."""
     amount, _ = amount_and_malformed("value")
-    return stream_topic(spark, source, TXN_SCHEMA, max_files_per_trigger).select(
-        F.col(id_col).alias("id"), "seq", F.col("key").alias("account"), amount.alias("amount"))
+    return records.select(F.col(id_col).alias("id"), "seq", F.col("key").alias("account"), amount.alias("amount"))
 
 
-def _balance_writer(log: str, totals: str, documents: str | None = None) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that keeps count and balance per account in ``totals``.
-
-    A record without an account or an amount counts for none, but it can be a message's first.
-    Only the accounts that a micro-batch changes are written. With ``documents``, their balance
-    documents are published there. Everything follows from the batch and the batches before
-    it, so one that is replayed writes the same rows again.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        counted = newly_first(batch, batch_id, log).where("account IS NOT NULL AND amount IS NOT NULL")
-        changes = counted.groupBy("account").agg(
-            F.sum("sign").alias("n"), F.sum(F.col("sign") * F.col("amount")).alias("sum"))
-        before = read_upserts(spark, totals, ["account"], BALANCE_SCHEMA, batch_id)
-        upsert_writer(totals, ["account"])(changes.join(before, "account", "left").select(
-            "account", (F.coalesce("count", F.lit(0)) + F.col("n")).alias("count"),
-            (F.coalesce("balance", F.lit(0)) + F.col("sum")).alias("balance")), batch_id)
-        if documents:
-            changed = read_update_stream(spark, totals, BALANCE_SCHEMA).where(F.col("batch_id") == batch_id)
-            published = changed.drop("batch_id").withColumn("value", balance_document(F.col("count"), F.col("balance")))
-            upsert_writer(documents, ["account"])(published, batch_id)
-    return write
+def _balances(transactions: DataFrame) -> DataFrame:
+    """Count and balance per account; records without an account or an amount count for none."""
+    return (transactions.where("account IS NOT NULL AND amount IS NOT NULL").groupBy("account")
+            .agg(F.count("*").alias("count"), F.sum("amount").alias("balance")))
 
 
 def exactly_once_balance_app(spark: SparkSession, source: str, destination: str, app_id: str,
@@ -217,29 +216,38 @@ def exactly_once_balance_app(spark: SparkSession, source: str, destination: str,
                              max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Account balances where every producer message counts exactly once.
 
-    Retried sends and redelivered copies share a message id, and a message is its record with
-    the smallest seq. The application's folder keeps the first copies, so repeated ids are
-    found across micro-batches and restarts whatever order the copies arrive in, and a smaller
-    copy that comes late corrects the balances. Changed accounts are upserted per batch id into
-    ``destination``; a batch replayed after a failure between the output write and the progress
-    commit adds an identical attempt. Read the result with ``read_balances``.
+    Retried sends and redelivered copies share a message id. The ids seen and the balances are
+    the query's state, so an id that returns after a restart counts no more. Changed balances
+    are upserted into ``destination``; read them with ``read_balances``. The copy that arrives
+    first counts; ``correct_balances`` mends accounts of messages whose copies differ.
     """
-    writer = (_transactions(spark, source, "message_id", max_files_per_trigger).writeStream
-              .option("checkpointLocation", _checkpoint(spark, app_id, "messages"))
-              .foreachBatch(_balance_writer(f"{app_dir(spark, app_id)}/data/messages", destination)))
-    return run(writer, trigger)
+    topic = stream_topic(spark, source, TXN_SCHEMA, max_files_per_trigger)
+    return run(_balances(_transactions(topic, "message_id").dropDuplicates(["id"])).writeStream.outputMode("update")
+               .option("checkpointLocation", _checkpoint(spark, app_id, "messages"))
+               .foreachBatch(upsert_writer(destination)), trigger)
 
 
 def read_balances(spark: SparkSession, destination: str) -> DataFrame:
-    """Current balances published by ``exactly_once_balance_app``.
+    """Current balances published by ``exactly_once_balance_app``."""
+    return read_upserts(spark, destination, ["account"], BALANCE_SCHEMA)
 
-    An account is left out if its only message turned out to have an earlier copy elsewhere.
+
+def correct_balances(spark: SparkSession, source: str, destination: str) -> DataFrame:
+    """The published balances, with each message taken at its smallest seq.
+
+    That matters only for messages whose copies differ in account or amount. The accounts of
+    all their copies are counted anew from the topic ``source``; the others stay as published.
     """
-    return read_upserts(spark, destination, ["account"], BALANCE_SCHEMA).where("count > 0")
+    copies, content = _transactions(spark.read.schema(TXN_SCHEMA).parquet(source), "message_id"), F.struct("account", "amount")
+    messages = copies.groupBy("id").agg(F.min_by(content, "seq").alias("first"),
+                                        (~F.min(content).eqNullSafe(F.max(content))).alias("differ"))
+    touched = copies.join(messages.where("differ"), "id", "left_semi").select("account").distinct()
+    anew = _balances(messages.select("first.*").join(touched, "account", "left_semi"))
+    return read_balances(spark, destination).join(touched, "account", "left_anti").unionByName(anew)
 
 
 def store_location(spark: SparkSession, app_id: str, store_name: str) -> str:
-    """Folder of a named store: its balances, counted records and checkpoint."""
+    """Checkpoint of the query whose state is the named store."""
     return f"{app_dir(spark, app_id)}/stores/{store_name}"
 
 
@@ -252,19 +260,20 @@ def balance_store_app(spark: SparkSession, source: str, store_name: str, destina
                       max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Per-account count and balance kept in a named durable store.
 
-    One record per ``seq``: redelivered copies are found among the records counted before. The
-    store is readable with ``read_balance_store`` between or after runs, and a restart goes on
-    from it; the balance documents (account, count, balance, value) are upserted into
-    ``destination``. Records that cannot be aggregated go to ``quarantine`` with their seq and
-    reason; read them with ``read_rejected``.
+    The store is the state of a streaming query, so a restart goes on from it, and
+    ``read_balance_store`` reads it between runs. One record per ``seq`` counts. The documents
+    of changed balances (account, count, balance, value) are upserted into ``destination``.
+    Records that cannot be aggregated go to ``quarantine`` with their seq and reason; read
+    them with ``read_rejected``.
     """
-    store = store_location(spark, app_id, store_name)
-    writer = (_transactions(spark, source, "seq", max_files_per_trigger).writeStream
-              .option("checkpointLocation", f"{store}/checkpoint")
-              .foreachBatch(_balance_writer(f"{store}/records", f"{store}/balances", destination)))
-    queries = [run(writer, trigger)]
+    topic = stream_topic(spark, source, TXN_SCHEMA, max_files_per_trigger)
+    records = _transactions(topic, "seq").where("account IS NOT NULL AND amount IS NOT NULL").dropDuplicates(["id"])
+    documents = _balances(records).withColumn("value", balance_document(F.col("count"), F.col("balance")))
+    queries = [run(documents.writeStream.outputMode("update")
+                   .option("checkpointLocation", store_location(spark, app_id, store_name))
+                   .foreachBatch(upsert_writer(destination)), trigger)]
     if quarantine:
-        rejected = stream_topic(spark, source, TXN_SCHEMA, max_files_per_trigger).select(
+        rejected = topic.select(
             "seq", "key", reject_reason(F.col("key"), F.col("value")).alias("reason"), "value"
         ).filter(F.col("reason").isNotNull())
         queries.append(run(rejected.writeStream
@@ -288,8 +297,8 @@ def read_balance_documents(spark: SparkSession, destination: str) -> DataFrame:
 
 def read_balance_store(spark: SparkSession, app_id: str, store_name: str) -> DataFrame:
     """Content of a named balance store: account, count, balance, time."""
-    balances = read_upserts(spark, f"{store_location(spark, app_id, store_name)}/balances", ["account"], BALANCE_SCHEMA)
-    return balances.withColumn("time", F.lit("1970-01-01T00:00:00Z"))
+    return read_state(spark, store_location(spark, app_id, store_name)).select(
+        "account", "count", F.col("sum").alias("balance"), F.lit("1970-01-01T00:00:00Z").alias("time"))
 
 
 def copy_stream_app(spark: SparkSession, source: str, schema: T.StructType, destination: str,
@@ -445,19 +454,13 @@ def dedupe_retries_app(spark: SparkSession, source: str, destination: str, app_i
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Each producer message once: its record with the smallest seq, kept across restarts.
 
-    A copy is upserted into ``destination`` when it is the first of its message so far, so the
-    result does not depend on the order copies arrive in. Only ids and seqs are kept;
-    ``read_first_messages`` takes the payloads from the topic.
+    The query's state holds the smallest seq of every message id, so the result doesn't depend
+    on the order copies arrive in. ``read_first_messages`` takes the payloads from the topic.
     """
-    log, upsert = f"{app_dir(spark, app_id)}/data/first-messages", upsert_writer(destination)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        first = newly_first(batch, batch_id, log).where("sign = 1")
-        upsert(first.select(F.col("id").alias("message_id"), "seq"), batch_id)
-
     records = stream_topic(spark, source, TXN_SCHEMA, max_files_per_trigger)
-    return run(records.select(F.col("message_id").alias("id"), "seq").writeStream.option("checkpointLocation", _checkpoint(spark, app_id, "first-messages"))
-               .foreachBatch(write), trigger)
+    return run(records.groupBy("message_id").agg(F.min("seq").alias("seq")).writeStream.outputMode("update")
+               .option("checkpointLocation", _checkpoint(spark, app_id, "first-messages"))
+               .foreachBatch(upsert_writer(destination)), trigger)
 
 
 def read_first_messages(spark: SparkSession, destination: str, source: str) -> DataFrame:
@@ -473,16 +476,16 @@ def _append_to(df: DataFrame, destination: str, checkpoint: str, trigger: dict |
     return run(writer, trigger)
 
 
-def _running_words(records: DataFrame, latest: DataFrame, cut: int) -> DataFrame:
+def _running_words(records: DataFrame, earlier: DataFrame) -> DataFrame:
     rows = (records.select("seq", "pos", "word", F.lit(1).cast("long").alias("n"))
-            .unionByName(latest.withColumnRenamed("count", "n")))
+            .unionByName(earlier.withColumnRenamed("count", "n")))
     return running_totals(rows, ["word"], [F.col("seq"), F.col("pos")], {"count": F.col("n")}, seq_bucket("seq")) \
         .select("seq", "pos", "word", "count")
 
 
 #: The word's count after every token.
-WORD_UPDATES = Changelog("seq long, pos int, word string", [], "seq long, pos int, word string, count long",
-                         ["word"], ["seq", "pos"], _running_words)
+WORD_UPDATES = Changelog("seq long, pos int, word string", "seq long, pos int, word string, count long",
+                         ["word"], ["word"], _running_words, ["seq", "pos"], from_results=True)
 
 
 def word_count_updates_app(spark: SparkSession, source: str, destination: str, app_id: str,
@@ -494,17 +497,16 @@ def word_count_updates_app(spark: SparkSession, source: str, destination: str, a
                              destination, _checkpoint(spark, app_id, "word-count-updates"), trigger)
 
 
-def _running_balances(records: DataFrame, latest: DataFrame, cut: int) -> DataFrame:
+def _running_balances(records: DataFrame, earlier: DataFrame) -> DataFrame:
     rows = (records.select("seq", "account", F.lit(1).cast("long").alias("n"), "amount")
-            .unionByName(latest.select("seq", "account", F.col("count").alias("n"), F.col("balance").alias("amount"))))
+            .unionByName(earlier.select("seq", "account", F.col("count").alias("n"), F.col("balance").alias("amount"))))
     return running_totals(rows, ["account"], [F.col("seq")], {"count": F.col("n"), "balance": F.col("amount")},
                           seq_bucket("seq")).select("seq", "account", "count", "balance")
 
 
 #: The account's count and balance after every transaction.
-BALANCE_UPDATES = Changelog("seq long, account string, amount long", [],
-                            "seq long, account string, count long, balance long", ["account"], ["seq"],
-                            _running_balances)
+BALANCE_UPDATES = Changelog("seq long, account string, amount long", "seq long, account string, count long, balance long",
+                            ["account"], ["account"], _running_balances, from_results=True)
 
 
 def bank_balance_updates_app(spark: SparkSession, source: str, destination: str, app_id: str,
@@ -529,17 +531,16 @@ def read_balance_updates(spark: SparkSession, destination: str) -> DataFrame:
         "value", balance_document(F.col("count"), F.col("balance")))
 
 
-def _group_counts(records: DataFrame, latest: DataFrame, cut: int) -> DataFrame:
-    changes = group_changes(records).select("seq", "step", F.col("g").alias("group"), F.col("d").cast("long").alias("d"))
-    # A key's record before the cut only tells which group it is in; its own change is counted already.
-    rows = changes.where(F.col("seq") >= cut).unionByName(latest.select("seq", "step", "group", F.col("count").alias("d")))
-    return running_totals(rows, ["group"], [F.col("seq"), F.col("step")], {"count": F.col("d")}, seq_bucket("seq")) \
+def _group_counts(records: DataFrame, earlier: DataFrame) -> DataFrame:
+    # The keys' latest records before these make up the groups that the counts start from.
+    changes = group_changes(records.unionByName(earlier)).select("seq", "step", F.col("g").alias("group"), F.col("d").cast("long").alias("d"))
+    return running_totals(changes, ["group"], [F.col("seq"), F.col("step")], {"count": F.col("d")}, seq_bucket("seq")) \
         .select("seq", "step", "group", "count")
 
 
 #: Members of each value group after every change of the table.
-GROUP_COUNTS = Changelog("seq long, key string, value string", ["key"],
-                         "seq long, step int, group string, count long", ["group"], ["seq", "step"], _group_counts)
+GROUP_COUNTS = Changelog("seq long, key string, value string", "seq long, step int, group string, count long",
+                         ["key"], ["group"], _group_counts, ["seq", "step"])
 
 
 def group_count_updates_app(spark: SparkSession, source: str, destination: str, app_id: str,
@@ -557,7 +558,7 @@ def group_count_updates_app(spark: SparkSession, source: str, destination: str,
     if votes:
         records, _ = parse_votes(records)
     return publish_changelog(records.filter("key IS NOT NULL"), GROUP_COUNTS, destination,
-                             _checkpoint(spark, app_id, "group-count-updates"), trigger, compact_upto)
+                             _checkpoint(spark, app_id, "group-count-updates"), trigger, compact_upto=compact_upto)
 
 
 def read_group_counts(spark: SparkSession, destination: str) -> DataFrame:

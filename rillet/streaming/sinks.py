@@ -1,17 +1,14 @@
-"""Streaming sinks that stay exact across restarts and failures.
+"""Streaming sinks that stay exact across restarts and failures, and reading streaming state.
 
 An updating result (an aggregate in ``update`` mode) is kept as an upsert log: every
-micro-batch writes the rows it changed into its own folder ``batch_id=N/attempt=A``.
-Nothing is ever deleted: a batch replayed after a failure (between the output write and
-the checkpoint commit) writes a second attempt, and since a replayed micro-batch
-produces the same rows, readers use one attempt per batch. The table is the latest row
-per key over all batches. A writer that knows the keys folds the log into a snapshot from
-time to time, and readers then take the newest snapshot and the batches after it.
+micro-batch appends the rows it changed with its ``batch_id``, and the table is the latest
+row per key. A micro-batch replayed after a failure appends the same rows again, which
+changes nothing. The aggregate itself stays in the streaming query's state store, which can
+be read from its checkpoint.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,73 +19,56 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from rillet.operators.ordered import latest_by_key
 
 BATCH_COL = "batch_id"
-ATTEMPT_COL = "attempt"
 
-#: Micro-batches between two snapshots of a table.
-SNAPSHOT_BATCHES = 16
 
-_SNAPSHOT = T.StructType([T.StructField(BATCH_COL, T.LongType()), T.StructField(ATTEMPT_COL, T.StringType())])
-
-
-def upsert_writer(path: str, keys: Sequence[str] = ()) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function appending each micro-batch's changed rows to an upsert log.
-
-    Each call writes a new attempt folder of its batch; a write job that fails leaves no
-    visible files, and a replayed batch adds an identical attempt that readers ignore. With
-    the table's ``keys``, every SNAPSHOT_BATCHES batches the table is also written as a
-    snapshot, in a folder that listings of the log skip.
-    """
+def upsert_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function appending each micro-batch's changed rows to an upsert log."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark, attempt = batch.sparkSession, uuid.uuid4().hex
-        batch.write.mode("errorifexists").parquet(
-            f"{path}/{BATCH_COL}={batch_id}/{ATTEMPT_COL}={attempt}")
-        if keys and batch_id % SNAPSHOT_BATCHES == SNAPSHOT_BATCHES - 1:
-            compact_upserts(spark, path, keys, batch.schema, f"{path}/_snapshots/{attempt}", batch_id + 1)
-            (spark.createDataFrame([(batch_id, attempt)], _SNAPSHOT).coalesce(1)
-             .write.mode("append").parquet(f"{path}/_snapshots/finished"))
+        batch.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
     return write
 
 
 def _with_batch(schema: T.StructType) -> T.StructType:
-    return T.StructType(schema.fields + _SNAPSHOT.fields)
-
-
-def _one_attempt_per_batch(log: DataFrame) -> DataFrame:
-    """Rows of the first attempt of every batch (attempts of a batch hold the same rows)."""
-    first = log.groupBy(BATCH_COL).agg(F.min(ATTEMPT_COL).alias(ATTEMPT_COL))
-    return log.join(first, [BATCH_COL, ATTEMPT_COL], "left_semi").select(*log.columns)
+    return T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType())])
 
 
-def read_upserts(spark: SparkSession, path: str, keys: Sequence[str],
-                 schema: T.StructType, before: int | None = None) -> DataFrame:
+def read_upserts(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
     """The current table of an upsert log: per key, the row from the latest batch.
 
-    ``schema`` lists the written columns (keys included); an empty log gives no rows. With
-    ``before``, the table as it was before that batch. Only the newest snapshot and the
-    batches after it are read.
+    ``schema`` lists the written columns (keys included); an empty log gives no rows.
     """
     names = [f.name for f in schema.fields]
     log = read_parquet_or_empty(spark, path, _with_batch(schema))
-    snapshots = read_parquet_or_empty(spark, f"{path}/_snapshots/finished", _SNAPSHOT)
-    if before is not None:
-        log, snapshots = log.where(F.col(BATCH_COL) < before), snapshots.where(F.col(BATCH_COL) < before)
-    newest = snapshots.orderBy(F.desc(BATCH_COL)).first()
-    if newest:
-        held = spark.read.schema(schema).parquet(f"{path}/_snapshots/{newest[ATTEMPT_COL]}")
-        log = (log.where(F.col(BATCH_COL) > newest[BATCH_COL]).select(*names, BATCH_COL)
-               .unionByName(held.withColumn(BATCH_COL, F.lit(newest[BATCH_COL]))))
     return latest_by_key(log, list(keys), BATCH_COL, [n for n in names if n not in keys]).select(*names)
 
 
 def read_update_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Every update record of an upsert log, tagged with its ``batch_id``."""
-    return _one_attempt_per_batch(spark.read.schema(_with_batch(schema)).parquet(path)).drop(ATTEMPT_COL)
+    return spark.read.schema(_with_batch(schema)).parquet(path).distinct()
 
 
-def compact_upserts(spark: SparkSession, path: str, keys: Sequence[str],
-                    schema: T.StructType, out: str, before: int | None = None) -> None:
-    """Write the table of an upsert log (before a batch, if given) to a new folder ``out``."""
-    read_upserts(spark, path, keys, schema, before).write.mode("errorifexists").parquet(out)
+def compact_upserts(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType, out: str) -> None:
+    """Write the table of an upsert log to a new folder ``out``."""
+    read_upserts(spark, path, keys, schema).write.mode("errorifexists").parquet(out)
+
+
+def read_state(spark: SparkSession, checkpoint: str, batch_id: int | None = None) -> DataFrame:
+    """Keys and values of a streaming query's last stateful operator, straight from its state
+    store: as of its latest micro-batch, or of the one given."""
+    reader = spark.read.format("statestore")
+    if batch_id is not None:
+        reader = reader.option("batchId", batch_id)
+    return reader.load(checkpoint).select("key.*", "value.*")
+
+
+def read_state_changes(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """``batch_id``, key and new value of every change of that state, from the first batch on.
+
+    With the RocksDB store, the query has to run with its changelog checkpoints enabled.
+    """
+    changes = (spark.read.format("statestore").option("readChangeFeed", True).option("changeStartBatchId", 0)
+               .load(checkpoint))
+    return changes.where("change_type = 'update'").select("batch_id", "key.*", "value.*")
 
 
 def run(writer: DataStreamWriter, trigger: dict | None = None) -> StreamingQuery:

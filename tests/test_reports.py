@@ -62,3 +62,29 @@ def test_balance_as_of_explicit_cut(spark, scratch):
     txn.write.parquet(f"{scratch}/txn_log.parquet")
     assert rows(transactions.balance_as_of(spark, scratch, cut=3)) == [("a", 2, 7), ("b", 1, 1)]
     assert rows(transactions.balance_as_of(spark, scratch)) == [("a", 2, 7)]
+
+
+def test_synced_copy_equals_the_table_and_the_next_run_has_no_changes(spark, sf001, scratch):
+    from rillet.operators.tables import table_snapshot
+    from rillet.plans import reports
+    from rillet.sources.topics import read_topic
+    places = {"copy": f"{scratch}/copy", "store": f"{scratch}/positions"}
+    table = rows(table_snapshot(read_topic(spark, sf001, "join_left")).select("key", "value"))
+    assert reports.sync_table_changes(spark, sf001, **places).count() > 0
+    assert rows(reports.read_copy(spark, places["copy"])) == table
+    assert reports.sync_table_changes(spark, sf001, **places).count() == 0
+    reports.sync_table_changes(spark, sf001, copy=places["copy"], store=f"{scratch}/lost")  # positions were not stored
+    assert rows(reports.read_copy(spark, places["copy"])) == table
+
+
+def test_daily_top_words_follow_late_lines(spark, scratch):
+    from rillet.session import fresh_app_id
+    from rillet.sources.topics import RECORD_SCHEMA
+    from rillet.streaming import apps
+    day, app, d = datetime.datetime(2026, 3, 2, 12), fresh_app_id("top-words"), datetime.date(2026, 3, 2)
+    for seq, (line, when) in enumerate([("b a b", day), ("c", day + datetime.timedelta(days=1)), ("C c c a", day)]):
+        (spark.createDataFrame([(seq, "t", 0, seq, when, None, line)], RECORD_SCHEMA).write.mode("append")
+         .parquet(f"{scratch}/topic"))
+        apps.daily_top_words_app(spark, f"{scratch}/topic", f"{scratch}/out", app, words=2)
+    got = rows(apps.read_daily_top_words(spark, f"{scratch}/out"))
+    assert got == [(d, 1, "c", 3), (d, 2, "a", 2), (d + datetime.timedelta(days=1), 1, "c", 1)]

@@ -14,8 +14,7 @@ from rillet.plans import colours, tables, transactions, words
 from rillet.session import fresh_app_id
 from rillet.sources.topics import RECORD_SCHEMA, TXN_SCHEMA, read_topic
 from rillet.streaming import apps
-from rillet.streaming.changelog import changelog_writer
-from rillet.streaming.first_copies import newly_first
+from rillet.streaming.changelogs import changelog_writer
 from rillet.streaming.sinks import compact_upserts, read_update_stream, read_upserts, upsert_writer
 
 
@@ -82,31 +81,18 @@ def test_exactly_once_balance_over_one_run(spark, sf001, scratch):
     assert rows(apps.read_balances(spark, f"{scratch}/out")) == rows(expected_balances(spark, sf001))
 
 
-def test_earlier_copies_that_arrive_late_correct_balances(spark, scratch):
+def test_earlier_copies_that_differ_correct_balances(spark, scratch):
     """Copies of a message that differ in account and amount, one micro-batch each, made up for the test."""
-    write = apps._balance_writer(f"{scratch}/log", f"{scratch}/out")
     arrivals = [[(1, 9, "a", 5), (2, 3, "b", 7)], [(1, 4, "c", 6), (1, 5, "b", 1)], [(1, 8, "a", 5), (3, 10, "b", 1)],
                 [(2, 2, None, None)]]
     expected = [[("a", 1, 5), ("b", 1, 7)], [("b", 1, 7), ("c", 1, 6)], [("b", 2, 8), ("c", 1, 6)],
                 [("b", 1, 1), ("c", 1, 6)]]
-    for batch, (arrived, want) in enumerate(zip(arrivals, expected)):
-        for _ in range(1 + batch % 2):  # every other one is replayed
-            write(spark.createDataFrame(arrived, "id long, seq long, account string, amount long"), batch)
-        assert rows(apps.read_balances(spark, f"{scratch}/out")) == want
-
-
-def test_a_batch_looks_only_where_its_ids_may_lie(spark, scratch):
-    """Later batches don't need the copies of batches with other ids: those are made unreadable here."""
-    schema = "id long, seq long"
-    for batch in range(3):
-        newly_first(spark.createDataFrame([(100 * batch + i, i) for i in range(5)], schema), batch, f"{scratch}/log")
-    ranges = read_upserts(spark, f"{scratch}/log/ranges", ["batch"], T.StructType.fromDDL("batch long, folder string"))
-    for row in ranges.where("batch <> 1").collect():
-        for file in glob.glob(f"{row.folder}/*.parquet"):
-            with open(file, "w") as f:  # written by this test
-                f.write("damaged")
-    found = newly_first(spark.createDataFrame([(102, 1), (103, 7), (105, 1)], schema), 3, f"{scratch}/log")
-    assert rows(found) == [(102, 1, 1), (102, 2, -1), (105, 1, 1)]
+    app = fresh_app_id("late-copies")
+    for arrived, want in zip(arrivals, expected):
+        spark.createDataFrame([(s, "t", 0, s, None, k, None if n is None else f'{{"amount": {n}}}', i)
+                               for i, s, k, n in arrived], TXN_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+        apps.exactly_once_balance_app(spark, f"{scratch}/topic", f"{scratch}/out", app)
+        assert rows(apps.correct_balances(spark, f"{scratch}/topic", f"{scratch}/out")) == want
 
 
 def test_favourite_colours_stream_equals_batch(spark, sf001, scratch):
@@ -123,6 +109,18 @@ def test_favourite_colours_stream_equals_batch(spark, sf001, scratch):
     assert users.count() == good.select("key").distinct().count()
 
 
+def test_word_count_changes_come_from_the_state_and_end_at_the_count(spark, sf001, scratch):
+    arrive = split_topic(spark, sf001, "word_lines", f"{scratch}/topic", 3, RECORD_SCHEMA)
+    app = fresh_app_id("wc-changes")
+    for i in range(3):
+        arrive(i)
+        apps.word_count_app(spark, f"{scratch}/topic", f"{scratch}/out", app)
+    changes = apps.read_word_count_changes(spark, app)
+    assert rows(changes) == rows(read_update_stream(spark, f"{scratch}/out", apps.WORD_COUNT_SCHEMA).select(*changes.columns))
+    last = changes.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))
+    assert rows(last) == rows(words.word_count_batch(spark, sf001))
+
+
 def test_join_stream_final_state_equals_batch_table(spark, sf001, scratch):
     left = split_topic(spark, sf001, "join_left", f"{scratch}/left", 2, RECORD_SCHEMA)
     right = split_topic(spark, sf001, "join_right", f"{scratch}/right", 2, RECORD_SCHEMA)
@@ -260,16 +258,36 @@ def test_changelogs_are_exact_when_files_arrive_out_of_order(spark, sf001, scrat
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
-def test_changelog_state_comes_from_snapshots(spark, scratch, monkeypatch):
-    """Twelve micro-batches with a snapshot after every third; the last record comes late."""
-    monkeypatch.setattr("rillet.streaming.changelog.SNAPSHOT_BATCHES", 3)
-    log, amounts = apps.BALANCE_UPDATES, [(seq, "ab"[seq % 2], seq) for seq in range(1, 13)]
-    write = changelog_writer(f"{scratch}/out", log)
-    for batch, record in enumerate([*amounts[:4], *amounts[5:], amounts[4]]):
-        write(spark.createDataFrame([record], log.record_schema), batch)
+def _one_by_one(spark, scratch, log, records, width):
+    """Publish records one per micro-batch, every third one replayed; returns the changes."""
+    write = changelog_writer(f"{scratch}/out", log, f"{scratch}/latest", width=width)
+    for batch, record in enumerate(records):
+        for _ in range(1 + (batch % 3 == 2)):
+            write(spark.createDataFrame([record], log.record_schema), batch)
+    return rows(apps.read_changes(spark, f"{scratch}/out", log))
+
+
+def test_changes_are_worked_out_from_the_range_of_a_record_on(spark, scratch):
+    """Ranges of four records; the last record comes late."""
+    log, amounts = apps.BALANCE_UPDATES, [(seq, "ab"[seq % 2], seq) for seq in range(1, 9)]
+    found = _one_by_one(spark, scratch, log, [*amounts[:4], *amounts[5:], amounts[4]], 4)
     expected = [(s, k, sum(x[1] == k for x in amounts[:s]), sum(x[2] for x in amounts[:s] if x[1] == k))
                 for s, k, _ in amounts]
-    assert rows(apps.read_changes(spark, f"{scratch}/out", log)) == rows(spark.createDataFrame(expected, log.result_schema))
+    assert found == rows(spark.createDataFrame(expected, log.result_schema))
+
+
+def test_group_counts_start_from_the_members_of_earlier_ranges(spark, scratch):
+    from rillet.operators.changelogs import group_count_changelog
+    votes = [(s, f"k{s % 3}", [None, "red", "blue", "green"][s * 7 % 11 % 4]) for s in range(1, 8)]
+    found = _one_by_one(spark, scratch, apps.GROUP_COUNTS, [*votes[:3], *votes[4:], votes[3]], 3)
+    assert found == rows(group_count_changelog(spark.createDataFrame(votes, apps.GROUP_COUNTS.record_schema)))
+
+
+def test_a_range_that_loses_its_changes_has_none(spark, scratch):
+    """A late record moves the end of a match before the range that held it."""
+    records = [(1, "k", "x", "L", 0), (2, "k", "y", "R", 0), (11, "k", None, "L", 0), (5, "k", None, "L", 0)]
+    found = _one_by_one(spark, scratch, apps.join_updates("inner"), records, 10)
+    assert found == [(2, "k", "x-y"), (5, "k", None)]
 
 
 def test_word_count_updates_stream(spark, sf001, scratch):
@@ -328,26 +346,6 @@ def test_compacted_upsert_log_equals_its_table(spark, scratch):
     assert rows(spark.read.parquet(f"{scratch}/snapshot")) == rows(table)
 
 
-def test_upsert_log_is_read_from_its_newest_snapshot(spark, scratch, monkeypatch):
-    monkeypatch.setattr("rillet.streaming.sinks.SNAPSHOT_BATCHES", 3)
-    schema = apps.WORD_COUNT_SCHEMA
-    plain, folded = upsert_writer(f"{scratch}/plain"), upsert_writer(f"{scratch}/folded", ["word"])
-    for batch in range(8):
-        changed = spark.createDataFrame([("every", batch), (f"only {batch % 5}", batch)], schema).coalesce(1)
-        for write in (plain, folded):
-            write(changed, batch)
-    for before in (None, 3, 5, 6):
-        assert rows(read_upserts(spark, f"{scratch}/folded", ["word"], schema, before)) == \
-            rows(read_upserts(spark, f"{scratch}/plain", ["word"], schema, before))
-    assert rows(read_update_stream(spark, f"{scratch}/folded", schema)) == \
-        rows(read_update_stream(spark, f"{scratch}/plain", schema))
-    for file in glob.glob(f"{scratch}/folded/batch_id=[0-5]/*/*.parquet"):
-        with open(file, "w") as f:  # written by this test; no longer needed for the table
-            f.write("damaged")
-    assert rows(read_upserts(spark, f"{scratch}/folded", ["word"], schema)) == \
-        rows(read_upserts(spark, f"{scratch}/plain", ["word"], schema))
-
-
 def test_join_app_over_backlog_in_bounded_micro_batches(spark, sf001, scratch):
     left = split_topic(spark, sf001, "join_left", f"{scratch}/left", 3, RECORD_SCHEMA)
     right = split_topic(spark, sf001, "join_right", f"{scratch}/right", 3, RECORD_SCHEMA)
