@@ -12,6 +12,7 @@ import hashlib
 import json
 import os
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -34,14 +35,11 @@ PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: The fast encoder fails on white space longer than this; the slower one takes such texts.
 LONGEST_SPACE = re.compile(r"\s{100000}")
 
-#: Windows that a task remembers, and the most tokens of one that it does.
-HELD_WINDOWS, HELD_TOKENS = 300_000, 64
+#: Windows that a task remembers, and the most byte-level tokens of one that returns.
+HELD_WINDOWS, HELD_TOKENS = 400_000, 64
 
-#: Linked pairs that a task counts before it hands them on.
-HELD_PAIRS = 500_000
-
-#: Documents in a piece of work that looks its pairs' counts up together.
-DOCUMENTS = 4096
+#: Windows, each time they occur, after which a piece of documents is complete.
+PIECE_WINDOWS = 400_000
 
 
 class ByteTokenizer:
@@ -85,39 +83,56 @@ class PieceTokenizer:
         return self.model.encode(text)
 
 
-class Window:
-    """The groups of a window: as text, how many, and how often each pair of ids is linked."""
-
-    def __init__(self, a: list[int], b: list[int], lengths_a: np.ndarray, lengths_b: np.ndarray):
-        ends_a, ends_b = np.cumsum(lengths_a[a]), np.cumsum(lengths_b[b])
-        shared = np.intersect1d(ends_a, ends_b)
-        groups, links, at_a, at_b = [], Counter(), 0, 0
-        for to_a, to_b in zip((np.searchsorted(ends_a, shared) + 1).tolist(), (np.searchsorted(ends_b, shared) + 1).tolist()):
-            some_a, some_b = a[at_a:to_a], b[at_b:to_b]
-            groups.append(f"{','.join(map(str, some_a))}|{','.join(map(str, some_b))}")
-            counted = Counter(some_b).items()
-            for x, n in Counter(some_a).items():
-                for y, m in counted:
-                    links[x << 32 | y] += n * m
-            at_a, at_b = to_a, to_b
-        self.text, self.groups = ";".join(groups).encode(), len(groups)
-        self.pairs = np.fromiter(links.keys(), np.int64, len(links))
-        self.times = np.fromiter(links.values(), np.int64, len(links))
+class Windows:
+    """Aligned windows by number: their groups as text, and how often each pair of ids is linked."""
+
+    def __init__(self, lengths_a: list[int], lengths_b: list[int]):
+        self.lengths_a, self.lengths_b = lengths_a, lengths_b
+        self.texts: list[bytes] = []
+        self.groups, self.times, self.pairs, self.ends = array("q"), array("q"), array("q"), array("q", [0])
+
+    def add(self, a: list[int], b: list[int]) -> int:
+        """Align a window whose tokens of both kinds cover the same bytes; returns its number."""
+        groups, links = [], {}
+        at_a = at_b = to_b = end_a = end_b = 0
+        for to_a, token in enumerate(a, 1):
+            end_a += self.lengths_a[token]
+            while end_b < end_a:
+                end_b += self.lengths_b[b[to_b]]
+                to_b += 1
+            if end_a == end_b:
+                some_a, some_b = a[at_a:to_a], b[at_b:to_b]
+                groups.append(f"{','.join(map(str, some_a))}|{','.join(map(str, some_b))}")
+                if len(some_b) > 8:  # few ids return often in a long group
+                    counted_a, counted_b = Counter(some_a).items(), Counter(some_b).items()
+                else:
+                    counted_a, counted_b = [(x, 1) for x in some_a], [(y, 1) for y in some_b]
+                for x, n in counted_a:
+                    for y, m in counted_b:
+                        links[x << 32 | y] = links.get(x << 32 | y, 0) + n * m
+                at_a, at_b = to_a, to_b
+        self.texts.append(";".join(groups).encode())
+        self.groups.append(len(groups))
+        self.pairs.extend(links)
+        self.times.extend(links.values())
+        self.ends.append(len(self.pairs))
+        return len(self.texts) - 1
 
 
 class Aligner:
-    """Aligns texts, and remembers the windows it has seen."""
+    """Aligns texts, and remembers the windows it has seen until it is cleared."""
 
     def __init__(self, tokenizer_a, tokenizer_b):
         self.a, self.b = tokenizer_a, tokenizer_b
         self.lengths = [np.array([len(t) for t in x.tokens], np.int64) for x in (self.a, self.b)]
         self.spaced = [np.array([t.startswith(b" ") for t in x.tokens]) for x in (self.a, self.b)]
-        self.windows: dict[tuple[bytes, bytes], Window] = {}
+        self.clear()
 
-    def _window(self, a: np.ndarray, b: np.ndarray) -> Window:
-        return Window(a.tolist(), b.tolist(), *self.lengths)
+    def clear(self) -> None:
+        self.known: dict[tuple[bytes, bytes], int] = {}
+        self.windows = Windows(*(x.tolist() for x in self.lengths))
 
-    def align(self, data: bytes | None) -> tuple[int, int, list[Window]]:
+    def align(self, data: bytes | None) -> tuple[int, int, list[int]]:
         """Number of tokens of each tokenizer, and the windows of the text in order.
 
         A text that is null or empty, or that a tokenizer doesn't keep byte for byte, has none.
@@ -125,47 +140,33 @@ class Aligner:
         text = (data or b"").decode(errors="replace")
         if not text:
             return 0, 0, []
-        whole = b" " + data
-        ids = []
-        for tokenizer, given in ((self.a, " " + text), (self.b, text)):
-            found = tokenizer.encode(given)
-            if b"".join(map(tokenizer.tokens.__getitem__, found)) != whole:
-                return 0, 0, []
-            ids.append(np.array(found, np.int32))
-        a, b = ids
-        ends_a, ends_b = np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b])
+        whole, a, b = b" " + data, self.a.encode(" " + text), self.b.encode(text)
+        # Byte-level tokens keep all that is valid UTF-8.
+        if b"".join(map(self.b.tokens.__getitem__, b)) != whole or "\ufffd" in text and text.encode() != data:
+            return 0, 0, []
+        token_a, token_b = np.array(a, np.int32), np.array(b, np.int32)
+        ends_a, ends_b = np.cumsum(self.lengths[0][token_a]), np.cumsum(self.lengths[1][token_b])
         # An anchor is an end that both share, with a token that starts with a space after it.
-        before = ends_a[:-1][self.spaced[0][a[1:]]], ends_b[:-1][self.spaced[1][b[1:]]]
+        before = ends_a[:-1][self.spaced[0][token_a[1:]]], ends_b[:-1][self.spaced[1][token_b[1:]]]
         anchors = np.append(np.intersect1d(*before, assume_unique=True), len(whole))
         to_a, to_b = ((np.searchsorted(e, anchors) + 1).tolist() for e in (ends_a, ends_b))
-        raw_a, raw_b, windows, known, at_a, at_b = a.tobytes(), b.tobytes(), [], self.windows, 0, 0
+        raw_a, raw_b, known, found, at_a, at_b = token_a.tobytes(), token_b.tobytes(), self.known, [], 0, 0
         for end_a, end_b in zip(to_a, to_b):
             key = raw_a[4 * at_a:4 * end_a], raw_b[4 * at_b:4 * end_b]
             window = known.get(key)
             if window is None:
-                window = self._window(a[at_a:end_a], b[at_b:end_b])
-                if end_a - at_a + end_b - at_b <= HELD_TOKENS:
-                    if len(known) >= HELD_WINDOWS:
-                        known.clear()
+                window = self.windows.add(a[at_a:end_a], b[at_b:end_b])
+                if end_a - at_a <= HELD_TOKENS:
                     known[key] = window
-            windows.append(window)
+            found.append(window)
             at_a, at_b = end_a, end_b
-        return len(a), len(b), windows
-
-
-def _sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, and the sum of each one's values."""
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
-    return keys[starts], np.add.reduceat(values[order], starts) if len(keys) else values
+        return len(a), len(b), found
 
 
-def _links(windows: list[Window]) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs linked in a text and how often."""
-    if not windows:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    return _sum_by(np.concatenate([w.pairs for w in windows]), np.concatenate([w.times for w in windows]))
+def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions of several runs, one run after the other."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
 
 
 _aligners: dict[str, Aligner] = {}
@@ -179,53 +180,65 @@ def aligner(folder: str) -> Aligner:
 
 
 class _Piece:
-    """Some documents as numbers of windows, with the pairs linked in each window."""
-
-    def __init__(self):
-        self.rows, self.numbers, self.windows, self.pairs, self.held = [], {}, [], [], 0
-
-    def add(self, doc: object, n_a: int, n_b: int, windows: list[Window]) -> None:
-        number = self.numbers.setdefault
-        found = [number(id(w), len(self.numbers)) for w in windows]
-        if len(self.numbers) > len(self.windows):
-            new = {number(id(w), 0): w for w in windows}
-            self.windows += [new[i] for i in range(len(self.windows), len(self.numbers))]
-        digest = hashlib.sha256(b";".join([w.text for w in windows])).hexdigest() if windows else ""
-        pairs, times = _links(windows)
-        self.rows.append((doc, n_a, n_b, sum([w.groups for w in windows]), int(times.sum()), digest,
-                          np.array(found, np.int32).tobytes()))
-        self.pairs.append(pairs)
-        self.held += len(pairs) + len(found)
+    """Some documents as numbers of windows."""
+
+    def __init__(self, tokens: Aligner):
+        self.aligner, self.rows, self.found, self.held = tokens, [], [], 0
+
+    def add(self, doc: object, data: bytes | None) -> None:
+        n_a, n_b, found = self.aligner.align(data)
+        texts = self.aligner.windows.texts
+        digest = hashlib.sha256(b";".join([texts[i] for i in found])).hexdigest() if found else ""
+        self.rows.append((doc, n_a, n_b, digest))
+        self.found.append(np.array(found, np.int32))
+        self.held += len(found)
 
     def batch(self, number: int, id_type: pa.DataType) -> pa.RecordBatch:
-        """One row; ``pairs`` with the number of documents here that have each."""
-        docs, n_a, n_b, groups, links, digests, found = zip(*self.rows)
-        together = np.concatenate(self.pairs)
-        pairs, counts = _sum_by(together, np.ones(len(together), np.int64))
-        sizes = np.array([len(w.pairs) for w in self.windows], np.int32)
-        held = [np.concatenate([np.zeros(0, np.int64), *[getattr(w, x) for w in self.windows]]) for x in ("pairs", "times")]
+        """One row: the documents, their windows, and the pairs of ids linked in each window.
+        ``pairs`` and ``counts`` say in how many of these documents a pair is linked."""
+        held = self.aligner.windows
+        used, found = np.unique(np.concatenate(self.found), return_inverse=True)
+        ends, groups = np.array(held.ends), np.array(held.groups)[used]
+        starts, sizes = ends[used], ends[used + 1] - ends[used]
+        at = _spread(starts, sizes)
+        window_pairs, times = np.array(held.pairs)[at], np.array(held.times)[at]
+        pairs, codes = np.unique(window_pairs, return_inverse=True)
+        # Each window of a document once, then each pair of these windows once.
+        owners = np.repeat(np.arange(len(self.found)), [len(f) for f in self.found])
+        once = np.unique(owners << 32 | found)
+        first, window = np.append(0, np.cumsum(sizes))[once & 0xFFFFFFFF], sizes[once & 0xFFFFFFFF]
+        linked = np.unique(np.repeat(once >> 32, window) << 32 | codes[_spread(first, window)])
+        counts = np.bincount(linked & 0xFFFFFFFF, minlength=len(pairs))
+        docs, n_a, n_b, digests = zip(*self.rows)
+        links = np.diff(np.append(0, np.cumsum(times))[np.append(0, np.cumsum(sizes))])
+        upto = np.append(0, np.cumsum([len(f) for f in self.found]))
+        n_groups, n_links = (np.diff(np.append(0, np.cumsum(v[found]))[upto]) for v in (groups, links))
         columns = {
             "piece": pa.array([number], pa.int64()), "docs": pa.array([list(docs)], pa.list_(id_type)),
-            **{k: pa.array([list(v)], pa.list_(pa.int64())) for k, v in (
-                ("n_a", n_a), ("n_b", n_b), ("n_groups", groups), ("n_links", links))},
-            "digests": pa.array([list(digests)], pa.list_(pa.string())), "found": pa.array([list(found)], pa.list_(pa.binary())),
-            **{k: pa.array([v.tobytes()], pa.binary()) for k, v in (
-                ("sizes", sizes), ("window_pairs", held[0]), ("times", held[1].astype(np.int32)))},
+            **{k: pa.array([v], pa.list_(pa.int64())) for k, v in (
+                ("n_a", n_a), ("n_b", n_b), ("n_groups", n_groups), ("n_links", n_links), ("upto", upto))},
+            "digests": pa.array([digests], pa.list_(pa.string())),
+            **{k: pa.array([v.astype(t).tobytes()], pa.binary()) for k, v, t in (
+                ("found", found, np.int32), ("sizes", sizes, np.int32), ("window_pairs", window_pairs, np.int64),
+                ("times", times, np.int32))},
             "pairs": pa.array([pairs], pa.list_(pa.int64())), "counts": pa.array([counts], pa.list_(pa.int64()))}
         return pa.RecordBatch.from_pydict(columns)
 
 
 def _pieces(folder: str, id_type: pa.DataType):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers_, piece, number = aligner(folder), _Piece(), None
+        tokens, number = aligner(folder), None
+        piece = _Piece(tokens)
         for batch in batches:
             ids, parts = batch["id"].to_pylist(), batch["part"]
             for at, data in enumerate(as_bytes(batch["text"])):
                 number = parts[at].as_py() if number is None else number
-                piece.add(ids[at], *tokenizers_.align(data))
-                if len(piece.rows) >= DOCUMENTS or piece.held >= HELD_PAIRS:
+                piece.add(ids[at], data)
+                if piece.held >= PIECE_WINDOWS:
                     yield piece.batch(number, id_type)
-                    piece, number = _Piece(), None
+                    piece, number = _Piece(tokens), None
+                    if len(tokens.windows.texts) > HELD_WINDOWS:
+                        tokens.clear()
         if piece.rows:
             yield piece.batch(number, id_type)
     return align
@@ -237,13 +250,11 @@ def _score(pieces: pa.Table, counts: pa.Table) -> pa.Table:
     order = np.argsort(pairs := counts["pair"].to_numpy())
     total, best = counts["total"].to_numpy()[order], counts["best"].to_numpy()[order]
     at = np.searchsorted(pairs[order], np.frombuffer(row["window_pairs"], np.int64))
-    times, sizes = np.frombuffer(row["times"], np.int32), np.frombuffer(row["sizes"], np.int32)
-    ends = np.cumsum(sizes)
-    sums = []
+    times, sizes, found = (np.frombuffer(row[c], np.int32) for c in ("times", "sizes", "found"))
+    ends, sums = np.append(0, np.cumsum(sizes)), []
     for value in (times * best[at], times * total[at]):
-        upto = np.append(0, np.cumsum(value))
-        window = upto[ends] - upto[ends - sizes]
-        sums.append([int(window[np.frombuffer(f, np.int32)].sum()) for f in row["found"]])
+        window = np.diff(np.append(0, np.cumsum(value))[ends])
+        sums.append(np.diff(np.append(0, np.cumsum(window[found]))[row["upto"]]))
     return pa.table({
         "id": pieces["docs"].combine_chunks().flatten(), "n_a": row["n_a"], "n_b": row["n_b"], "n_groups": row["n_groups"],
         "n_links": row["n_links"], "n_best": pa.array(sums[0], pa.int64()), "count_sum": pa.array(sums[1], pa.int64()),
@@ -266,10 +277,10 @@ def align_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     piece asks once for the count of each of its pairs, and no table of all pairs is broadcast.
     """
     folder, kind = folder or os.environ["TOKENIZER_DIR"], docs.schema[id_col].dataType
-    arrays = "n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, digests array<string>, found array<binary>"
+    arrays = "n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, upto array<long>, digests array<string>"
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("part"))
     id_type = pa.int64() if kind.simpleString() == "bigint" else pa.int32() if kind.simpleString() == "int" else pa.string()
-    pieces = rows.mapInArrow(_pieces(folder, id_type), f"piece long, docs array<{kind.simpleString()}>, {arrays}, sizes binary, "
+    pieces = rows.mapInArrow(_pieces(folder, id_type), f"piece long, docs array<{kind.simpleString()}>, {arrays}, found binary, sizes binary, "
                              "window_pairs binary, times binary, pairs array<long>, counts array<long>").checkpoint()
     wanted = pieces.select(F.col("piece").alias("of"), F.explode(F.arrays_zip("pairs", "counts")).alias("p")).select(
         "of", F.col("p.pairs").alias("pair"), F.col("p.counts").alias("n"))

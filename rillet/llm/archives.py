@@ -128,15 +128,12 @@ def read_archive(data: bytes) -> Iterator[dict[str, object]]:
         yield parse_record(b"".join(record))
 
 
-def _mark_revisits(pages: DataFrame) -> DataFrame:
-    """``pages`` (page_id, url, payload) with ``digest`` and ``refers_to``, the first page with
-    an equal payload, if that is another."""
-    rows = pages.withColumn("digest", F.sha2("payload", 256))
-    first = (rows.where(F.octet_length("payload") >= REVISIT_BYTES).groupBy(F.col("digest").alias("_same"))
-             .agg(F.min("page_id").alias("_first"), F.count("*").alias("_copies")).where("_copies > 1"))
-    return (rows.join(first, F.col("digest") == F.col("_same"), "left")
-            .withColumn("refers_to", F.when(~F.col("page_id").eqNullSafe(F.col("_first")), F.col("_first")))
-            .drop("_same", "_first", "_copies"))
+def _revisits(pages: DataFrame) -> DataFrame:
+    """``page_id``, ``digest`` and ``refers_to``, the first page with an equal payload, of all
+    pages (page_id, payload, digest) for which that is another."""
+    rows = pages.where(F.octet_length("payload") >= REVISIT_BYTES).select("page_id", "digest")
+    first = rows.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return rows.join(first, "digest").where(~F.col("page_id").eqNullSafe(F.col("refers_to"))).distinct()
 
 
 def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
@@ -148,8 +145,9 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     Repeated rows with that id are all responses. An empty table makes no archives. Other columns
     are ignored. ``date`` is when the pages were fetched, by default now.
     """
-    rows = _mark_revisits(pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"),
-                                       F.coalesce(F.col(html_col), F.lit("")).cast("binary").alias("payload")))
+    rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"),
+                        F.coalesce(F.col(html_col), F.lit("")).cast("binary").alias("payload")
+                        ).withColumn("digest", F.sha2("payload", 256))
     date = date or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     size = pages.agg(F.sum(F.octet_length(html_col))).first()[0] or 0
     sample = pages.select(html_col).where(F.octet_length(html_col) > 0).limit(SAMPLE_PAGES).collect()
@@ -169,7 +167,11 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
                 yield pa.RecordBatch.from_pydict({"frame": pa.array(frames, pa.binary())})
                 frames = []
 
-    archives = rows.repartition(size // ARCHIVE_BYTES + 1, F.xxhash64("page_id", "url")).mapInArrow(compress, "frame binary")
+    # Payloads move once: the marks of revisits join them as they are dealt to archives.
+    keys = ["_page", "digest"]
+    dealt = rows.withColumn("_page", F.coalesce("page_id", F.lit(-1))).repartition(size // ARCHIVE_BYTES + 1, *keys)
+    marked = dealt.join(_revisits(rows).withColumn("_page", F.coalesce("page_id", F.lit(-1))).drop("page_id"), keys, "left")
+    archives = marked.select("page_id", "url", "payload", "digest", "refers_to").mapInArrow(compress, "frame binary")
     # Spark's text files hold any bytes; this way a failed task leaves no half archive.
     archives.select(F.col("frame").cast("string")).write.option("lineSep", BETWEEN.decode()).text(path)
 
