@@ -1,7 +1,7 @@
 """Extract the main text of web pages by their line-block distribution.
 
 Markup is stripped to lines, one per block element. Text lengths are summed over a sliding
-window of lines; where the sum surges the main text begins, and where no text follows it ends.
+window of lines; where the sum surges the main text begins, and where it dives for good it ends.
 Lines in menus, footers, adverts and the like are taken out before, and so is everything
 outside an element that the page itself marks as its article. An element that holds the
 article, or most of the text, never counts as one of these, whatever its class or tag.
@@ -44,25 +44,42 @@ _LABEL = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|c
                     r"subscribe|complementary|contentinfo)(?:$|[\s_-])")
 #: Classes and ids of parts that can be longer than the main text without being it.
 _APART = re.compile(r"(?:^|\s)(?:comments?|respond|cookies?|consent)(?:$|[\s_-])")
-_TAG = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+#: A tag, comment or declaration begins. In a tag, a quote counts only right after an equals sign,
+#: and one that is never closed doesn't count.
+_MARKUP = re.compile(r"<(?:!--|[!?]|/?[a-zA-Z])")
+_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>")
+#: A line that closes a text: it ends like a sentence and is no copyright notice.
+_SENTENCE = re.compile(r"^(?!.*(?:©|copyright|all rights reserved)).*[.!?…。！？:;][\"'”’»)\]]*$", re.I | re.S)
 _MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
 def _tokens(html: str) -> list[tuple[str, str]]:
-    """('', text), ('<name', attributes) and ('</name', '') in page order, without raw content."""
-    out, at = [], 0
-    while tag := _TAG.search(html, at):
-        if tag.start() > at:
-            out.append(("", html[at:tag.start()]))
-        at = tag.end()
-        name = (tag[2] or "").lower()
-        if not name:
+    """('', text), ('<name', attributes) and ('</name', '') in page order, without raw content.
+
+    The page is read once. A tag that never ends takes the rest of the page, as in a browser;
+    raw content that never ends counts as text.
+    """
+    out, at, endless = [], 0, set()
+    while start := _MARKUP.search(html, at):
+        if start.start() > at:
+            out.append(("", html[at:start.start()]))
+        if start[0] in ("<!--", "<!", "<?"):
+            close = "-->" if start[0] == "<!--" else ">"
+            end = html.find(close, start.end())
+            at = len(html) if end < 0 else end + len(close)
             continue
+        tag = _TAG.match(html, start.start())
+        if not tag:
+            return out
+        at, name = tag.end(), tag[2].lower()
         if name in RAW and not tag[1]:
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
-            at = end.end() if end else at
+            end = None if name in endless else re.compile(rf"</{name}\s*+>", re.I).search(html, at)
+            if end:
+                at = end.end()
+            else:
+                endless.add(name)
             continue
-        out.append((f"<{tag[1]}{name}", tag[3] or ""))
+        out.append((f"<{tag[1]}{name}", tag[3]))
     if at < len(html):
         out.append(("", html[at:]))
     return out
@@ -162,17 +179,27 @@ def lines(html: str) -> tuple[list[str], list[bool], bool]:
 
 
 def main_text(html: str | None) -> str:
-    """Usable lines from the surge on, joined by line feeds; empty for null or empty pages.
+    """Usable lines from the surge to the dive, joined by line feeds; empty for null or empty pages.
 
-    On a page with a marked article, and if no window reaches the surge, all usable lines are
-    the text. Other lines are left out before the windows are summed, so an advert in
-    mid-article ends nothing.
+    The dive comes after the last line with which a window still reaches the surge. Lines right
+    behind it that end like sentences close the text and stay, and so do the last lines if they
+    don't fill a window. On a page with a marked article,
+    and if no window reaches the surge, all usable lines are the text. Other lines are left out
+    before the windows are summed, so an advert in mid-article ends nothing.
     """
     texts, inside, marked = lines(html or "")
     usable = [t for t, ok in zip(texts, inside) if ok]
-    sums = (sum(map(len, usable[at:at + WINDOW_LINES])) for at in range(len(usable)))
-    surge = 0 if marked else next((at for at, chars in enumerate(sums) if chars >= SURGE_CHARS), 0)
-    return "\n".join(usable[surge:])
+    full = [at for at in range(len(usable)) if sum(map(len, usable[at:at + WINDOW_LINES])) >= SURGE_CHARS]
+    if marked or not full:
+        return "\n".join(usable)
+    dive = full[-1] + 1
+    # A window can begin before the line that fills it.
+    dive += max(range(WINDOW_LINES), key=lambda k: len(usable[full[-1] + k]) if full[-1] + k < len(usable) else 0)
+    while dive < len(usable) and _SENTENCE.search(usable[dive]):
+        dive += 1
+    if len(usable) - dive < WINDOW_LINES:
+        dive = len(usable)
+    return "\n".join(usable[full[0]:dive])
 
 
 def page_text(html: Column) -> Column:
