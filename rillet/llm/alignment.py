@@ -15,6 +15,7 @@ import re
 from array import array
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.text import as_bytes, read_table
+from rillet.llm.text import as_bytes, hash_runs, read_table
 
 BYTE_BPE, PIECE_BPE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
@@ -38,8 +39,8 @@ LONGEST_SPACE = re.compile(r"\s{100000}")
 #: Windows that a task remembers, and the most byte-level tokens of one that returns.
 HELD_WINDOWS, HELD_TOKENS = 400_000, 64
 
-#: Windows, each time they occur, after which a piece of documents is complete.
-PIECE_WINDOWS = 400_000
+#: Byte-level tokens after which a piece of documents is complete.
+PIECE_TOKENS = 1_000_000
 
 
 class ByteTokenizer:
@@ -132,35 +133,57 @@ class Aligner:
         self.known: dict[tuple[bytes, bytes], int] = {}
         self.windows = Windows(*(x.tolist() for x in self.lengths))
 
-    def align(self, data: bytes | None) -> tuple[int, int, list[int]]:
-        """Number of tokens of each tokenizer, and the windows of the text in order.
+    def encode(self, data: bytes | None) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of both tokenizers.
 
         A text that is null or empty, or that a tokenizer doesn't keep byte for byte, has none.
         """
         text = (data or b"").decode(errors="replace")
         if not text:
-            return 0, 0, []
-        whole, a, b = b" " + data, self.a.encode(" " + text), self.b.encode(text)
+            return _NONE, _NONE
+        a, b = self.a.encode(" " + text), self.b.encode(text)
         # Byte-level tokens keep all that is valid UTF-8.
-        if b"".join(map(self.b.tokens.__getitem__, b)) != whole or "\ufffd" in text and text.encode() != data:
-            return 0, 0, []
-        token_a, token_b = np.array(a, np.int32), np.array(b, np.int32)
-        ends_a, ends_b = np.cumsum(self.lengths[0][token_a]), np.cumsum(self.lengths[1][token_b])
-        # An anchor is an end that both share, with a token that starts with a space after it.
-        before = ends_a[:-1][self.spaced[0][token_a[1:]]], ends_b[:-1][self.spaced[1][token_b[1:]]]
-        anchors = np.append(np.intersect1d(*before, assume_unique=True), len(whole))
-        to_a, to_b = ((np.searchsorted(e, anchors) + 1).tolist() for e in (ends_a, ends_b))
-        raw_a, raw_b, known, found, at_a, at_b = token_a.tobytes(), token_b.tobytes(), self.known, [], 0, 0
-        for end_a, end_b in zip(to_a, to_b):
-            key = raw_a[4 * at_a:4 * end_a], raw_b[4 * at_b:4 * end_b]
+        if b"".join(map(self.b.tokens.__getitem__, b)) != b" " + data or "\ufffd" in text and text.encode() != data:
+            return _NONE, _NONE
+        return np.array(a, np.int32), np.array(b, np.int32)
+
+    def cut(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Behind which token of each kind the windows of some texts end.
+
+        The texts follow each other. An anchor is an end that both share, with a token that
+        starts with a space after it; each text starts with one.
+        """
+        ends_a, ends_b = np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b])
+        before = ends_a[:-1][self.spaced[0][a[1:]]], ends_b[:-1][self.spaced[1][b[1:]]]
+        shared = before[0][np.isin(before[0], before[1], assume_unique=True, kind="sort")]
+        anchors = np.append(shared, ends_a[-1:])
+        return np.searchsorted(ends_a, anchors) + 1, np.searchsorted(ends_b, anchors) + 1
+
+    def number(self, a: np.ndarray, b: np.ndarray, to_a: np.ndarray, to_b: np.ndarray) -> np.ndarray:
+        """The number of each window. Equal ones are found by a 64-bit hash of their ids, then each
+        is looked up once by the ids themselves."""
+        at_a, at_b = np.append(0, to_a[:-1]), np.append(0, to_b[:-1])
+        hashes = hash_runs(a, at_a, to_a) * np.uint64(3) + hash_runs(b, at_b, to_b)
+        _, first, same = np.unique(hashes, return_index=True, return_inverse=True)
+        numbers, known = [], self.known
+        for from_a, end_a, from_b, end_b in zip(*(x[first].tolist() for x in (at_a, to_a, at_b, to_b))):
+            some_a, some_b = a[from_a:end_a], b[from_b:end_b]
+            key = some_a.tobytes(), some_b.tobytes()
             window = known.get(key)
             if window is None:
-                window = self.windows.add(a[at_a:end_a], b[at_b:end_b])
-                if end_a - at_a <= HELD_TOKENS:
+                window = self.windows.add(some_a.tolist(), some_b.tolist())
+                if end_a - from_a <= HELD_TOKENS:
                     known[key] = window
-            found.append(window)
-            at_a, at_b = end_a, end_b
-        return len(a), len(b), found
+            numbers.append(window)
+        return np.array(numbers, np.int64)[same]
+
+
+_NONE = np.zeros(0, np.int32)
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
 
 
 def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -183,38 +206,39 @@ class _Piece:
     """Some documents as numbers of windows."""
 
     def __init__(self, tokens: Aligner):
-        self.aligner, self.rows, self.found, self.held = tokens, [], [], 0
+        self.aligner, self.docs, self.tokens, self.held = tokens, [], [], 0
 
     def add(self, doc: object, data: bytes | None) -> None:
-        n_a, n_b, found = self.aligner.align(data)
-        texts = self.aligner.windows.texts
-        digest = hashlib.sha256(b";".join([texts[i] for i in found])).hexdigest() if found else ""
-        self.rows.append((doc, n_a, n_b, digest))
-        self.found.append(np.array(found, np.int32))
-        self.held += len(found)
+        self.docs.append(doc)
+        self.tokens.append(self.aligner.encode(data))
+        self.held += len(self.tokens[-1][0])
 
     def batch(self, number: int, id_type: pa.DataType) -> pa.RecordBatch:
         """One row: the documents, their windows, and the pairs of ids linked in each window.
         ``pairs`` and ``counts`` say in how many of these documents a pair is linked."""
-        held = self.aligner.windows
-        used, found = np.unique(np.concatenate(self.found), return_inverse=True)
+        held, (a, b) = self.aligner.windows, (np.concatenate(t) for t in zip(*self.tokens))
+        n_a, n_b = ([len(t[k]) for t in self.tokens] for k in (0, 1))
+        to_a, to_b = self.aligner.cut(a, b) if len(a) else (_NONE, _NONE)
+        numbers = self.aligner.number(a, b, to_a, to_b) if len(a) else np.zeros(0, np.int64)
+        upto = np.append(0, np.searchsorted(to_a, np.cumsum(n_a), side="right"))
+        texts = list(map(held.texts.__getitem__, numbers.tolist()))
+        digests = [hashlib.sha256(b";".join(texts[x:y])).hexdigest() if y > x else "" for x, y in pairwise(upto.tolist())]
+        used, found = np.unique(numbers, return_inverse=True)
         ends, groups = np.array(held.ends), np.array(held.groups)[used]
         starts, sizes = ends[used], ends[used + 1] - ends[used]
         at = _spread(starts, sizes)
         window_pairs, times = np.array(held.pairs)[at], np.array(held.times)[at]
         pairs, codes = np.unique(window_pairs, return_inverse=True)
         # Each window of a document once, then each pair of these windows once.
-        owners = np.repeat(np.arange(len(self.found)), [len(f) for f in self.found])
-        once = np.unique(owners << 32 | found)
+        owners = np.repeat(np.arange(len(self.docs)), np.diff(upto))
+        once = _distinct(owners << 32 | found)
         first, window = np.append(0, np.cumsum(sizes))[once & 0xFFFFFFFF], sizes[once & 0xFFFFFFFF]
-        linked = np.unique(np.repeat(once >> 32, window) << 32 | codes[_spread(first, window)])
+        linked = _distinct(np.repeat(once >> 32, window) << 32 | codes[_spread(first, window)])
         counts = np.bincount(linked & 0xFFFFFFFF, minlength=len(pairs))
-        docs, n_a, n_b, digests = zip(*self.rows)
         links = np.diff(np.append(0, np.cumsum(times))[np.append(0, np.cumsum(sizes))])
-        upto = np.append(0, np.cumsum([len(f) for f in self.found]))
         n_groups, n_links = (np.diff(np.append(0, np.cumsum(v[found]))[upto]) for v in (groups, links))
         columns = {
-            "piece": pa.array([number], pa.int64()), "docs": pa.array([list(docs)], pa.list_(id_type)),
+            "piece": pa.array([number], pa.int64()), "docs": pa.array([self.docs], pa.list_(id_type)),
             **{k: pa.array([v], pa.list_(pa.int64())) for k, v in (
                 ("n_a", n_a), ("n_b", n_b), ("n_groups", n_groups), ("n_links", n_links), ("upto", upto))},
             "digests": pa.array([digests], pa.list_(pa.string())),
@@ -234,12 +258,12 @@ def _pieces(folder: str, id_type: pa.DataType):
             for at, data in enumerate(as_bytes(batch["text"])):
                 number = parts[at].as_py() if number is None else number
                 piece.add(ids[at], data)
-                if piece.held >= PIECE_WINDOWS:
+                if piece.held >= PIECE_TOKENS:
                     yield piece.batch(number, id_type)
                     piece, number = _Piece(tokens), None
                     if len(tokens.windows.texts) > HELD_WINDOWS:
                         tokens.clear()
-        if piece.rows:
+        if piece.docs:
             yield piece.batch(number, id_type)
     return align
 

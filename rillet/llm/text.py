@@ -117,3 +117,9 @@ def hash_windows(words: np.ndarray, size: int) -> np.ndarray:
         return np.zeros(0, np.uint64)
     total, inverse = _sums(words, _WINDOW_FACTOR)
     return mix((total[size:] - total[:-size]) * inverse[:len(words) - size + 1])
+
+
+def hash_runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of each run of whole numbers between a start and an end."""
+    total, inverse = _sums(mix(values.astype(np.uint64) + np.uint64(1)), _WINDOW_FACTOR)
+    return mix((total[ends] - total[starts]) * inverse[starts])
