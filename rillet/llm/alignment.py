@@ -22,7 +22,7 @@ import pyarrow as pa
 import sentencepiece
 import tiktoken
 import tokenizers
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.llm.text import as_bytes, hash_runs, read_table
@@ -243,7 +243,7 @@ class _Piece:
                 ("n_a", n_a), ("n_b", n_b), ("n_groups", n_groups), ("n_links", n_links), ("upto", upto))},
             "digests": pa.array([digests], pa.list_(pa.string())),
             **{k: pa.array([v.astype(t).tobytes()], pa.binary()) for k, v, t in (
-                ("found", found, np.int32), ("sizes", sizes, np.int32), ("window_pairs", window_pairs, np.int64),
+                ("found", found, np.int32), ("sizes", sizes, np.int32), ("codes", codes, np.int32),
                 ("times", times, np.int32))},
             "pairs": pa.array([pairs], pa.list_(pa.int64())), "counts": pa.array([counts], pa.list_(pa.int64()))}
         return pa.RecordBatch.from_pydict(columns)
@@ -271,9 +271,9 @@ def _pieces(folder: str, id_type: pa.DataType):
 def _score(pieces: pa.Table, counts: pa.Table) -> pa.Table:
     """Each document's links of the highest count, and the sum of its links' counts."""
     row = {c: pieces[c][0].as_py() for c in pieces.column_names if c not in ("pairs", "counts")}
-    order = np.argsort(pairs := counts["pair"].to_numpy())
+    order = np.argsort(counts["pair"].to_numpy())
     total, best = counts["total"].to_numpy()[order], counts["best"].to_numpy()[order]
-    at = np.searchsorted(pairs[order], np.frombuffer(row["window_pairs"], np.int64))
+    at = np.frombuffer(row["codes"], np.int32)  # into the piece's pairs, which are sorted
     times, sizes, found = (np.frombuffer(row[c], np.int32) for c in ("times", "sizes", "found"))
     ends, sums = np.append(0, np.cumsum(sizes)), []
     for value in (times * best[at], times * total[at]):
@@ -305,13 +305,12 @@ def align_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("part"))
     id_type = pa.int64() if kind.simpleString() == "bigint" else pa.int32() if kind.simpleString() == "int" else pa.string()
     pieces = rows.mapInArrow(_pieces(folder, id_type), f"piece long, docs array<{kind.simpleString()}>, {arrays}, found binary, sizes binary, "
-                             "window_pairs binary, times binary, pairs array<long>, counts array<long>").checkpoint()
+                             "codes binary, times binary, pairs array<long>, counts array<long>").checkpoint()
     wanted = pieces.select(F.col("piece").alias("of"), F.explode(F.arrays_zip("pairs", "counts")).alias("p")).select(
         "of", F.col("p.pairs").alias("pair"), F.col("p.counts").alias("n"))
     totals = wanted.groupBy("pair").agg(F.sum("n").alias("total"))
-    highest = totals.groupBy(F.shiftright("pair", 32).alias("a")).agg(F.max("total").alias("highest"))
-    counts = (totals.join(highest, F.shiftright("pair", 32) == F.col("a"))
-              .select("pair", "total", (F.col("total") == F.col("highest")).cast("long").alias("best")))
+    highest = F.max("total").over(Window.partitionBy(F.shiftright("pair", 32)))  # at most one row per id of the other
+    counts = totals.select("pair", "total", (F.col("total") == highest).cast("long").alias("best"))
     answers = wanted.drop("n").join(counts, "pair")
     return (pieces.drop("pairs", "counts").groupBy("piece").cogroup(answers.groupBy("of")).applyInArrow(
         _score, f"id {kind.simpleString()}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
