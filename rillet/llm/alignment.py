@@ -22,6 +22,7 @@ import pyarrow as pa
 import sentencepiece
 import tiktoken
 import tokenizers
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -85,16 +86,18 @@ class PieceTokenizer:
 
 
 class Windows:
-    """Aligned windows by number: their groups as text, and how often each pair of ids is linked."""
+    """Aligned windows by number: their groups as text, and their linked pairs of ids with how often
+    each is linked. A pair may return in a window."""
 
     def __init__(self, lengths_a: list[int], lengths_b: list[int]):
         self.lengths_a, self.lengths_b = lengths_a, lengths_b
+        self.names = [str(i) for i in range(max(len(lengths_a), len(lengths_b)))]
         self.texts: list[bytes] = []
         self.groups, self.times, self.pairs, self.ends = array("q"), array("q"), array("q"), array("q", [0])
 
     def add(self, a: list[int], b: list[int]) -> int:
         """Align a window whose tokens of both kinds cover the same bytes; returns its number."""
-        groups, links = [], {}
+        groups, names = [], self.names
         at_a = at_b = to_b = end_a = end_b = 0
         for to_a, token in enumerate(a, 1):
             end_a += self.lengths_a[token]
@@ -103,19 +106,18 @@ class Windows:
                 to_b += 1
             if end_a == end_b:
                 some_a, some_b = a[at_a:to_a], b[at_b:to_b]
-                groups.append(f"{','.join(map(str, some_a))}|{','.join(map(str, some_b))}")
+                groups.append(f"{','.join([names[x] for x in some_a])}|{','.join([names[y] for y in some_b])}")
                 if len(some_b) > 8:  # few ids return often in a long group
-                    counted_a, counted_b = Counter(some_a).items(), Counter(some_b).items()
+                    counted_b = Counter(some_b).items()
+                    for x, n in Counter(some_a).items():
+                        self.pairs.extend([x << 32 | y for y, _ in counted_b])
+                        self.times.extend([n * m for _, m in counted_b])
                 else:
-                    counted_a, counted_b = [(x, 1) for x in some_a], [(y, 1) for y in some_b]
-                for x, n in counted_a:
-                    for y, m in counted_b:
-                        links[x << 32 | y] = links.get(x << 32 | y, 0) + n * m
+                    self.pairs.extend([x << 32 | y for x in some_a for y in some_b])
+                    self.times.extend([1] * (len(some_a) * len(some_b)))
                 at_a, at_b = to_a, to_b
         self.texts.append(";".join(groups).encode())
         self.groups.append(len(groups))
-        self.pairs.extend(links)
-        self.times.extend(links.values())
         self.ends.append(len(self.pairs))
         return len(self.texts) - 1
 
@@ -139,11 +141,11 @@ class Aligner:
         A text that is null or empty, or that a tokenizer doesn't keep byte for byte, has none.
         """
         text = (data or b"").decode(errors="replace")
-        if not text:
+        if not text or "\ufffd" in text and text.encode() != data:
             return _NONE, _NONE
         a, b = self.a.encode(" " + text), self.b.encode(text)
         # Byte-level tokens keep all that is valid UTF-8.
-        if b"".join(map(self.b.tokens.__getitem__, b)) != b" " + data or "\ufffd" in text and text.encode() != data:
+        if b"".join(map(self.b.tokens.__getitem__, b)) != b" " + data:
             return _NONE, _NONE
         return np.array(a, np.int32), np.array(b, np.int32)
 
@@ -186,6 +188,14 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    return zstandard.compress(numbers.astype(np.int32), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.int32)
+
+
 def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The positions of several runs, one run after the other."""
     ends = np.cumsum(sizes)
@@ -242,9 +252,8 @@ class _Piece:
             **{k: pa.array([v], pa.list_(pa.int64())) for k, v in (
                 ("n_a", n_a), ("n_b", n_b), ("n_groups", n_groups), ("n_links", n_links), ("upto", upto))},
             "digests": pa.array([digests], pa.list_(pa.string())),
-            **{k: pa.array([v.astype(t).tobytes()], pa.binary()) for k, v, t in (
-                ("found", found, np.int32), ("sizes", sizes, np.int32), ("codes", codes, np.int32),
-                ("times", times, np.int32))},
+            **{k: pa.array([_packed(v)], pa.binary()) for k, v in (
+                ("found", found), ("sizes", sizes), ("codes", codes), ("times", times))},
             "pairs": pa.array([pairs], pa.list_(pa.int64())), "counts": pa.array([counts], pa.list_(pa.int64()))}
         return pa.RecordBatch.from_pydict(columns)
 
@@ -273,8 +282,8 @@ def _score(pieces: pa.Table, counts: pa.Table) -> pa.Table:
     row = {c: pieces[c][0].as_py() for c in pieces.column_names if c not in ("pairs", "counts")}
     order = np.argsort(counts["pair"].to_numpy())
     total, best = counts["total"].to_numpy()[order], counts["best"].to_numpy()[order]
-    at = np.frombuffer(row["codes"], np.int32)  # into the piece's pairs, which are sorted
-    times, sizes, found = (np.frombuffer(row[c], np.int32) for c in ("times", "sizes", "found"))
+    at = _unpacked(row["codes"])  # into the piece's pairs, which are sorted
+    times, sizes, found = (_unpacked(row[c]) for c in ("times", "sizes", "found"))
     ends, sums = np.append(0, np.cumsum(sizes)), []
     for value in (times * best[at], times * total[at]):
         window = np.diff(np.append(0, np.cumsum(value))[ends])
