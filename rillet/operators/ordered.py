@@ -22,7 +22,8 @@ The result equals the unbucketed window for any ``width``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -96,6 +97,39 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                     *[f"_rillet_pb_{n}" for n in totals])
 
 
+@dataclass(frozen=True)
+class Aggregator:
+    """How the rows of a key are folded: an aggregate over some rows, and how two results in a
+    row become one. Folding in parts must give the same as folding at once."""
+
+    over_rows: Callable[[Column], Column] = F.sum
+    merge: Callable[[Column, Column], Column] = lambda before, now: before + now
+
+
+def running_fold(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column, initial: Column,
+                 aggregator: Aggregator, bucket: Column, name: str = "state") -> DataFrame:
+    """Add, per key, the fold of ``value`` from ``initial`` on: ``name`` up to and including the
+    row, ``name_before`` without it. Null values change nothing. Same ordering rules as
+    ``running_totals``.
+    """
+    src = _partitioned(df.withColumn("_rillet_v", value), keys, bucket)
+    part = [*keys, _B]
+    over = Window.partitionBy(*part).orderBy(*order)
+    inner = src.select(
+        "*", aggregator.over_rows(F.col("_rillet_v")).over(over.rowsBetween(Window.unboundedPreceding, 0)).alias("_rillet_in"),
+        aggregator.over_rows(F.col("_rillet_v")).over(over.rowsBetween(Window.unboundedPreceding, -1)).alias("_rillet_ex"))
+    earlier = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    before = src.groupBy(*part).agg(aggregator.over_rows(F.col("_rillet_v")).alias("_rillet_b")).select(
+        *part, aggregator.over_rows(F.col("_rillet_b")).over(earlier).alias("_rillet_pb"))
+
+    def merged(state: Column, now: str) -> Column:
+        return F.when(F.col(now).isNull(), state).otherwise(aggregator.merge(state, F.col(now)))
+    start = merged(initial, "_rillet_pb")
+    return (_join_back(inner, before, keys)
+            .withColumns({name: merged(start, "_rillet_in"), f"{name}_before": merged(start, "_rillet_ex")})
+            .drop(_B, "_rillet_v", "_rillet_in", "_rillet_ex", "_rillet_pb"))
+
+
 def running_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                        values: dict[str, Column], bucket: Column) -> DataFrame:
     """Add, per key, the maximum of each ``values`` column over the rows strictly before

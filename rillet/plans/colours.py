@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from rillet.operators.aggregates import table_group_count
 from rillet.operators.changelogs import group_count_changelog
@@ -59,6 +60,21 @@ KEYED_LINE_REJECTS_SQL = """
 select seq, value from colour_lines where value is not null and strpos(value, ',') = 0
 """
 
+# The colour of each user at the end of every day, counted day by day.
+COLOUR_TREND_SQL = f"""
+with g as (select v.*, timezone('UTC', l.ts)::date as day from ({VOTES_SQL}) v join colour_lines l on l.seq = v.seq),
+days as (select unnest(generate_series(min(day), max(day), interval 1 day))::date as day from g),
+held as (select d.day, g.key, arg_max(g.value, g.seq) as colour from days d join g on g.day <= d.day group by all),
+moves as (select coalesce(n.day, (o.day + 1)::date) as day, n.colour as now, o.colour as before
+          from held n full join held o on o.key = n.key and o.day = n.day - 1),
+named as (select value as colour, min(day) as first from g group by value)
+select d.day, c.colour, count(*) filter (where m.now = c.colour)::bigint as count,
+       count(*) filter (where m.now = c.colour and m.before is distinct from c.colour)::bigint as gained,
+       count(*) filter (where m.before = c.colour and m.now is distinct from c.colour)::bigint as lost
+from days d join named c on c.first <= d.day left join moves m on m.day = d.day and c.colour in (m.now, m.before)
+group by all
+"""
+
 
 def votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_topic(spark, data_dir, TOPIC)
@@ -103,3 +119,27 @@ def keyed_line_rejects(spark: SparkSession, data_dir: str, sep: str = ",") -> Da
     """Lines rejected by the keyed-line source because they hold no separator."""
     _, rejected = split_key_value(votes(spark, data_dir).select("seq", "value"), sep)
     return rejected.select("seq", "value")
+
+
+def colour_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users of every colour at the end of each UTC day, with those gained and lost that day.
+
+    A vote counts on the day it was made, but the vote appended last wins. Votes become one row
+    per user and day first, and only the users who change are counted from day to day.
+    """
+    good, _ = parse_key_value(votes(spark, data_dir).select("seq", "value", F.to_date("ts").alias("day")), ",")
+    daily = good.groupBy("key", "day").agg(F.max(F.struct("seq", "value")).alias("vote"))
+    days = Window.partitionBy("key").orderBy("day")
+    held = (daily.withColumn("now", F.max("vote").over(days)["value"])
+            .withColumn("before", F.lag("now").over(days)).where("NOT now <=> before"))
+    changes = held.select("day", F.explode(F.array(
+        F.struct(F.col("now").alias("colour"), F.lit(1).alias("gained"), F.lit(0).alias("lost")),
+        F.struct(F.col("before").alias("colour"), F.lit(0).alias("gained"), F.lit(1).alias("lost")))).alias("c")).select(
+        "day", "c.*").where("colour IS NOT NULL").groupBy("colour", "day").agg(
+        F.sum("gained").alias("gained"), F.sum("lost").alias("lost"))
+    named = good.groupBy(F.col("value").alias("colour")).agg(F.min("day").alias("first"))
+    last = good.agg(F.max("day").alias("last"))  # one row
+    every = named.join(F.broadcast(last)).select("colour", F.explode(F.sequence("first", "last")).alias("day"))
+    filled = every.join(changes, ["colour", "day"], "left").fillna(0, ["gained", "lost"])
+    count = F.sum(F.col("gained") - F.col("lost")).over(Window.partitionBy("colour").orderBy("day"))
+    return filled.select("day", "colour", count.alias("count"), "gained", "lost")

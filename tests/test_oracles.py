@@ -10,7 +10,7 @@ import os
 import duckdb
 import pytest
 
-from rillet.plans import colours, customers, messages, positions, reports, streams, tables, transactions, words
+from rillet.plans import accounts, colours, customers, messages, positions, reports, streams, tables, transactions, words
 
 CASES = [
     (words.word_count_batch, words.WORD_COUNT_SQL),
@@ -99,6 +99,10 @@ CASES = [
     (reports.sync_table_changes, reports.SYNC_TABLE_CHANGES_SQL),
     (reports.daily_top_words, reports.DAILY_TOP_WORDS_SQL),
     (reports.commit_positions, reports.COMMIT_POSITIONS_SQL),
+    (accounts.enrich_transactions, accounts.ENRICH_TRANSACTIONS_SQL),
+    (accounts.overdraft_periods, accounts.OVERDRAFT_PERIODS_SQL),
+    (accounts.payload_profile, accounts.PAYLOAD_PROFILE_SQL),
+    (colours.colour_trend, colours.COLOUR_TREND_SQL),
 ]
 
 
@@ -152,6 +156,7 @@ CHANGELOG_CASES = [
     (tables.left_join_updates, tables.LEFT_JOIN_UPDATES_SQL),
     (transactions.bank_balance_updates, transactions.BANK_BALANCE_UPDATES_SQL),
     (positions.late_records, positions.LATE_RECORDS_SQL),
+    (accounts.overdraft_periods, accounts.OVERDRAFT_PERIODS_SQL),
 ]
 
 
