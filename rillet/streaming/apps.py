@@ -25,6 +25,7 @@ from rillet.plans.transactions import balance_document
 from rillet.plans.words import count_words, word_tokens
 from rillet.session import app_dir
 from rillet.sources import avro
+from rillet.sources.growing import GrowingLines
 from rillet.sources.topics import CUSTOMER_RECORD_SCHEMA, RECORD_SCHEMA, TXN_SCHEMA, stream_topic
 from rillet.streaming.changelogs import Changelog, publish_changelog, read_changes
 from rillet.streaming.sinks import (read_parquet_or_empty, read_state, read_state_changes, read_upserts, run,
@@ -351,6 +352,20 @@ def reader_app(spark: SparkSession, source: str, schema: T.StructType, reader: s
     return run(writer, trigger)
 
 
+def follow_files_app(spark: SparkSession, text_dir: str, topic_dir: str, app_id: str,
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Follow text files while they grow: each finished line becomes one record of the topic.
+
+    Records hold the file's name, the position of the line in it and the line. A restart goes on
+    from the stored positions.
+    """
+    spark.dataSource.register(GrowingLines)
+    lines = spark.readStream.format("growing_lines").option("path", text_dir).load()
+    writer = (lines.writeStream.format("parquet").outputMode("append").option("path", topic_dir)
+              .option("checkpointLocation", _checkpoint(spark, app_id, "follow-files")))
+    return run(writer, trigger)
+
+
 def lines_to_topic_app(spark: SparkSession, text_dir: str, topic_dir: str, app_id: str,
                        tag: tuple[str, str, str] | None = None,
                        trigger: dict | None = None) -> StreamingQuery:
