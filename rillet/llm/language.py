@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.llm.labels import held_out
@@ -78,23 +78,25 @@ def _has_letter(text: bytes) -> bool:
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Learn from at most TRAINING_DOCS documents with text and a language, none held out.
 
+    Every language gets the same number of them, as far as it has so many, and its landmarks.
     Ties between languages go to the first by name. Without training documents every text
     is UNKNOWN.
     """
-    # No row outside the sample leaves its task: each task keeps its own smallest hashes.
-    sample = (docs.where(~held_out(id_col) & F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-              .select(F.xxhash64(id_col).alias("order"), F.col(id_col).alias("_id"))
-              .orderBy("order", "_id").limit(TRAINING_DOCS).select("_id").distinct())
+    labelled = (docs.where(~held_out(id_col) & F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
+                .select(F.col(id_col).alias("_id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")))
+    # Few rows outside the sample leave their task: each task keeps its own smallest hashes of a language.
+    of_language = Window.partitionBy("lang").orderBy(F.xxhash64("_id"), "_id")
+    sample = (labelled.select("_id", "lang").withColumn("place", F.row_number().over(of_language))
+              .where(F.col("place") <= TRAINING_DOCS).orderBy("place", "lang").limit(TRAINING_DOCS)
+              .select("_id", "lang").distinct())
 
     @F.arrow_udf("binary")
     def packed(texts: pa.Array) -> pa.Array:
         return pa.array([np.packbits(grams(t)).tobytes() for t in as_bytes(texts)], pa.binary())
 
-    rows = (docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-            .join(F.broadcast(sample), F.col(id_col) == F.col("_id"))  # at most TRAINING_DOCS ids
-            .select("_id", F.col(lang_col).alias("lang"), packed(text_col).alias("grams"))
-            .collect())
-    rows = sorted(rows, key=lambda r: (r["_id"], r["lang"], r["grams"]))
+    rows = (labelled.join(F.broadcast(sample), ["_id", "lang"])  # at most TRAINING_DOCS ids
+            .select("_id", "lang", packed("text").alias("grams")).orderBy("_id", "grams").limit(TRAINING_DOCS).collect())
+    rows = sorted(rows, key=lambda r: (r["lang"], r["_id"], r["grams"]))
     if not rows:
         return LanguageModel([], np.zeros((1 << GRAM_BITS, 0), np.float32))
     present = np.unpackbits(np.frombuffer(b"".join(r.grams for r in rows), np.uint8)).reshape(len(rows), -1)

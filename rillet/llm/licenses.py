@@ -3,7 +3,8 @@
 Texts are read in overlapping windows of about a template's length. Windows are compared
 with the license templates by MinHash bands, and every template retrieved is verified by
 the exact share of its five-word shingles that the window contains. Words with digits, such
-as versions, must match. Where notices of several licenses overlap, the one that shares most
+as versions, must match. Templates of fewer than five words, such as short license tags, are
+found as a whole. Where notices of several licenses overlap, the one that shares most
 with the text counts.
 """
 
@@ -41,14 +42,18 @@ class TemplateIndex:
         self.names, self.shingles, self.versions = [], [], []
         self.sizes: dict[int, set[int]] = {}  # of the templates with a shingle
         self.bands: dict[tuple[int, bytes], list[int]] = {}
+        self.short: dict[int, dict[int, str]] = {}  # by number of words: licenses by the hash of all words
         for name, notices in templates.items():
             for notice in notices:
                 plain = notice.encode().translate(ALPHANUMERIC)
                 words, _ = hash_words([plain])
+                if not len(words):
+                    raise ValueError(f"a template needs a word: {notice!r}")
                 in_order = hash_windows(words, min(SHINGLE_WORDS, len(words)))
-                shingles = np.unique(in_order)
                 if len(words) < SHINGLE_WORDS:
-                    raise ValueError(f"a template needs {SHINGLE_WORDS} words: {notice!r}")
+                    self.short.setdefault(len(words), {})[int(in_order[0])] = name
+                    continue
+                shingles = np.unique(in_order)
                 for band in _bands(shingles):
                     self.bands.setdefault(band, []).append(len(self.names))
                 self.names.append(name)
@@ -59,18 +64,20 @@ class TemplateIndex:
                     self.sizes.setdefault(shingle, set()).add(len(in_order))
         self.known = np.unique(np.concatenate(self.shingles)) if self.shingles else np.zeros(0, np.uint64)
 
-    def find(self, shingles: np.ndarray) -> dict[str, tuple[float, int, int]]:
-        """Best match by license in a text's shingles: share, first and last word.
+    def find(self, words: np.ndarray) -> dict[str, tuple[float, int, int]]:
+        """Best match by license in the hashed words of a text: share, first and last word.
 
         A window without any shingle of a template contains none, so windows are laid only
         around known shingles, one beginning at each.
         """
         found: dict[str, tuple[float, int, int]] = {}  # places are negative: the earliest is the largest
-        if not len(self.known) or not len(shingles):
-            return found
-        at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
         matches = set()
-        for start in np.flatnonzero(self.known[at] == shingles).tolist():
+        for size, names in self.short.items():
+            runs = hash_windows(words, size)
+            for start in np.flatnonzero(np.isin(runs, np.array(list(names), np.uint64))).tolist():
+                matches.add((0, 1.0, -start, -start - size, names[int(runs[start])]))
+        shingles = hash_windows(words, SHINGLE_WORDS)
+        for start in np.flatnonzero(np.isin(shingles, self.known)).tolist():
             for size in self.sizes[int(shingles[start])]:
                 for first in {start, max(0, start - size // 5)}:  # the notice's first words may differ
                     window = np.unique(shingles[first:first + size])
@@ -83,7 +90,7 @@ class TemplateIndex:
                         shared = first + np.flatnonzero(np.isin(shingles[first:first + size], own))
                         matches.add((n, n / len(own), -int(shared[0]), -int(shared[-1]) - SHINGLE_WORDS,
                                      self.names[template]))
-        owners = np.full(len(shingles) + SHINGLE_WORDS if matches else 0, None, object)  # license by word
+        owners = np.full(len(words) if matches else 0, None, object)  # license by word
         for _, share, first, last, name in sorted(matches, reverse=True):
             if all(owner in (None, name) for owner in owners[-first:-last]):
                 owners[-first:-last] = name
@@ -95,7 +102,7 @@ def license_notices(text: Column, templates: dict[str, list[str]] | None = None)
     """Array of the licenses found in each text: name, share of the notice, and word span.
 
     Words are runs of letters and digits without regard to ASCII case. Each license is
-    reported once, at its best and then earliest place. Null and short texts have none.
+    reported once, at its best and then earliest place. Null and blank texts have none.
     """
     index = TemplateIndex(TEMPLATES if templates is None else templates)
     kind = pa.list_(pa.struct([("license", pa.string()), ("share", pa.float64()), ("first_word", pa.int64()),
@@ -104,10 +111,9 @@ def license_notices(text: Column, templates: dict[str, list[str]] | None = None)
     @F.arrow_udf("array<struct<license: string, share: double, first_word: bigint, last_word: bigint>>")
     def notices(texts: pa.Array) -> pa.Array:
         words, first = hash_words(t.translate(ALPHANUMERIC) if t else t for t in as_bytes(texts))
-        shingles = hash_windows(words, SHINGLE_WORDS)
         out = []
         for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
-            found = index.find(shingles[a:max(a, b - SHINGLE_WORDS + 1)])
+            found = index.find(words[a:b])
             out.append([{"license": n, "share": s, "first_word": f, "last_word": e - 1}
                         for n, (s, f, e) in sorted(found.items())])
         return pa.array(out, kind)

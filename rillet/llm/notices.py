@@ -108,5 +108,10 @@ def _introduced(notice: str) -> set[str]:
     return {" ".join(lead.split()[-missing:] + words) for lead in _LEADS if len(lead.split()) >= missing}
 
 
+def _tags(name: str) -> set[str]:
+    """Tags that name a license by its SPDX identifier; they count however short they are."""
+    return {" ".join(_words(f"{lead} {name}")) for lead in ("SPDX-License-Identifier:", "Licensed under", "Licensed under the")}
+
+
 #: Notices that documents carry, by SPDX identifier.
-TEMPLATES = {name: sorted(set().union(*map(_introduced, notices))) for name, notices in _NOTICES.items()}
+TEMPLATES = {name: sorted(_tags(name).union(*map(_introduced, notices))) for name, notices in _NOTICES.items()}

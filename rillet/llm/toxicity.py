@@ -4,7 +4,7 @@ A lexicon of toxic word stems is learned from labelled documents. The stems form
 the Levenshtein automata of all stems, intersected with it, become one deterministic
 automaton that reads each word once and tells whether it starts with a stem, exactly or
 with one edit. Short words count only as a whole. Scripts without spaces between words, such as
-Chinese, are read from every letter on. Hits are then scored in a window of words around them: several hits close
+Chinese, are read from every letter on, and without edits, since one letter there is much of a word. Hits are then scored in a window of words around them: several hits close
 together count more, and hits between quotation marks are counted apart, since quoting an
 insult is not the same as using it.
 """
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import unicodedata
+from array import array
 from collections import Counter
 from dataclasses import dataclass
 
@@ -28,7 +29,7 @@ from rillet.llm.text import as_bytes, hash_windows, hash_words, read_table
 #: Labelled documents used for training, chosen by a hash of their id.
 TRAINING_DOCS = 8_000
 
-#: Stems kept in the lexicon, their lengths, and from which length one edit is allowed.
+#: Stems kept in the lexicon unless told otherwise, their lengths, and from which length one edit is allowed.
 LEXICON_STEMS, STEM_LETTERS, FUZZY_LETTERS = 500, range(4, 10), 5
 
 #: Letters of stems in scripts without spaces between words, whose words are shorter.
@@ -110,6 +111,7 @@ class StemAutomaton:
     def __init__(self, stems: list[str]):
         whole = [_characters(s[:-1]) for s in stems if s.endswith(" ")]
         self.whole = np.array([_whole_codes(w, np.array([0]), np.array([len(w)]))[0] for w in whole], np.uint64)
+        edited = {s for s in stems if len(s) >= FUZZY_LETTERS and (_KINDS[_characters(s)] == _LETTER).all()}
         children: list[dict[int, int]] = [{}]
         end: dict[int, int] = {}
         fuzzy = set()  # nodes on the way to a stem that allows an edit
@@ -118,15 +120,15 @@ class StemAutomaton:
                 continue
             node = 0
             for letter in map(ord, stem):
-                if len(stem) >= FUZZY_LETTERS:
+                if stem in edited:
                     fuzzy.add(node)
                 if letter not in children[node]:
                     children[node][letter] = len(children)
                     children.append({})
                 node = children[node][letter]
-            if len(stem) >= FUZZY_LETTERS:
+            if stem in edited:
                 fuzzy.add(node)
-            end[node] = 1 if len(stem) >= FUZZY_LETTERS else 0
+            end[node] = 1 if stem in edited else 0
         letters = sorted({c for node in children for c in node})
         self.classes = np.zeros(max(letters, default=0) + 2, np.int32)  # 0: a letter of no stem, or any above
         self.classes[letters] = np.arange(1, len(letters) + 1)
@@ -138,24 +140,31 @@ class StemAutomaton:
             return frozenset((node, edits) for node, edits in states if not edits or node in fuzzy)
 
         start = closed({(0, 0)})
-        number, table, accepts, queue = {frozenset(): 0, start: 1}, [np.zeros(len(letters) + 1, np.int32)], [0], [start]
-        for states in queue:
+        number, accepts, queue = {frozenset(): 0, start: 1}, [0], [start]
+        # Where a state goes on the letters that its stems go on with, and on any other letter.
+        steps, targets, others = array("q"), array("i"), array("i", [0])
+        for at, states in enumerate(queue, 1):
             best = min([edits for node, edits in states if node in end and edits <= end[node]], default=2)
             accepts.append(2 - best)  # 2: exact, 1: one edit
-            row = np.zeros(len(letters) + 1, np.int32)
-            for letter in [-1, *sorted({c for node, _ in states for c in children[node]})]:
-                after = {(children[node][letter], edits) for node, edits in states if letter in children[node]}
-                after |= {(to, 1) for node, edits in states if edits == 0 for to in [node, *children[node].values()]}
-                after = closed(after)
+            edit = {(to, 1) for node, edits in states if edits == 0 for to in [node, *children[node].values()] if to in fuzzy}
+            after_letter: dict[int, set] = {-1: set()}
+            for node, edits in states:
+                for letter, child in children[node].items():
+                    after_letter.setdefault(letter, set()).add((child, edits))
+            for letter in sorted(after_letter):
+                after = closed(after_letter[letter] | edit)
                 if after not in number:
                     number[after] = len(number)
                     queue.append(after)
                 if letter < 0:
-                    row[:] = number[after]  # also for letters that follow none of these states
+                    others.append(number[after])
                 else:
-                    row[self.classes[letter]] = number[after]
-            table.append(row)
-        self.table, self.accepts = np.array(table), np.array(accepts, np.int8)
+                    steps.append(at * len(self.classes) + int(self.classes[letter]))
+                    targets.append(number[after])
+        order = np.argsort(np.array(steps))
+        self.steps = np.append(np.array(steps)[order], np.iinfo(np.int64).max)
+        self.targets, self.others = np.append(np.array(targets)[order], 0), np.array(others)
+        self.accepts = np.array(accepts, np.int8)
 
     def match(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """For each word: 2 if it starts with a stem or is a whole entry, 1 if it starts with a
@@ -164,7 +173,9 @@ class StemAutomaton:
         state, at = np.ones(len(starts), np.int32), starts.copy()
         classes = self.classes[np.minimum(data, len(self.classes) - 1)]
         while len(live):
-            state = self.table[state, classes[at]]
+            step = state * np.int64(len(self.classes)) + classes[at]
+            found = np.searchsorted(self.steps, step)
+            state = np.where(self.steps[found] == step, self.targets[found], self.others[state])
             best[live] = np.maximum(best[live], self.accepts[state])
             at = at + 1
             going = (state > 0) & (at < ends[live]) & (best[live] < 2)
@@ -209,11 +220,12 @@ def _sketch(texts: pa.Array) -> pa.Array:
     return pa.array(out, pa.int64())
 
 
-def learn_stems(labelled: DataFrame) -> list[str]:
+def learn_stems(labelled: DataFrame, most: int | None = LEXICON_STEMS) -> tuple[list[str], int]:
     """Stems and short words in far more toxic than clean documents (``text``, ``label``).
 
     A stem counts once per document. Kept are stems whose log-likelihood ratio rules out
-    chance among all stems; of nested stems with the same documents the longest stays.
+    chance among all stems; of nested stems with the same documents the longest stays. The
+    ``most`` telling ones are returned, or all if it is None, and how many were left out.
     """
     def count(batches):
         for batch in batches:
@@ -232,12 +244,12 @@ def learn_stems(labelled: DataFrame) -> list[str]:
               .groupBy("stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
     total = counts.where("stem = ''").first()
     if not total or not total.toxic or not total.clean:
-        return []
+        return [], 0
     share = total.toxic / (total.clean + total.toxic)
     ratio = F.expr(f"toxic * ln(toxic / (clean + toxic) / {share!r}D)"
                    f" + CASE WHEN clean > 0 THEN clean * ln(clean / (clean + toxic) / {1 - share!r}D) ELSE 0 END")
     found = (counts.where(f"stem <> '' AND toxic > 3 * {share!r}D * (clean + toxic)").withColumn("ratio", ratio)
-             .where("ratio > 18").orderBy(F.desc("ratio"), "stem").limit(20 * LEXICON_STEMS).collect())
+             .where("ratio > 18").orderBy(F.desc("ratio"), "stem").collect())  # from a bounded sample
     toxic = {r.stem: r.toxic for r in found}
     kept: list[str] = []
     for row in found:
@@ -245,13 +257,14 @@ def learn_stems(labelled: DataFrame) -> list[str]:
         longer = [s for s in toxic if len(s) == len(stem) + 1 and s.startswith(stem) and toxic[s] >= 0.95 * row.toxic]
         if not longer and not any(stem.startswith(k) for k in kept):
             kept = [k for k in kept if not k.startswith(stem)] + [stem]
-    return kept[:LEXICON_STEMS]
+    return kept[:most], len(kept) - len(kept[:most])
 
 
 @dataclass
 class ToxicityModel:
     stems: list[str]
     weights: np.ndarray
+    left_out: int = 0  # stems beyond the most that were asked for
 
     def score(self, text: Column) -> Column:
         """Probability that a text is toxic; null and blank texts get the lowest score."""
@@ -268,7 +281,7 @@ def _logistic(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          label_col: str = "toxic") -> ToxicityModel:
+          label_col: str = "toxic", most_stems: int | None = LEXICON_STEMS) -> ToxicityModel:
     """Learn the lexicon and the weights from at most TRAINING_DOCS labelled documents.
 
     Held-out documents and null labels are left out. Without any usable label every text
@@ -277,11 +290,12 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     chosen = (labels.where(~held_out(id_col) & F.col(label_col).isNotNull())
               .select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("label"))
               .orderBy(F.xxhash64("_id"), "_id").limit(TRAINING_DOCS))
-    sample = (docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id"))  # at most TRAINING_DOCS short rows
-              .select(F.col(text_col).alias("text"), "label", _sketch(text_col).alias("sketch"))
+    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
+    sample = (texts.join(F.broadcast(chosen), "_id")  # at most TRAINING_DOCS short rows
+              .select("text", "label", _sketch("text").alias("sketch"))
               .dropDuplicates(["sketch", "label"])  # else the words of one much-copied text look toxic
               .checkpoint())
-    stems = learn_stems(sample)
+    stems, left_out = learn_stems(sample, most_stems)
     automaton = StemAutomaton(stems)
 
     @F.arrow_udf("array<double>")
@@ -297,7 +311,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         p = _logistic(x[:, 1:], weights)
         slope = x.T @ (p - y) + ridge @ weights
         weights = weights - np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, slope)
-    return ToxicityModel(stems, weights)
+    return ToxicityModel(stems, weights, left_out)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from comparison import rows
 from rillet.llm import decontamination, extraction, language, licenses, mixing, sharding, toxicity
 from rillet.llm.labels import held_out
-from rillet.llm.text import ALPHANUMERIC, hash_windows, hash_words
+from rillet.llm.text import ALPHANUMERIC, hash_words
 
 DOCS = "doc_id long, text string, source string, shard string, found int"  # the last two clash with result names
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -226,5 +226,5 @@ def test_license_notices(spark):
 ])
 def test_common_licenses_and_versions(text, names):
     words, _ = hash_words([text.encode().translate(ALPHANUMERIC)])
-    found = licenses.TemplateIndex(licenses.TEMPLATES).find(hash_windows(words, licenses.SHINGLE_WORDS))
+    found = licenses.TemplateIndex(licenses.TEMPLATES).find(words)
     assert sorted(found) == names
