@@ -84,10 +84,13 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     """
     labelled = (docs.where(~held_out(id_col) & F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
                 .select(F.col(id_col).alias("_id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")))
-    # Few rows outside the sample leave their task: each task keeps its own smallest hashes of a language.
-    of_language = Window.partitionBy("lang").orderBy(F.xxhash64("_id"), "_id")
-    sample = (labelled.select("_id", "lang").withColumn("place", F.row_number().over(of_language))
-              .where(F.col("place") <= TRAINING_DOCS).orderBy("place", "lang").limit(TRAINING_DOCS)
+    # At most TRAINING_DOCS languages can be learned. Of each, some twice as many ids as needed leave their tasks.
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("size")).orderBy(F.desc("size"), "lang").limit(TRAINING_DOCS)
+    order = F.shiftrightunsigned(F.xxhash64("_id"), 11)
+    drawn = (labelled.select("_id", "lang", order.alias("order")).join(F.broadcast(sizes), "lang")
+             .where(F.col("order").cast("double") * F.col("size") < F.lit(2.0 ** 54 * TRAINING_DOCS)))
+    of_language = Window.partitionBy("lang").orderBy("order", "_id")
+    sample = (drawn.withColumn("place", F.row_number().over(of_language)).orderBy("place", "lang").limit(TRAINING_DOCS)
               .select("_id", "lang").distinct())
 
     @F.arrow_udf("binary")
