@@ -78,7 +78,8 @@ def _has_letter(text: bytes) -> bool:
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Learn from at most TRAINING_DOCS documents with text and a language, none held out.
 
-    Every language gets the same number of them, as far as it has so many, and its landmarks.
+    Every language gets the same number of them, as far as it has so many. Landmarks are spread
+    over the languages in proportion.
     Ties between languages go to the first by name. Without training documents every text
     is UNKNOWN.
     """
