@@ -13,11 +13,13 @@ from rillet.operators.tables import table_snapshot
 
 
 def table_join(left: DataFrame, right: DataFrame, how: str = "inner",
-               key: str = "key", value: str = "value", seq: str = "seq") -> DataFrame:
+               key: str = "key", value: str = "value", seq: str = "seq",
+               joiner: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """Current join of two changelog tables: one row per key with a result.
 
     ``inner`` gives ``left-right`` for keys live on both sides; ``left`` gives every live
-    left key, with ``left-empty`` where the right side has no live value. Both snapshots
+    left key, with ``left-empty`` where the right side has no live value. ``joiner`` makes
+    another result of the two values; the right one is null where it is missing. Both snapshots
     are aggregates hash-partitioned on the key, so the join adds no further shuffle.
     """
     lt = table_snapshot(left, key, value, seq).select(key, F.col(value).alias("_rillet_lv"))
@@ -28,6 +30,7 @@ def table_join(left: DataFrame, right: DataFrame, how: str = "inner",
         joined, result = lt.join(rt, key, "left"), left_result
     else:
         raise ValueError(f"unsupported table join: {how}")
+    result = joiner or result
     return joined.select(key, result(F.col("_rillet_lv"), F.col("_rillet_rv")).alias(value))
 
 

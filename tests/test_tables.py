@@ -4,6 +4,7 @@ from __future__ import annotations
 
 
 from comparison import rows
+from pyspark.sql import functions as F
 from rillet.operators.aggregates import count_by_key, table_group_count
 from rillet.operators.changelogs import group_count_changelog, join_changelog, left_result
 from rillet.operators.joins import table_join
@@ -90,6 +91,7 @@ def test_join_changelogs_example(spark):
                   (6, "k2", "c-y"), (7, "k2", None)]
     assert table_join(left, right, "inner").count() == 0
     assert rows(table_join(left, right, "left")) == [("k1", "b-empty")]
+    assert rows(table_join(left, right, "left", joiner=lambda x, y: F.concat(x, F.coalesce(y, F.lit("?"))))) == [("k1", "b?")]
 
 
 def test_count_by_key_skips_null_keys_and_values(spark):
