@@ -2,7 +2,8 @@
 
 Per-partition bounds and reader positions have one row per topic partition, a count
 fixed by the topic's configuration (thousands at most, never growing with the data), so
-Spark can broadcast them to the record scan instead of shuffling the records.
+they are broadcast to the record scan. A shuffled join would put a whole topic partition
+into one task.
 """
 
 from __future__ import annotations
@@ -16,10 +17,14 @@ from rillet.functions import utf8_length
 from rillet.operators.ordered import latest_by_key, running_max_before, running_totals
 
 
-def partition_bounds(records: DataFrame) -> DataFrame:
-    """partition, first (smallest offset), end (largest offset + 1)."""
-    return records.groupBy("partition").agg(F.min("offset").alias("first"),
-                                            (F.max("offset") + 1).alias("end"))
+#: Records that one task holds while it drops copies.
+RECORDS_PER_TASK = 1 << 19
+
+
+def partition_bounds(records: DataFrame, by: Sequence[str] = ("partition",)) -> DataFrame:
+    """partition, first (smallest offset), end (largest offset + 1), records (copies included)."""
+    return records.groupBy(*by).agg(F.min("offset").alias("first"), (F.max("offset") + 1).alias("end"),
+                                    F.count("*").alias("records"))
 
 
 def start_offsets(records: DataFrame, positions: DataFrame, group: str, topic: str,
@@ -44,17 +49,31 @@ def start_offsets(records: DataFrame, positions: DataFrame, group: str, topic: s
                 .when(policy == "earliest", first)
                 .otherwise(end))
     start = F.greatest(first, position - F.lit(shift)) if shift else position
-    return b.select("partition", "first", "end", start.alias("start"), policy.alias("policy"))
+    return b.select("partition", "first", "end", "records", start.alias("start"), policy.alias("policy"))
 
 
 def read_from(records: DataFrame, starts: DataFrame) -> DataFrame:
     """Records at or after each partition's start offset.
 
     The smallest start also filters the scan, so files that hold only older records are skipped.
+    ``starts`` of several topics also have the ``topic``.
     """
-    s = starts.select("partition", "start")
+    by = [c for c in ("topic", "partition") if c in starts.columns]
     return (records.filter(F.col("offset") >= starts.select(F.min("start")).scalar())
-            .join(s, "partition", "inner").filter(F.col("offset") >= F.col("start")).drop("start"))
+            .join(F.broadcast(starts.select(*by, "start")), by, "inner")
+            .filter(F.col("offset") >= F.col("start")).drop("start"))
+
+
+def receive(records: DataFrame, starts: DataFrame) -> DataFrame:
+    """What ``read_from`` gives, each record once.
+
+    Records are dealt out by their offset, to as many tasks as their number asks for. ``starts``
+    has to be checkpointed, as it is read at once.
+    """
+    share = F.expr("records * ((end - start) / (end - first))")
+    expected = starts.select(F.ceil(F.sum(share) / RECORDS_PER_TASK)).first()[0] or 0
+    place = [c for c in ("topic", "partition", "offset") if c in records.columns]
+    return read_from(records, starts).repartition(max(expected, 1), *place).distinct()
 
 
 def next_positions(starts: DataFrame, group: str, topic: str, committed_at: Column) -> DataFrame:

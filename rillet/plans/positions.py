@@ -165,7 +165,7 @@ def replay_records(spark: SparkSession, data_dir: str, group: str = "balance-app
     if positions_out:
         pos.next_positions(starts, group, topic, F.current_timestamp()) \
             .write.mode("append").parquet(positions_out)
-    return pos.read_from(recs, starts).distinct()
+    return pos.receive(recs, starts)
 
 
 def console_consume(spark: SparkSession, data_dir: str, group: str = "console-reader",

@@ -62,6 +62,16 @@ def test_read_from_and_next_positions(spark):
     assert sorted((r["partition"], r["committed_offset"]) for r in nxt.collect()) == [(0, 5), (1, 13), (2, 4)]
 
 
+def test_a_large_partition_is_received_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(pos, "RECORDS_PER_TASK", 250)
+    recs = spark.range(2000).selectExpr("0 AS partition", "id AS offset", "'k' AS key", "string(id) AS value")
+    recs = recs.unionByName(recs.where("offset < 100"))  # copies
+    s = pos.start_offsets(recs, spark.createDataFrame([("g", "t", 0, 0, "earliest", None)], POS), "g", "t").checkpoint()
+    got = pos.receive(recs, s).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in got) == 2000
+    assert max(r["count"] for r in got) < 500
+
+
 def test_consumer_lag_is_not_clamped(spark):
     recs = topic(spark).withColumn("topic", F.lit("t"))
     lag = pos.consumer_lag(positions(spark), [recs])
