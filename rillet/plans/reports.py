@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from rillet.functions import amount_and_malformed
 from rillet.operators.ordered import carry_forward, running_totals, seq_bucket
+from rillet.operators.positions import partition_bounds, receive
 from rillet.operators.records import first_per_id
 from rillet.operators.tables import table_snapshot
 from rillet.plans.customers import CONFORM_TO_SCHEMA_SQL, conform, customers
@@ -199,14 +200,13 @@ def commit_positions(spark: SparkSession, data_dir: str, group: str = "console-r
     for topic in topics:
         part = read_topic(spark, data_dir, topic).select("topic", "partition", "offset", "key", "value")
         records = part if records is None else records.unionByName(part)
-    bounds = records.groupBy("topic", "partition").agg(F.min("offset").alias("first"), (F.max("offset") + 1).alias("end"))
+    bounds = partition_bounds(records, ["topic", "partition"])
     policy = F.coalesce("reset_policy", mine.select(F.min("reset_policy")).scalar())
     starts = (bounds.join(mine.drop("group_id", "committed_at"), ["topic", "partition"], "left")
               .withColumn("reset_policy", policy)
               .withColumn("start", F.expr("CASE WHEN committed_offset BETWEEN first AND end THEN committed_offset "
                                           "WHEN reset_policy = 'earliest' THEN first ELSE end END")).checkpoint())
-    (records.join(starts.select("topic", "partition", "start"), ["topic", "partition"])
-     .where("offset >= start").drop("start").distinct().write.parquet(f"{base}/received"))
+    receive(records, starts).write.parquet(f"{base}/received")
     (starts.select(F.lit(group).alias("group_id"), "topic", "partition", F.col("end").alias("committed_offset"),
                    "reset_policy", F.current_timestamp().alias("committed_at")).write.mode("append").parquet(store))
     received = spark.read.parquet(f"{base}/received").groupBy("topic", "partition").agg(F.count("*").alias("received"))
