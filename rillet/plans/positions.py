@@ -178,7 +178,7 @@ def console_consume(spark: SparkSession, data_dir: str, group: str = "console-re
     """
     recs = _records(spark, data_dir, topic)
     starts = pos.start_offsets(recs, _positions(spark, data_dir, positions_out), group, topic).checkpoint()
-    lines = pos.read_from(recs, starts).distinct().select(
+    lines = pos.receive(recs, starts).select(
         "partition", "offset", as_line(F.col("key"), F.col("value")).alias("line"))
     if print_lines:
         lines.repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset") \
