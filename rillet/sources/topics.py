@@ -98,12 +98,15 @@ def read_topic(spark: SparkSession, data_dir: str, name: str,
 
 
 def stream_topic(spark: SparkSession, path: str, schema: T.StructType,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Read a topic folder as an unbounded stream under a declared schema.
 
-    Files added while the query runs are picked up by later micro-batches.
+    Files added while the query runs are picked up by later micro-batches. A micro-batch takes
+    at most so many files, or files of so many bytes; give one of the two limits.
     """
     reader = spark.readStream.schema(schema)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)

@@ -54,14 +54,14 @@ def default_user_table(spark: SparkSession, app_id: str) -> str:
 
 
 def word_count_app(spark: SparkSession, source: str, destination: str, app_id: str,
-                   trigger: dict | None = None,
-                   max_files_per_trigger: int | None = None) -> StreamingQuery:
+                   trigger: dict | None = None, max_files_per_trigger: int | None = None,
+                   max_bytes_per_trigger: int | None = None) -> StreamingQuery:
     """Running word count of a text-line topic, upserted into ``destination`` by word.
 
     Update mode emits each changed word once per micro-batch; the upsert log in
     ``destination`` is read with ``read_word_counts``.
     """
-    lines = stream_topic(spark, source, RECORD_SCHEMA, max_files_per_trigger)
+    lines = stream_topic(spark, source, RECORD_SCHEMA, max_files_per_trigger, max_bytes_per_trigger)
     counts = count_words(lines).select("word", F.col("count").cast("long").alias("count"))
     writer = (counts.writeStream.outputMode("update")
               .option("checkpointLocation", _checkpoint(spark, app_id, "word-count"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from comparison import rows
-from rillet.plans import colours, tables, transactions, words
+from rillet.plans import colours, streams, tables, transactions, words
 from rillet.session import fresh_app_id
 from rillet.sources.topics import RECORD_SCHEMA, TXN_SCHEMA, read_topic
 from rillet.streaming import apps
@@ -356,3 +356,10 @@ def test_join_app_over_backlog_in_bounded_micro_batches(spark, sf001, scratch):
                                     fresh_app_id("backlog"), "inner", max_files_per_trigger=1)
     assert sum(1 for p in query.recentProgress if p.numInputRows) == 3
     assert rows(apps.read_changelog(spark, f"{scratch}/out")) == rows(tables.inner_join_updates(spark, sf001))
+
+
+def test_small_files_share_an_update_of_the_word_count(spark, scratch):
+    lines = [(i, "word_lines", 0, i, None, None, "one two") for i in range(6)]
+    spark.createDataFrame(lines, RECORD_SCHEMA).repartition(6).write.parquet(f"{scratch}/word_lines.parquet")
+    updates = streams.table_to_stream(spark, scratch)
+    assert rows(updates.select("batch_id", "word", "count")) == [(0, "one", 6), (0, "two", 6)]
