@@ -25,16 +25,28 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Rows of one key per task in the worst case. Large enough that a bucket's window
 #: amortizes its sort, small enough that a hot key spreads over many tasks.
 DEFAULT_BUCKET_WIDTH = 1 << 20
 
+#: Rows that one task holds at once, where the caller knows how many there are.
+ROWS_PER_TASK = 1 << 20
+
 _B = "_rillet_bucket"
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Tasks for so many rows, and one for each core at least.
+
+    Adaptive execution goes by bytes, and short sorted rows compress so well that it would put
+    many millions of them into one task.
+    """
+    return max(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
+
+
 def seq_bucket(seq_col: str = "seq", width: int | None = None) -> Column:
     """Bucket of consecutive sequence numbers; non-decreasing in ``seq``.
 
@@ -43,7 +55,7 @@ def seq_bucket(seq_col: str = "seq", width: int | None = None) -> Column:
     return F.expr(f"`{seq_col}` div {int(width or DEFAULT_BUCKET_WIDTH)}")
 
 
-def _partitioned(df: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
+def _partitioned(df: DataFrame, keys: Sequence[str], bucket: Column, tasks: int | None = None) -> DataFrame:
     """Rows with their bucket, hash-partitioned on (keys, bucket), exact copies dropped.
 
     Both the row window and the bucket aggregate consume this one exchange, so the
@@ -59,7 +71,7 @@ def _partitioned(df: DataFrame, keys: Sequence[str], bucket: Column) -> DataFram
     present = F.col(_B).isNotNull()
     for k in keys:
         present = present & F.col(k).isNotNull()
-    return src.filter(present).repartition(*keys, _B).distinct()
+    return src.filter(present).repartition(*([tasks] if tasks else []), *keys, _B).distinct()
 
 
 def _join_back(rows: DataFrame, per_bucket: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -70,14 +82,14 @@ def _join_back(rows: DataFrame, per_bucket: DataFrame, keys: Sequence[str]) -> D
 
 def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                    totals: dict[str, Column], bucket: Column,
-                   descending: bool = False) -> DataFrame:
+                   descending: bool = False, tasks: int | None = None) -> DataFrame:
     """Add, per key, the running sum of each ``totals`` column up to and including the row.
 
     ``order`` must sort rows within a key the same way ``bucket`` does (ascending,
     or descending when ``descending``), with no ties. Sums overflow with an error.
-    Exact duplicate rows count once.
+    Exact duplicate rows count once. The rows are dealt out to so many ``tasks``, if given.
     """
-    src = _partitioned(df, keys, bucket)
+    src = _partitioned(df, keys, bucket, tasks)
     part = [*keys, _B]
     w_in = (Window.partitionBy(*part).orderBy(*order)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -152,7 +164,7 @@ def running_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
 
 
 def carry_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                  values: dict[str, Column], bucket: Column) -> DataFrame:
+                  values: dict[str, Column], bucket: Column, tasks: int | None = None) -> DataFrame:
     """Add, per key, the latest non-null value of each ``values`` column.
 
     For each name two columns are added: ``name`` (latest at or before the row) and
@@ -160,11 +172,11 @@ def carry_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     carry an explicit "deleted" state, e.g. ``when(side == 'L', struct(value))``:
     the struct is non-null even when its field is null. ``order`` names ascending,
     tie-free ordering columns whose first entry defines ``bucket``. Exact duplicate
-    rows count once.
+    rows count once. The rows are dealt out to so many ``tasks``, if given.
     """
     for n, c in values.items():
         df = df.withColumn(f"_rillet_v_{n}", c)
-    src = _partitioned(df, keys, bucket)
+    src = _partitioned(df, keys, bucket, tasks)
     part = [*keys, _B]
     w = Window.partitionBy(*part).orderBy(*order)
     w_incl = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rillet.functions import amount_and_malformed, reject_reason
 from rillet.operators.changelogs import group_changes, inner_result, join_changelog, left_result
-from rillet.operators.ordered import running_totals, seq_bucket
+from rillet.operators.ordered import running_totals, seq_bucket, tasks_for
 from rillet.operators.records import as_line, flat_map_tokens, split_key_value
 from rillet.plans.colours import parse_votes
 from rillet.plans.customers import as_messages, conform
@@ -158,12 +158,16 @@ def read_user_colours(spark: SparkSession, user_table: str) -> DataFrame:
     return read_upserts(spark, user_table, ["user"], USER_COLOUR_SCHEMA)
 
 
+def _tasks(records: DataFrame) -> int:
+    return tasks_for(records.sparkSession, records.count())
+
+
 def _join_results(joiner, checked: bool):
     def results(records: DataFrame, earlier: DataFrame) -> DataFrame:
         if checked and records.groupBy("key").agg(F.countDistinct("partition").alias("n")).where("n > 1").take(1):
             raise ValueError("the topics are not partitioned alike: a key lies in more than one partition")
         both = records.unionByName(earlier)
-        return join_changelog(both.where("side = 'L'"), both.where("side = 'R'"), joiner)
+        return join_changelog(both.where("side = 'L'"), both.where("side = 'R'"), joiner, tasks=_tasks(records))
     return results
 
 
@@ -491,15 +495,24 @@ def _append_to(df: DataFrame, destination: str, checkpoint: str, trigger: dict |
     return run(writer, trigger)
 
 
-def _running_words(records: DataFrame, earlier: DataFrame) -> DataFrame:
-    rows = (records.select("seq", "pos", "word", F.lit(1).cast("long").alias("n"))
+#: Lines in which one task counts a word.
+WORD_LINES = 1 << 16
+
+
+def _running_words(lines: DataFrame, earlier: DataFrame) -> DataFrame:
+    # A line has one token more than spaces at most. Lines move before they are split, so that
+    # a large file's tokens aren't all in one task.
+    most = F.length("value") - F.length(F.replace("value", F.lit(" "))) + 1
+    tasks = tasks_for(lines.sparkSession, lines.select(F.sum(most)).first()[0] or 0)
+    tokens = word_tokens(lines.repartition(tasks, "seq"))
+    rows = (tokens.select("seq", F.col("pos").cast("int").alias("pos"), "word", F.lit(1).cast("long").alias("n"))
             .unionByName(earlier.withColumnRenamed("count", "n")))
-    return running_totals(rows, ["word"], [F.col("seq"), F.col("pos")], {"count": F.col("n")}, seq_bucket("seq")) \
-        .select("seq", "pos", "word", "count")
+    return running_totals(rows, ["word"], [F.col("seq"), F.col("pos")], {"count": F.col("n")},
+                          seq_bucket("seq", WORD_LINES), tasks=tasks).select("seq", "pos", "word", "count")
 
 
 #: The word's count after every token.
-WORD_UPDATES = Changelog("seq long, pos int, word string", "seq long, pos int, word string, count long",
+WORD_UPDATES = Changelog("seq long, value string", "seq long, pos int, word string, count long",
                          ["word"], ["word"], _running_words, ["seq", "pos"], from_results=True)
 
 
@@ -507,16 +520,15 @@ def word_count_updates_app(spark: SparkSession, source: str, destination: str, a
                            trigger: dict | None = None,
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Per-token changelog of the running word count: (seq, pos, word, count)."""
-    tokens = word_tokens(stream_topic(spark, source, RECORD_SCHEMA, max_files_per_trigger))
-    return publish_changelog(tokens.select("seq", F.col("pos").cast("int").alias("pos"), "word"), WORD_UPDATES,
-                             destination, _checkpoint(spark, app_id, "word-count-updates"), trigger)
+    lines = stream_topic(spark, source, RECORD_SCHEMA, max_files_per_trigger).where("value IS NOT NULL")
+    return publish_changelog(lines, WORD_UPDATES, destination, _checkpoint(spark, app_id, "word-count-updates"), trigger)
 
 
 def _running_balances(records: DataFrame, earlier: DataFrame) -> DataFrame:
     rows = (records.select("seq", "account", F.lit(1).cast("long").alias("n"), "amount")
             .unionByName(earlier.select("seq", "account", F.col("count").alias("n"), F.col("balance").alias("amount"))))
     return running_totals(rows, ["account"], [F.col("seq")], {"count": F.col("n"), "balance": F.col("amount")},
-                          seq_bucket("seq")).select("seq", "account", "count", "balance")
+                          seq_bucket("seq"), tasks=_tasks(records)).select("seq", "account", "count", "balance")
 
 
 #: The account's count and balance after every transaction.
@@ -548,9 +560,11 @@ def read_balance_updates(spark: SparkSession, destination: str) -> DataFrame:
 
 def _group_counts(records: DataFrame, earlier: DataFrame) -> DataFrame:
     # The keys' latest records before these make up the groups that the counts start from.
-    changes = group_changes(records.unionByName(earlier)).select("seq", "step", F.col("g").alias("group"), F.col("d").cast("long").alias("d"))
-    return running_totals(changes, ["group"], [F.col("seq"), F.col("step")], {"count": F.col("d")}, seq_bucket("seq")) \
-        .select("seq", "step", "group", "count")
+    tasks = _tasks(records)
+    changes = (group_changes(records.unionByName(earlier), tasks=tasks)
+               .select("seq", "step", F.col("g").alias("group"), F.col("d").cast("long").alias("d")))
+    return running_totals(changes, ["group"], [F.col("seq"), F.col("step")], {"count": F.col("d")}, seq_bucket("seq"),
+                          tasks=tasks).select("seq", "step", "group", "count")
 
 
 #: Members of each value group after every change of the table.

@@ -17,7 +17,7 @@ import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -63,7 +63,9 @@ def _range(width: int):
 def _results(spark: SparkSession, path: str, log: Changelog) -> DataFrame:
     """The newest version of every range, with ``seq_range``."""
     rows = read_parquet_or_empty(spark, f"{path}/results", _schema(log.result_schema, _VERSION, _RANGE))
-    newest = rows.groupBy(_RANGE).agg(F.max(_VERSION).alias(_VERSION))
+    # An aggregate would sort all rows to find the largest text; the window gets only the different versions.
+    versions, newest = rows.select(_RANGE, _VERSION).distinct(), F.max(_VERSION).over(Window.partitionBy(_RANGE))
+    newest = F.broadcast(versions.withColumn("newest", newest).where(F.col(_VERSION) == F.col("newest")))
     return rows.join(newest, [_RANGE, _VERSION], "left_semi").where("seq IS NOT NULL").drop(_VERSION)
 
 

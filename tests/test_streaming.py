@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from comparison import rows
+from rillet.operators import ordered
 from rillet.plans import colours, streams, tables, transactions, words
 from rillet.session import fresh_app_id
 from rillet.sources.topics import RECORD_SCHEMA, TXN_SCHEMA, read_topic
@@ -363,3 +364,21 @@ def test_small_files_share_an_update_of_the_word_count(spark, scratch):
     spark.createDataFrame(lines, RECORD_SCHEMA).repartition(6).write.parquet(f"{scratch}/word_lines.parquet")
     updates = streams.table_to_stream(spark, scratch)
     assert rows(updates.select("batch_id", "word", "count")) == [(0, "one", 6), (0, "two", 6)]
+
+
+def test_word_updates_use_as_many_tasks_as_their_tokens_ask_for(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 100)
+    lines = spark.createDataFrame([(s, " ".join(f"w{s}-{i}" for i in range(40))) for s in range(100)], "seq long, value string")
+    none = spark.createDataFrame([], apps.WORD_UPDATES.result_schema)
+    updates = apps.WORD_UPDATES.results(lines, none)
+    tasks = [r["count"] for r in updates.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 4000 and max(tasks) < 200
+
+
+def test_reading_changes_neither_moves_nor_sorts_rows(spark, tmp_path):
+    changelog_writer(str(tmp_path), apps.WORD_UPDATES, f"{tmp_path}/latest")(
+        spark.createDataFrame([(1, "a b a")], "seq long, value string"), 0)
+    changes = apps.read_changes(spark, str(tmp_path), apps.WORD_UPDATES)
+    assert rows(changes) == rows(spark.createDataFrame([(1, 0, "a", 1), (1, 1, "b", 1), (1, 2, "a", 2)], changes.schema))
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "SortAggregate" not in plan
